@@ -49,7 +49,7 @@ def value_at(value: str, place: Column) -> Column:
 
 def interpolated_quantile(value: str, share: float) -> Column:
     """Aggregate over :func:`cumulative_counts`: a quantile, linear between its two neighbours."""
-    offset = (F.col("count_total") - 1) * share
+    offset = F.when(F.isnotnull(value), (F.col("count_total") - 1) * share)
     lower = value_at(value, F.floor(offset) + 1).cast("double")
     upper = value_at(value, F.ceil(offset) + 1).cast("double")
     weight = F.max(offset - F.floor(offset))

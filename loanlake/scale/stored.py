@@ -1,6 +1,6 @@
 """Intermediate results that are computed once, measured, and safe from executor loss."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
@@ -18,6 +18,10 @@ class Stored:
     row_count: int
     path: str
 
+    def narrowed_to(self, part: DataFrame) -> "Stored":
+        """Some rows and columns of this table. Its size then stands as their upper bound."""
+        return replace(self, frame=part)
+
     def fits_broadcast(self) -> bool:
         """Whether both its rows and its bytes are within the session's broadcast limits."""
         spark = self.frame.sparkSession
