@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
+LATE_AFTER_DAYS = 7
+
 
 def month_number(moment: Column | str) -> Column:
     """A count of calendar months; the difference of two is their distance, ignoring days."""

@@ -94,12 +94,18 @@ def book_as_of(
     return current_book(loans.where(known), updates.where(known), columns)
 
 
-def arrival_batches(rows: DataFrame, batches: int) -> list[DataFrame]:
-    """Split a backlog by ``received_at`` into consecutive batches of similar size."""
+def arrival_cuts(rows: DataFrame, batches: int) -> list[datetime]:
+    """The times of arrival that split a backlog into batches of similar size."""
+    if batches < 2:
+        return []
     shares = [number / batches for number in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx("received_at", shares)).first()[0] if shares else None
+    return rows.agg(F.percentile_approx("received_at", shares, accuracy=100)).first()[0] or []
+
+
+def arrival_batches(rows: DataFrame, batches: int) -> list[DataFrame]:
+    """A backlog as consecutive batches by ``received_at``."""
     split, remaining = [], rows
-    for cut in cuts or []:
+    for cut in arrival_cuts(rows, batches):
         split.append(remaining.where(received_before(cut)))
         remaining = rows.where(~received_before(cut))
     return [*split, remaining]

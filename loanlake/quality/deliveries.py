@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
+from loanlake.functions.times import (
+    LATE_AFTER_DAYS,
+    MICROS_PER_DAY,
+    MICROS_PER_SECOND,
+    micros_between,
+)
 from loanlake.operators.records import lower_case_names, split_records
 from loanlake.scale.ranks import cumulative_counts, interpolated_quantile
 from loanlake.schema import CORE_COLUMNS
 from loanlake.sources.csv_files import CsvFiles
 
-LATE_AFTER_DAYS = 7
-
 
 def check_file_headers(csv: CsvFiles) -> DataFrame:
     """Each file's missing and extra columns, and how many of its records do not fit its header."""

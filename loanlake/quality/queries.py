@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake.functions.times import LATE_AFTER_DAYS
 from loanlake.operators.cleaning import kept_rows
 from loanlake.operators.totals import summarize_book
 from loanlake.quality import audits, deliveries, profiles, suspects
@@ -14,7 +15,7 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(
-    spark: SparkSession, data_dir: str, late_after_days: int = deliveries.LATE_AFTER_DAYS
+    spark: SparkSession, data_dir: str, late_after_days: int = LATE_AFTER_DAYS
 ) -> DataFrame:
     """Each originator's late, undated and repeated records, and whether its id is known."""
     loans, originators = read_loans(spark, data_dir), read_originators(spark, data_dir)

@@ -4,6 +4,8 @@ The raw layer has one folder per file, ``file_name=<name>``. A large file is sto
 parts, so that no task has to carry all of it; in the order of their numbers they are the file.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +17,7 @@ from loanlake.schema import LINES_SCHEMA
 from loanlake.storage import files
 
 # The path of a part in the raw layer; the groups are its folder and the escaped file name.
-RAW_PART = r"^(.*/file_name=([^/]+))/[^/]+$"
+_RAW_PART = r"^(.*/file_name=([^/]+))/[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     return read_text_files(spark, [str(path)], root=path)
 
 
-def read_text_files(spark: SparkSession, paths: list[str], root: str) -> CsvFiles:
+def read_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> CsvFiles:
     """Number the lines of text files without shuffling them.
 
     A first scan counts the lines of every input split, which tells each split the number of its
@@ -75,7 +77,7 @@ def read_text_files(spark: SparkSession, paths: list[str], root: str) -> CsvFile
     )
     earlier_splits = (
         Window.partitionBy("file_name")
-        .orderBy(part_order(F.col("path")), "split")
+        .orderBy(_part_order(F.col("path")), "split")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = store(
@@ -114,7 +116,23 @@ def write_raw(lines: DataFrame, path: str, *, keep_other_files: bool = True) ->
     )
 
 
-def part_order(path: Column) -> Column:
+def files_begun_by(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """What to read for newly listed paths, so that every file is read whole and once.
+
+    A plain file stands for itself. A file in parts is read when its first part is listed.
+    """
+    listed = set(paths)
+    folders = {match[1] for path in paths if (match := re.match(_RAW_PART, path))}
+
+    def first_part(folder: str) -> str:
+        parts = (name for name in files.list_names(spark, folder) if name[0] not in "._")
+        return files.join(folder, next(parts, ""))
+
+    plain = [path for path in paths if not re.match(_RAW_PART, path)]
+    return plain + sorted(folder for folder in folders if first_part(folder) in listed)
+
+
+def _part_order(path: Column) -> Column:
     """Sorts the parts of a raw file by the task and file counters in their names."""
     task = F.regexp_extract(path, r"/part-([0-9]+)-[^/]*$", 1)
     counter = F.regexp_extract(path, r"[.-]c([0-9]+)\.[^/]*$", 1)
@@ -126,7 +144,7 @@ def _file_name(uri: Column, root: str) -> Column:
     root_path = F.regexp_replace(F.lit(files.join(root, "")), "^[^:/]+:/+", "")
     below_root = F.substr(F.regexp_replace(path, "^[^:/]+:/+", ""), F.length(root_path) + 1)
     return (
-        F.when(path.rlike(RAW_PART), _unescape(F.regexp_extract(path, RAW_PART, 2)))
+        F.when(path.rlike(_RAW_PART), _unescape(F.regexp_extract(path, _RAW_PART, 2)))
         .when(below_root != "", below_root)
         .otherwise(F.substring_index(path, "/", -1))
     )
