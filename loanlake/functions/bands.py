@@ -28,7 +28,7 @@ def band_names(edges: Sequence[float], unit: str = "") -> list[str]:
 
 def band_label(number: Column, edges: Sequence[float], unit: str = "") -> Column:
     """The readable name of the band with this number."""
-    return F.element_at(F.lit(band_names(edges, unit)), number)
+    return F.get(F.lit(band_names(edges, unit)), number - 1)
 
 
 def place_in(value: Column, ordered_values: Sequence[str]) -> Column:

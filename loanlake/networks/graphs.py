@@ -156,17 +156,24 @@ def _advance_routes(routes: DataFrame, nodes: Stored) -> DataFrame:
 
     A route through a node without any way in leads to no source and is dropped.
     """
-    settled = nodes.narrowed_to(nodes.frame.where("is_settled").select("node"))
-    certain = F.when(F.col("is_settled"), F.col("best")).when(F.col("has_one_route"), F.col("other"))
-    ways_in = nodes.narrowed_to(
-        nodes.frame.select(F.col("node").alias("via"), certain.alias("way_in"), "is_settled")
+    settled = nodes.frame.where("is_settled")
+    only_route = F.when(F.col("has_one_route"), F.col("other"))
+
+    def extend(rows: DataFrame, over: DataFrame, way_in: Column, how: str) -> DataFrame:
+        ways_in = over.select(F.col("node").alias("via"), way_in.alias("way_in"))
+        return lookup(rows, nodes.narrowed_to(ways_in), ["via"], how).select(
+            "node",
+            F.coalesce("way_in.via", "via").alias("via"),
+            (F.col("steps") + F.zeroifnull("way_in.steps")).alias("steps"),
+            F.isnotnull("way_in").alias("was_extended"),
+        )
+
+    open_routes = lookup(
+        routes.where(~F.col("is_source")), nodes.narrowed_to(settled), ["node"], "anti"
     )
-    unsettled = lookup(routes.where(~F.col("is_source")), settled, ["node"], "anti")
-    extended = lookup(unsettled, ways_in, ["via"]).select(
-        "node",
-        F.coalesce("way_in.via", "via").alias("via"),
-        F.col("is_settled").alias("is_source"),
-        (F.col("steps") + F.zeroifnull("way_in.steps")).alias("steps"),
+    shortened = extend(open_routes, nodes.frame, only_route, "inner")
+    extended = extend(shortened, settled, F.col("best"), "left").withColumnRenamed(
+        "was_extended", "is_source"
     )
     best_so_far = nodes.frame.where(F.isnotnull("best") & ~F.col("is_settled")).select(
         "node", "best.via", F.lit(True).alias("is_source"), "best.steps"

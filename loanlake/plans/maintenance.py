@@ -22,6 +22,7 @@ from loanlake.sources.layers import (
     write_layer,
     write_processed,
 )
+from loanlake.storage import files
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +92,7 @@ def compact_layer(
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per grade, from the listing alone."""
-    listing = spark.read.schema(f"length bigint, {GRADE} string").load(str(path), "binaryFile")
+    listing = spark.read.load(str(path), "binaryFile", f"{files.LISTING_SCHEMA}, {GRADE} string")
     return listing.groupBy(GRADE).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

@@ -8,7 +8,7 @@ around it hold. The results are exact, and without a large group the plan is a p
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlake.functions.draws import uniform_draw
@@ -121,8 +121,15 @@ class OrderedGroups:
         )
         return replace(self, rows=joined.withColumn(name, F.coalesce(_CARRY, name)).drop(_CARRY))
 
+    def by_block(self) -> GroupedData:
+        """The rows grouped into blocks. A group that is not split is one block."""
+        return self.rows.groupBy(*self._block_keys())
+
     def _each_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([_BLOCK] if self.is_split else []))
+        return Window.partitionBy(*self._block_keys())
+
+    def _block_keys(self) -> list[str]:
+        return [*self.keys, _BLOCK] if self.is_split else list(self.keys)
 
     def _split_rows(self) -> DataFrame:
         return self.rows.where(F.col(_BLOCK).isNotNull())

@@ -6,6 +6,9 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+# What Spark's ``binaryFile`` source returns. Without ``content`` it only lists, in parallel.
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Usage(NamedTuple):
     """How much lies below a path."""

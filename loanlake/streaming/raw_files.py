@@ -14,7 +14,6 @@ from loanlake.storage import files
 from loanlake.storage.journal import Journal
 
 _BATCH = "batch"
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def clean_arriving_files(
@@ -40,7 +39,7 @@ def clean_arriving_files(
         entry = {"batch": batch_id, "schema": cleaned.schema.jsonValue()}
         _journal(spark, processed_path).append(entry)
 
-    listing = spark.readStream.schema(_LISTING_SCHEMA).load(
+    listing = spark.readStream.schema(files.LISTING_SCHEMA).load(
         str(raw_path),
         format="binaryFile",
         recursiveFileLookup=True,
