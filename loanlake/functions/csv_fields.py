@@ -11,9 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
-# The inside of a quoted field. Possessive repeats keep long fields off the regex engine's stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_COMMA_AND_FIELD = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
+# Possessive repeats keep long fields off the regex engine's stack.
+_COMMA_AND_FIELD = r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)'
+
+# From the opening quote on: text and a doubled quote, or text, the closing quote and any rest.
+_QUOTED_PIECE = r'(?s)(?:^"|\G(?!^))([^"]*+)(?:"(")|"?(.*))'
 
 _INTEGER = r"^ *[+-]?[0-9]++ *\z"
 _DOUBLE = r"^ *(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN) *\z"
@@ -32,10 +34,8 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's text without its enclosing quotes; two quotes inside mean one."""
-    inside = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+    unquoted = F.regexp_replace(field, _QUOTED_PIECE, "$1$2$3")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def field_value(field: Column) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 _UNITS_PER_ONE = 10_000
 
-# Larger values stay out of the 64-bit sum of units, so that they cannot overflow it.
-_LARGEST_IN_UNITS = 10_000.0
+# A larger value would swamp the sum of units, so all of it counts as rest.
+_LARGEST_IN_UNITS = 1e9
 
 
 def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Column:
@@ -44,7 +44,8 @@ class ExactSum(NamedTuple):
 
     Attributes:
         values: How many non-null values there are.
-        units: Their whole ten-thousandths.
+        units: Their whole ten-thousandths. Doubles add these exactly up to 2^53, and unlike
+            integers they do not overflow beyond.
         rest: What the units leave over; exactly 0 for values with up to four decimals.
         above: How many are NaN or positive infinity.
         below: How many are NaN or negative infinity.
@@ -63,7 +64,7 @@ class ExactSum(NamedTuple):
         units = F.when(size < _LARGEST_IN_UNITS, F.rint(value * _UNITS_PER_ONE)).otherwise(0.0)
         return cls(
             values=value.isNotNull().cast("long"),
-            units=units.cast("long"),
+            units=units,
             rest=F.when(size < inf, value - units / _UNITS_PER_ONE).otherwise(0.0),
             above=F.when(value >= inf, 1).otherwise(0),
             below=F.when(-value >= inf, 1).otherwise(0),
@@ -99,7 +100,8 @@ class ExactSum(NamedTuple):
     def rounded_mean(self, places: int) -> Column:
         """The mean, rounded half away from zero; null without values."""
         rest = self._beyond_units()
-        total = self.units * (Decimal(1) / _UNITS_PER_ONE) + rest.try_cast("decimal(25,12)")
+        in_units = self.units.try_cast("decimal(17,0)") * (Decimal(1) / _UNITS_PER_ONE)
+        total = in_units + rest.try_cast("decimal(25,12)")
         too_large_for_decimals = F.try_divide(self.units / _UNITS_PER_ONE + rest, self.values)
         return F.coalesce(
             rounded_quotient(total, self.values, places), F.round(too_large_for_decimals, places)

@@ -18,6 +18,7 @@ from loanlake.scale.stored import Stored, store
 
 _BLOCK = "_block"
 _CUTS = "_cuts"
+_HAS_CUTS = "_has_cuts"
 _CARRY = "_carry"
 
 _CUTS_PER_TASK = 8
@@ -51,7 +52,7 @@ class OrderedGroups:
     @property
     def frame(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.rows.drop(_BLOCK)
+        return self.rows.drop(_BLOCK, _HAS_CUTS)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows. A further scan reuses the blocks and the shuffle."""
@@ -132,7 +133,7 @@ class OrderedGroups:
         return [*self.keys, _BLOCK] if self.is_split else list(self.keys)
 
     def _split_rows(self) -> DataFrame:
-        return self.rows.where(F.col(_BLOCK).isNotNull())
+        return self.rows.where(F.col(_HAS_CUTS))
 
 
 @dataclass(frozen=True)
@@ -212,9 +213,12 @@ def _sample_cuts(
 
 
 def _number_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row by binary search; null in a group without cuts."""
+    """Count the cuts at or before each row, by a binary search with one projection per step.
+
+    Never filter on the result: pushing the filter down would inline every step into the next.
+    """
     block, position = F.col(_BLOCK), F.struct(*order)
-    rows = rows.withColumn(_BLOCK, F.when(F.col(_CUTS).isNotNull(), 0))
+    rows = rows.withColumns({_HAS_CUTS: F.isnotnull(_CUTS), _BLOCK: F.lit(0)})
     for power in reversed(range(most_cuts.bit_length())):
         step = 2**power
         is_past = F.get(_CUTS, block + (step - 1)) <= position

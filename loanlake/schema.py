@@ -48,6 +48,9 @@ RECORD_SCHEMA = StructType(
     + CORE_SCHEMA.fields
     + _fields(housing=StringType(), loan_note=StringType())
 )
+PROCESSED_RECORD_SCHEMA = StructType(
+    RECORD_SCHEMA.fields + _fields(loan_status_label=StringType(), risk_bucket=StringType())
+)
 
 LINES_SCHEMA = StructType(
     _fields(file_name=StringType(), line_no=LongType(), line_text=StringType())

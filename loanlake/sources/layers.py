@@ -68,6 +68,8 @@ def scan_layer(spark: SparkSession, path: str, grades: Sequence[str] | None = No
         staged = scan_layer(spark, swap.staged)
         in_transit = staged.where(~has_grade(list(grade_folders(spark, path))))
         rows = reader.schema(staged.schema).parquet(str(path)).unionByName(in_transit)
+    if rows.columns[-1] != GRADE:
+        rows = rows.to(StructType(sorted(rows.schema, key=lambda field: field.name == GRADE)))
     return rows if grades is None else rows.where(has_grade(grades))
 
 

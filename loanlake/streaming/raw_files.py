@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from loanlake.operators.cleaning import clean_each_loan, impute_interest_rate
 from loanlake.operators.records import typed_records
 from loanlake.rules import DEFAULT_RULES, Rules
+from loanlake.schema import PROCESSED_RECORD_SCHEMA
 from loanlake.sources.csv_files import files_begun_by, read_text_files
 from loanlake.sources.layers import GRADE, balance_by_grade
 from loanlake.storage import files
@@ -36,16 +37,13 @@ def clean_arriving_files(
         cleaned = clean_each_loan(records, rules).withColumn(_BATCH, F.lit(batch_id).cast("long"))
         writer = balance_by_grade(cleaned).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(processed_path), mode="overwrite", partitionBy=[GRADE, _BATCH])
-        entry = {"batch": batch_id, "schema": cleaned.schema.jsonValue()}
-        _journal(spark, processed_path).append(entry)
+        _journal(spark, processed_path).append({"batch": batch_id})
 
     listing = spark.readStream.schema(files.LISTING_SCHEMA).load(
         str(raw_path),
         format="binaryFile",
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
-        # A file that is moved in keeps its old date, and must be taken all the same.
-        maxFileAge="36500d",
     )
     return listing.select("path").writeStream.foreachBatch(add_batch)
 
@@ -54,10 +52,11 @@ def read_streamed_layer(spark: SparkSession, processed_path: str) -> DataFrame:
     """The records of all finished batches, with missing rates set to the mean of all of them."""
     entry = _journal(spark, processed_path).latest()
     if entry is None:
-        raise FileNotFoundError(f"no batch has been written to {processed_path}")
-    stored = spark.read.schema(StructType.fromJson(entry["schema"])).parquet(str(processed_path))
-    columns = [field["name"] for field in entry["schema"]["fields"] if field["name"] != _BATCH]
-    return impute_interest_rate(stored.where(F.col(_BATCH) <= entry["batch"]).select(*columns))
+        return spark.createDataFrame([], PROCESSED_RECORD_SCHEMA)
+    with_batch = StructType([*PROCESSED_RECORD_SCHEMA, StructField(_BATCH, LongType())])
+    stored = spark.read.schema(with_batch).parquet(str(processed_path))
+    finished = stored.where(F.col(_BATCH) <= entry["batch"])
+    return impute_interest_rate(finished.select(*PROCESSED_RECORD_SCHEMA.names))
 
 
 def _journal(spark: SparkSession, processed_path: str) -> Journal:

@@ -1,10 +1,14 @@
 """Starting a job, and feeding it from a table."""
 
 import math
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from loanlake.functions.times import received_before
 from loanlake.operators.changes import arrival_cuts
@@ -12,6 +16,7 @@ from loanlake.storage import files
 from loanlake.storage.scratch import scratch_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def start(
@@ -28,16 +33,9 @@ def start(
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
     }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
+    with _unless_set(spark, defaults):
         return job.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
-    finally:
-        # The query has taken its own copy of the settings.
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
@@ -49,16 +47,41 @@ def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> Non
         query.stop()
 
 
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
+) -> DataFrame:
+    """The Parquet files that arrive anywhere below a folder, as a stream."""
+    return spark.readStream.schema(schema).load(
+        files.without_globs(str(folder)),
+        format="parquet",
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+    )
+
+
 def replay(rows: DataFrame, batches: int) -> DataFrame:
     """A table's rows as a stream of several batches, to run a streaming job over history."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "replay")
-    cuts_passed = (F.when(received_before(cut), 0).otherwise(1) for cut in arrival_cuts(rows, batches))
-    rows.withColumn("arrival", sum(cuts_passed, F.lit(0))).write.parquet(folder, partitionBy="arrival")
+    cuts = arrival_cuts(rows, batches)
+    if cuts:
+        arrival = sum(F.when(received_before(cut), 0).otherwise(1) for cut in cuts)
+        rows.withColumn("arrival", arrival).write.parquet(folder, partitionBy="arrival")
+    else:
+        rows.write.parquet(folder)
     file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(rows.schema).load(
-        files.without_globs(folder),
-        format="parquet",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=max(1, math.ceil(file_count / batches)),
-    )
+    return read_arrivals(spark, folder, rows.schema, math.ceil(file_count / batches))
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: dict[str, str | int]) -> Iterator[None]:
+    """Lend the session some settings. A query takes its own copy of them as it starts."""
+    with _SETTINGS_LOCK:
+        lent = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
