@@ -1,19 +1,22 @@
 """Every subtotal of grade, risk bucket and purpose."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.exact import percentage
 from loanlake.schema import SEGMENT_KEYS
 
 _TOTALLED_OVER = ("all_grades", "all_buckets", "all_intents")
+_SUMS = ("loans", "statuses", "defaults", "amount")
+_FIRSTS = tuple(f"first_{grouping}" for grouping in range(2 ** len(SEGMENT_KEYS)))
 
 
 def segment_cube(loans: DataFrame) -> DataFrame:
     """Loans, distinct borrowers, defaults and principal for all eight groupings.
 
-    The ``all_*`` flags tell a totalled dimension from a real null. Loans are reduced to one row
-    per borrower and segment before the cube multiplies them by eight.
+    The ``all_*`` flags tell a totalled dimension from a real null. A distinct count inside a cube
+    would shuffle every borrower eight times. Marking each borrower's first row in each group makes
+    the count a plain sum instead, so only one row per segment enters the cube.
     """
     per_borrower = loans.groupBy(*SEGMENT_KEYS, "borrower_id").agg(
         F.count("*").alias("loans"),
@@ -21,12 +24,40 @@ def segment_cube(loans: DataFrame) -> DataFrame:
         F.sum("loan_status").alias("defaults"),
         F.sum("loan_amnt").alias("amount"),
     )
+    segments = (
+        per_borrower.withColumns(_first_row_marks())
+        .groupBy(*SEGMENT_KEYS)
+        .agg(
+            *(F.sum(name).alias(name) for name in _SUMS),
+            *(F.count_if(F.col(name) & F.isnotnull("borrower_id")).alias(name) for name in _FIRSTS),
+        )
+    )
     flags = ((F.grouping(key) == 1).alias(flag) for key, flag in zip(SEGMENT_KEYS, _TOTALLED_OVER))
-    return per_borrower.cube(*SEGMENT_KEYS).agg(
+    borrowers = F.get(F.array(*map(F.sum, _FIRSTS)), F.grouping_id().cast("int"))
+    return segments.cube(*SEGMENT_KEYS).agg(
         *flags,
         F.sum("loans").alias("total_loans"),
-        F.count_distinct("borrower_id").alias("borrower_count"),
+        borrowers.alias("borrower_count"),
         F.sum("defaults").alias("defaulted_loans"),
         percentage(F.sum("defaults"), F.sum("statuses")).alias("default_rate_pct"),
         F.sum("amount").alias("total_loan_amount"),
     )
+
+
+def _first_row_marks() -> dict[str, Column]:
+    """Per grouping id: is this the borrower's first row in its group?
+
+    Every subset of the three keys starts one of their rotations, so three sorts cover all. A
+    borrower has at most one row per segment here, which bounds the windows.
+    """
+    marks = {}
+    for turn in range(len(SEGMENT_KEYS)):
+        order = SEGMENT_KEYS[turn:] + SEGMENT_KEYS[:turn]
+        rows = Window.partitionBy("borrower_id").orderBy(*order)
+        is_first, grouping = F.row_number().over(rows) == 1, len(_FIRSTS) - 1
+        marks[_FIRSTS[grouping]] = is_first
+        for key in order[:-1]:
+            is_first |= ~F.lag(key).over(rows).eqNullSafe(F.col(key))
+            grouping -= 2 ** SEGMENT_KEYS[::-1].index(key)
+            marks[_FIRSTS[grouping]] = is_first
+    return marks | {_FIRSTS[0]: F.lit(True)}

@@ -4,7 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.analytics import cube, distributions, estimates, lifecycle, portfolio, risk, trends
+from loanlake.analytics import (
+    correlations,
+    cube,
+    distributions,
+    estimates,
+    lifecycle,
+    portfolio,
+    risk,
+    trends,
+)
 from loanlake.operators.changes import current_book
 from loanlake.operators.cleaning import each_loan_once, kept_rows
 from loanlake.sources.tables import read_loans, read_originators, read_updates
@@ -119,7 +128,7 @@ def risk_ranking_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the numeric loan columns and default move together."""
-    return risk.risk_factor_correlations(_loans(spark, data_dir))
+    return correlations.risk_factor_correlations(_loans(spark, data_dir))
 
 
 def originator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

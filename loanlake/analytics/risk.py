@@ -1,7 +1,5 @@
 """Default statistics. Each loan counts once, and only if its status is 0 or 1."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from loanlake.rules import DEFAULT_RULES
 from loanlake.scale.joins import lookup
 from loanlake.scale.ranks import cumulative_counts
 from loanlake.scale.stored import store
-from loanlake.schema import GRADES, NUMERIC_CORE_COLUMNS, SEGMENT_KEYS
+from loanlake.schema import GRADES, SEGMENT_KEYS
 
 Z_95 = 1.96
 LOSS_GIVEN_DEFAULT = 0.45
@@ -144,32 +142,6 @@ def risk_ranking_power(loans: DataFrame) -> DataFrame:
     return ranking_power(outcomes(loans, *scores), scores)
 
 
-def risk_factor_correlations(loans: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlations of the numeric columns, over loans that have them all."""
-    variables = sorted(NUMERIC_CORE_COLUMNS)
-    others = [name for name in variables if name != "loan_status"]
-    has_all = " AND ".join(f"{name} IS NOT NULL" for name in others)
-    complete = store(outcomes(loans.where(has_all), *others).drop("loan_id")).frame
-    ranked = _with_mean_ranks(complete, variables)
-
-    def correlation(a: str, b: str, suffix: str) -> Column:
-        varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-        spreads = F.stddev_pop(a + suffix) * F.stddev_pop(b + suffix)
-        return F.when(varies, F.try_divide(F.covar_pop(a + suffix, b + suffix), spreads))
-
-    pairs = (
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.count("*").alias("loan_count"),
-            correlation(a, b, "").alias("pearson"),
-            correlation(a, b, "_rank").alias("spearman"),
-        )
-        for a, b in combinations(variables, 2)
-    )
-    return ranked.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
-
-
 def originator_scorecard(loans: DataFrame, originators: DataFrame) -> DataFrame:
     """Each originator's defaults against those that its mix of segments leads one to expect."""
     cells = store(default_counts(loans, "originator_id", *SEGMENT_KEYS)).frame
@@ -191,21 +163,3 @@ def originator_scorecard(loans: DataFrame, originators: DataFrame) -> DataFrame:
         .fillna(0, ["loan_count", "default_count", "expected_defaults"])
         .withColumn("actual_to_expected", F.try_divide("default_count", "expected_defaults"))
     )
-
-
-def _with_mean_ranks(rows: DataFrame, variables: list[str]) -> DataFrame:
-    """Add ``<variable>_rank`` for each variable; equal values share their mean rank."""
-    values = rows.unpivot([], variables, "variable", "value")
-    mean_rank = F.col("count_upto") - (F.col("count") - 1) / 2
-    ranks = store(
-        cumulative_counts(values, ["variable"], "value").select(
-            "variable", "value", mean_rank.alias("rank")
-        )
-    )
-    for name in variables:
-        own_ranks = ranks.frame.where(F.col("variable") == name).select(
-            F.col("value").try_cast(rows.schema[name].dataType).alias(name),
-            F.col("rank").alias(f"{name}_rank"),
-        )
-        rows = lookup(rows, ranks.narrowed_to(own_ranks), [name])
-    return rows

@@ -27,25 +27,19 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes. An unclosed quote runs to the end of the line."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The texts of a line's fields.
 
-
-def unquote(field: Column) -> Column:
-    """A field's text without its enclosing quotes; two quotes inside mean one."""
-    unquoted = F.regexp_replace(field, _QUOTED_PIECE, "$1$2$3")
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def field_value(field: Column) -> Column:
-    """A field's text; null if it is empty, quoted or not."""
-    return F.when(~field.isin("", '"', '""'), unquote(field))
+    A field that starts with a quote runs to its closing quote, or else to the end of the line;
+    inside, two quotes mean one. Lines without any quote take a much faster path.
+    """
+    in_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    unquoted = F.transform(in_quotes, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def header_names(header_line: Column) -> Column:
-    """The column names of a header line, as written."""
-    return F.transform(split_fields(header_line), unquote)
+def field_at(fields: Column | str, place: Column) -> Column:
+    """The field at a place, counted from 0; null if it is absent or empty."""
+    return F.nullif(F.get(fields, place), F.lit(""))
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -61,3 +55,8 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return F.when(text.rlike(_DOUBLE) & (F.abs(value) != inf), value)
     return value
+
+
+def _unquote(field: Column) -> Column:
+    unquoted = F.regexp_replace(field, _QUOTED_PIECE, "$1$2$3")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

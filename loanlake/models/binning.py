@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.bands import band_names, band_number, place_in
+from loanlake.functions.bands import band_names, place_in
+from loanlake.models.linear import constant_array
 from loanlake.scale.ranks import first_rows_per_group
 
 NUMERIC_ATTRIBUTES = (
@@ -33,9 +34,12 @@ class Bins:
     def number(self) -> Column:
         """The bin of each row."""
         value = F.col(self.column)
-        if self.edges is not None:
-            return F.zeroifnull(band_number(value, self.edges))
-        return F.zeroifnull(place_in(value, self.levels))
+        if self.edges is None:
+            return F.zeroifnull(place_in(value, self.levels))
+        # Sorting the value in among the edges compiles to far less code than a branch per edge.
+        downward = F.sort_array(F.concat(constant_array(self.edges), F.array(value)), asc=False)
+        edges_above = F.array_position(downward, value).cast("int") - 1
+        return F.zeroifnull(len(self.edges) + 1 - edges_above)
 
     @property
     def names(self) -> list[str]:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.bands import place_in
+from loanlake.models.linear import constant_array
 from loanlake.models.newton import Evaluation, minimize
 from loanlake.operators.cleaning import outcomes
 from loanlake.scale.stored import store
@@ -63,7 +64,7 @@ def _segment_design() -> np.ndarray:
 
 def _evaluate(cells: DataFrame, coefficients: np.ndarray, penalty: float) -> Evaluation:
     design = _segment_design()
-    parameters = F.lit(np.append(design @ coefficients[:-1], coefficients[-1]))
+    parameters = constant_array([*design @ coefficients[:-1], coefficients[-1]])
     log_odds = parameters[F.col("segment")] + parameters[len(design)] * F.col("x")
     sums = (
         "loans * (greatest(z, 0) + log1p(exp(-abs(z)))) - defaults * z",

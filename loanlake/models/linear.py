@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,3 +69,21 @@ def weighted_sum(columns: Iterable[str], weights: Iterable[float], constant: flo
     """The constant plus the sum of each column times its weight."""
     terms = (f"{float(weight)!r}D * `{name}`" for name, weight in zip(columns, weights, strict=True))
     return F.expr(" + ".join([f"{float(constant)!r}D", *terms]))
+
+
+def highest_scoring(columns: Sequence[str], weights: np.ndarray, constants: np.ndarray) -> Column:
+    """The index of the highest of several weighted sums, given as one row of weights each.
+
+    As one expression, that many products would be too long a method for the JVM to compile.
+    """
+
+    @F.pandas_udf("int")
+    def best(points: pd.DataFrame) -> pd.Series:
+        return pd.Series((points.to_numpy() @ weights.T + constants).argmax(axis=1))
+
+    return best(F.struct(*columns))
+
+
+def constant_array(values: Iterable[float]) -> Column:
+    """A literal array of finite doubles."""
+    return F.expr(f"CAST(array({', '.join(f'{float(v)!r}D' for v in values)}) AS ARRAY<DOUBLE>)")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.bands import place_in
 from loanlake.functions.draws import uniform_draw
-from loanlake.models.linear import Moments, moments_by_group, weighted_sum
+from loanlake.models.linear import Moments, highest_scoring, moments_by_group, weighted_sum
 from loanlake.operators.cleaning import each_loan_once
 from loanlake.scale.stored import store
 from loanlake.schema import CORE_COLUMNS, GRADES, PURPOSES
@@ -131,10 +131,9 @@ def _likeliest(grades: dict[str, Moments], names: list[str]) -> Column:
         return F.lit(None).cast("string")
     size, overall = len(names), reduce(add, grades.values())
     within = sum(each.scatter for each in grades.values())[:size, :size]
-    candidates = []
-    for grade, each in grades.items():
-        slopes = overall.count * _solve(within, (each.mean - overall.mean)[:size])
-        constant = np.log(each.count) - slopes @ (each.mean + overall.mean)[:size] / 2
-        score = weighted_sum(names, slopes, constant)
-        candidates.append(F.struct(score.alias("score"), F.lit(grade).alias("grade")))
-    return F.array_max(F.array(*candidates))["grade"]
+    centre = overall.mean[:size]
+    means = np.array([each.mean[:size] for each in grades.values()])
+    weights = overall.count * _solve(within, (means - centre).T).T
+    priors = np.log([each.count for each in grades.values()])
+    constants = priors - (weights * (means + centre)).sum(axis=1) / 2
+    return F.get(F.lit(list(grades)), highest_scoring(names, weights, constants))

@@ -4,6 +4,7 @@ Each bin of each attribute adds points to the log-odds of default. Because the m
 loan's distance from the average loan splits exactly into one effect per attribute.
 """
 
+import json
 import math
 from dataclasses import asdict, dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.models.binning import Bins, learn_bins
+from loanlake.models.linear import constant_array
 from loanlake.models.saving import load_model, save_model
 
 # The same debt burden weighs differently on tenants and owners, so this pair also scores jointly.
@@ -104,13 +106,18 @@ class Scorecard:
             F.struct(
                 (-F.abs(f"{name}_effect")).alias("order"),
                 F.lit(name).alias("attribute"),
-                _pick([f"{_TITLES[name]}: {n}" for n in bins.names], name).alias("reason"),
+                F.col(f"{name}_bin").alias("bin"),
                 F.col(f"{name}_effect").alias("effect"),
             )
             for name, bins in self.bins.items()
         )
         strongest = F.slice(F.sort_array(F.array(*effects)), 1, reasons)
         effect = F.col("col.effect")
+        wordings = {
+            name: [f"{_TITLES[name]}: {text}" for text in bins.names]
+            for name, bins in self.bins.items()
+        }
+        wording = F.from_json(F.lit(json.dumps(wordings)), "map<string, array<string>>")
         return (
             self._with_effects(loans)
             .select("loan_id", "default_probability", F.posexplode(strongest))
@@ -119,7 +126,7 @@ class Scorecard:
                 "default_probability",
                 (F.col("pos") + 1).alias("reason_no"),
                 "col.attribute",
-                "col.reason",
+                wording[F.col("col.attribute")][F.col("col.bin")].alias("reason"),
                 F.when(effect > 0, "raises risk")
                 .when(effect < 0, "lowers risk")
                 .otherwise("no effect")
@@ -132,7 +139,7 @@ class Scorecard:
     def _with_effects(self, loans: DataFrame) -> DataFrame:
         """Add each attribute's Shapley value on the log-odds, and the resulting probability."""
         effects = {
-            name: _pick(np.subtract(points, np.dot(self.shares[name], points)).tolist(), name)
+            name: _pick(np.subtract(points, np.dot(self.shares[name], points)), name)
             for name, points in self.points.items()
         }
         joint = np.array(self.joint_points)
@@ -140,7 +147,7 @@ class Scorecard:
         by_column = (self.shares[_JOINT_ROWS] @ joint)[None, :]
         centred = joint - by_column @ self.shares[_JOINT_COLUMNS]
         for name, lead in ((_JOINT_ROWS, by_row - by_column), (_JOINT_COLUMNS, by_column - by_row)):
-            effects[name] += _pick(((centred + lead) / 2).ravel().tolist(), "joint")
+            effects[name] += _pick(((centred + lead) / 2).ravel(), "joint")
 
         log_odds = sum((F.col(f"{name}_effect") for name in effects), F.lit(self.average_log_odds))
         return (
@@ -157,8 +164,8 @@ def _with_bins(loans: DataFrame, bins: dict[str, Bins]) -> DataFrame:
     return loans.withColumns(numbers).withColumn("joint_bin", joint)
 
 
-def _pick(per_bin: list, name: str) -> Column:
-    return F.lit(per_bin)[F.col(f"{name}_bin")]
+def _pick(per_bin: np.ndarray, name: str) -> Column:
+    return F.get(constant_array(per_bin), F.col(f"{name}_bin"))
 
 
 def _bin_shares(

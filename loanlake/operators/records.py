@@ -17,13 +17,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from loanlake.functions.csv_fields import (
-    field_value,
-    header_names,
-    is_blank,
-    parse_as,
-    split_fields,
-)
+from loanlake.functions.csv_fields import field_at, is_blank, parse_as, split_fields
 from loanlake.scale.joins import lookup
 from loanlake.scale.stored import collect_at_most
 from loanlake.schema import RECORD_SCHEMA
@@ -58,7 +52,7 @@ def split_records(csv: CsvFiles, *per_file: Column) -> DataFrame:
 
 def lower_case_names(csv: CsvFiles) -> DataFrame:
     """The headers with ``names``, the array of their lower-cased column names."""
-    return csv.headers.withColumn("names", header_names(F.lower("header_line")))
+    return csv.headers.withColumn("names", split_fields(F.lower("header_line")))
 
 
 def text_records(
@@ -69,16 +63,13 @@ def text_records(
     Args:
         keep: The columns of :func:`split_records` to put in front.
     """
-    wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
-    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    fields = (
-        F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(columns)
-    )
-    return (
-        split_records(csv, places.alias("places"))
-        .select(*keep, *fields)
-        .select(*keep, *(field_value(_column(name)).alias(name) for name in columns))
-    )
+    places = {
+        f"place_{index}": F.array_position("names", name.lower()).cast("int") - 1
+        for index, name in enumerate(columns)
+    }
+    records = split_records(csv, *(place.alias(alias) for alias, place in places.items()))
+    fields = (field_at("fields", F.col(place)).alias(name) for place, name in zip(places, columns))
+    return records.select(*keep, *fields)
 
 
 def standardize_types(rows: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
@@ -149,12 +140,12 @@ def _column_evidence(csv: CsvFiles) -> DataFrame:
     observed = (
         split_records(csv)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("header_width") - 1)))
-        .withColumn("value", field_value(F.get("fields", F.col("place"))))
+        .withColumn("value", field_at("fields", F.col("place")))
         .groupBy("file_name", "place")
         .agg(F.max(type_index).alias("type_index"), F.count_if(value.isNull()).alias("null_count"))
     )
     declared = csv.headers.select(
-        "file_name", F.posexplode(header_names(F.col("header_line"))).alias("place", "column_name")
+        "file_name", F.posexplode(split_fields(F.col("header_line"))).alias("place", "column_name")
     )
     return declared.join(observed, ["file_name", "place"], "left")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from loanlake.functions.csv_fields import field_value, parse_as, split_fields
+from loanlake.functions.csv_fields import parse_as, split_fields
 from loanlake.operators.records import standardize_types
 from loanlake.plans import stages
 from loanlake.plans.lake import Lake
@@ -29,9 +29,9 @@ UNEVEN_FILES = {
 def test_fields_split_as_pythons_csv_module_splits_them(spark):
     lines = ["".join(chars) for size in range(1, 7) for chars in product('a," ', repeat=size)]
     lines.append('1,"' + 'long, ""quoted"" ' * 5000 + '",2')
-    fields = F.transform(split_fields(F.col("line")), field_value)
+    fields = split_fields(F.col("line"))
     for line, found in frame(spark, zip(lines), "line string").select("line", fields).collect():
-        assert found == [field or None for field in next(csv.reader([line]))], line
+        assert found == next(csv.reader([line])), line
 
 
 def test_numbers_are_read_strictly(spark):
