@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlake.operators.cleaning import outcomes
 from loanlake.scale.joins import lookup
 from loanlake.scale.ranks import cumulative_counts
-from loanlake.scale.stored import Stored, store
+from loanlake.scale.stored import store
 from loanlake.schema import NUMERIC_CORE_COLUMNS
 
 _VARIABLES = sorted(NUMERIC_CORE_COLUMNS)
@@ -23,56 +23,45 @@ def risk_factor_correlations(loans: DataFrame) -> DataFrame:
     others = [name for name in _VARIABLES if name != "loan_status"]
     has_all = " AND ".join(f"{name} IS NOT NULL" for name in others)
     complete = store(outcomes(loans.where(has_all), *others).drop("loan_id")).frame
-    ranks = _mean_ranks(complete)
-    scales = {row.variable: row for row in _scales(ranks.frame).collect()}
+    scores = store(_standardised(store(_mean_ranks(complete)).frame))
 
     scored = complete
     for name in _VARIABLES:
-        standardised = (
-            (F.col(of) - scales[name][f"{of}_mean"]) / scales[name][f"{of}_spread"]
-            if name in scales
-            else F.lit(None).cast("double")
-            for of in ("value", "rank")
+        own = scores.frame.where(F.col("variable") == name).select(
+            F.col("original").try_cast(complete.schema[name].dataType).alias(name),
+            F.col("value").alias(f"{name}_value"),
+            F.col("rank").alias(f"{name}_rank"),
         )
-        own = ranks.frame.where(F.col("variable") == name).select(
-            F.col("value").try_cast(complete.schema[name].dataType), *standardised
-        )
-        table = own.toDF(name, f"{name}_value", f"{name}_rank")
-        scored = lookup(scored, ranks.narrowed_to(table), [name])
-
+        scored = lookup(scored, scores.narrowed_to(own), [name])
     pairs = (_correlations(a, b) for a, b in combinations(_VARIABLES, 2))
     return scored.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
-def _mean_ranks(rows: DataFrame) -> Stored:
+def _mean_ranks(rows: DataFrame) -> DataFrame:
     """Each variable's distinct values with their count and the mean rank that they share."""
     values = rows.unpivot([], _VARIABLES, "variable", "value")
     mean_rank = F.col("count_upto") - (F.col("count") - 1) / 2
     counted = cumulative_counts(values, ["variable"], "value")
-    return store(counted.select("variable", "value", "count", mean_rank.alias("rank")))
+    return counted.select("variable", "value", "count", mean_rank.alias("rank"))
 
 
-def _scales(ranks: DataFrame) -> DataFrame:
-    """The mean and standard deviation of the values and ranks of each variable that varies."""
+def _standardised(ranks: DataFrame) -> DataFrame:
+    """Scale ``value`` and ``rank`` to mean 0 and variance 1; null for a constant variable."""
 
-    def weighted_mean(value: Column) -> Column:
-        return F.sum(value * F.col("count")) / F.sum("count")
+    def with_means(rows: DataFrame, power: int) -> DataFrame:
+        means = (
+            (F.sum(F.col(name) ** power * F.col("count")) / F.sum("count")).alias(name)
+            for name in ("value", "rank")
+        )
+        if_varying = F.when(F.count("*") > 1, F.struct(*means)).alias("mean")
+        one_row_per_variable = rows.groupBy("variable").agg(if_varying)
+        return rows.drop("mean").join(F.broadcast(one_row_per_variable), "variable")
 
-    means = (
-        ranks.groupBy("variable")
-        .agg(F.struct(*(weighted_mean(F.col(of)).alias(of) for of in ("value", "rank"))).alias("of"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("variable", "of"))))
-    )
-    centred = ranks.withColumn("mean", means.scalar()[F.col("variable")])
-    measures = {}
-    for of in ("value", "rank"):
-        measures[f"{of}_mean"] = F.max(f"mean.{of}")
-        measures[f"{of}_spread"] = F.sqrt(weighted_mean((F.col(of) - F.col(f"mean.{of}")) ** 2))
-    return (
-        centred.groupBy("variable")
-        .agg(F.count("*").alias("values"), *(each.alias(name) for name, each in measures.items()))
-        .where(F.col("values") > 1)
+    centred = with_means(ranks.withColumn("original", F.col("value")), power=1).withColumns(
+        {name: F.col(name) - F.col(f"mean.{name}") for name in ("value", "rank")}
     )
+    scaled = (F.try_divide(name, F.sqrt(f"mean.{name}")).alias(name) for name in ("value", "rank"))
+    return with_means(centred, power=2).select("variable", "original", *scaled)
 
 
 def _correlations(a: str, b: str) -> Column:

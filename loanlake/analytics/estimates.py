@@ -25,6 +25,9 @@ _SKETCH_BITS = 14
 # Each grade's resampling is spread over this many groups.
 _BOOTSTRAP_SHARDS = 16
 
+# Resample 0 is the book itself.
+_RESAMPLED_SCHEMA = "loans double, amount double, defaulted double, loan_grade string, resample int"
+
 
 def approx_grade_quantiles(
     loans: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)
@@ -137,9 +140,7 @@ def bootstrap_defaulted_share(loans: DataFrame, resamples: int = 200, seed: int
         .count()
         .withColumn("seed", F.xxhash64(F.lit(seed), "loan_grade", shard_no))
         .groupBy("loan_grade", "seed")
-        .applyInPandas(
-            resample, "loans double, amount double, defaulted double, loan_grade string, resample int"
-        )
+        .applyInPandas(resample, _RESAMPLED_SCHEMA)
         .groupBy("loan_grade", "resample")
         .agg(
             F.sum("loans").cast("long").alias("loans"),

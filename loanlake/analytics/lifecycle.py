@@ -34,7 +34,7 @@ def vintage_default_curves(
         .groupBy("loan_id")
         .agg(F.max("issue_date").alias("issue_date"), F.min("defaulted_at").alias("defaulted_at"))
         .where(F.isnotnull("issue_date"))
-        .select(F.trunc("issue_date", "quarter").alias("issue_quarter"), age_at_default.alias("age"))
+        .withColumns({"issue_quarter": F.trunc("issue_date", "quarter"), "age": age_at_default})
     )
     points = (
         F.struct(
@@ -58,7 +58,9 @@ def grade_migration_matrix(loans: DataFrame, updates: DataFrame) -> DataFrame:
     sound = loans.where(F.col("loan_status") == 0)
     from_extract = F.when(F.isnull("update_id"), F.struct("loan_grade"))
     final = F.struct("loan_grade", "loan_status", "is_deleted")
-    outcome = F.when(F.col("is_deleted"), "deleted").when(is_default(), "default").otherwise("active")
+    outcome = (
+        F.when(F.col("is_deleted"), "deleted").when(is_default(), "default").otherwise("active")
+    )
     from_grade_loans = F.sum("loan_count").over(Window.partitionBy("from_grade"))
     return (
         all_records(sound, updates, ["loan_grade", "loan_status"])
@@ -112,7 +114,8 @@ def _monthly_movements(loans: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(is_default(), amount).otherwise(0).alias("defaulted_amount"),
     )
 
-    def movement(state: Column, sign: int) -> Column:
+    def movement(side: str, sign: int) -> Column:
+        state = F.col(side)
         return F.struct(
             state["loan_grade"].alias("loan_grade"),
             *((state[name] * sign).alias(name) for name in _BOOK_TOTALS),
@@ -127,9 +130,7 @@ def _monthly_movements(loans: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max(record).alias("record"))
         .withColumn("before", before)
         .withColumn("after", F.greatest("before", "record"))
-        .select(
-            "month_end", F.inline(F.array(movement(F.col("after"), 1), movement(F.col("before"), -1)))
-        )
+        .select("month_end", F.inline(F.array(movement("after", 1), movement("before", -1))))
         .groupBy("month_end", "loan_grade")
         .agg(*(F.sum(name).alias(name) for name in _BOOK_TOTALS))
     )

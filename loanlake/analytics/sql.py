@@ -16,7 +16,7 @@ from loanlake.operators.sql import (
     rounded,
     rounded_mean,
 )
-from loanlake.schema import NUMERIC_CORE_COLUMNS, PURPOSES, SEGMENT_KEYS
+from loanlake.schema import GRADES, NUMERIC_CORE_COLUMNS, PURPOSES, SEGMENT_KEYS
 
 
 def same_segment(left: str, right: str) -> str:
@@ -182,7 +182,7 @@ RISK_RANKING_POWER = f"""
         VALUES ('loan_grade'), ('loan_int_rate'), ('loan_percent_income'), ('person_income')),
     scores AS (
         UNPIVOT (SELECT loan_status AS bad, loan_int_rate, loan_percent_income,
-                        list_position(['A', 'B', 'C', 'D', 'E', 'F', 'G'], loan_grade) AS loan_grade,
+                        list_position({list(GRADES)}, loan_grade) AS loan_grade,
                         -person_income::DOUBLE AS person_income
                  FROM ({OUTCOMES}))
         ON COLUMNS(* EXCLUDE (bad)) INTO NAME factor VALUE score),

@@ -53,10 +53,14 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(_INTEGER), value)
     if isinstance(data_type, DoubleType):
-        return F.when(text.rlike(_DOUBLE) & (F.abs(value) != inf), value)
+        number = F.when(text.rlike(_DOUBLE), value)
+        return F.when(F.abs(number) != inf, number)
     return value
 
 
 def _unquote(field: Column) -> Column:
-    unquoted = F.regexp_replace(field, _QUOTED_PIECE, "$1$2$3")
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), F.replace(field, F.lit('"')))
+        .otherwise(F.regexp_replace(field, _QUOTED_PIECE, "$1$2$3"))
+    )

@@ -37,9 +37,10 @@ class Bins:
         if self.edges is None:
             return F.zeroifnull(place_in(value, self.levels))
         # Sorting the value in among the edges compiles to far less code than a branch per edge.
-        downward = F.sort_array(F.concat(constant_array(self.edges), F.array(value)), asc=False)
-        edges_above = F.array_position(downward, value).cast("int") - 1
-        return F.zeroifnull(len(self.edges) + 1 - edges_above)
+        negated = -F.coalesce(F.nanvl(value.cast("double"), F.lit(math.inf)), F.lit(0.0))
+        downward = F.sort_array(F.concat(constant_array(-e for e in self.edges), F.array(negated)))
+        edges_above = F.array_position(downward, negated).cast("int") - 1
+        return F.when(value.isNull(), 0).otherwise(len(self.edges) + 1 - edges_above)
 
     @property
     def names(self) -> list[str]:
@@ -50,7 +51,7 @@ class Bins:
 
 
 def learn_bins(loans: DataFrame, most_bins: int) -> dict[str, Bins]:
-    """Bands of about equal size for every numeric attribute, and the commonest values of the rest."""
+    """Bands of about equal size for each number, and the commonest values of each text."""
     shares = [number / most_bins for number in range(1, most_bins)]
     quantiles = loans.agg(
         *(F.percentile_approx(name, shares, accuracy=1000) for name in NUMERIC_ATTRIBUTES)
@@ -68,5 +69,10 @@ def learn_bins(loans: DataFrame, most_bins: int) -> dict[str, Bins]:
     return bins
 
 
+def with_bins(loans: DataFrame, bins: dict[str, Bins]) -> DataFrame:
+    """Add ``<attribute>_bin`` for every attribute."""
+    return loans.withColumns({f"{name}_bin": each.number() for name, each in bins.items()})
+
+
 def _two_digits(edge: float) -> float:
     return float(f"{edge:.2g}")

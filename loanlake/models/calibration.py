@@ -35,7 +35,7 @@ def calibrate_ratio_default_curve(loans: DataFrame) -> DataFrame:
 
 
 def _pool_adjacent_violators(points: GroupedData) -> DataFrame:
-    """Merge neighbours until their default shares ascend. A ``pool`` is named by its first ratio."""
+    """Merge neighbours until their default shares ascend; a ``pool`` goes by its first ratio."""
 
     def pool(group: pa.Table) -> pa.Table:
         group = group.select(["loan_grade", _RATIO, "loan_count", "default_count"]).sort_by(_RATIO)

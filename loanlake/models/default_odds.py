@@ -11,7 +11,7 @@ from loanlake.operators.cleaning import outcomes
 from loanlake.scale.stored import store
 from loanlake.schema import GRADES, PURPOSES, RISK_BUCKETS
 
-REFERENCE_INCOME = 60_000
+BASE_INCOME = 60_000
 
 # Each factor's column and levels. The first level is the one that the others are compared with.
 _FACTORS = {
@@ -38,7 +38,7 @@ def fit_default_odds(loans: DataFrame, penalty: float = 1.0) -> DataFrame:
     usable = loans.withColumn("segment", segment).where("segment IS NOT NULL AND person_income > 0")
     cells = store(
         outcomes(usable, "segment", "person_income")
-        .groupBy("segment", F.log(F.col("person_income") / REFERENCE_INCOME).alias("x"))
+        .groupBy("segment", F.log(F.col("person_income") / BASE_INCOME).alias("x"))
         .agg(F.count("*").alias("loans"), F.sum("loan_status").alias("defaults"))
     ).frame
 

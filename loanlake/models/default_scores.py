@@ -30,6 +30,12 @@ def train_scorecard(book: DataFrame, model_path: str) -> Scorecard:
     return Scorecard.load(book.sparkSession, model_path)
 
 
+def score_book(book: DataFrame, model: Scorecard) -> DataFrame:
+    """The scores of a split book, computed once, with what :func:`holdout_quality` needs."""
+    kept = ("loan_id", "in_training", "default_probability", "loan_status", "loan_grade")
+    return store(model.score(book).select(*kept)).frame
+
+
 def holdout_quality(scored: DataFrame) -> dict[str, float | None]:
     """How well the scores rank and match the defaults outside training, and grade alone does."""
     held_out = grade_sort_key(scored.where(~F.col("in_training") & has_outcome()))

@@ -1,10 +1,9 @@
 """Linear algebra over all loans: sums of products in, weighted sums out."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,39 +34,48 @@ class Moments:
         return self.products[1:, 1:] - self.count * np.outer(self.mean, self.mean)
 
 
-def moments_by_group(rows: DataFrame, group: Column, columns: Sequence[str]) -> dict[int, Moments]:
-    """The moments of finite, non-null columns for each of a few integer groups, in one scan."""
-    size = len(columns) + 1
+def sum_over_batches(
+    rows: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up what a function makes of each batch of rows: an array of one fixed shape.
+
+    The function runs in the tasks, on a matrix with one row per column. Spark adds the tasks'
+    sums, so only a single array is fetched.
+    """
 
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+    def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
         for batch in batches:
-            groups, *values = (column.to_numpy() for column in batch.columns)
-            points = np.column_stack([np.ones(len(groups)), *values])
-            for key in np.unique(groups):
-                members = points[groups == key]
-                sums[key] = sums.get(key, 0) + members.T @ members
-        for key, products in sums.items():
-            cells = np.arange(size * size)
-            yield pa.record_batch(
-                {"group": np.full_like(cells, key), "cell": cells, "value": products.ravel()}
-            )
-
-    totals = (
-        rows.select(group.cast("long").alias("group"), *columns)
-        .mapInArrow(sum_products, "group bigint, cell bigint, value double")
-        .groupBy("group", "cell")
-        .sum("value")
-    )
-    moments: dict[int, Moments] = {}
-    for key, cell, value in totals.collect():
-        moments.setdefault(key, Moments(np.zeros((size, size)))).products.flat[cell] = value
-    return moments
+            total += summarize(np.stack([column.to_numpy() for column in batch.columns]))
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
+
+    sums = rows.mapInArrow(summarize_task, "cell bigint, value double").groupBy("cell").sum("value")
+    cells, values = sums.toArrow().columns
+    result = np.zeros(shape)
+    result.flat[cells.to_numpy()] = values.to_numpy()
+    return result
+
+
+def moments_by_group(
+    rows: DataFrame, group: Column, groups: int, columns: Sequence[str]
+) -> dict[int, Moments]:
+    """The moments of finite, non-null columns in each group that has rows; groups count from 0."""
+
+    def products(batch: np.ndarray) -> np.ndarray:
+        members = (batch[1:, batch[0] == number] for number in range(groups))
+        return np.stack([points @ points.T for points in members])
+
+    size = len(columns) + 1
+    table = rows.select(group.alias("group"), F.lit(1.0).alias("one"), *columns)
+    sums = sum_over_batches(table, products, (groups, size, size))
+    return {number: Moments(each) for number, each in enumerate(sums) if each[0, 0]}
 
 
 def weighted_sum(columns: Iterable[str], weights: Iterable[float], constant: float = 0.0) -> Column:
     """The constant plus the sum of each column times its weight."""
-    terms = (f"{float(weight)!r}D * `{name}`" for name, weight in zip(columns, weights, strict=True))
+    pairs = zip(columns, weights, strict=True)
+    terms = (f"{float(weight)!r}D * `{name}`" for name, weight in pairs)
     return F.expr(" + ".join([f"{float(constant)!r}D", *terms]))
 
 
@@ -77,11 +85,12 @@ def highest_scoring(columns: Sequence[str], weights: np.ndarray, constants: np.n
     As one expression, that many products would be too long a method for the JVM to compile.
     """
 
-    @F.pandas_udf("int")
-    def best(points: pd.DataFrame) -> pd.Series:
-        return pd.Series((points.to_numpy() @ weights.T + constants).argmax(axis=1))
+    @F.arrow_udf("bigint")
+    def best(points: pa.Array) -> pa.Array:
+        matrix = np.column_stack([column.to_numpy() for column in points.flatten()])
+        return pa.array((matrix @ weights.T + constants).argmax(axis=1))
 
-    return best(F.struct(*columns))
+    return best(F.struct(*columns)).cast("int")
 
 
 def constant_array(values: Iterable[float]) -> Column:

@@ -19,12 +19,14 @@ class Evaluation(NamedTuple):
     hessian: np.ndarray
 
 
-def minimize(evaluate: Callable[[np.ndarray], Evaluation], start: np.ndarray) -> np.ndarray:
+def minimize(
+    evaluate: Callable[[np.ndarray], Evaluation], start: np.ndarray, tolerance: float = _NEGLIGIBLE
+) -> np.ndarray:
     """The minimum of a smooth convex function. A step that overshoots is halved."""
     point, here, damping = start, evaluate(start), 1.0
     for _ in range(_MOST_EVALUATIONS):
         step = np.linalg.lstsq(here.hessian, here.gradient)[0]
-        noise = _NEGLIGIBLE * (1 + abs(here.value))
+        noise = tolerance * (1 + abs(here.value))
         if step @ here.gradient < noise:
             return point - step
         there = evaluate(point - damping * step)

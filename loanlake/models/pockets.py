@@ -6,9 +6,9 @@ other third never influences the search and shows whether a rule holds up.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,24 +16,44 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.draws import uniform_draw
 from loanlake.functions.exact import percentage
-from loanlake.models.binning import ATTRIBUTES, Bins, learn_bins
+from loanlake.models.binning import ATTRIBUTES, Bins, learn_bins, with_bins
+from loanlake.models.linear import sum_over_batches
 from loanlake.operators.cleaning import outcomes
 from loanlake.scale.joins import lookup
 from loanlake.scale.stored import store
 from loanlake.schema import SEGMENT_KEYS
 
 _MOST_BINS = 20
-_BEAM_WIDTH = 8
+_BEAM_WIDTH = 12
 _HOLDOUT_SHARE = 1 / 3
 
+# Which candidates a loan meets is kept in the bits of one long.
+_MOST_CANDIDATES = 63
+
 # In standard deviations: the excess of defaults that a rule needs, that each further condition
 # must add within its rule, and that confirms a rule on the held-out loans.
-_SIGNIFICANT = 2.5
+_SIGNIFICANT = 3.0
 _WORTH_A_CONDITION = 2.0
 _CONFIRMED = 1.645
 
-# A tally is an array of loans, defaults, expected defaults and the variance of that expectation.
-_TALLY = ("1", "loan_status", "expected", "expected * (1 - expected)")
+
+class Tally(NamedTuple):
+    """Some loans' defaults, with the mean and variance to expect from their segments."""
+
+    loans: float
+    defaults: float
+    expected: float
+    variance: float
+
+    @property
+    def excess(self) -> float:
+        """By how many standard deviations the defaults exceed the expected ones."""
+        return (self.defaults - self.expected) / math.sqrt(self.variance)
+
+    def lead_over(self, other: "Tally") -> float:
+        """By how many standard deviations the excess in log-odds is above that of other loans."""
+        mine, theirs = ((each.defaults - each.expected) / each.variance for each in (self, other))
+        return (mine - theirs) / math.sqrt(1 / self.variance + 1 / other.variance)
 
 
 @dataclass(frozen=True, order=True)
@@ -50,27 +70,35 @@ Rule = tuple[Condition, ...]
 
 
 def discover_risk_segments(
-    loans: DataFrame, most_conditions: int = 3, fewest_loans: int = 20, seed: int = 0
+    loans: DataFrame,
+    most_conditions: int = 3,
+    fewest_loans: int = 20,
+    largest_share: float = 0.15,
+    seed: int = 0,
 ) -> DataFrame:
     """The rules, strongest first, with actual and expected default rates overall and held out.
 
-    A rule is listed only if it is significant among the loans that earlier rules do not cover.
-    Its text is a SQL condition on the loans.
+    A rule is listed only if it covers at most ``largest_share`` of the loans and is significant
+    among those that earlier rules do not cover. Its text is a SQL condition on the loans.
     """
     book = store(outcomes(loans, "risk_bucket", *ATTRIBUTES)).frame.withColumn(
         "is_held_out", uniform_draw("loan_id", seed=seed) < _HOLDOUT_SHARE
     )
     searched = ~F.col("is_held_out")
     bins = learn_bins(book.where(searched), _MOST_BINS)
-    book = _with_expectations(book, book.where(searched)).withColumns(
-        {f"{name}_bin": each.number() for name, each in bins.items()}
+    tallied = with_bins(_with_tallies(book, book.where(searched)), bins)
+    binned = store(tallied.drop("loan_id", "risk_bucket", *ATTRIBUTES)).frame
+
+    candidates = _beam_search(
+        binned.where(searched), bins, most_conditions, fewest_loans, largest_share
     )
-    candidates = _beam_search(book.where(searched), bins, most_conditions, fewest_loans)
-    return _describe(book, _distinct_rules(book.where(searched), candidates, fewest_loans))
+    overlaps = store(_tally_overlaps(binned, candidates)).frame
+    chosen = _distinct_rules(overlaps.where(searched), len(candidates), fewest_loans)
+    return _describe(overlaps, {number: candidates[number] for number in chosen})
 
 
-def _with_expectations(book: DataFrame, searched: DataFrame) -> DataFrame:
-    """Add the ``expected`` default share of the loan's segment, drawn slightly to the book's."""
+def _with_tallies(book: DataFrame, searched: DataFrame) -> DataFrame:
+    """Give each loan its tally. A segment's share is drawn slightly towards the whole book's."""
     segments = store(
         searched.groupBy(*SEGMENT_KEYS).agg(
             F.count("*").alias("loans"), F.sum("loan_status").alias("defaults")
@@ -78,49 +106,74 @@ def _with_expectations(book: DataFrame, searched: DataFrame) -> DataFrame:
     )
     loans, defaults = segments.frame.agg(F.sum("loans"), F.sum("defaults")).first()
     overall = ((defaults or 0) + 0.5) / ((loans or 0) + 1)
-    expected = (F.zeroifnull("defaults") + overall) / (F.zeroifnull("loans") + 1)
+    share = (F.zeroifnull("defaults") + overall) / (F.zeroifnull("loans") + 1)
+    tally = Tally(F.lit(1), F.col("loan_status"), share, share * (1 - share))
     joined = lookup(book, segments, SEGMENT_KEYS, "left", match_nulls=True)
-    return joined.withColumn("expected", expected).drop("loans", "defaults")
+    return joined.withColumns(tally._asdict())
 
 
 def _beam_search(
-    loans: DataFrame, bins: dict[str, Bins], most_conditions: int, fewest_loans: int
+    loans: DataFrame,
+    bins: dict[str, Bins],
+    most_conditions: int,
+    fewest_loans: int,
+    largest_share: float,
 ) -> list[Rule]:
-    """The best rule found for each set of attributes, strongest first."""
-    found: list[tuple[float, Rule]] = []
+    """The strongest rules that are small enough, with at most one per set of attributes."""
+    found: list[tuple[Rule, Tally]] = []
     beam: list[Rule] = [()]
     while beam and len(beam[0]) < most_conditions:
-        best: dict[tuple[str, ...], tuple[float, Rule]] = {}
-        for (parent, attribute), histogram in _histograms(loans, beam, bins).items():
-            for condition in _conditions(bins[attribute]):
-                tally = histogram[condition.first_bin : condition.last_bin + 1].sum(axis=0)
-                if tally[0] < fewest_loans or not _sharpens(tally, histogram.sum(axis=0)):
-                    continue
-                rule = tuple(sorted((*parent, condition)))
-                attributes = tuple(each.attribute for each in rule)
-                best[attributes] = max(best.get(attributes, (-math.inf, ())), (_excess(tally), rule))
-        found += best.values()
-        beam = [rule for _, rule in sorted(best.values(), reverse=True)[:_BEAM_WIDTH]]
-    return [rule for _, rule in sorted(found, reverse=True)]
-
-
-def _histograms(
-    loans: DataFrame, rules: Sequence[Rule], bins: dict[str, Bins]
-) -> dict[tuple[Rule, str], np.ndarray]:
-    """For each rule and each attribute that it does not use, a tally per bin."""
-    names = list(bins)
-    cells = (
-        _per_matching_rule(loans, rules)
-        .select("*", F.posexplode(F.array(*(f"{name}_bin" for name in names))))
-        .groupBy("rule_index", "pos", "col")
-        .agg(*(F.sum(F.expr(part)) for part in _TALLY))
-    )
-    histograms = defaultdict(lambda: np.zeros((_MOST_BINS + 1, len(_TALLY))))
-    for rule_index, attribute_index, number, *tally in cells.collect():
-        rule, attribute = rules[rule_index], names[attribute_index]
-        if all(condition.attribute != attribute for condition in rule):
-            histograms[rule, attribute][number] = tally
-    return histograms
+        refined = [
+            (rule, tally)
+            for parent, histograms in zip(beam, _histograms(loans, beam))
+            for rule, tally in _refinements(parent, histograms, bins)
+            if tally.loans >= fewest_loans
+        ]
+        found += refined
+        beam = _strongest(refined)[:_BEAM_WIDTH]
+    most_loans = largest_share * loans.count()
+    return _strongest([each for each in found if each[1].loans <= most_loans])[:_MOST_CANDIDATES]
+
+
+def _strongest(rules: list[tuple[Rule, Tally]]) -> list[Rule]:
+    """The best rule for each set of attributes, strongest first."""
+    best: dict[tuple[str, ...], Rule] = {}
+    for rule, _ in sorted(rules, key=lambda each: (-round(each[1].excess, 6), each[0])):
+        best.setdefault(tuple(condition.attribute for condition in rule), rule)
+    return list(best.values())
+
+
+def _histograms(loans: DataFrame, rules: Sequence[Rule]) -> np.ndarray:
+    """The tally of the loans that meet a rule, by rule, attribute and bin."""
+    shape = len(rules), len(ATTRIBUTES), _MOST_BINS + 1, len(Tally._fields)
+    ranges = [[(ATTRIBUTES.index(c.attribute), c.first_bin, c.last_bin) for c in r] for r in rules]
+
+    def summarize(batch: np.ndarray) -> np.ndarray:
+        sums = np.zeros(shape)
+        for conditions, by_attribute in zip(ranges, sums):
+            met = batch
+            for attribute, first, last in conditions:
+                met = met[:, (first <= met[attribute]) & (met[attribute] <= last)]
+            for numbers, by_bin in zip(met.astype(int), by_attribute):
+                by_bin.T[:] = [np.bincount(numbers, part, len(by_bin)) for part in met[shape[1] :]]
+        return sums
+
+    columns = (*(f"{name}_bin" for name in ATTRIBUTES), *Tally._fields)
+    return sum_over_batches(loans.select(*columns), summarize, shape)
+
+
+def _refinements(
+    parent: Rule, histograms: np.ndarray, bins: dict[str, Bins]
+) -> Iterator[tuple[Rule, Tally]]:
+    """The rule with each further condition that singles out a clearly worse part of its loans."""
+    for attribute, histogram in zip(ATTRIBUTES, histograms):
+        if any(condition.attribute == attribute for condition in parent):
+            continue
+        for condition in _conditions(bins[attribute]):
+            part = Tally(*histogram[condition.first_bin : condition.last_bin + 1].sum(axis=0))
+            rest = Tally(*histogram.sum(axis=0) - part)
+            if part.loans and rest.loans and part.lead_over(rest) >= _WORTH_A_CONDITION:
+                yield tuple(sorted((*parent, condition))), part
 
 
 def _conditions(bins: Bins) -> Iterator[Condition]:
@@ -133,72 +186,73 @@ def _conditions(bins: Bins) -> Iterator[Condition]:
         yield Condition(name, number + 1, len(bins.edges) + 1, f"{name} >= {edge:.15g}")
 
 
-def _excess(tally: np.ndarray) -> float:
-    """By how many standard deviations the defaults exceed the expected ones."""
-    _, defaults, expected, variance = tally
-    return (defaults - expected) / math.sqrt(variance) if variance > 0 else 0.0
+def _tally_overlaps(loans: DataFrame, candidates: Sequence[Rule]) -> DataFrame:
+    """One tally for each set of candidates that some loan ``meets``, a bit per candidate."""
 
+    def allowing(attribute: str, number: int) -> int:
+        return sum(
+            2**bit
+            for bit, rule in enumerate(candidates)
+            if all(c.first_bin <= number <= c.last_bin for c in rule if c.attribute == attribute)
+        )
 
-def _sharpens(part: np.ndarray, whole: np.ndarray) -> bool:
-    """The excess is clearly higher in the part than in the rest of the whole."""
-    rest = whole - part
-    if rest[0] < 1:
-        return False
-    contrast = (part[1] - part[2]) / part[3] - (rest[1] - rest[2]) / rest[3]
-    return contrast / math.sqrt(1 / part[3] + 1 / rest[3]) >= _WORTH_A_CONDITION
+    meets = F.lit(-1).cast("long")
+    for name in ATTRIBUTES:
+        by_bin = ", ".join(f"{allowing(name, number)}L" for number in range(_MOST_BINS + 1))
+        meets = meets.bitwiseAND(F.get(F.expr(f"array({by_bin})"), f"{name}_bin"))
+    return loans.groupBy("is_held_out", meets.alias("meets")).agg(*_summed())
 
 
-def _distinct_rules(loans: DataFrame, candidates: list[Rule], fewest_loans: int) -> list[Rule]:
+def _distinct_rules(overlaps: DataFrame, candidates: int, fewest_loans: int) -> list[int]:
     """Repeatedly take the candidate that is strongest among the loans not covered yet."""
-    chosen: list[Rule] = []
-    while candidates:
-        tallies = _per_matching_rule(loans, candidates).groupBy("rule_index")
+    chosen: list[int] = []
+    remaining = list(range(candidates))
+    while remaining:
+        tallies = _per_candidate(overlaps, remaining).groupBy("candidate").agg(*_summed())
         scored = sorted(
-            (-_excess(np.array(tally)), candidates[index])
-            for index, *tally in tallies.agg(*(F.sum(F.expr(p)) for p in _TALLY)).collect()
-            if tally[0] >= fewest_loans
+            (-round(Tally(*tally).excess, 6), number)
+            for number, *tally in tallies.where(F.col("loans") >= fewest_loans).collect()
         )
-        candidates = [rule for deficit, rule in scored if -deficit >= _SIGNIFICANT]
-        if candidates:
-            chosen.append(candidates.pop(0))
-            loans = loans.where(~_matches(chosen[-1]))
+        remaining = [number for deficit, number in scored if -deficit >= _SIGNIFICANT]
+        if remaining:
+            chosen.append(remaining.pop(0))
+            overlaps = overlaps.where(F.getbit("meets", F.lit(chosen[-1])) == 0)
     return chosen
 
 
-def _matches(rule: Rule) -> Column:
-    tests = (f"{c.attribute}_bin BETWEEN {c.first_bin} AND {c.last_bin}" for c in rule)
-    return F.expr(" AND ".join(tests) or "true")
+def _summed() -> list[Column]:
+    return [F.sum(part).alias(part) for part in Tally._fields]
 
 
-def _per_matching_rule(loans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each loan once for every rule that it meets, with that ``rule_index``."""
-    tests = F.array(*map(_matches, rules)).cast("array<boolean>")
-    return loans.select("*", F.posexplode(tests).alias("rule_index", "is_met")).where("is_met")
+def _per_candidate(overlaps: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """Each tally once for every listed ``candidate`` that it meets, with that one's ``place``."""
+    listed = F.posexplode(F.lit(list(numbers)).cast("array<int>")).alias("place", "candidate")
+    return overlaps.select("*", listed).where(F.getbit("meets", "candidate") == 1)
 
 
-def _describe(book: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    def tally(among: Column) -> list[Column]:
-        return [F.zeroifnull(F.sum(F.when(among, F.expr(part)))) for part in _TALLY]
+def _describe(overlaps: DataFrame, rules: dict[int, Rule]) -> DataFrame:
+    def tally(among: Column) -> Tally:
+        return Tally(*(F.zeroifnull(F.sum(F.when(among, F.col(part)))) for part in Tally._fields))
 
-    loans, defaults, expected, _ = tally(F.lit(True))
-    held_loans, held_defaults, held_expected, held_variance = tally(F.col("is_held_out"))
-    texts = F.lit([" AND ".join(c.text for c in rule) for rule in rules]).cast("array<string>")
+    whole, held = tally(F.lit(True)), tally(F.col("is_held_out"))
+    texts = [" AND ".join(condition.text for condition in rule) for rule in rules.values()]
+    is_confirmed = held.defaults - held.expected > _CONFIRMED * F.sqrt(held.variance)
     return (
-        _per_matching_rule(book, rules)
-        .groupBy("rule_index")
+        _per_candidate(overlaps, list(rules))
+        .groupBy("place")
         .agg(
-            (F.col("rule_index") + 1).alias("rule_no"),
-            texts[F.col("rule_index")].alias("rule"),
-            loans.alias("loan_count"),
-            defaults.alias("default_count"),
-            percentage(defaults, loans).alias("default_rate_pct"),
-            percentage(expected, loans).alias("segment_rate_pct"),
-            F.try_divide(defaults, expected).alias("lift"),
-            held_loans.alias("holdout_loans"),
-            percentage(held_defaults, held_loans).alias("holdout_default_rate_pct"),
-            F.try_divide(held_defaults, held_expected).alias("holdout_lift"),
-            (held_defaults - held_expected > _CONFIRMED * F.sqrt(held_variance)).alias("is_confirmed"),
+            (F.col("place") + 1).alias("rule_no"),
+            F.get(F.lit(texts).cast("array<string>"), "place").alias("rule"),
+            whole.loans.alias("loan_count"),
+            whole.defaults.alias("default_count"),
+            percentage(whole.defaults, whole.loans).alias("default_rate_pct"),
+            percentage(whole.expected, whole.loans).alias("segment_rate_pct"),
+            F.try_divide(whole.defaults, whole.expected).alias("lift"),
+            held.loans.alias("holdout_loans"),
+            percentage(held.defaults, held.loans).alias("holdout_default_rate_pct"),
+            F.try_divide(held.defaults, held.expected).alias("holdout_lift"),
+            is_confirmed.alias("is_confirmed"),
         )
-        .drop("rule_index")
+        .drop("place")
         .orderBy("rule_no")
     )

@@ -40,7 +40,7 @@ def impute_rates(loans: DataFrame) -> DataFrame:
     )
     rated, *medians = book.agg(F.count(rate), *(_median_rate(half == n) for n in (0, 1))).first()
     plausible = F.when(half == 0, _is_plausible(medians[0])).otherwise(_is_plausible(medians[1]))
-    halves = moments_by_group(book.where(plausible), half, [*features, "loan_int_rate"])
+    halves = moments_by_group(book.where(plausible), half, 2, [*features, "loan_int_rate"])
 
     def learned_from(number: int) -> Column:
         if number not in halves:
@@ -68,7 +68,7 @@ def predict_grades(loans: DataFrame, train_before: date) -> DataFrame:
     book = book.withColumns(features)
 
     group = grade_index + F.when(has_rate, 0).otherwise(len(GRADES))
-    moments = moments_by_group(book.where("in_training"), group, list(features))
+    moments = moments_by_group(book.where("in_training"), group, 2 * len(GRADES), list(features))
     rated = {GRADES[key]: found for key, found in moments.items() if key < len(GRADES)}
     everyone = {
         grade: reduce(add, found)

@@ -23,9 +23,9 @@ def profile_points(loans: DataFrame, *further_axes: str) -> DataFrame:
     """Each loan with a positive income and amount once: age, employment and those two as logs."""
     positive = fill_emp_length(loans).where("person_income > 0 AND loan_amnt > 0")
     sizes = {"log_income": "person_income", "log_amount": "loan_amnt"}
-    once = each_loan_once(positive, "person_age", "person_emp_length", *sizes.values(), *further_axes)
+    columns = (sizes.get(axis, axis) for axis in (*_AXES, *further_axes))
     logs = {axis: F.log(column) for axis, column in sizes.items()}
-    return store(once).frame.withColumns(logs).drop(*sizes.values())
+    return store(each_loan_once(positive, *columns)).frame.withColumns(logs).drop(*sizes.values())
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class ProfileClusters:
 
     @classmethod
     def fit(cls, points: DataFrame, clusters: int = 6, seed: int = 0) -> "ProfileClusters":
-        """Learn the clusters. None is empty, and there are fewer only with fewer distinct points."""
+        """Learn the clusters. None is empty; there are fewer only with fewer distinct points."""
         spreads = (F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in _AXES)
         count, offsets, deviations = points.agg(
             F.count("*"), F.array(*map(F.avg, _AXES)), F.array(*spreads)
@@ -81,7 +81,9 @@ class ProfileClusters:
 
     def _scaled(self, points: DataFrame) -> DataFrame:
         scalings = zip(_AXES, self.offsets, self.factors)
-        return points.withColumns({axis: (F.col(axis) - by) * times for axis, by, times in scalings})
+        return points.withColumns(
+            {axis: (F.col(axis) - offset) * factor for axis, offset, factor in scalings}
+        )
 
 
 def flag_unusual_loans(loans: DataFrame, threshold: float = 25.0) -> DataFrame:

@@ -29,7 +29,7 @@ def score_default_probability(
     """Every loan's probability of default, from a saved model of the earlier loans."""
     book = default_scores.split_book(_loans(spark, data_dir), train_before)
     model = default_scores.train_scorecard(book, model_path or scratch_path(spark, "scorecard"))
-    scored = model.score(book)
+    scored = default_scores.score_book(book, model)
     default_scores.holdout_quality(scored)
     return scored.select("loan_id", "in_training", "default_probability")
 

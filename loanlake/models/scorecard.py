@@ -7,17 +7,18 @@ loan's distance from the average loan splits exactly into one effect per attribu
 import json
 import math
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.models.binning import Bins, learn_bins
-from loanlake.models.linear import constant_array
+from loanlake.models.binning import Bins, learn_bins, with_bins
+from loanlake.models.linear import constant_array, sum_over_batches
+from loanlake.models.newton import Evaluation, minimize
 from loanlake.models.saving import load_model, save_model
+from loanlake.scale.stored import store
 
 # The same debt burden weighs differently on tenants and owners, so this pair also scores jointly.
 _JOINT_ROWS, _JOINT_COLUMNS = "housing", "loan_percent_income"
@@ -27,6 +28,9 @@ _MOST_BINS = 16
 # The weight of the prior that pulls the points of thinly populated bins towards 0.
 _SHRINKAGE = 8.0
 
+# The fit ends with the first step that promises to lower the loss by less than this share.
+_CLOSE_ENOUGH = 1e-5
+
 _TITLES = {
     "person_age": "Age",
     "person_income": "Income",
@@ -60,22 +64,24 @@ class Scorecard:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "Scorecard":
-        """Learn from loans with a status of 0 or 1. They are scanned several times."""
+        """Learn from loans with a status of 0 or 1."""
         bins = learn_bins(training, _MOST_BINS)
         sizes = {name: len(each.names) for name, each in bins.items()}
-        binned = _with_bins(training, bins)
+        needed = ("loan_status", *(f"{name}_bin" for name in (*bins, "joint")))
+        binned = store(_with_bins(training, bins).select(*needed)).frame
         shares, loans, defaults = _bin_shares(binned, sizes)
 
         joint_shape = sizes[_JOINT_ROWS], sizes[_JOINT_COLUMNS]
         sizes["joint"] = math.prod(joint_shape)
+        sizes_in_order = [1, *sizes.values()]
+        weights = np.zeros(sum(sizes_in_order))
+        weights[0] = math.log((defaults + 0.5) / (loans - defaults + 0.5))
+        starts = np.cumsum([0, *sizes_in_order[:-1]])
         if 0 < defaults < loans:
-            intercept, weights = _fit_points(binned, sizes, loans)
-        else:
-            intercept = math.log((defaults + 0.5) / (loans - defaults + 0.5))
-            weights = np.zeros(sum(sizes.values()))
-        *own, joint = np.split(weights, np.cumsum(list(sizes.values()))[:-1])
+            weights = minimize(partial(_penalised_loss, binned, starts), weights, _CLOSE_ENOUGH)
+        (intercept,), *own, joint = np.split(weights, starts[1:])
         points = {name: part.tolist() for name, part in zip(bins, own)}
-        return cls(bins, shares, points, joint.reshape(joint_shape).tolist(), intercept)
+        return cls(bins, shares, points, joint.reshape(joint_shape).tolist(), float(intercept))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder."""
@@ -160,8 +166,7 @@ class Scorecard:
 def _with_bins(loans: DataFrame, bins: dict[str, Bins]) -> DataFrame:
     width = len(bins[_JOINT_COLUMNS].names)
     joint = F.col(f"{_JOINT_ROWS}_bin") * width + F.col(f"{_JOINT_COLUMNS}_bin")
-    numbers = {f"{name}_bin": each.number() for name, each in bins.items()}
-    return loans.withColumns(numbers).withColumn("joint_bin", joint)
+    return with_bins(loans, bins).withColumn("joint_bin", joint)
 
 
 def _pick(per_bin: np.ndarray, name: str) -> Column:
@@ -186,19 +191,34 @@ def _bin_shares(
     return dict(zip(sizes, shares)), loans, defaults
 
 
-def _fit_points(binned: DataFrame, sizes: dict[str, int], loans: int) -> tuple[float, np.ndarray]:
-    # Declaring the number of bins spares the encoder a scan, and gives empty bins a place too.
-    declared = (
-        F.col(f"{name}_bin").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-        for name, size in sizes.items()
+def _penalised_loss(binned: DataFrame, starts: np.ndarray, weights: np.ndarray) -> Evaluation:
+    """The log loss and its derivatives, from one scan of the statuses and bins.
+
+    Newton's method needs about five such scans, where a gradient method needs dozens.
+
+    Args:
+        starts: Where the weights of the intercept and of each bin column begin.
+    """
+    size = len(weights)
+
+    def summarize(batch: np.ndarray) -> np.ndarray:
+        status = batch[0]
+        active = np.vstack([np.zeros_like(status), batch[1:]]) + starts[:, None]
+        log_odds = weights[active].sum(axis=0)
+        surprise = np.logaddexp(0, log_odds)
+        chance = np.exp(log_odds - surprise)
+        error, variance = chance - status, chance * (1 - chance)
+        sums = np.zeros((size + 2, size))
+        for first, second in combinations_with_replacement(active, 2):
+            np.add.at(sums.ravel(), first * size + second, variance)
+        sums[size] = sum(np.bincount(each, error, size) for each in active)
+        sums[size + 1, 0] = surprise.sum() - log_odds @ status
+        return sums
+
+    sums = sum_over_batches(binned, summarize, (size + 2, size))
+    ridge = np.append(0.0, np.full(size - 1, _SHRINKAGE))
+    return Evaluation(
+        value=sums[size + 1, 0] + ridge @ weights**2 / 2,
+        gradient=sums[size] + ridge * weights,
+        hessian=sums[:size] + np.triu(sums[:size], 1).T + np.diag(ridge),
     )
-    flags = [f"{name}_flags" for name in sizes]
-    stages = [
-        OneHotEncoder(inputCols=list(sizes), outputCols=flags, dropLast=False),
-        VectorAssembler(inputCols=flags, outputCol="features"),
-        LogisticRegression(
-            labelCol="loan_status", regParam=_SHRINKAGE / loans, standardization=False, tol=1e-5
-        ),
-    ]
-    regression = Pipeline(stages=stages).fit(binned.select("loan_status", *declared)).stages[-1]
-    return regression.intercept, regression.coefficients.toArray()

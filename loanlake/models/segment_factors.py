@@ -32,21 +32,21 @@ def fit_segment_risk_factors(loans: DataFrame) -> DataFrame:
 
 def _fit_factors(segments: list[Row]) -> dict[Level, float]:
     """The factor of every level that has defaults."""
-    at_risk = {(key, row[key]): None for row in segments if row.default_count for key in SEGMENT_KEYS}
-    number = {level: index for index, level in enumerate(at_risk)}
+    at_risk = ((key, row[key]) for row in segments if row.default_count for key in SEGMENT_KEYS)
+    number = {level: index for index, level in enumerate(dict.fromkeys(at_risk))}
     fitted_rows = [row for row in segments if all((k, row[k]) in number for k in SEGMENT_KEYS)]
     if not fitted_rows:
         return {}
     levels = np.array([[number[key, row[key]] for key in SEGMENT_KEYS] for row in fitted_rows])
-    loans, defaults = np.array([(row.loan_count, row.default_count) for row in fitted_rows], float).T
+    loans, defaults = np.array([(row.loan_count, row.default_count) for row in fitted_rows]).T
 
     def evaluate(log_factors: np.ndarray) -> Evaluation:
         fitted = loans * np.exp(log_factors[levels].sum(axis=1))
         gradient, hessian = np.zeros(len(number)), np.zeros((len(number), len(number)))
         np.add.at(gradient, levels, (fitted - defaults)[:, None])
         np.add.at(hessian, (levels[:, :, None], levels[:, None, :]), fitted[:, None, None])
-        seen = defaults > 0
-        deviance = (fitted - defaults).sum() - defaults[seen] @ np.log(fitted[seen] / defaults[seen])
+        log_ratios = np.log(np.where(defaults > 0, fitted, 1) / np.maximum(defaults, 1))
+        deviance = (fitted - defaults).sum() - defaults @ log_ratios
         return Evaluation(deviance, gradient, hessian)
 
     even_start = np.log(defaults.sum() / loans.sum()) / len(SEGMENT_KEYS)

@@ -5,24 +5,34 @@ storage, which keeps plans short and survives the loss of executors. Nodes of ve
 safe, because aggregations combine before they shuffle and all joins go through ``lookup``.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.scale import settings
 from loanlake.scale.joins import lookup
 from loanlake.scale.stored import Stored, store
 
 # How far a node follows the chain of leaders in one contraction.
 _LEADER_HOPS = 3
 
+# A task looks at this many blocks of edges at a time: about a million by default.
+_BLOCKS_PER_CHUNK = 128
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ``node``s of undirected edges ``(a, b)`` with a ``leader`` per component.
 
     The leader is some node of the component. A node without a row is its own leader.
 
-    Each pass merges every node into its neighbour with the lowest hash and leaves a graph that is
-    smaller by a constant factor, so the passes are logarithmic in number even on long chains
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass merges every node into a node with a lower hash, the lowest that any task sees it
+    connected to. That leaves a graph that is smaller by a constant factor, so the passes are
+    logarithmic in number even on long chains (Boegeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
     remaining = store(_simple_graph(edges))
     merges: list[Stored] = []
@@ -61,14 +71,14 @@ def nearest_sources(edges: DataFrame, sources: Stored) -> DataFrame:
         nearest = routes.where("is_source").agg(F.min("steps")).first()[0]
         if nearest is None:
             break
-        passes.append(store(_judge_nodes(routes, nearest)))
+        passes.append(store(_best_routes(routes, nearest)))
         routes = _advance_routes(routes, passes[-1])
 
-    reached = sources.frame.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
+    start = sources.frame.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
     if not passes:
-        return reached
-    nodes = edges.sparkSession.read.schema(passes[0].frame.schema).parquet(*(p.path for p in passes))
-    return reached.union(nodes.where("is_settled").select("node", "best.steps", "best.via"))
+        return start
+    nodes = edges.sparkSession.read.parquet(*(each.path for each in passes))
+    return start.union(nodes.where("is_settled").select("node", "best.steps", "best.via"))
 
 
 def ancestor_lists(parents: DataFrame) -> DataFrame:
@@ -107,16 +117,31 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> Stored:
-    """Point every node to a nearby node with a low hash."""
+    """Point every node to a connected node whose hash is no higher than any neighbour's."""
+    chunk_rows = _BLOCKS_PER_CHUNK * settings.block_rows(edges.sparkSession)
 
-    def priority(node: Column | str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
+    def lowest_in_reach(chunk: pa.Table) -> pa.RecordBatch:
+        a, b, a_hash, b_hash = (column.to_numpy() for column in chunk.columns)
+        hashes, first, ends = np.unique(
+            np.append(a_hash, b_hash), return_index=True, return_inverse=True
+        )
+        nodes, lowest = np.append(a, b)[first], np.arange(len(hashes))
+        while not np.array_equal(*(roots := lowest[ends].reshape(2, -1))):
+            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+            while not np.array_equal(lowest, lowest[lowest]):
+                lowest = lowest[lowest]
+        return pa.record_batch({"node": nodes, "leader": nodes[lowest], "hash": hashes[lowest]})
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            further = islice(batches, chunk_rows // len(first))
+            yield lowest_in_reach(pa.Table.from_batches([first, *further]))
+
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"})
     neighbours = store(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("leader"))
+        hashed.mapInArrow(nominate, "node bigint, leader bigint, hash bigint")
         .groupBy("node")
-        .agg(F.min_by("leader", priority("leader")).alias("leader"))
+        .agg(F.min_by("leader", "hash").alias("leader"))
     )
     leaders = neighbours.frame
     for _ in range(_LEADER_HOPS - 1):
@@ -131,7 +156,7 @@ def _follow(rows: DataFrame, column: str, leaders: Stored) -> DataFrame:
     return followed.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def _judge_nodes(routes: DataFrame, nearest: int) -> DataFrame:
+def _best_routes(routes: DataFrame, nearest: int) -> DataFrame:
     """Per node: its ``best`` route from a source, and whether no other can turn out better.
 
     No unsettled node is nearer than ``nearest``, which bounds every route through one from below.

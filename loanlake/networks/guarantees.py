@@ -15,8 +15,9 @@ def connected_borrower_groups(loans: DataFrame, guarantors: DataFrame) -> DataFr
     book = _loans_with_borrowers(loans, "loan_amnt")
     links = store(_links(book, guarantors)).frame
     own_loans = book.frame.select(F.col("borrower_id").alias("node"), "loan_id", "loan_amnt")
+    vouching = links.select(F.col("guarantor_id").alias("node"))
     parties = (
-        own_loans.unionByName(links.select(F.col("guarantor_id").alias("node")), allowMissingColumns=True)
+        own_loans.unionByName(vouching, allowMissingColumns=True)
         .groupBy("node")
         .agg(F.count("loan_id").alias("loans"), F.sum("loan_amnt").alias("amount"))
     )

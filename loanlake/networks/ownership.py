@@ -18,10 +18,11 @@ def originator_tree_rollup(loans: DataFrame, originators: DataFrame) -> DataFram
         F.sum("loan_status").alias("defaults"),
         F.count("loan_status").alias("statuses"),
     )
-    lineage = ancestor_lists(originators.select("originator_id", "parent_id").toDF("node", "parent"))
+    parents = originators.select("originator_id", "parent_id").toDF("node", "parent")
     own_depth = F.when(F.col("originator_id") == F.col("node"), F.size("ancestors"))
     return (
-        lineage.join(own, "node", "left")
+        ancestor_lists(parents)
+        .join(own, "node", "left")
         .withColumn("originator_id", F.explode(F.array_append("ancestors", F.col("node"))))
         .groupBy("originator_id")
         .agg(

@@ -66,8 +66,13 @@ def winning_records(records: DataFrame) -> DataFrame:
 
 
 def outranking(winners: DataFrame, standing: DataFrame) -> DataFrame:
-    """The winners that beat their loan's standing record, if any. Both have one row per loan."""
-    to_beat = standing.select("loan_id", precedence().alias("to_beat"))
+    """The winners that beat their loan's standing record, which comes along as ``replaced``.
+
+    Both tables have at most one row per loan, and a loan need not have a standing record.
+    """
+    to_beat = standing.select(
+        "loan_id", precedence().alias("to_beat"), F.struct(*standing.columns).alias("replaced")
+    )
     joined = winners.join(to_beat, "loan_id", "left")
     return joined.where(F.isnull("to_beat") | (precedence() > F.col("to_beat"))).drop("to_beat")
 

@@ -42,7 +42,7 @@ def split_records(csv: CsvFiles, *per_file: Column) -> DataFrame:
     )
     line = F.col("line_text")
     return (
-        lookup(csv.lines.where(~is_blank(line)), layouts, ["file_name"])
+        lookup(csv.lines.where(~is_blank(line)), csv.headers.narrowed_to(layouts), ["file_name"])
         .where(F.col("line_no") > F.col("header_no"))
         # A generator, unlike a projection, keeps later filters from splitting the line again.
         .withColumn("fields", F.explode(F.array(split_fields(line))))
@@ -52,7 +52,7 @@ def split_records(csv: CsvFiles, *per_file: Column) -> DataFrame:
 
 def lower_case_names(csv: CsvFiles) -> DataFrame:
     """The headers with ``names``, the array of their lower-cased column names."""
-    return csv.headers.withColumn("names", split_fields(F.lower("header_line")))
+    return csv.headers.frame.withColumn("names", split_fields(F.lower("header_line")))
 
 
 def text_records(
@@ -144,7 +144,7 @@ def _column_evidence(csv: CsvFiles) -> DataFrame:
         .groupBy("file_name", "place")
         .agg(F.max(type_index).alias("type_index"), F.count_if(value.isNull()).alias("null_count"))
     )
-    declared = csv.headers.select(
+    declared = csv.headers.frame.select(
         "file_name", F.posexplode(split_fields(F.col("header_line"))).alias("place", "column_name")
     )
     return declared.join(observed, ["file_name", "place"], "left")

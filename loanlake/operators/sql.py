@@ -7,13 +7,15 @@ and the other packages' statements build on the ones here.
 
 def rounded(numerator: str, denominator: str, places: int) -> str:
     """A quotient of whole numbers, rounded half away from zero."""
-    top, bottom, scale = f"({numerator})::HUGEINT", f"nullif(({denominator})::HUGEINT, 0)", 10**places
+    top, bottom = f"({numerator})::HUGEINT", f"nullif(({denominator})::HUGEINT, 0)"
+    scale = 10**places
     return f"(sign({top}) * ((2 * abs({top}) * {scale} + {bottom}) // (2 * {bottom}))) / {scale}"
 
 
 def rounded_mean(column: str, places: int) -> str:
     """The mean of a double column, taken to 12 decimal places and then rounded exactly."""
-    return rounded(f"sum(round({column} * 1e12)::HUGEINT)", f"count({column}) * 1e12", places)
+    total = f"sum(round({column} * 1e12)::HUGEINT)"
+    return rounded(total, f"count({column})::HUGEINT * {10**12}", places)
 
 
 def bucket(ratio: str) -> str:

@@ -43,19 +43,20 @@ class FileStore:
         """
         run = self._finished_runs()
         seen = self.files()
-        new_names = csv.headers.join(seen, "file_name", "anti")
+        new_names = csv.headers.frame.select("file_name").join(seen, "file_name", "anti")
         if max_files is not None:
             new_names = new_names.orderBy("file_name").limit(max_files)
-        digests = store(file_digests(csv.only(new_names).lines))
-        if not digests.row_count:
+        new = csv.only(new_names)
+        file_count = new.headers.row_count
+        if not file_count:
             return 0
 
-        replace_table(_verdicts(digests.frame, seen), self._folder("files", run))
+        replace_table(_verdicts(store(file_digests(new)).frame, seen), self._folder("files", run))
         loaded = self._read("files", _FILES_SCHEMA, [run]).where(F.col("outcome") == "loaded")
         record_count = replace_table(typed_records(csv.only(loaded)), self._folder("records", run))
         self._journal().append({"runs": run + 1})
-        log.info("took in %d files with %d new records", digests.row_count, record_count)
-        return digests.row_count
+        log.info("took in %d files with %d new records", file_count, record_count)
+        return file_count
 
     def files(self) -> DataFrame:
         """Every file seen so far, with its digest, its outcome and the file that it copies."""
@@ -98,23 +99,17 @@ class FileStore:
         return Journal(self.spark, files.join(self.root, "_runs"))
 
 
-def file_digests(lines: DataFrame) -> DataFrame:
+def file_digests(csv: CsvFiles) -> DataFrame:
     """A digest per file that is equal exactly for files with the same lines in the same order.
 
     Each line is hashed with its place and the hashes are combined by XOR, so a file's lines
     never have to meet in one task. Only if line numbers have gaps are the places counted out.
     """
-    spans = store(
-        lines.groupBy("file_name").agg(
-            F.min("line_no").alias("first_no"),
-            (F.max("line_no") - F.min("line_no") >= F.count("*")).alias("has_gaps"),
-        )
-    )
-    if spans.frame.where("has_gaps").isEmpty():
-        place = F.col("line_no") - F.col("first_no") + 1
-        placed = lookup(lines, spans, ["file_name"]).withColumn("place", place)
+    if csv.headers.frame.where("has_gaps").isEmpty():
+        place = F.col("line_no") - F.col("header_no") + 1
+        placed = lookup(csv.lines, csv.headers, ["file_name"]).withColumn("place", place)
     else:
-        in_order = OrderedGroups.of(lines, ["file_name"], ["line_no"])
+        in_order = OrderedGroups.of(csv.lines, ["file_name"], ["line_no"])
         placed = in_order.scan(running={"place": F.lit(1)}).frame
 
     line_hash = F.sha2(F.concat_ws(":", "place", "line_text"), 256).alias("hash")
@@ -134,7 +129,7 @@ def _verdicts(new: DataFrame, seen: DataFrame) -> DataFrame:
         F.min(F.struct("is_new", "file_name"))["file_name"].alias("original")
     )
     is_copy = F.col("file_name") != F.col("original")
-    return new.join(originals, "digest").select(
+    return lookup(new, originals, ["digest"]).select(
         "file_name",
         "digest",
         F.when(is_copy, "skipped").otherwise("loaded").alias("outcome"),

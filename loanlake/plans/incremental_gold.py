@@ -43,8 +43,7 @@ class IncrementalGold:
         if self._journal().latest() is not None:
             raise FileExistsError(f"gold under {self.root} has already been started")
         records = extract_records(each_loan_once(loans, *CORE_COLUMNS), CORE_COLUMNS)
-        replace_table(records.withColumn("weight", F.lit(1)), self._folder("ledger", 0))
-        self._publish(0, self._totals_of_batch(0))
+        self._publish(0, self._enter(0, records.withColumn("weight", F.lit(1))))
 
     def refresh(self, updates: DataFrame) -> int:
         """Apply a batch of updates and return how many loans changed. A replay changes none."""
@@ -52,16 +51,15 @@ class IncrementalGold:
         winners = store(winning_records(update_records(updates, CORE_COLUMNS))).frame
         ledger = self.spark.read.parquet(*(self._folder("ledger", n) for n in range(last + 1)))
         counted = ledger.where(F.col("weight") == 1).drop("weight").join(winners, "loan_id", "semi")
-        former = store(winning_records(counted)).frame
-        changes = store(outranking(winners, former))
+        changes = store(outranking(winners, winning_records(counted)))
         if not changes.row_count:
             return 0
 
-        replaced = former.join(changes.frame, "loan_id", "semi").withColumn("weight", F.lit(-1))
-        entries = changes.frame.withColumn("weight", F.lit(1)).unionByName(replaced)
-        replace_table(entries, self._folder("ledger", last + 1))
-        totals = self.spark.read.parquet(self._folder("totals", last))
-        self._publish(last + 1, add_totals(totals, self._totals_of_batch(last + 1)))
+        added = changes.frame.drop("replaced").withColumn("weight", F.lit(1))
+        removed = changes.frame.where(F.isnotnull("replaced")).select("replaced.*")
+        change = self._enter(last + 1, added.unionByName(removed.withColumn("weight", F.lit(-1))))
+        totals = self.spark.read.schema(change.schema).parquet(self._folder("totals", last))
+        self._publish(last + 1, add_totals(totals, change))
         log.info("refreshed %s for %d changed loans", self.gold_path, changes.row_count)
         return changes.row_count
 
@@ -69,15 +67,18 @@ class IncrementalGold:
         """The gold layer as stored."""
         return scan_layer(self.spark, self.gold_path)
 
-    def _totals_of_batch(self, batch: int) -> DataFrame:
-        entries = self.spark.read.parquet(self._folder("ledger", batch))
-        return segment_totals(entries.where(~F.col("is_deleted")), self.rules, F.col("weight"))
+    def _enter(self, batch: int, entries: DataFrame) -> DataFrame:
+        """Write a batch's entries to the ledger and return their segment totals."""
+        entered = self._write("ledger", batch, entries)
+        return segment_totals(entered.where(~F.col("is_deleted")), self.rules, F.col("weight"))
+
+    def _write(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
+        replace_table(rows, self._folder(table, batch))
+        return self.spark.read.schema(rows.schema).parquet(self._folder(table, batch))
 
     def _publish(self, batch: int, totals: DataFrame) -> None:
-        folder = self._folder("totals", batch)
-        replace_table(totals, folder)
-        stored = self.spark.read.schema(totals.schema).parquet(folder)
-        write_gold(gold_from_totals(stored, self.rules), self.gold_path)
+        gold = gold_from_totals(self._write("totals", batch, totals), self.rules)
+        write_gold(gold, self.gold_path)
         self._journal().append({"batch": batch, "rules": repr(self.rules)})
 
     def _last_batch(self) -> int:

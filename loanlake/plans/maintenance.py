@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from loanlake.functions.measures import total_loan_amount
 from loanlake.operators.cleaning import clean_loans
 from loanlake.rules import DEFAULT_RULES, Rules
 from loanlake.scale.joins import join_on
-from loanlake.scale.stored import store
+from loanlake.scale.stored import collect_at_most, store
 from loanlake.sources.layers import (
     GRADE,
     GradeSwap,
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_MOST_GRADES = 10_000
+
 
 class CompactionError(RuntimeError):
     """The compacted files do not hold the rows of the old ones, which therefore stay."""
@@ -73,12 +75,11 @@ def compact_layer(
     before = store(data_files(spark, path)).frame
     wanted = {
         row[GRADE]: file_count
-        for row in before.collect()
+        for row in collect_at_most(before, _MOST_GRADES, "grade folders")
         if (file_count := max(1, math.ceil(row.bytes / target_bytes))) < row.files
     }
     if wanted:
-        merged = (_in_files(layer.where(has_grade([g])), count) for g, count in wanted.items())
-        write_layer(reduce(DataFrame.unionByName, merged), swap.staged)
+        write_layer(_task_per_file(layer, wanted), swap.staged)
         _check_row_counts(layer, scan_layer(spark, swap.staged), list(wanted))
         swap.commit(spark, list(wanted))
         log.info("compacted %d grades of %s", len(wanted), path)
@@ -96,11 +97,20 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.groupBy(GRADE).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def _in_files(rows: DataFrame, file_count: int) -> DataFrame:
-    """Merge neighbouring input splits; shuffle only if there are too few of them."""
-    if file_count == 1 or rows.rdd.getNumPartitions() >= file_count:
-        return rows.coalesce(file_count)
-    return rows.repartition(file_count)
+def _task_per_file(layer: DataFrame, file_counts: Mapping[str | None, int]) -> DataFrame:
+    """The rows of some grades, partitioned so that each grade is written in that many files.
+
+    A large grade merges neighbouring input splits and so avoids the shuffle, unless it has too
+    few of them. Grades that fit into one file are small enough to shuffle.
+    """
+    small = [grade for grade, count in file_counts.items() if count == 1]
+    parts = [layer.where(has_grade(small)).repartition(GRADE)]
+    for grade, count in file_counts.items():
+        if count > 1:
+            rows = layer.where(has_grade([grade]))
+            has_splits = rows.rdd.getNumPartitions() >= count
+            parts.append(rows.coalesce(count) if has_splits else rows.repartition(count))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _check_row_counts(old: DataFrame, new: DataFrame, grades: Sequence[str | None]) -> None:

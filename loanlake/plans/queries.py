@@ -127,7 +127,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_new_files(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Work off all delivered files in a few runs and report what became of each."""
     deliveries = read_deliveries(spark, data_dir)
-    files_per_run = math.ceil(deliveries.headers.count() / runs)
+    files_per_run = math.ceil(deliveries.headers.row_count / runs)
     file_store = FileStore(spark, scratch_path(spark, "file-store"))
     for _ in range(runs):
         file_store.load(deliveries, files_per_run)

@@ -46,7 +46,8 @@ WRITE_GOLD = f"""
     FROM ({GOLD_SUMMARY}) GROUP BY loan_grade"""
 
 SCAN_GOLD = f"SELECT {_GRADE_LAST} FROM ({GOLD_SUMMARY})"
-EXPORT_GOLD_CSV = f"SELECT *, row_number() OVER (ORDER BY {GOLD_ORDER}) AS row_no FROM ({SCAN_GOLD})"
+EXPORT_GOLD_CSV = f"""
+    SELECT *, row_number() OVER (ORDER BY {GOLD_ORDER}) AS row_no FROM ({SCAN_GOLD})"""
 RUN_LAKE_END_TO_END = f"SELECT {_GRADE_LAST} FROM ({gold(SCAN_RAW_CSV)})"
 
 LAYER_ROW_COUNTS = f"""
@@ -119,7 +120,8 @@ LOAN_VERSION_HISTORY = """
         SELECT * FROM states
         QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY loan_id ORDER BY place)),
     versions AS (
-        SELECT *, lead(reported_at) OVER loan AS valid_to, lead(place) OVER loan IS NULL AS is_current
+        SELECT *, lead(reported_at) OVER loan AS valid_to,
+               lead(place) OVER loan IS NULL AS is_current
         FROM starts WINDOW loan AS (PARTITION BY loan_id ORDER BY place))
     SELECT loan_id, (row_number() OVER (PARTITION BY loan_id ORDER BY place))::INT AS version_no,
            loan_grade, loan_status, loan_int_rate, reported_at AS valid_from, valid_to, is_current

@@ -47,7 +47,7 @@ class StoredBook:
         loans, deleted = self._current()
         updated_before = loans.where(F.col("update_id").isNotNull()).select(*_RANK_COLUMNS)
         winners = winning_records(update_records(updates))
-        changes = store(outranking(winners, updated_before.unionByName(deleted)))
+        changes = store(outranking(winners, updated_before.unionByName(deleted)).drop("replaced"))
         if not changes.row_count:
             return 0
 

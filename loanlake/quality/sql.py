@@ -69,7 +69,8 @@ MAP_CATEGORY_SPELLINGS = rf"""
            CASE WHEN column_name = 'loan_grade' AND reduced IN {GRADES}
                   OR column_name = 'loan_intent' AND reduced IN {PURPOSES}
                 THEN reduced END AS standard_value,
-           CASE WHEN raw_value IS NULL THEN 'missing' WHEN raw_value = standard_value THEN 'standard'
+           CASE WHEN raw_value IS NULL THEN 'missing'
+                WHEN raw_value = standard_value THEN 'standard'
                 WHEN standard_value IS NOT NULL THEN 'variant' ELSE 'unknown' END AS verdict,
            row_count
     FROM spellings"""

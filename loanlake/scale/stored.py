@@ -19,7 +19,7 @@ class Stored:
     path: str
 
     def narrowed_to(self, part: DataFrame) -> "Stored":
-        """Some rows and columns of this table. Its size then stands as their upper bound."""
+        """A filter or projection of this table, whose size then stands as an upper bound."""
         return replace(self, frame=part)
 
     def fits_broadcast(self) -> bool:

@@ -6,13 +6,12 @@ parts, so that no task has to carry all of it; in the order of their numbers the
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.scale.joins import lookup
-from loanlake.scale.stored import store
+from loanlake.scale.stored import Stored, store
 from loanlake.schema import LINES_SCHEMA
 from loanlake.storage import files
 
@@ -20,45 +19,39 @@ from loanlake.storage import files
 _RAW_PART = r"^(.*/file_name=([^/]+))/[^/]+$"
 
 
-@dataclass(frozen=True)
 class CsvFiles:
     """A set of CSV files.
 
     Attributes:
         lines: ``file_name``, ``line_no`` and ``line_text`` of every line, headers included.
-        headers: ``file_name``, ``header_no`` and ``header_line``: the first line of each file.
     """
 
-    lines: DataFrame
-    headers: DataFrame
-
-    @classmethod
-    def from_lines(cls, lines: DataFrame) -> "CsvFiles":
-        """Take each file's lowest-numbered line as its header."""
-        firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-        # The bound reaches the Parquet scan, which then skips the text of nearly all row groups.
-        early = lines.where(F.col("line_no") <= firsts.agg(F.max("line_no")).scalar())
-        headers = early.join(firsts, ["file_name", "line_no"], "semi").select(
-            "file_name",
-            F.col("line_no").alias("header_no"),
-            F.col("line_text").alias("header_line"),
-        )
-        return cls(lines, headers)
+    def __init__(self, lines: DataFrame, headers: Stored | None = None) -> None:
+        self.lines = lines
+        self._headers = headers
+
+    @property
+    def headers(self) -> Stored:
+        """One row per file, found on first use.
+
+        ``header_no`` and ``header_line`` are the file's lowest-numbered line, and ``has_gaps``
+        tells whether its line numbers skip any.
+        """
+        if self._headers is None:
+            self._headers = store(_find_headers(self.lines))
+        return self._headers
 
     def only(self, names: DataFrame) -> "CsvFiles":
         """The files whose ``file_name`` is listed."""
-        wanted = store(names.select("file_name"))
-        return CsvFiles(
-            lookup(self.lines, wanted, ["file_name"], "semi"),
-            lookup(self.headers, wanted, ["file_name"], "semi"),
-        )
+        headers = store(self.headers.frame.join(names, "file_name", "semi"))
+        return CsvFiles(lookup(self.lines, headers, ["file_name"], "semi"), headers)
 
 
 def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     """Read a CSV file, a folder of them, a raw layer, or a ``.parquet`` table of lines."""
     files.require(spark, path, "source")
     if str(path).rstrip("/").endswith(".parquet"):
-        return CsvFiles.from_lines(spark.read.schema(LINES_SCHEMA).parquet(str(path)))
+        return CsvFiles(spark.read.schema(LINES_SCHEMA).parquet(str(path)))
     return read_text_files(spark, [str(path)], root=path)
 
 
@@ -69,7 +62,8 @@ def read_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> Csv
     first line. A file outside a raw layer is named by its path below ``root``.
     """
     _pin_input_splits(spark)
-    scan = spark.read.text([files.without_globs(p) for p in paths], recursiveFileLookup=True).select(
+    literal_paths = [files.without_globs(path) for path in paths]
+    scan = spark.read.text(literal_paths, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -91,16 +85,14 @@ def read_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> Csv
         .withColumn("first_no", F.zeroifnull(F.sum("line_count").over(earlier_splits)) + 1)
     )
     line_no = F.col("first_no") + F.col("row_id") - F.col("first_row_id")
-    return CsvFiles(
-        lines=lookup(scan, splits, ["path", "split"]).select(
-            "file_name", line_no.alias("line_no"), "line_text"
-        ),
-        headers=splits.frame.where(F.col("first_no") == 1).select(
-            "file_name",
-            F.col("first_no").alias("header_no"),
-            F.col("first_line").alias("header_line"),
-        ),
+    lines = lookup(scan, splits, ["path", "split"]).withColumn("line_no", line_no)
+    headers = splits.frame.where(F.col("first_no") == 1).select(
+        "file_name",
+        F.col("first_no").alias("header_no"),
+        F.col("first_line").alias("header_line"),
+        F.lit(False).alias("has_gaps"),
     )
+    return CsvFiles(lines.select(*LINES_SCHEMA.names), splits.narrowed_to(headers))
 
 
 def write_raw(lines: DataFrame, path: str, *, keep_other_files: bool = True) -> None:
@@ -132,6 +124,18 @@ def files_begun_by(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return plain + sorted(folder for folder in folders if first_part(folder) in listed)
 
 
+def _find_headers(lines: DataFrame) -> DataFrame:
+    firsts = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("line_no"),
+        (F.max("line_no") - F.min("line_no") >= F.count("*")).alias("has_gaps"),
+    )
+    # The bound reaches the Parquet scan, which then skips the text of nearly all row groups.
+    early = lines.where(F.col("line_no") <= firsts.agg(F.max("line_no")).scalar())
+    return early.join(firsts, ["file_name", "line_no"]).withColumnsRenamed(
+        {"line_no": "header_no", "line_text": "header_line"}
+    )
+
+
 def _part_order(path: Column) -> Column:
     """Sorts the parts of a raw file by the task and file counters in their names."""
     task = F.regexp_extract(path, r"/part-([0-9]+)-[^/]*$", 1)

@@ -2,17 +2,21 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import SparkSession
 
 from loanlake.storage import files
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path that every executor can reach. It lasts as long as the application."""
-    root = _application_folder(spark, shared_folder(spark))
-    return files.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    parent = shared_folder(spark)
+    key = spark.sparkContext.applicationId, parent
+    if key not in _application_folders:
+        _application_folders[key] = files.make_transient_folder(spark, parent, "loanlake")
+    return files.join(_application_folders[key], f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,8 +28,3 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()
-
-
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_transient_folder(spark, parent, "loanlake")

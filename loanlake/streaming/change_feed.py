@@ -43,9 +43,8 @@ def watchlist_alerts(
     watched = store(watchlist.select(*SEGMENT_KEYS, rate))
     segments = F.broadcast(watched.frame) if watched.fits_broadcast() else watched.frame
     defaults = kept_rows(updates.where(_reports_default()), rules)
-    alerts = join_on(defaults, segments, SEGMENT_KEYS, "inner", match_nulls=True).select(
-        "update_id", "loan_id", "reported_at", *SEGMENT_KEYS, "loan_amnt", "segment_default_rate_pct"
-    )
+    reported = defaults.select("update_id", "loan_id", "reported_at", *SEGMENT_KEYS, "loan_amnt")
+    alerts = join_on(reported, segments, SEGMENT_KEYS, "inner", match_nulls=True)
     return once_each(alerts, "update_id")
 
 

@@ -19,8 +19,12 @@ from loanlake.streaming.upserts import UpsertTable
 
 BATCHES = 3
 
+_READ_BY_NO_JOB = ("borrower_id", "issue_date", "housing", "loan_note")
 
-def stream_raw_to_processed(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+
+def stream_raw_to_processed(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """The processed records after all delivered files have streamed through cleaning."""
     raw, processed = scratch_path(spark, "raw"), scratch_path(spark, "processed")
     land_raw(spark, deliveries_path(data_dir), raw)
@@ -67,7 +71,9 @@ def stream_merge_loan_updates(
     return table.read()
 
 
-def stream_watchlist_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_watchlist_alerts(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """An alert for every streamed change that reports a default in a watchlist segment."""
     updates = _update_stream(spark, data_dir, batches)
     return _appended(change_feed.watchlist_alerts(updates, watchlist(spark, data_dir)))
@@ -77,16 +83,17 @@ def stream_early_defaults(
     spark: SparkSession, data_dir: str, within_days: int = 90, batches: int = BATCHES
 ) -> DataFrame:
     """Defaults reported soon after the loan was reported as sound, matched across two streams."""
-    loans, updates = _loan_stream(spark, data_dir, batches), _update_stream(spark, data_dir, batches)
+    loans = _loan_stream(spark, data_dir, batches)
+    updates = _update_stream(spark, data_dir, batches)
     return _appended(change_feed.early_defaults(loans, updates, within_days))
 
 
 def _loan_stream(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
-    return replay(read_loans(spark, data_dir).drop("loan_note"), batches)
+    return replay(read_loans(spark, data_dir).drop(*_READ_BY_NO_JOB), batches)
 
 
 def _update_stream(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
-    return replay(read_updates(spark, data_dir).drop("loan_note"), batches)
+    return replay(read_updates(spark, data_dir).drop(*_READ_BY_NO_JOB), batches)
 
 
 def _run(spark: SparkSession, job: DataStreamWriter) -> None:

@@ -13,6 +13,7 @@ from loanlake.sources.csv_files import files_begun_by, read_text_files
 from loanlake.sources.layers import GRADE, balance_by_grade
 from loanlake.storage import files
 from loanlake.storage.journal import Journal
+from loanlake.streaming.runner import read_arrivals
 
 _BATCH = "batch"
 
@@ -39,12 +40,7 @@ def clean_arriving_files(
         writer.parquet(str(processed_path), mode="overwrite", partitionBy=[GRADE, _BATCH])
         _journal(spark, processed_path).append({"batch": batch_id})
 
-    listing = spark.readStream.schema(files.LISTING_SCHEMA).load(
-        str(raw_path),
-        format="binaryFile",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-    )
+    listing = read_arrivals(spark, raw_path, files.LISTING_SCHEMA, files_per_batch, "binaryFile")
     return listing.select("path").writeStream.foreachBatch(add_batch)
 
 

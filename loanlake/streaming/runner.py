@@ -31,6 +31,7 @@ def start(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
     }
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -48,14 +49,20 @@ def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> Non
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = 1000,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder, as a stream."""
+    """The files that arrive anywhere below a folder, as a stream. Each must appear whole."""
     return spark.readStream.schema(schema).load(
         files.without_globs(str(folder)),
-        format="parquet",
+        format=file_format,
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
+        # A file that is moved in keeps its date. By default Spark would skip it after a week.
+        maxFileAge="36500d",
     )
 
 

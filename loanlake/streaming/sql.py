@@ -30,7 +30,8 @@ LATEST_LOAN_STATES = f"""
            min(reported_at) FILTER ({_REPORTS_DEFAULT}) OVER (PARTITION BY loan_id)
                AS first_default_at
     FROM loan_updates u
-    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY reported_at DESC, update_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY loan_id ORDER BY reported_at DESC, update_id DESC) = 1"""
 
 WATCHLIST_ALERTS = f"""
     SELECT DISTINCT update_id, loan_id, reported_at, u.loan_grade, u.risk_bucket, u.loan_intent,

@@ -19,7 +19,9 @@ from loanlake.streaming.upserts import UpsertTable
 _UNTIL_MONDAY = "4 days"
 
 
-def publish_gold(loans: DataFrame, gold_path: str, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
+def publish_gold(
+    loans: DataFrame, gold_path: str, rules: Rules = DEFAULT_RULES
+) -> DataStreamWriter:
     """A job that replaces the gold layer after each batch. Its state is one row per segment."""
 
     def publish(totals: DataFrame, _batch_id: int) -> None:

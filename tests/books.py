@@ -85,12 +85,12 @@ def updates_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 
 def numbered_lines(contents: Mapping[str, Sequence[str]]) -> list[tuple]:
     """The rows of a table of lines that holds these files."""
-    return [(name, no, text) for name, lines in contents.items() for no, text in enumerate(lines, 1)]
+    return [(name, *line) for name, lines in contents.items() for line in enumerate(lines, 1)]
 
 
 def csv_files(spark: SparkSession, contents: Mapping[str, Sequence[str]]) -> CsvFiles:
     """Files, given by their names and lines."""
-    return CsvFiles.from_lines(frame(spark, numbered_lines(contents), schema.LINES_SCHEMA))
+    return CsvFiles(frame(spark, numbered_lines(contents), schema.LINES_SCHEMA))
 
 
 def write_files(folder: Path, contents: Mapping[str, Sequence[str]]) -> str:

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlake.scale import settings
 
 # Small inputs take the paths of large ones: groups are split, keys salted, nothing broadcast.
-AS_IF_LARGE = {settings.BLOCK_ROWS: "2", settings.BROADCAST_ROWS: "-1"}
+AS_IF_LARGE = {
+    settings.BLOCK_ROWS: "2",
+    settings.BROADCAST_ROWS: "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
+}
 
 # Every shuffle keeps all its partitions, and files are read in splits of a few lines.
 MANY_PARTS = {

@@ -1,5 +1,6 @@
 import math
 from fractions import Fraction
+from itertools import product
 from random import Random
 
 import pytest
@@ -112,7 +113,7 @@ def test_gold_is_the_same_to_the_bit_on_both_routes_and_any_partitioning(spark,
 
 
 def test_quotients_round_half_away_from_zero(spark):
-    pairs = [(top, bottom) for top in (-1005, -1, 0, 1, 1005, 10**15 + 5) for bottom in (3, 8, 1000)]
+    pairs = list(product((-1005, -1, 0, 1, 1005, 10**15 + 5), (3, 8, 1000)))
     quotient = rounded_quotient(F.col("top"), F.col("bottom"), 2)
     rounded = frame(spark, [*pairs, (1, 0)], "top long, bottom long").select(quotient).collect()
     expected = [half_away_from_zero(Fraction(*pair), 2) for pair in pairs]
@@ -125,9 +126,11 @@ def test_means_round_as_in_decimal_arithmetic(spark):
     groups = [random.choices(pool, k=random.choice([1, 2, 4, 10])) for _ in range(2000)]
     rows = [(number, float(text)) for number, texts in enumerate(groups) for text in texts]
     mean = ExactSum.over(F.col("value")).rounded_mean(2)
-    means = dict(frame(spark, rows, "number int, value double").groupBy("number").agg(mean).collect())
+    grouped = frame(spark, rows, "number int, value double").groupBy("number")
+    means = dict(grouped.agg(mean).collect())
     for number, texts in enumerate(groups):
-        assert means[number] == half_away_from_zero(sum(map(Fraction, texts)) / len(texts), 2), texts
+        exact = sum(map(Fraction, texts)) / len(texts)
+        assert means[number] == half_away_from_zero(exact, 2), texts
 
 
 def test_means_of_extreme_values_behave_like_doubles(spark):

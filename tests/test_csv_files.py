@@ -45,7 +45,8 @@ def test_numbers_are_read_strictly(spark):
         (".5", None, None, 0.5),
         ("NaN", None, None, math.nan),
     ]
-    unreadable = ["11.5%", "52,000", "N/A", " ", "\t5", "1d", "0x10", "Infinity", "nan", "1e999", "٣"]
+    unreadable = ["11.5%", "52,000", "N/A", " ", "\t5", "1d", "0x10", "٣"]
+    unreadable += ["Infinity", "nan", "1e999"]
     cases += [(text, None, None, None) for text in unreadable]
     parsed = (parse_as(F.col("text"), kind()) for kind in (IntegerType, LongType, DoubleType))
     assert_same_rows(frame(spark, cases, "text string").select("text", *parsed), cases)
@@ -55,7 +56,8 @@ def test_standardizing_adds_absent_columns_and_keeps_unknown_ones(spark):
     rows = frame(spark, [("x", " 30", 7)], "branch string, person_age string, loan_amnt long")
     typed = standardize_types(rows)
     assert all(typed.schema[field.name].dataType == field.dataType for field in RECORD_SCHEMA)
-    assert typed.select("branch", "person_age", "loan_amnt", "housing").first() == ("x", 30, 7, None)
+    row = typed.first()
+    assert (row.branch, row.person_age, row.loan_amnt, row.housing) == ("x", 30, 7, None)
 
 
 def test_schema_is_inferred_across_files(spark, tmp_path):
@@ -107,7 +109,8 @@ def test_a_job_refuses_to_write_over_its_input(spark, tmp_path):
 
 def test_every_record_is_accepted_or_quarantined_and_a_rerun_replaces_both(spark, tmp_path):
     accepted, rejected = str(tmp_path / "accepted"), str(tmp_path / "rejected")
-    quarantine_records(csv_files(spark, {"old.csv": [HEADER, csv_line(9), "x"]}), accepted, rejected)
+    earlier = csv_files(spark, {"old.csv": [HEADER, csv_line(9), "x"]})
+    quarantine_records(earlier, accepted, rejected)
     lines = [
         HEADER,
         csv_line(1),

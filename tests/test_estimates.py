@@ -74,7 +74,8 @@ def test_the_audit_sample_leads_back_to_the_book(spark, data_dir, book):
     members = book.groupby(keys).loan_id.agg(set)
     assert picks.loan_id.is_unique
     assert picks.sample_weight.sum() == pytest.approx(book.loan_id.nunique())
-    assert (picks.loan_id < book.loan_id.drop_duplicates().median()).mean() == pytest.approx(0.5, 0.1)
+    has_low_id = picks.loan_id < book.loan_id.drop_duplicates().median()
+    assert has_low_id.mean() == pytest.approx(0.5, abs=0.05)
     for segment, drawn in picks.groupby(keys):
         assert set(drawn.loan_id) <= members[segment]
         assert set(drawn.segment_loans) == {len(members[segment])}

@@ -44,7 +44,7 @@ def breadth_first(edges, sources) -> dict[int, tuple[int, int]]:
     return reached
 
 
-def test_components_match_a_search_in_few_passes(spark, stored_tables):
+def test_components_match_a_search_in_few_passes(spark, stored_tables, as_if_large):
     edges = hostile_edges()
     leaders = dict(graphs.connected_components(frame(spark, edges, "a long, b long")).collect())
     members = defaultdict(set)

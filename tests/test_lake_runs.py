@@ -33,7 +33,7 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
-def test_a_run_builds_every_layer_and_leaves_nothing_of_an_earlier_one(spark, lake, source, tmp_path):
+def test_a_run_replaces_every_layer_of_an_earlier_one(spark, lake, source, tmp_path):
     lake.run(write_files(tmp_path / "earlier", {"z.csv": [HEADER, csv_line(9, loan_grade="G")]}))
     assert lake.run(source).row_counts == {"raw": 4, "processed": 3, "gold": 2, "export": 2}
     assert_same_rows(exported(lake), SEGMENTS)

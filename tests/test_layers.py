@@ -81,8 +81,8 @@ def test_the_export_is_one_ordered_file(spark, tmp_path, capsys):
 
 
 def test_the_report_gets_golds_values_back_from_the_export(spark, odd_dir, tmp_path):
-    loans = read_loans(spark, odd_dir).union(loans_frame(spark, [loan(0, loan_intent="two\nlines")]))
-    gold = summarize_book(loans)
+    with_line_break = loans_frame(spark, [loan(0, loan_intent="two\nlines")])
+    gold = summarize_book(read_loans(spark, odd_dir).union(with_line_break))
     export_gold_csv(gold, str(tmp_path))
     report = stages.load_report(spark, str(tmp_path))
     assert set(report.select(*GOLD_COLUMNS).collect()) == set(gold.collect())
@@ -130,7 +130,7 @@ def test_compaction_keeps_the_old_files_if_rows_went_missing(spark, tmp_path, mo
     layer = tmp_path / "processed"
     fragmented_layer(spark, layer)
     before = file_states(layer)
-    monkeypatch.setattr(maintenance, "_in_files", lambda rows, _count: rows.where("loan_id > 0"))
+    monkeypatch.setattr(maintenance, "_task_per_file", lambda rows, _: rows.where("loan_id > 0"))
     with pytest.raises(CompactionError):
         compact_layer(spark, str(layer))
     assert file_states(layer) == before

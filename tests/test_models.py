@@ -58,7 +58,8 @@ def any_dir(request) -> str:
 
 
 def test_scores_beat_the_grade_on_later_loans(spark, typical_dir):
-    scored = per_loan(queries.score_default_probability(spark, typical_dir), kept_loans(typical_dir))
+    scores = queries.score_default_probability(spark, typical_dir)
+    scored = per_loan(scores, kept_loans(typical_dir))
     is_clear = scored.loan_status.isin([0, 1])
     assert (scored.in_training == (is_clear & (scored.issue_date < "2023-01-01"))).all()
     assert scored.default_probability.between(0, 1).all()
@@ -92,7 +93,8 @@ def test_a_score_is_the_sum_of_its_bins_points(spark, odd_dir):
     numbers = (bins.number().alias(name) for name, bins in model.bins.items())
     for row in model.score(book).select("default_probability", *numbers).collect():
         points = sum(model.points[name][row[name]] for name in model.bins)
-        log_odds = model.intercept + points + model.joint_points[row.housing][row.loan_percent_income]
+        joint_points = model.joint_points[row.housing][row.loan_percent_income]
+        log_odds = model.intercept + points + joint_points
         assert row.default_probability == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
@@ -195,10 +197,10 @@ def test_predicted_grades_hold_up_on_later_loans(spark, typical_dir):
 
 def test_later_grades_reach_no_prediction(spark, odd_dir):
     loans = kept_rows(read_loans(spark, odd_dir))
-    regraded = loans.withColumn("loan_grade", F.expr("if(year(issue_date) < 2023, loan_grade, 'G')"))
+    later_all_g = F.expr("if(year(issue_date) < 2023, loan_grade, 'G')")
     first, second = (
-        pricing.predict_grades(book, date(2023, 1, 1)).select("loan_id", "predicted_grade").collect()
-        for book in (loans, regraded)
+        pricing.predict_grades(book, date(2023, 1, 1)).drop("loan_grade").collect()
+        for book in (loans, loans.withColumn("loan_grade", later_all_g))
     )
     assert {row.predicted_grade for row in first} <= set(GRADES)
     assert_same_rows(first, second)
@@ -226,7 +228,8 @@ def test_every_distinct_point_can_get_a_cluster(spark, distinct_points):
 
 
 def test_outlier_scores_are_squared_mahalanobis_distances(spark, any_dir):
-    book = kept_loans(any_dir).query("person_income > 0 and loan_amnt > 0 and loan_int_rate.notna()")
+    book = kept_loans(any_dir).query("person_income > 0 and loan_amnt > 0")
+    book = book[book.loan_int_rate.notna()]
     found = per_loan(queries.flag_unusual_loans(spark, any_dir), book)
     centred = axes(found, "loan_int_rate") - axes(found, "loan_int_rate").mean(axis=0)
     scores = (centred @ np.linalg.inv(np.cov(centred.T, bias=True)) * centred).sum(axis=1)

@@ -68,8 +68,8 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, skewed):
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_join(spark, as_if_large, how, match_nulls):
-    rows = frame(spark, [(key, 0) for key in [1] * 30 + [None] * 30 + [2] * 30 + [3]], "k int, v int")
-    table = frame(spark, [(1, "one"), (None, "null"), (3, "three"), (4, "four")], "k long, t string")
+    rows = frame(spark, [(key, 0) for key in [1, None, 2] * 30 + [3]], "k int, v int")
+    table = frame(spark, [(1, "a"), (None, "b"), (3, "c"), (4, "d")], "k long, t string")
     assert_same_rows(
         salted_join(rows, table, ["k"], how, match_nulls=match_nulls),
         join_on(rows, table, ["k"], how, match_nulls=match_nulls),

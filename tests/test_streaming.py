@@ -1,5 +1,6 @@
 """Each job is stopped and restarted between deliveries, and must end with the batch result."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -103,7 +104,7 @@ def test_raw_files_whose_parts_fall_into_different_batches(spark, odd_dir, tmp_p
     assert_matches_sql(layer, plans_sql.RAW_TO_PROCESSED, odd_dir)
 
 
-def test_plain_files_are_cleaned_once_despite_a_crash(spark, tmp_path, monkeypatch):
+def test_plain_files_are_cleaned_once_despite_a_crash_or_an_old_date(spark, tmp_path, monkeypatch):
     raw = write_files(tmp_path / "raw", {"a [1].csv": [HEADER, csv_line(1, loan_int_rate=None)]})
     processed, checkpoint = str(tmp_path / "processed"), str(tmp_path / "checkpoint")
     job = raw_files.clean_arriving_files(spark, raw, processed)
@@ -113,6 +114,8 @@ def test_plain_files_are_cleaned_once_despite_a_crash(spark, tmp_path, monkeypat
     assert raw_files.read_streamed_layer(spark, processed).isEmpty()
 
     write_files(tmp_path / "raw", {"b.csv": [HEADER, csv_line(2, loan_int_rate=14.0)]})
+    long_ago = 1_000_000_000
+    os.utime(tmp_path / "raw" / "b.csv", (long_ago, long_ago))
     catch_up(spark, job, checkpoint)
     rates = raw_files.read_streamed_layer(spark, processed).select("loan_id", "loan_int_rate")
     assert_same_rows(rates, [(1, 14.0), (2, 14.0)])
