@@ -36,7 +36,7 @@ def segment_defaults(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def default_rate_by(gold: DataFrame, key: str) -> DataFrame:
     """Rank the values of one segment key by defaults per loan, never by a mean of segment rates."""
-    rate = rounded_quotient(F.col("defaulted_loans") * 100, F.col("total_loans"), measures.PLACES)
+    rate = rounded_quotient("100 * defaulted_loans", "total_loans", measures.PLACES)
     return (
         gold.groupBy(key)
         .agg(*(F.sum(name).alias(name) for name in ("total_loans", "defaulted_loans")))
@@ -49,7 +49,7 @@ def interest_by_segment(loans: DataFrame) -> DataFrame:
     """Mean, lowest and highest rate per grade and risk bucket, imputed rates included."""
     keys = ["loan_grade", "risk_bucket"]
     extremes = F.min("loan_int_rate").alias("lowest"), F.max("loan_int_rate").alias("highest")
-    has_gaps = ExactSum.stored("rate").values < F.col("total_loans")
+    has_gaps = F.col(ExactSum.stored("rate").values) < F.col("total_loans")
     imputed = F.when(has_gaps, F.col("global_mean_rate"))
     return with_filled_rates(rate_totals(loans, keys, *extremes)).select(
         *keys,

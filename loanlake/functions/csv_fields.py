@@ -5,11 +5,9 @@ from. Deliveries differ in layout and rejects must be traceable, so lines are re
 split with these expressions instead.
 """
 
-from math import inf
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegralType
 
 # Possessive repeats keep long fields off the regex engine's stack.
 _COMMA_AND_FIELD = r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)'
@@ -37,25 +35,30 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def field_at(fields: Column | str, place: Column) -> Column:
-    """The field at a place, counted from 0; null if it is absent or empty."""
-    return F.nullif(F.get(fields, place), F.lit(""))
+def field_at(fields: str, place: str) -> Column:
+    """From two columns, the field at a place counted from 0; null if it is absent or empty."""
+    return F.expr(f"nullif(get({fields}, {place}), '')")
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """Read text as a value of the type; null if it is unreadable or out of the type's range.
+def parse_as(column: str, data_type: DataType) -> Column:
+    """Read a text column as the type; null if it is unreadable or out of the type's range.
 
-    Numbers may be padded with spaces. ``27.0`` is no integer, and ``11.5%`` is no number.
+    Numbers may be padded with spaces. ``27.0`` is no integer, and ``11.5%`` is no number. The
+    pattern is tested first, because a failing cast is slow.
     """
-    if isinstance(data_type, StringType):
-        return text
-    value = text.try_cast(data_type)
+    text = identifier(column)
+    value = f"try_cast({text} AS {data_type.simpleString()})"
     if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_INTEGER), value)
+        return F.expr(f"if({text} RLIKE r'{_INTEGER}', {value}, NULL)")
     if isinstance(data_type, DoubleType):
-        number = F.when(text.rlike(_DOUBLE), value)
-        return F.when(F.abs(number) != inf, number)
-    return value
+        number = f"if({text} RLIKE r'{_DOUBLE}', {value}, NULL)"
+        return F.expr(f"if(abs({number}) = double('infinity'), NULL, {number})")
+    return F.expr(value)
+
+
+def identifier(name: str) -> str:
+    """A header name as a column reference, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _unquote(field: Column) -> Column:

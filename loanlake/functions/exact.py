@@ -4,29 +4,28 @@
 rows, and 1.005 is not a binary fraction. Published figures must not change with the
 partitioning, so they are computed from whole numbers here. Decimals, which are slow, are only
 used once per group.
+
+Operands of type ``str`` are Spark SQL expressions, such as a column name. Text reaches the JVM in
+one call, where these long formulas would take hundreds of calls as ``Column`` operations.
 """
 
-from collections.abc import Callable
-from decimal import Decimal
-from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNITS_PER_ONE = 10_000
+_INFINITY = "double('infinity')"
 
 # A larger value would swamp the sum of units, so all of it counts as rest.
-_LARGEST_IN_UNITS = 1e9
+_LARGEST_IN_UNITS = "1e9"
 
 
-def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Column:
+def rounded_quotient(numerator: str, denominator: str, places: int) -> Column:
     """Divide exactly and round half away from zero; null for a denominator of 0."""
     scale = 10 ** (places + 1)
-    one_digit_more = F.call_function(
-        "div", numerator.cast("decimal(31,12)") * scale, F.nullifzero(denominator)
-    )
-    return F.round(one_digit_more, -1) / scale
+    one_digit_more = f"CAST({numerator} AS DECIMAL(31, 12)) * {scale} DIV nullif({denominator}, 0)"
+    return F.expr(f"round({one_digit_more}, -1) / {scale}")
 
 
 def as_written(value: Column) -> Column:
@@ -51,62 +50,59 @@ class ExactSum(NamedTuple):
         below: How many are NaN or negative infinity.
     """
 
-    values: Column
-    units: Column
-    rest: Column
-    above: Column
-    below: Column
+    values: str
+    units: str
+    rest: str
+    above: str
+    below: str
 
     @classmethod
-    def of(cls, value: Column) -> "ExactSum":
+    def of(cls, column: str) -> "ExactSum":
         """The parts of a single value; all are 0 for null."""
-        size = F.abs(value)
-        units = F.when(size < _LARGEST_IN_UNITS, F.rint(value * _UNITS_PER_ONE)).otherwise(0.0)
+        units = f"if(abs({column}) < {_LARGEST_IN_UNITS}, rint({column} * {_UNITS_PER_ONE}), 0)"
         return cls(
-            values=value.isNotNull().cast("long"),
+            values=f"int({column} IS NOT NULL)",
             units=units,
-            rest=F.when(size < inf, value - units / _UNITS_PER_ONE).otherwise(0.0),
-            above=F.when(value >= inf, 1).otherwise(0),
-            below=F.when(-value >= inf, 1).otherwise(0),
+            rest=f"if(abs({column}) < {_INFINITY}, {column} - {units} / {_UNITS_PER_ONE}, 0)",
+            above=f"if({column} >= {_INFINITY}, 1, 0)",
+            below=f"if(-{column} >= {_INFINITY}, 1, 0)",
         )
 
     @classmethod
-    def over(cls, value: Column) -> "ExactSum":
+    def over(cls, column: str) -> "ExactSum":
         """Aggregate expressions that sum a column."""
-        return cls.of(value).map(F.sum)
+        return cls.of(column).map("sum({})")
 
     @classmethod
     def stored(cls, prefix: str) -> "ExactSum":
         """The sum held in the columns that :meth:`named` produced."""
-        return cls(*(F.col(f"{prefix}_{part}") for part in cls._fields))
+        return cls(*(f"{prefix}_{part}" for part in cls._fields))
 
-    def named(self, prefix: str) -> dict[str, Column]:
-        """The parts under column names with a common prefix."""
-        return {f"{prefix}_{name}": part for name, part in self._asdict().items()}
+    def named(self, prefix: str) -> list[Column]:
+        """The parts as columns whose names have a common prefix."""
+        return [F.expr(f"{part} AS {name}") for part, name in zip(self, self.stored(prefix))]
 
-    def map(self, change: Callable[[Column], Column]) -> "ExactSum":
-        """Apply a linear operation, such as a sum or a weight, to every part."""
-        return ExactSum(*(change(part) for part in self))
+    def map(self, template: str) -> "ExactSum":
+        """Apply a linear operation, such as ``sum({})`` or ``{} * weight``, to every part."""
+        return ExactSum(*(f"({template.format(part)})" for part in self))
 
     def plus(self, other: "ExactSum") -> "ExactSum":
         """The sum of the values of both."""
-        return ExactSum(*(mine + theirs for mine, theirs in zip(self, other)))
+        return ExactSum(*(f"({mine} + {theirs})" for mine, theirs in zip(self, other)))
 
     def mean(self) -> Column:
         """The unrounded mean; null without values."""
-        in_units = F.try_divide(self.units, self.values * _UNITS_PER_ONE)
-        return in_units + F.try_divide(self._beyond_units(), self.values)
+        in_units = f"try_divide({self.units}, {self.values} * {_UNITS_PER_ONE})"
+        return F.expr(f"{in_units} + try_divide({self._beyond_units()}, {self.values})")
 
     def rounded_mean(self, places: int) -> Column:
-        """The mean, rounded half away from zero; null without values."""
-        rest = self._beyond_units()
-        in_units = self.units.try_cast("decimal(17,0)") * (Decimal(1) / _UNITS_PER_ONE)
-        total = in_units + rest.try_cast("decimal(25,12)")
-        too_large_for_decimals = F.try_divide(self.units / _UNITS_PER_ONE + rest, self.values)
-        return F.coalesce(
-            rounded_quotient(total, self.values, places), F.round(too_large_for_decimals, places)
-        )
-
-    def _beyond_units(self) -> Column:
-        upward = F.when(self.above > 0, inf).otherwise(self.rest)
-        return F.when(self.below > 0, upward - inf).otherwise(upward)
+        """The mean, rounded half away from zero. Doubles take over where decimals run out."""
+        in_units = f"try_cast({self.units} AS DECIMAL(17, 0)) / {_UNITS_PER_ONE}"
+        total = f"{in_units} + try_cast({self._beyond_units()} AS DECIMAL(25, 12))"
+        exact = rounded_quotient(total, self.values, places)
+        return F.coalesce(exact, F.round(self.mean(), places))
+
+    def _beyond_units(self) -> str:
+        upward = f"if({self.above} > 0, {_INFINITY}, 0)"
+        downward = f"if({self.below} > 0, {_INFINITY}, 0)"
+        return f"{self.rest} + {upward} - {downward}"

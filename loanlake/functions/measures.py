@@ -22,7 +22,7 @@ def defaulted_loans() -> Column:
 
 def default_rate_pct() -> Column:
     """Mean of the known statuses, in percent."""
-    rate = rounded_quotient(F.sum("loan_status") * 100, F.count("loan_status"), PLACES)
+    rate = rounded_quotient("100 * sum(loan_status)", "count(loan_status)", PLACES)
     return rate.alias("default_rate_pct")
 
 
@@ -38,7 +38,7 @@ def total_loan_amount() -> Column:
 
 def avg_interest_rate() -> Column:
     """Mean interest rate per loan, not weighted by amount."""
-    return ExactSum.over(F.col("loan_int_rate")).rounded_mean(PLACES).alias("avg_interest_rate")
+    return ExactSum.over("loan_int_rate").rounded_mean(PLACES).alias("avg_interest_rate")
 
 
 def avg_person_income() -> Column:
@@ -48,7 +48,7 @@ def avg_person_income() -> Column:
 
 def avg_loan_percent_income() -> Column:
     """Mean of the loan-to-income ratios, not a ratio of sums."""
-    mean = ExactSum.over(F.col("loan_percent_income")).rounded_mean(RATIO_PLACES)
+    mean = ExactSum.over("loan_percent_income").rounded_mean(RATIO_PLACES)
     return mean.alias("avg_loan_percent_income")
 
 
@@ -67,4 +67,4 @@ def gold_measures() -> list[Column]:
 
 
 def _mean_of_whole_numbers(column: str) -> Column:
-    return rounded_quotient(F.sum(column), F.count(column), PLACES)
+    return rounded_quotient(f"sum({column})", f"count({column})", PLACES)

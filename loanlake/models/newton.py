@@ -10,6 +10,9 @@ _MOST_EVALUATIONS = 200
 # Relative to the value: a promised gain, or a loss, that is lost in rounding.
 _NEGLIGIBLE = 1e-13
 
+# Keeps the equations solvable when some parameters can stand in for others.
+_STIFFENING = 1e-12
+
 
 class Evaluation(NamedTuple):
     """A convex function and its derivatives at a point."""
@@ -25,7 +28,8 @@ def minimize(
     """The minimum of a smooth convex function. A step that overshoots is halved."""
     point, here, damping = start, evaluate(start), 1.0
     for _ in range(_MOST_EVALUATIONS):
-        step = np.linalg.lstsq(here.hessian, here.gradient)[0]
+        curvature = here.hessian + _STIFFENING * np.diag(here.hessian.diagonal())
+        step = np.linalg.solve(curvature, here.gradient)
         noise = tolerance * (1 + abs(here.value))
         if step @ here.gradient < noise:
             return point - step

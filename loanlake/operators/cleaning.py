@@ -37,7 +37,7 @@ def fill_emp_length(loans: DataFrame, years: float = DEFAULT_RULES.missing_emp_l
 
 def mean_interest_rate(loans: DataFrame) -> DataFrame:
     """One row with the unrounded mean of the known rates; null if there are none."""
-    return loans.agg(ExactSum.over(F.col("loan_int_rate")).mean().alias("mean_interest_rate"))
+    return loans.agg(ExactSum.over("loan_int_rate").mean().alias("mean_interest_rate"))
 
 
 def impute_interest_rate(loans: DataFrame, mean_rate: Column | None = None) -> DataFrame:

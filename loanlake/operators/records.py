@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from loanlake.functions.csv_fields import field_at, is_blank, parse_as, split_fields
+from loanlake.functions.csv_fields import field_at, identifier, is_blank, parse_as, split_fields
 from loanlake.scale.joins import lookup
 from loanlake.scale.stored import collect_at_most
 from loanlake.schema import RECORD_SCHEMA
@@ -63,13 +63,12 @@ def text_records(
     Args:
         keep: The columns of :func:`split_records` to put in front.
     """
-    places = {
-        f"place_{index}": F.array_position("names", name.lower()).cast("int") - 1
+    places = (
+        (F.array_position("names", name.lower()).cast("int") - 1).alias(f"place_{index}")
         for index, name in enumerate(columns)
-    }
-    records = split_records(csv, *(place.alias(alias) for alias, place in places.items()))
-    fields = (field_at("fields", F.col(place)).alias(name) for place, name in zip(places, columns))
-    return records.select(*keep, *fields)
+    )
+    fields = (field_at("fields", f"place_{i}").alias(name) for i, name in enumerate(columns))
+    return split_records(csv, *places).select(*keep, *fields)
 
 
 def standardize_types(rows: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
@@ -81,8 +80,8 @@ def standardize_types(rows: DataFrame, schema: StructType = RECORD_SCHEMA) -> Da
 
     def typed(field: StructField) -> Column:
         if present.get(field.name) == "string":
-            return parse_as(_column(field.name), field.dataType)
-        value = _column(field.name) if field.name in present else F.lit(None)
+            return parse_as(field.name, field.dataType)
+        value = F.col(identifier(field.name)) if field.name in present else F.lit(None)
         return value.try_cast(field.dataType)
 
     return rows.withColumns({field.name: typed(field) for field in schema})
@@ -135,12 +134,12 @@ def _column_evidence(csv: CsvFiles) -> DataFrame:
     value = F.col("value")
     type_index = F.when(value.isNull(), None)
     for index, data_type in enumerate(_INFERRED_TYPES):
-        type_index = type_index.when(parse_as(value, data_type).isNotNull(), index)
+        type_index = type_index.when(parse_as("value", data_type).isNotNull(), index)
 
     observed = (
         split_records(csv)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("header_width") - 1)))
-        .withColumn("value", field_at("fields", F.col("place")))
+        .withColumn("value", field_at("fields", "place"))
         .groupBy("file_name", "place")
         .agg(F.max(type_index).alias("type_index"), F.count_if(value.isNull()).alias("null_count"))
     )
@@ -148,8 +147,3 @@ def _column_evidence(csv: CsvFiles) -> DataFrame:
         "file_name", F.posexplode(split_fields(F.col("header_line"))).alias("place", "column_name")
     )
     return declared.join(observed, ["file_name", "place"], "left")
-
-
-def _column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -8,7 +8,7 @@ loan can be subtracted again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.exact import ExactSum, rounded_quotient
@@ -26,23 +26,26 @@ def summarize_book(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return gold_from_totals(segment_totals(loans, rules), rules)
 
 
-def segment_totals(
-    loans: DataFrame, rules: Rules = DEFAULT_RULES, weight: Column | None = None
-) -> DataFrame:
+def segment_totals(loans: DataFrame, rules: Rules = DEFAULT_RULES, weight: str = "1") -> DataFrame:
     """Counts and sums per segment of the uncleaned loans that cleaning would keep.
 
-    A ``weight`` of -1 takes a loan out of the totals that these are later added to.
+    Args:
+        weight: A column in which -1 takes a loan out of the totals that these are added to.
     """
-    parts = {"total_loans": F.lit(1)}
+    parts = {"total_loans": "1"}
     for name in _WHOLE_NUMBERS:
-        parts[f"{name}_values"] = F.col(name).isNotNull().cast("int")
-        parts[f"{name}_sum"] = F.zeroifnull(name).cast("long")
-    parts |= ExactSum.of(F.col("loan_int_rate")).named("rate")
-    parts |= ExactSum.of(F.col("loan_percent_income")).named("ratio")
-    if weight is not None:
-        parts = {name: part * weight for name, part in parts.items()}
-    sums = (F.sum(part).alias(name) for name, part in parts.items())
-    return kept_rows(loans, rules).groupBy(*SEGMENT_KEYS).agg(*sums)
+        parts[f"{name}_values"] = f"int({name} IS NOT NULL)"
+        parts[f"{name}_sum"] = f"coalesce({name}, 0L)"
+    weighted_sum = f"sum({{}} * {weight})"
+    return (
+        kept_rows(loans, rules)
+        .groupBy(*SEGMENT_KEYS)
+        .agg(
+            *(F.expr(f"{weighted_sum.format(part)} AS {name}") for name, part in parts.items()),
+            *ExactSum.of("loan_int_rate").map(weighted_sum).named("rate"),
+            *ExactSum.of("loan_percent_income").map(weighted_sum).named("ratio"),
+        )
+    )
 
 
 def add_totals(totals: DataFrame, change: DataFrame) -> DataFrame:
@@ -56,10 +59,10 @@ def gold_from_totals(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """The gold rows that these totals stand for."""
 
     def total(name: str) -> Column:
-        return F.when(F.col(f"{name}_values") > 0, F.col(f"{name}_sum"))
+        return F.expr(f"if({name}_values > 0, {name}_sum, NULL)")
 
     def mean(name: str, times: int = 1) -> Column:
-        return rounded_quotient(F.col(f"{name}_sum") * times, F.col(f"{name}_values"), PLACES)
+        return rounded_quotient(f"{times} * {name}_sum", f"{name}_values", PLACES)
 
     segments = with_filled_rates(totals).withColumns(
         {
@@ -77,8 +80,7 @@ def gold_from_totals(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def rate_totals(loans: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """``total_loans`` and the exact sum ``rate`` per group, with any extra aggregates."""
-    parts = ExactSum.over(F.col("loan_int_rate")).named("rate")
-    sums = (part.alias(name) for name, part in parts.items())
+    sums = ExactSum.over("loan_int_rate").named("rate")
     return loans.groupBy(*keys).agg(F.count("*").alias("total_loans"), *sums, *extra)
 
 
@@ -89,10 +91,7 @@ def with_filled_rates(totals: DataFrame) -> DataFrame:
     that mean.
     """
     known = ExactSum.stored("rate")
-    whole_book = Window.partitionBy()
-    mean = known.map(lambda part: F.sum(part).over(whole_book)).mean()
-    missing = F.col("total_loans") - known.values
-    imputed = ExactSum.of(F.col("global_mean_rate")).map(lambda part: part * missing)
-    return totals.withColumn("global_mean_rate", mean).withColumns(
-        known.plus(imputed).named("filled")
-    )
+    whole_book = known.map("sum({}) OVER ()")
+    imputed = ExactSum.of("global_mean_rate").map(f"{{}} * (total_loans - {known.values})")
+    with_mean = totals.withColumn("global_mean_rate", whole_book.mean())
+    return with_mean.select("*", *known.plus(imputed).named("filled"))

@@ -70,7 +70,7 @@ class IncrementalGold:
     def _enter(self, batch: int, entries: DataFrame) -> DataFrame:
         """Write a batch's entries to the ledger and return their segment totals."""
         entered = self._write("ledger", batch, entries)
-        return segment_totals(entered.where(~F.col("is_deleted")), self.rules, F.col("weight"))
+        return segment_totals(entered.where(~F.col("is_deleted")), self.rules, "weight")
 
     def _write(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
         replace_table(rows, self._folder(table, batch))

@@ -16,6 +16,7 @@ from loanlake.plans.stages import RowCounts
 from loanlake.rules import DEFAULT_RULES, Rules
 from loanlake.scale.stored import store
 from loanlake.schema import RECORD_SCHEMA
+from loanlake.sources.csv_files import describe_text_files
 from loanlake.sources.layers import scan_layer
 from loanlake.storage import files
 from loanlake.storage.journal import Journal
@@ -64,7 +65,7 @@ class Lake:
     def land(self, source: str) -> DataFrame:
         """Add the source's files to the raw layer and describe all files that it then holds."""
         stages.land_raw(self.spark, source, self.path("raw"))
-        return stages.describe_raw(self.spark, self.path("raw"))
+        return describe_text_files(self.spark, self.path("raw"))
 
     def run(self, source: str) -> RunRecord:
         """Build all layers from the source, replacing whatever an earlier run left in them."""

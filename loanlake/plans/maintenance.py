@@ -55,7 +55,7 @@ def grade_totals(layer: DataFrame) -> DataFrame:
     return layer.groupBy(GRADE).agg(
         F.count("*").alias("row_count"),
         total_loan_amount(),
-        ExactSum.over(F.col("loan_int_rate")).mean().alias("avg_interest_rate"),
+        ExactSum.over("loan_int_rate").mean().alias("avg_interest_rate"),
     )
 
 

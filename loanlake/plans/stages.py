@@ -38,15 +38,6 @@ def land_raw(
     log.info("landed %s in %s", source, raw_path)
 
 
-def describe_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Each landed file's header, and its lines and their bytes without line ends."""
-    csv = read_csv_files(spark, raw_path)
-    sizes = csv.lines.groupBy("file_name").agg(
-        F.count("*").alias("line_count"), F.sum(F.octet_length("line_text")).alias("byte_count")
-    )
-    return csv.headers.select("file_name", "header_line").join(sizes, "file_name")
-
-
 def scan_raw_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The records of CSV files, bound by header name.
 
@@ -64,9 +55,8 @@ def build_processed(
     files.require_apart(spark, raw_path, processed_path)
     raw = scan_raw_csv(spark, raw_path, RECORD_SCHEMA)
     kept_rate = F.when(is_kept(rules), F.col("loan_int_rate")).alias("rate")
-    raw_rows, mean_rate = (
-        raw.select(kept_rate).agg(F.count("*"), ExactSum.over(F.col("rate")).mean()).first()
-    )
+    mean = ExactSum.over("rate").mean().alias("mean_rate")
+    raw_rows, mean_rate = raw.select(kept_rate).agg(F.count("*"), mean).first()
     cleaned = clean_loans(raw, rules, mean_rate=F.lit(mean_rate).cast("double"))
     return _reported(raw=raw_rows, processed=write_processed(cleaned, processed_path))
 

@@ -47,7 +47,7 @@ def imputation_bias_by_grade(loans: DataFrame) -> DataFrame:
         .select(
             "loan_grade",
             "total_loans",
-            (F.col("total_loans") - known.values).alias("missing_rates"),
+            (F.col("total_loans") - F.col(known.values)).alias("missing_rates"),
             "global_mean_rate",
             known.mean().alias("observed_mean_rate"),
             ExactSum.stored("filled").mean().alias("filled_mean_rate"),
@@ -61,13 +61,13 @@ def audit_gold_invariants(gold: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     loans, defaults = F.col("total_loans"), F.col("defaulted_loans")
     ratio = F.col("avg_loan_percent_income")
 
-    def per_loan(total: Column) -> Column:
-        return rounded_quotient(total, loans, PLACES)
+    def per_loan(total: str) -> Column:
+        return rounded_quotient(total, "total_loans", PLACES)
 
     checks = {
         "counts_valid": defaults.between(0, loans),
-        "rate_matches": F.col("default_rate_pct") == per_loan(defaults * 100),
-        "amount_matches": F.col("avg_loan_amount") == per_loan(F.col("total_loan_amount")),
+        "rate_matches": F.col("default_rate_pct") == per_loan("100 * defaulted_loans"),
+        "amount_matches": F.col("avg_loan_amount") == per_loan("total_loan_amount"),
         "ratio_in_bucket": ratio.isNotNull()
         & (bucket_of(ratio, rules.risk_edges) == F.col("risk_bucket")),
     }

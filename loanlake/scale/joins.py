@@ -1,5 +1,6 @@
 """Many-to-one joins that are safe for hot keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,11 @@ from loanlake.scale.stored import Stored, store
 
 _SALT = "_salt"
 
-# A key is hot when a sample of one row per block holds it this often.
-_HOT_SAMPLE_COUNT = 3
+# Rows of a hot key are cut into pieces of this many to a task's fair share.
+_PIECES_PER_TASK = 8
+
+# A key that a sample of one row per block holds less often is never hot.
+_FEWEST_SAMPLED = 3
 
 
 def lookup(
@@ -43,23 +47,21 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle-join rows to a table that has at most one row per key.
 
-    Rows of a hot key are spread over all tasks, and only that key's table row is repeated for
-    them. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    The rows of a hot key are spread over tasks in proportion to their share, and only that key's
+    table row is repeated for them. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    hot_hashes = _hot_key_hashes(rows, keys)
-    if not hot_hashes:
+    hot_keys = _salts_of_hot_keys(rows, keys)
+    if not hot_keys:
         return join_on(rows, table, keys, how, match_nulls=match_nulls)
 
-    is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(
-        hot_hashes
-    )
-    salts = 4 * settings.shuffle_partitions(rows.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    by_hash = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot_keys.items())})")
+    salts = F.when(key_hash.isin(list(hot_keys)), by_hash[key_hash]).otherwise(1)
     # The partition id separates identical rows and, unlike rand(), is the same after a retry.
-    own_salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    own_salt = F.pmod(F.hash("*", F.spark_partition_id()), salts)
     return join_on(
-        rows.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0)),
-        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+        rows.withColumn(_SALT, own_salt),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, _SALT],
         how,
         match_nulls=match_nulls,
@@ -77,16 +79,23 @@ def join_on(
     return rows.join(table.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the commonest keys. One beyond the limit holds less than a task's fair share."""
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By hash, the number of salts of each key that holds over half a task's fair share."""
     spark = rows.sparkSession
+    tasks = settings.shuffle_partitions(spark)
     commonest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(1 / settings.block_rows(spark), seed=0)
-        .groupBy("key_hash")
+        .rollup("key_hash")
         .count()
-        .where(F.col("count") >= _HOT_SAMPLE_COUNT)
+        .where(F.col("count") >= _FEWEST_SAMPLED)
         .orderBy(F.desc("count"))
-        .limit(settings.shuffle_partitions(spark))
+        .limit(2 * tasks + 1)
     )
-    return [row.key_hash for row in commonest.collect()]
+    counts = dict(commonest.collect())
+    sampled = counts.pop(None, 0)
+    return {
+        key_hash: math.ceil(_PIECES_PER_TASK * tasks * count / sampled)
+        for key_hash, count in counts.items()
+        if 2 * tasks * count > sampled
+    }

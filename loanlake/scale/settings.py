@@ -13,7 +13,7 @@ def block_rows(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a broadcast table may have."""
-    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "2000000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -12,11 +12,16 @@ from loanlake.storage.scratch import scratch_path
 
 @dataclass(frozen=True)
 class Stored:
-    """A table in shared scratch storage, with its exact size."""
+    """A table in shared scratch storage, with its exact size.
+
+    Attributes:
+        leeway: How many times Spark's limit on the bytes of a broadcast it may reach.
+    """
 
     frame: DataFrame
     row_count: int
     path: str
+    leeway: int = 1
 
     def narrowed_to(self, part: DataFrame) -> "Stored":
         """A filter or projection of this table, whose size then stands as an upper bound."""
@@ -27,15 +32,15 @@ class Stored:
         spark = self.frame.sparkSession
         if self.row_count > settings.broadcast_rows(spark):
             return False
-        return files.usage(spark, self.path).bytes <= settings.broadcast_bytes(spark)
+        return files.usage(spark, self.path).bytes <= self.leeway * settings.broadcast_bytes(spark)
 
 
-def store(rows: DataFrame) -> Stored:
+def store(rows: DataFrame, leeway: int = 1) -> Stored:
     """Write rows to shared scratch storage and read them back, which cuts their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     row_count = replace_table(rows, path)
-    return Stored(spark.read.schema(rows.schema).parquet(path), row_count, path)
+    return Stored(spark.read.schema(rows.schema).parquet(path), row_count, path, leeway)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

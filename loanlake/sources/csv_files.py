@@ -18,6 +18,9 @@ from loanlake.storage import files
 # The path of a part in the raw layer; the groups are its folder and the escaped file name.
 _RAW_PART = r"^(.*/file_name=([^/]+))/[^/]+$"
 
+# A row about a file spares the shuffle of that whole file, which justifies a larger broadcast.
+_FILE_LIST_LEEWAY = 16
+
 
 class CsvFiles:
     """A set of CSV files.
@@ -38,12 +41,12 @@ class CsvFiles:
         tells whether its line numbers skip any.
         """
         if self._headers is None:
-            self._headers = store(_find_headers(self.lines))
+            self._headers = store(_find_headers(self.lines), _FILE_LIST_LEEWAY)
         return self._headers
 
     def only(self, names: DataFrame) -> "CsvFiles":
         """The files whose ``file_name`` is listed."""
-        headers = store(self.headers.frame.join(names, "file_name", "semi"))
+        headers = store(self.headers.frame.join(names, "file_name", "semi"), _FILE_LIST_LEEWAY)
         return CsvFiles(lookup(self.lines, headers, ["file_name"], "semi"), headers)
 
 
@@ -62,39 +65,36 @@ def read_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> Csv
     first line. A file outside a raw layer is named by its path below ``root``.
     """
     _pin_input_splits(spark)
-    literal_paths = [files.without_globs(path) for path in paths]
-    scan = spark.read.text(literal_paths, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line_text"),
-    )
-    earlier_splits = (
-        Window.partitionBy("file_name")
-        .orderBy(_part_order(F.col("path")), "split")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    splits = store(
-        scan.groupBy("path", "split")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.min("row_id").alias("first_row_id"),
-            F.min_by("line_text", "row_id").alias("first_line"),
-        )
-        .withColumn("file_name", _file_name(F.col("path"), files.qualified(spark, root)))
-        .withColumn("first_no", F.zeroifnull(F.sum("line_count").over(earlier_splits)) + 1)
+    scan = _scan_text(spark, paths)
+    splits = store(_index_splits(scan, root), _FILE_LIST_LEEWAY)
+    offset = F.col("row_id") - F.col("first_row_id")
+    as_indexed = (F.col("length") == F.col("indexed_length")) & (offset >= 0)
+    line_no = F.when(as_indexed & (offset < F.col("line_count")), F.col("first_no") + offset)
+    lines = lookup(scan, splits, ["path", "split"]).withColumn(
+        "line_no", line_no.otherwise(F.raise_error("files were split differently when indexed"))
     )
-    line_no = F.col("first_no") + F.col("row_id") - F.col("first_row_id")
-    lines = lookup(scan, splits, ["path", "split"]).withColumn("line_no", line_no)
     headers = splits.frame.where(F.col("first_no") == 1).select(
         "file_name",
         F.col("first_no").alias("header_no"),
-        F.col("first_line").alias("header_line"),
+        "header_line",
         F.lit(False).alias("has_gaps"),
     )
     return CsvFiles(lines.select(*LINES_SCHEMA.names), splits.narrowed_to(headers))
 
 
+def describe_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's header, and its lines and their bytes without line ends, from one scan."""
+    return (
+        _index_splits(_scan_text(spark, [str(path)]), root=path)
+        .groupBy("file_name")
+        .agg(
+            F.max("header_line").alias("header_line"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("byte_count").alias("byte_count"),
+        )
+    )
+
+
 def write_raw(lines: DataFrame, path: str, *, keep_other_files: bool = True) -> None:
     """Store lines unchanged and in order, replacing earlier copies of the same files."""
     (
@@ -136,6 +136,41 @@ def _find_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line with its input split and an id that counts up within the split."""
+    literal_paths = [files.without_globs(path) for path in paths]
+    return spark.read.text(literal_paths, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_block_length AS length",
+        "monotonically_increasing_id() AS row_id",
+        "value AS line_text",
+    )
+
+
+def _index_splits(scan: DataFrame, root: str) -> DataFrame:
+    """One row per input split; the first split of a file also has its ``header_line``."""
+    earlier_splits = (
+        Window.partitionBy("file_name")
+        .orderBy(_part_order(F.col("path")), "split")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    file_name = _file_name(F.col("path"), files.qualified(scan.sparkSession, root))
+    return (
+        scan.groupBy("path", "split")
+        .agg(
+            F.max("length").alias("indexed_length"),
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("line_text")).alias("byte_count"),
+            F.min("row_id").alias("first_row_id"),
+            F.min_by("line_text", "row_id").alias("header_line"),
+        )
+        .withColumn("file_name", file_name)
+        .withColumn("first_no", F.zeroifnull(F.sum("line_count").over(earlier_splits)) + 1)
+        .withColumn("header_line", F.when(F.col("first_no") == 1, F.col("header_line")))
+    )
+
+
 def _part_order(path: Column) -> Column:
     """Sorts the parts of a raw file by the task and file counters in their names."""
     task = F.regexp_extract(path, r"/part-([0-9]+)-[^/]*$", 1)
@@ -144,12 +179,12 @@ def _part_order(path: Column) -> Column:
 
 
 def _file_name(uri: Column, root: str) -> Column:
-    path = _unescape(uri)
-    root_path = F.regexp_replace(F.lit(files.join(root, "")), "^[^:/]+:/+", "")
-    below_root = F.substr(F.regexp_replace(path, "^[^:/]+:/+", ""), F.length(root_path) + 1)
+    scheme = "^[^:/]+:/+"
+    path = F.regexp_replace(_unescape(uri), scheme, "/")
+    root_length = len(re.sub(scheme, "/", files.join(root, "")))
     return (
         F.when(path.rlike(_RAW_PART), _unescape(F.regexp_extract(path, _RAW_PART, 2)))
-        .when(below_root != "", below_root)
+        .when(F.length(path) > root_length, F.substr(path, F.lit(root_length + 1)))
         .otherwise(F.substring_index(path, "/", -1))
     )
 

@@ -52,8 +52,8 @@ def early_defaults(loans: DataFrame, updates: DataFrame, within_days: int = 90)
     """The stream of updates that report a default soon after their loan was reported as sound.
 
     Either side may arrive first. The join key holds a period of time besides the loan, which
-    spreads the updates of a very busy loan over several tasks; a loan waits in its own period and
-    in the next.
+    spreads the updates of a very busy loan over several tasks; an update looks for its loan in its
+    own period and in the one before.
     """
 
     def period(moment: str) -> Column:
@@ -65,14 +65,14 @@ def early_defaults(loans: DataFrame, updates: DataFrame, within_days: int = 90)
     defaults = updates.where(_reports_default()).select(
         "update_id", "loan_id", F.col("reported_at").alias("defaulted_at")
     )
-    waiting_periods = F.explode(F.array(period("sound_at"), period("sound_at") + 1))
+    searched_periods = F.explode(F.array(period("defaulted_at"), period("defaulted_at") - 1))
     elapsed = micros_between(F.col("sound_at"), F.col("defaulted_at"))
     whole_days = F.call_function("div", elapsed, F.lit(MICROS_PER_DAY)).cast("int")
     return (
         once_each(sound, "loan_id")
-        .withColumn("period", waiting_periods)
+        .withColumn("period", period("sound_at"))
         .join(
-            once_each(defaults, "update_id").withColumn("period", period("defaulted_at")),
+            once_each(defaults, "update_id").withColumn("period", searched_periods),
             ["loan_id", "period"],
         )
         .where(elapsed.between(0, within_days * MICROS_PER_DAY))

@@ -32,8 +32,9 @@ def start(
         ),
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
     }
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _unless_set(spark, defaults):
         return job.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
@@ -81,7 +82,7 @@ def replay(rows: DataFrame, batches: int) -> DataFrame:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str | int]) -> Iterator[None]:
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Lend the session some settings. A query takes its own copy of them as it starts."""
     with _SETTINGS_LOCK:
         lent = [key for key in defaults if spark.conf.get(key, None) is None]

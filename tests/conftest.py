@@ -10,6 +10,9 @@ from tests.books import write_tables
 from tests.odd_book import odd_tables
 from tests.sessions import AS_IF_LARGE, configured
 
+# Jobs this short end before the optimising compiler would pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -19,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",

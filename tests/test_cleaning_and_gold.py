@@ -114,7 +114,7 @@ def test_gold_is_the_same_to_the_bit_on_both_routes_and_any_partitioning(spark,
 
 def test_quotients_round_half_away_from_zero(spark):
     pairs = list(product((-1005, -1, 0, 1, 1005, 10**15 + 5), (3, 8, 1000)))
-    quotient = rounded_quotient(F.col("top"), F.col("bottom"), 2)
+    quotient = rounded_quotient("top", "bottom", 2)
     rounded = frame(spark, [*pairs, (1, 0)], "top long, bottom long").select(quotient).collect()
     expected = [half_away_from_zero(Fraction(*pair), 2) for pair in pairs]
     assert [repr(row[0]) for row in rounded] == [*map(repr, expected), "None"]
@@ -125,7 +125,7 @@ def test_means_round_as_in_decimal_arithmetic(spark):
     pool = ["1.005", "-1.005", "0.01", "2.675", "0.125", "10.3", "0.00499", "0.00001", "12345.675"]
     groups = [random.choices(pool, k=random.choice([1, 2, 4, 10])) for _ in range(2000)]
     rows = [(number, float(text)) for number, texts in enumerate(groups) for text in texts]
-    mean = ExactSum.over(F.col("value")).rounded_mean(2)
+    mean = ExactSum.over("value").rounded_mean(2)
     grouped = frame(spark, rows, "number int, value double").groupBy("number")
     means = dict(grouped.agg(mean).collect())
     for number, texts in enumerate(groups):
@@ -136,7 +136,7 @@ def test_means_round_as_in_decimal_arithmetic(spark):
 def test_means_of_extreme_values_behave_like_doubles(spark):
     groups = [[1.0, NAN], [1.0, INF], [1.0, -INF], [INF, -INF], [1e300, 3e300], [None]]
     rows = [(number, value) for number, values in enumerate(groups) for value in values]
-    total = ExactSum.over(F.col("value"))
+    total = ExactSum.over("value")
     grouped = frame(spark, rows, "number int, value double").groupBy("number")
     expected = [(n, mean, mean) for n, mean in enumerate([NAN, INF, -INF, NAN, 2e300, None])]
     assert_same_rows(grouped.agg(total.mean(), total.rounded_mean(2)), expected)
@@ -147,7 +147,7 @@ def test_subtracting_a_loan_undoes_even_a_nan(spark):
     leaving = [loan(3, loan_int_rate=NAN), loan(4, loan_grade="G")]
     totals = add_totals(
         segment_totals(loans_frame(spark, staying + leaving)),
-        segment_totals(loans_frame(spark, leaving), weight=F.lit(-1)),
+        segment_totals(loans_frame(spark, leaving), weight="-1"),
     )
     assert_same_rows(gold_from_totals(totals), summarize_book(loans_frame(spark, staying)))
 

@@ -4,6 +4,7 @@ import math
 from itertools import product
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
@@ -48,7 +49,7 @@ def test_numbers_are_read_strictly(spark):
     unreadable = ["11.5%", "52,000", "N/A", " ", "\t5", "1d", "0x10", "٣"]
     unreadable += ["Infinity", "nan", "1e999"]
     cases += [(text, None, None, None) for text in unreadable]
-    parsed = (parse_as(F.col("text"), kind()) for kind in (IntegerType, LongType, DoubleType))
+    parsed = (parse_as("text", kind()) for kind in (IntegerType, LongType, DoubleType))
     assert_same_rows(frame(spark, cases, "text string").select("text", *parsed), cases)
 
 
@@ -78,6 +79,12 @@ def test_a_file_in_many_parts_and_splits_lands_byte_for_byte(spark, tmp_path):
     assert b"".join(part.read_bytes() for part in parts) == original
 
 
+def test_lines_are_never_misnumbered_by_a_change_of_input_splits(spark, tmp_path):
+    lines = read_csv_files(spark, write_files(tmp_path, UNEVEN_FILES)).lines
+    with configured(spark, MANY_PARTS), pytest.raises(SparkRuntimeException, match="split"):
+        lines.collect()
+
+
 def test_a_single_compressed_file_with_windows_line_ends_is_a_source(spark, tmp_path):
     path = tmp_path / "loans.csv.gz"
     path.write_bytes(gzip.compress(b"a,b\r\n1,2\r\n"))
