@@ -3,11 +3,10 @@
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.models.kmeans import Points, distance_to_own, k_means, nearest
 from loanlake.models.linear import weighted_sum
 from loanlake.models.saving import load_model, save_model
 from loanlake.operators.cleaning import each_loan_once, fill_emp_length
@@ -15,7 +14,7 @@ from loanlake.scale.stored import store
 
 _AXES = ("person_age", "person_emp_length", "log_income", "log_amount")
 
-# Below this, a distance between scaled points, or an eigenvalue of correlations, counts as 0.
+# An eigenvalue of the correlations that is below this counts as 0.
 _TINY = 1e-11
 
 
@@ -41,8 +40,8 @@ class ProfileClusters:
 
     offsets: list[float]
     factors: list[float]
-    centres: list[list[float]]
-    means: list[list[float]]
+    centres: Points
+    means: Points
 
     @classmethod
     def fit(cls, points: DataFrame, clusters: int = 6, seed: int = 0) -> "ProfileClusters":
@@ -56,18 +55,15 @@ class ProfileClusters:
             return cls(origin, origin, [origin], [origin])
 
         model = cls(offsets, [1 / each if each else 0.0 for each in deviations], [], [])
-        scaled = model._scaled(points)
-        k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01)
-        fitted = k_means.fit(scaled.select(array_to_vector(F.array(*_AXES)).alias("features")))
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
-        return replace(model, **_fill_empty_clusters(scaled, centres, clusters))
+        centres, means = k_means(model._scaled(points).select(*_AXES), clusters, seed)
+        return replace(model, centres=centres, means=means)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Each loan's ``cluster_id`` and its ``distance`` from that cluster's mean."""
         return (
             self._scaled(points)
-            .withColumn("cluster_id", _nearest(self.centres))
-            .select("loan_id", "cluster_id", _distance_to_own(self.means).alias("distance"))
+            .withColumn("cluster_id", nearest(_AXES, self.centres))
+            .select("loan_id", "cluster_id", distance_to_own(_AXES, self.means).alias("distance"))
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -114,37 +110,3 @@ def _has_inverse(covariance: np.ndarray) -> bool:
     if not (np.isfinite(covariance).all() and deviations.all()):
         return False
     return np.linalg.eigvalsh(covariance / np.outer(deviations, deviations))[0] > _TINY
-
-
-def _fill_empty_clusters(
-    scaled: DataFrame, centres: list[list[float]], clusters: int
-) -> dict[str, list[list[float]]]:
-    """Drop centres without points, and give the farthest point its own while some are missing."""
-    while True:
-        assigned = scaled.withColumn("cluster_id", _nearest(centres))
-        outermost = F.max(F.struct(_distance_to_own(centres), *_AXES))
-        found = sorted(
-            assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, _AXES)), outermost).collect()
-        )
-        centres = [centres[cluster_id] for cluster_id, _, _ in found]
-        distance, *farthest = max(outer for _, _, outer in found)
-        if len(centres) == clusters or distance < _TINY:
-            return {"centres": centres, "means": [mean for _, mean, _ in found]}
-        centres.append(farthest)
-
-
-def _squared_distances(centres: list[list[float]]) -> Column:
-    def to(centre: list[float]) -> Column:
-        gaps = (f"({axis} - {value!r}D)" for axis, value in zip(_AXES, centre))
-        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
-
-    return F.array(*map(to, centres))
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _distance_to_own(centres: list[list[float]]) -> Column:
-    return F.sqrt(_squared_distances(centres)[F.col("cluster_id")])

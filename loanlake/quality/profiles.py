@@ -72,6 +72,17 @@ def map_category_spellings(loans: DataFrame) -> DataFrame:
     )
 
 
+def standardize_spellings(loans: DataFrame) -> DataFrame:
+    """Replace variant spellings of grade and purpose by the standard ones; others stay."""
+
+    def repaired(name: str) -> Column:
+        text = F.col(name)
+        variant = F.when(~text.isin(*_STANDARD_VALUES[name]), standard_spelling(text, name))
+        return F.coalesce(variant, text)
+
+    return loans.withColumns({name: repaired(name) for name in _STANDARD_VALUES})
+
+
 def standard_spelling(text: Column, column_name: str) -> Column:
     """The standard grade or purpose that equals the text but for case, accents and separators."""
     unaccented = F.translate(text, *_accented_and_plain_letters())

@@ -32,6 +32,11 @@ def map_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.map_category_spellings(read_loans(spark, data_dir))
 
 
+def standardized_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold with the segments that variant spellings split off put back where they belong."""
+    return summarize_book(profiles.standardize_spellings(read_loans(spark, data_dir)))
+
+
 def ratio_mismatch_loans(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Loans whose reported loan-to-income ratio disagrees with their amount and income."""
     return suspects.ratio_mismatch_loans(kept_rows(read_loans(spark, data_dir)), tolerance)

@@ -9,6 +9,7 @@ from loanlake.operators.sql import (
     SEGMENT,
     SPLIT_RECORDS,
     bucket,
+    gold,
     rounded,
 )
 from loanlake.schema import CORE_COLUMNS, GRADES, NUMERIC_CORE_COLUMNS, PURPOSES
@@ -75,6 +76,14 @@ MAP_CATEGORY_SPELLINGS = rf"""
            row_count
     FROM spellings"""
 
+STANDARDIZED_GOLD = gold(f"""
+    WITH spellings AS ({MAP_CATEGORY_SPELLINGS})
+    SELECT loans.* REPLACE (coalesce(g.standard_value, loan_grade) AS loan_grade,
+                            coalesce(i.standard_value, loan_intent) AS loan_intent)
+    FROM loans
+    LEFT JOIN spellings g ON g.column_name = 'loan_grade' AND g.raw_value = loan_grade
+    LEFT JOIN spellings i ON i.column_name = 'loan_intent' AND i.raw_value = loan_intent""")
+
 RATIO_MISMATCH_LOANS = f"""
     SELECT loan_id, loan_percent_income AS reported_ratio,
            loan_amnt / person_income AS computed_ratio, risk_bucket AS reported_bucket,
