@@ -65,7 +65,7 @@ class Commands:
 
     def load_new(self, source: str, store: str) -> RowCounts:
         """Add the records of files not seen before to a typed store, skipping copies."""
-        return {"new files": FileStore(self.spark, store).load(read_csv_files(self.spark, source))}
+        return {"new files": FileStore(self.spark, store).load(source)}
 
     def quarantine(self, source: str, accepted: str, rejected: str) -> RowCounts:
         """Split raw records into accepted ones and rejected lines with reasons."""

@@ -72,16 +72,11 @@ class Scorecard:
         shares, loans, defaults = _bin_shares(binned, sizes)
 
         joint_shape = sizes[_JOINT_ROWS], sizes[_JOINT_COLUMNS]
-        sizes["joint"] = math.prod(joint_shape)
-        sizes_in_order = [1, *sizes.values()]
-        weights = np.zeros(sum(sizes_in_order))
-        weights[0] = math.log((defaults + 0.5) / (loans - defaults + 0.5))
-        starts = np.cumsum([0, *sizes_in_order[:-1]])
-        if 0 < defaults < loans:
-            weights = minimize(partial(_penalised_loss, binned, starts), weights, _CLOSE_ENOUGH)
-        (intercept,), *own, joint = np.split(weights, starts[1:])
+        intercept, *own, joint = _fit_points(
+            binned, [*sizes.values(), math.prod(joint_shape)], loans, defaults
+        )
         points = {name: part.tolist() for name, part in zip(bins, own)}
-        return cls(bins, shares, points, joint.reshape(joint_shape).tolist(), float(intercept))
+        return cls(bins, shares, points, joint.reshape(joint_shape).tolist(), intercept.item())
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder."""
@@ -115,7 +110,7 @@ class Scorecard:
                 F.col(f"{name}_bin").alias("bin"),
                 F.col(f"{name}_effect").alias("effect"),
             )
-            for name, bins in self.bins.items()
+            for name in self.bins
         )
         strongest = F.slice(F.sort_array(F.array(*effects)), 1, reasons)
         effect = F.col("col.effect")
@@ -148,6 +143,8 @@ class Scorecard:
             name: _pick(np.subtract(points, np.dot(self.shares[name], points)), name)
             for name, points in self.points.items()
         }
+        # The pair shares its joint points: half each, shifted by half the gap between what either
+        # attribute alone would lead one to expect.
         joint = np.array(self.joint_points)
         by_row = (joint @ self.shares[_JOINT_COLUMNS])[:, None]
         by_column = (self.shares[_JOINT_ROWS] @ joint)[None, :]
@@ -191,6 +188,16 @@ def _bin_shares(
     return dict(zip(sizes, shares)), loans, defaults
 
 
+def _fit_points(binned: DataFrame, sizes: list[int], loans: int, defaults: int) -> list[np.ndarray]:
+    """The intercept and the points of each bin column. They are 0 unless both statuses occur."""
+    starts = np.cumsum([0, 1, *sizes[:-1]])
+    weights = np.zeros(1 + sum(sizes))
+    weights[0] = math.log((defaults + 0.5) / (loans - defaults + 0.5))
+    if 0 < defaults < loans:
+        weights = minimize(partial(_penalised_loss, binned, starts), weights, _CLOSE_ENOUGH)
+    return np.split(weights, starts[1:])
+
+
 def _penalised_loss(binned: DataFrame, starts: np.ndarray, weights: np.ndarray) -> Evaluation:
     """The log loss and its derivatives, from one scan of the statuses and bins.
 
@@ -208,6 +215,7 @@ def _penalised_loss(binned: DataFrame, starts: np.ndarray, weights: np.ndarray)
         surprise = np.logaddexp(0, log_odds)
         chance = np.exp(log_odds - surprise)
         error, variance = chance - status, chance * (1 - chance)
+        # The Hessian's upper triangle, then a row for the gradient and a row for the loss.
         sums = np.zeros((size + 2, size))
         for first, second in combinations_with_replacement(active, 2):
             np.add.at(sums.ravel(), first * size + second, variance)

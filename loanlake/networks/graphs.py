@@ -55,7 +55,9 @@ def nearest_sources(edges: DataFrame, sources: Stored) -> DataFrame:
     Of equally near sources the smallest is taken. ``sources`` lists each ``node`` once.
 
     This is a breadth-first search that also cuts out nodes with a single way in. That halves
-    every plain chain in each pass, so a long chain does not cost one pass per link.
+    every plain chain in each pass, so a long chain does not cost one pass per link. Its state is
+    a table of routes, each of so many ``steps`` to an unsettled node from a source or from another
+    unsettled node. Settled nodes leave it, so it shrinks.
     """
     marked = sources.narrowed_to(
         sources.frame.select(F.col("node").alias("via"), F.lit(True).alias("is_source"))
@@ -122,12 +124,15 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Stored:
 
     def lowest_in_reach(chunk: pa.Table) -> pa.RecordBatch:
         a, b, a_hash, b_hash = (column.to_numpy() for column in chunk.columns)
-        hashes, first, ends = np.unique(
+        # Nodes are numbered in the order of their hashes, which are distinct for distinct longs.
+        hashes, first_seen, ends = np.unique(
             np.append(a_hash, b_hash), return_index=True, return_inverse=True
         )
-        nodes, lowest = np.append(a, b)[first], np.arange(len(hashes))
-        while not np.array_equal(*(roots := lowest[ends].reshape(2, -1))):
-            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+        nodes, ends = np.append(a, b)[first_seen], ends.reshape(2, -1)
+        lowest = np.arange(len(nodes))
+        while not np.array_equal(*lowest[ends]):
+            # Hang the higher root of each edge below the lower one, then flatten the trees.
+            np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
             while not np.array_equal(lowest, lowest[lowest]):
                 lowest = lowest[lowest]
         return pa.record_batch({"node": nodes, "leader": nodes[lowest], "hash": hashes[lowest]})

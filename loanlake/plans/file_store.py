@@ -13,7 +13,7 @@ from loanlake.scale.joins import lookup
 from loanlake.scale.ordered import OrderedGroups
 from loanlake.scale.stored import store
 from loanlake.schema import LINES_SCHEMA, RECORD_SCHEMA
-from loanlake.sources.csv_files import CsvFiles
+from loanlake.sources.csv_files import CsvFiles, list_csv_files, read_csv_files
 from loanlake.storage import files
 from loanlake.storage.journal import Journal
 from loanlake.storage.parquet import replace_table
@@ -33,30 +33,21 @@ class FileStore:
     spark: SparkSession
     root: str
 
-    def load(self, csv: CsvFiles, max_files: int | None = None) -> int:
-        """Take in files not seen before, in the order of their names, and return how many.
+    def load(self, source: str, files_per_run: int = 5000) -> int:
+        """Take in the source's files that have not been seen before, and return how many.
 
-        A file whose lines equal those of an earlier one is noted as a copy and adds no records.
-
-        Args:
-            max_files: Leave any further new files to the next run.
+        Only those files are read, in the order of their names. One whose lines equal those of an
+        earlier file is noted as a copy and adds no records. A large backlog takes several runs,
+        so that a stop loses the work of only one.
         """
-        run = self._finished_runs()
-        seen = self.files()
-        new_names = csv.headers.frame.select("file_name").join(seen, "file_name", "anti")
-        if max_files is not None:
-            new_names = new_names.orderBy("file_name").limit(max_files)
-        new = csv.only(new_names)
-        file_count = new.headers.row_count
-        if not file_count:
-            return 0
-
-        replace_table(_verdicts(store(file_digests(new)).frame, seen), self._folder("files", run))
-        loaded = self._read("files", _FILES_SCHEMA, [run]).where(F.col("outcome") == "loaded")
-        record_count = replace_table(typed_records(csv.only(loaded)), self._folder("records", run))
-        self._journal().append({"runs": run + 1})
-        log.info("took in %d files with %d new records", file_count, record_count)
-        return file_count
+        pending = list_csv_files(self.spark, source).join(self.files(), "file_name", "anti")
+        in_order = store(pending).frame.orderBy("file_name")
+        taken = 0
+        while chosen := in_order.take(files_per_run):
+            self._run(read_csv_files(self.spark, source, only=chosen))
+            taken += len(chosen)
+            in_order = in_order.where(F.col("file_name") > chosen[-1].file_name)
+        return taken
 
     def files(self) -> DataFrame:
         """Every file seen so far, with its digest, its outcome and the file that it copies."""
@@ -85,6 +76,15 @@ class FileStore:
             )
         )
 
+    def _run(self, new: CsvFiles) -> None:
+        run = self._finished_runs()
+        outcomes = _outcomes(store(file_digests(new)).frame, self.files())
+        file_count = replace_table(outcomes, self._folder("files", run))
+        loaded = self._read("files", _FILES_SCHEMA, [run]).where(F.col("outcome") == "loaded")
+        record_count = replace_table(typed_records(new.only(loaded)), self._folder("records", run))
+        self._journal().append({"runs": run + 1})
+        log.info("took in %d files with %d new records", file_count, record_count)
+
     def _read(self, table: str, schema: StructType, runs: Iterable[int]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(self._folder(table, run) for run in runs))
 
@@ -118,7 +118,7 @@ def file_digests(csv: CsvFiles) -> DataFrame:
     return placed.select("file_name", line_hash).groupBy("file_name").agg(digest.alias("digest"))
 
 
-def _verdicts(new: DataFrame, seen: DataFrame) -> DataFrame:
+def _outcomes(new: DataFrame, seen: DataFrame) -> DataFrame:
     """Load the earliest file with each digest; files of earlier runs come before new ones."""
     candidates = (
         seen.where(F.col("outcome") == "loaded")
@@ -129,7 +129,7 @@ def _verdicts(new: DataFrame, seen: DataFrame) -> DataFrame:
         F.min(F.struct("is_new", "file_name"))["file_name"].alias("original")
     )
     is_copy = F.col("file_name") != F.col("original")
-    return lookup(new, originals, ["digest"]).select(
+    return new.join(originals, "digest").select(
         "file_name",
         "digest",
         F.when(is_copy, "skipped").otherwise("loaded").alias("outcome"),

@@ -16,13 +16,16 @@ from loanlake.plans.stages import RowCounts
 from loanlake.rules import DEFAULT_RULES, Rules
 from loanlake.scale.stored import store
 from loanlake.schema import RECORD_SCHEMA
-from loanlake.sources.csv_files import describe_text_files
+from loanlake.sources.csv_files import describe_text_files, list_csv_files
 from loanlake.sources.layers import scan_layer
 from loanlake.storage import files
 from loanlake.storage.journal import Journal
 
 _RECONCILED = ("loan_count", "total_loan_amount", "defaulted_loans")
 
+# Up to this many landed files are read back by name; for more, the whole raw layer is scanned.
+_MOST_NAMED_FOLDERS = 10_000
+
 
 class ReconciliationError(RuntimeError):
     """Two layers that must hold the same loans do not."""
@@ -63,9 +66,17 @@ class Lake:
         return files.join(self.root, layer)
 
     def land(self, source: str) -> DataFrame:
-        """Add the source's files to the raw layer and describe all files that it then holds."""
-        stages.land_raw(self.spark, source, self.path("raw"))
-        return describe_text_files(self.spark, self.path("raw"))
+        """Add the source's files to the raw layer and describe each of them as it landed."""
+        spark, raw = self.spark, self.path("raw")
+        had_files = files.exists(spark, raw)
+        stages.land_raw(spark, source, raw)
+        if not had_files:
+            return describe_text_files(spark, [raw], raw)
+        delivered = list_csv_files(spark, source)
+        landed = list_csv_files(spark, raw).join(delivered, "file_name", "semi")
+        folders = [each.path for each in landed.take(_MOST_NAMED_FOLDERS + 1)]
+        scanned = folders if len(folders) <= _MOST_NAMED_FOLDERS else [raw]
+        return describe_text_files(spark, scanned, raw).join(delivered, "file_name", "semi")
 
     def run(self, source: str) -> RunRecord:
         """Build all layers from the source, replacing whatever an earlier run left in them."""
@@ -137,12 +148,9 @@ class Lake:
     def _identify(self, source: str) -> str:
         """Changes with the rules and with any source file. Lists the files but reads none."""
         files.require(self.spark, source, "source")
-        listing = self.spark.read.load(
-            files.without_globs(str(source)), format="binaryFile", recursiveFileLookup=True
-        )
-        file_count, digest = listing.agg(
-            F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        ).first()
+        of_all_files = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        listing = files.list_recursively(self.spark, source)
+        file_count, digest = listing.agg(F.count("*"), of_all_files).first()
         return f"{file_count} files, digest {digest}, {self.rules}"
 
     def _size(self, layer: str) -> list[int]:

@@ -17,6 +17,7 @@ from loanlake.scale.stored import collect_at_most, store
 from loanlake.sources.layers import (
     GRADE,
     GradeSwap,
+    grade_folders,
     has_grade,
     scan_layer,
     write_layer,
@@ -93,6 +94,8 @@ def compact_layer(
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per grade, from the listing alone."""
+    if not grade_folders(spark, path):
+        return spark.createDataFrame([], f"{GRADE} string, files bigint, bytes bigint")
     listing = spark.read.load(str(path), "binaryFile", f"{files.LISTING_SCHEMA}, {GRADE} string")
     return listing.groupBy(GRADE).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 

@@ -19,7 +19,7 @@ from loanlake.plans.quarantine import quarantine_records
 from loanlake.plans.stored_book import StoredBook
 from loanlake.schema import RECORD_SCHEMA
 from loanlake.sources import export, layers
-from loanlake.sources.csv_files import read_csv_files
+from loanlake.sources.csv_files import list_csv_files, read_csv_files
 from loanlake.sources.tables import deliveries_path, read_deliveries, read_loans, read_updates
 from loanlake.storage.parquet import replace_table
 from loanlake.storage.scratch import scratch_path
@@ -126,11 +126,10 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_new_files(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Work off all delivered files in a few runs and report what became of each."""
-    deliveries = read_deliveries(spark, data_dir)
-    files_per_run = math.ceil(deliveries.headers.row_count / runs)
+    source = deliveries_path(data_dir)
+    files_per_run = math.ceil(list_csv_files(spark, source).count() / runs)
     file_store = FileStore(spark, scratch_path(spark, "file-store"))
-    for _ in range(runs):
-        file_store.load(deliveries, files_per_run)
+    file_store.load(source, files_per_run)
     return file_store.report()
 
 

@@ -7,7 +7,7 @@ parts, so that no task has to carry all of it; in the order of their numbers the
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.scale.joins import lookup
@@ -50,12 +50,32 @@ class CsvFiles:
         return CsvFiles(lookup(self.lines, headers, ["file_name"], "semi"), headers)
 
 
-def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
-    """Read a CSV file, a folder of them, a raw layer, or a ``.parquet`` table of lines."""
-    files.require(spark, path, "source")
-    if str(path).rstrip("/").endswith(".parquet"):
-        return CsvFiles(spark.read.schema(LINES_SCHEMA).parquet(str(path)))
-    return read_text_files(spark, [str(path)], root=path)
+def list_csv_files(spark: SparkSession, source: str) -> DataFrame:
+    """The ``file_name`` of each file in a source and the ``path`` that holds it. Reads no text."""
+    files.require(spark, source, "source")
+    if _is_table(source):
+        names = read_csv_files(spark, source).lines.select("file_name").distinct()
+        return names.withColumn("path", F.lit(str(source)))
+    file_name = _file_name(F.col("_metadata.file_path"), files.qualified(spark, source))
+    folder_or_file = F.regexp_replace("path", _RAW_PART, "$1")
+    listing = files.list_recursively(spark, source)
+    return listing.select(file_name.alias("file_name"), folder_or_file.alias("path")).distinct()
+
+
+def read_csv_files(spark: SparkSession, source: str, only: Sequence[Row] | None = None) -> CsvFiles:
+    """Read a CSV file, a folder of them, a raw layer, or a ``.parquet`` table of lines.
+
+    Args:
+        only: Some rows of :func:`list_csv_files`. The other files are not scanned.
+    """
+    files.require(spark, source, "source")
+    if not _is_table(source):
+        paths = [str(source)] if only is None else [each.path for each in only]
+        return read_text_files(spark, paths, root=source)
+    lines = spark.read.schema(LINES_SCHEMA).parquet(str(source))
+    if only is not None:
+        lines = lines.where(F.col("file_name").isin([each.file_name for each in only]))
+    return CsvFiles(lines)
 
 
 def read_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> CsvFiles:
@@ -82,10 +102,10 @@ def read_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> Csv
     return CsvFiles(lines.select(*LINES_SCHEMA.names), splits.narrowed_to(headers))
 
 
-def describe_text_files(spark: SparkSession, path: str) -> DataFrame:
+def describe_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
     """Each file's header, and its lines and their bytes without line ends, from one scan."""
     return (
-        _index_splits(_scan_text(spark, [str(path)]), root=path)
+        _index_splits(_scan_text(spark, paths), root)
         .groupBy("file_name")
         .agg(
             F.max("header_line").alias("header_line"),
@@ -124,6 +144,10 @@ def files_begun_by(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return plain + sorted(folder for folder in folders if first_part(folder) in listed)
 
 
+def _is_table(source: str) -> bool:
+    return str(source).rstrip("/").endswith(".parquet")
+
+
 def _find_headers(lines: DataFrame) -> DataFrame:
     firsts = lines.groupBy("file_name").agg(
         F.min("line_no").alias("line_no"),

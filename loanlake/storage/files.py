@@ -4,7 +4,7 @@ import re
 import uuid
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What Spark's ``binaryFile`` source returns. Without ``content`` it only lists, in parallel.
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -60,6 +60,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_recursively(spark: SparkSession, path: str) -> DataFrame:
+    """Every data file below a path that is not empty, as rows of ``LISTING_SCHEMA``."""
+    return spark.read.load(without_globs(str(path)), format="binaryFile", recursiveFileLookup=True)
+
+
 def usage(spark: SparkSession, path: str) -> Usage:
     """The files and bytes below a path; zeros if it is absent."""
     file_system, location = _resolve(spark, path)

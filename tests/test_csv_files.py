@@ -14,7 +14,7 @@ from loanlake.plans import stages
 from loanlake.plans.lake import Lake
 from loanlake.plans.quarantine import quarantine_records
 from loanlake.schema import RECORD_SCHEMA
-from loanlake.sources.csv_files import read_csv_files
+from loanlake.sources.csv_files import list_csv_files, read_csv_files
 from tests.books import HEADER, csv_files, csv_line, frame, numbered_lines, write_files
 from tests.compare import assert_same_rows
 from tests.sessions import MANY_PARTS, configured
@@ -73,6 +73,9 @@ def test_a_file_in_many_parts_and_splits_lands_byte_for_byte(spark, tmp_path):
     with configured(spark, MANY_PARTS):
         stages.land_raw(spark, source, str(raw))
         assert_same_rows(read_csv_files(spark, str(raw)).lines, numbered_lines(UNEVEN_FILES))
+    listed = list_csv_files(spark, str(raw)).orderBy("file_name").collect()
+    assert [each.file_name for each in listed] == sorted(UNEVEN_FILES)
+    assert read_csv_files(spark, str(raw), only=listed[-1:]).lines.count() == 306
     parts = sorted(raw.glob("file_name=big*/part-*"))
     assert len(parts) > 1
     original = (tmp_path / "source" / "big [1]+%41.csv").read_bytes()
@@ -96,7 +99,9 @@ def test_landing_replaces_the_same_file_and_keeps_the_others(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.land(write_files(tmp_path / "first", {"a.csv": ["h", "1", "2"], "b.csv": ["g", "é"]}))
     landed = lake.land(write_files(tmp_path / "second", {"a.csv": ["new"]}))
-    assert_same_rows(landed, [("a.csv", "new", 1, 3), ("b.csv", "g", 2, 3)])
+    assert_same_rows(landed, [("a.csv", "new", 1, 3)])
+    layer = read_csv_files(spark, lake.path("raw")).lines
+    assert_same_rows(layer, [("a.csv", 1, "new"), ("b.csv", 1, "g"), ("b.csv", 2, "é")])
 
 
 def test_a_missing_source_fails_before_anything_is_written(spark, tmp_path):

@@ -8,7 +8,6 @@ from loanlake.schema import GOLD_COLUMNS
 from loanlake.storage.journal import Journal
 from tests.books import (
     HEADER,
-    csv_files,
     csv_line,
     deletion,
     file_states,
@@ -16,6 +15,7 @@ from tests.books import (
     loans_frame,
     update,
     updates_frame,
+    write_files,
 )
 from tests.compare import assert_same_rows
 from tests.sessions import Stop, stop
@@ -47,27 +47,29 @@ def stopped(monkeypatch, job, *arguments) -> None:
 
 def test_files_are_stored_once_across_runs_and_stops(spark, tmp_path, monkeypatch):
     lines = [HEADER, csv_line(1), csv_line(1), csv_line(2, loan_amnt=None)]
-    store = FileStore(spark, str(tmp_path))
-    assert store.load(csv_files(spark, {"b.csv": lines})) == 1
-    first_run = file_states(tmp_path / "records")
-
-    later = {"a.csv": lines, "b.csv": lines, "c.csv": [HEADER, *reversed(lines[1:])]}
-    stopped(monkeypatch, store.load, csv_files(spark, later))
+    root, source = tmp_path / "store", write_files(tmp_path / "source", {"b.csv": lines})
+    store = FileStore(spark, str(root))
+    assert store.load(source) == 1
+    first_run = file_states(root / "records")
+
+    later = {"a.csv": lines, "c [1]+.csv": [HEADER, *reversed(lines[1:])]}
+    write_files(tmp_path / "source", later | {"b.csv": ["seen before, and never read again"]})
+    stopped(monkeypatch, store.load, source)
     assert store.records().count() == 3
-    assert store.load(csv_files(spark, later)) == 2
-    assert first_run.items() <= file_states(tmp_path / "records").items()
+    assert store.load(source) == 2
+    assert first_run.items() <= file_states(root / "records").items()
     assert_same_rows(
         store.report(),
         [
             ("a.csv", "skipped", "b.csv", 0, 0),
             ("b.csv", "loaded", None, 3, 10_000),
-            ("c.csv", "loaded", None, 3, 10_000),
+            ("c [1]+.csv", "loaded", None, 3, 10_000),
         ],
     )
 
-    done = file_states(tmp_path)
-    assert store.load(csv_files(spark, later)) == 0
-    assert file_states(tmp_path) == done
+    done = file_states(root)
+    assert store.load(source) == 0
+    assert file_states(root) == done
 
 
 def test_the_book_survives_late_updates_stops_and_replays(spark, tmp_path, monkeypatch):
