@@ -1,4 +1,4 @@
-"""Loan-portfolio data lake and credit-risk analytics on Apache Spark."""
+"""Loan-portfolio data lake and risk analytics on Apache Spark."""
 
 from loanlake.operators.cleaning import clean_loans
 from loanlake.operators.summary import gold_summary

@@ -1,9 +1,11 @@
 """Loan attributes as a few bins each, which makes models readable and robust to outliers."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +54,8 @@ class Bins:
 
 def learn_bins(loans: DataFrame, most_bins: int) -> dict[str, Bins]:
     """Bands of about equal size for each number, and the commonest values of each text."""
-    shares = [number / most_bins for number in range(1, most_bins)]
-    quantiles = loans.agg(
-        *(F.percentile_approx(name, shares, accuracy=1000) for name in NUMERIC_ATTRIBUTES)
-    ).first()
-    bins = {
-        name: Bins(name, edges=sorted({_two_digits(q) for q in found or [] if math.isfinite(q)}))
-        for name, found in zip(NUMERIC_ATTRIBUTES, quantiles)
-    }
+    histograms = _coarse_histograms(loans)
+    bins = {name: Bins(name, _even_edges(found, most_bins)) for name, found in histograms.items()}
 
     counts = loans.unpivot([], TEXT_ATTRIBUTES, "name", "level").dropna().groupBy("name", "level")
     order = [F.desc("count"), F.asc("level")]
@@ -74,5 +70,30 @@ def with_bins(loans: DataFrame, bins: dict[str, Bins]) -> DataFrame:
     return loans.withColumns({f"{name}_bin": each.number() for name, each in bins.items()})
 
 
-def _two_digits(edge: float) -> float:
-    return float(f"{edge:.2g}")
+def _coarse_histograms(loans: DataFrame) -> dict[str, Counter]:
+    """How often each numeric attribute takes each value, rounded to two significant digits.
+
+    Only a few thousand such values exist. Unlike a quantile sketch, exact counts of them give the
+    same edges under any partitioning, and the edges are round numbers.
+    """
+    cells = (
+        loans.unpivot([], NUMERIC_ATTRIBUTES, "name", "value")
+        .where("abs(value) < 1e12")
+        .selectExpr("*", "greatest(floor(log10(abs(value))) - 1, -6) AS exponent")
+        .groupBy("name", F.expr("int(rint(value / power(10, exponent)))"), "exponent")
+        .count()
+    )
+    histograms: dict[str, Counter] = {name: Counter() for name in NUMERIC_ATTRIBUTES}
+    for name, digits, exponent, count in cells.collect():
+        histograms[name][float(f"{digits}e{exponent}")] += count
+    return histograms
+
+
+def _even_edges(histogram: Counter, most_bins: int) -> list[float]:
+    """The values at which the running count passes each further equal share of the total."""
+    if not histogram:
+        return []
+    values = np.array(sorted(histogram))
+    running = np.cumsum([histogram[value] for value in values])
+    shares = running[-1] * np.arange(1, most_bins) / most_bins
+    return np.unique(values[np.searchsorted(running, shares, side="right")]).tolist()

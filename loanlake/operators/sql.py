@@ -4,6 +4,8 @@ The statements expect one view per input table. The tests compare each query wit
 and the other packages' statements build on the ones here.
 """
 
+from loanlake.schema import GRADES
+
 
 def rounded(numerator: str, denominator: str, places: int) -> str:
     """A quotient of whole numbers, rounded half away from zero."""
@@ -182,25 +184,34 @@ RANK_SEGMENTS = f"""
 TOP_SEGMENTS = f"SELECT * FROM ({RANK_SEGMENTS}) WHERE segment_rank <= 30"
 PREVIEW_GOLD = f"SELECT * FROM ({GOLD_SUMMARY}) ORDER BY {SEGMENT} LIMIT 20"
 
-GRADE_SORT_KEY = f"""
-    SELECT *, coalesce(list_position(['A', 'B', 'C', 'D', 'E', 'F', 'G'], loan_grade), 8)
-                  AS grade_sort
-    FROM ({GOLD_SUMMARY})"""
-RISK_SORT_KEY = f"""
-    SELECT *, list_position(['low', 'medium', 'high'], risk_bucket) AS risk_sort
-    FROM ({GOLD_SUMMARY})"""
-INTEREST_RATE_BAND = f"""
-    SELECT *, {band("avg_interest_rate", 10, 15, 20)} AS rate_band_sort,
-           ['Under 10%', '10% to under 15%', '15% to under 20%', '20% and over'][rate_band_sort]
-               AS rate_band
-    FROM ({GOLD_SUMMARY})"""
-LOAN_COUNT_BAND = f"""
-    SELECT *, {band("total_loans", 10, 100, 500, 1000)} AS count_band_sort,
-           ['Under 10', '10 to under 100', '100 to under 500', '500 to under 1,000',
-            '1,000 and over'][count_band_sort] AS count_band
-    FROM ({GOLD_SUMMARY})"""
-LOAN_AMOUNT_BAND = f"""
-    SELECT *, {band("avg_loan_amount", 10000, 15000, 20000)} AS amount_band_sort,
-           ['Under 10,000', '10,000 to under 15,000', '15,000 to under 20,000',
-            '20,000 and over'][amount_band_sort] AS amount_band
-    FROM ({GOLD_SUMMARY})"""
+_GRADE_SORT = f"coalesce(list_position({list(GRADES)}, loan_grade), 8) AS grade_sort"
+_RISK_SORT = "list_position(['low', 'medium', 'high'], risk_bucket) AS risk_sort"
+_RATE_BAND = f"""
+    {band("avg_interest_rate", 10, 15, 20)} AS rate_band_sort,
+    ['Under 10%', '10% to under 15%', '15% to under 20%', '20% and over'][rate_band_sort]
+        AS rate_band"""
+_COUNT_BAND = f"""
+    {band("total_loans", 10, 100, 500, 1000)} AS count_band_sort,
+    ['Under 10', '10 to under 100', '100 to under 500', '500 to under 1,000',
+     '1,000 and over'][count_band_sort] AS count_band"""
+_AMOUNT_BAND = f"""
+    {band("avg_loan_amount", 10000, 15000, 20000)} AS amount_band_sort,
+    ['Under 10,000', '10,000 to under 15,000', '15,000 to under 20,000',
+     '20,000 and over'][amount_band_sort] AS amount_band"""
+_WORDS = r"lower(trim(regexp_replace(coalesce(loan_intent, ''), '[\s_]+', ' ', 'g')))"
+_LABELS = f"""
+    CASE {_WORDS}
+        WHEN '' THEN 'Not stated'
+        WHEN 'debtconsolidation' THEN 'Debt consolidation'
+        WHEN 'homeimprovement' THEN 'Home improvement'
+        ELSE upper({_WORDS}[1]) || {_WORDS}[2:] END AS purpose_label,
+    upper(risk_bucket[1]) || risk_bucket[2:] || ' risk' AS risk_label"""
+
+GRADE_SORT_KEY = f"SELECT *, {_GRADE_SORT} FROM ({GOLD_SUMMARY})"
+RISK_SORT_KEY = f"SELECT *, {_RISK_SORT} FROM ({GOLD_SUMMARY})"
+INTEREST_RATE_BAND = f"SELECT *, {_RATE_BAND} FROM ({GOLD_SUMMARY})"
+LOAN_COUNT_BAND = f"SELECT *, {_COUNT_BAND} FROM ({GOLD_SUMMARY})"
+LOAN_AMOUNT_BAND = f"SELECT *, {_AMOUNT_BAND} FROM ({GOLD_SUMMARY})"
+REPORT_LABELS = f"SELECT *, {_LABELS} FROM ({GOLD_SUMMARY})"
+REPORT_COLUMNS = f"""
+    {_GRADE_SORT}, {_RISK_SORT}, {_RATE_BAND}, {_COUNT_BAND}, {_AMOUNT_BAND}, {_LABELS}"""

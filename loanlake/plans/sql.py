@@ -4,6 +4,7 @@ from loanlake.operators.sql import (
     CLEAN_LOANS,
     GOLD_ORDER,
     GOLD_SUMMARY,
+    REPORT_COLUMNS,
     SPLIT_RECORDS,
     STANDARDIZE_LOAN_TYPES,
     TYPED_FIELDS,
@@ -48,6 +49,7 @@ WRITE_GOLD = f"""
 SCAN_GOLD = f"SELECT {_GRADE_LAST} FROM ({GOLD_SUMMARY})"
 EXPORT_GOLD_CSV = f"""
     SELECT *, row_number() OVER (ORDER BY {GOLD_ORDER}) AS row_no FROM ({SCAN_GOLD})"""
+REFRESH_REPORT_TABLE = f"SELECT *, {REPORT_COLUMNS} FROM ({GOLD_SUMMARY})"
 RUN_LAKE_END_TO_END = f"SELECT {_GRADE_LAST} FROM ({gold(SCAN_RAW_CSV)})"
 
 LAYER_ROW_COUNTS = f"""

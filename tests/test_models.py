@@ -77,7 +77,7 @@ def test_later_statuses_reach_no_score_and_reasons_add_up(spark, odd_dir, tmp_pa
     other = default_scores.split_book(loans.withColumn("loan_status", flipped), date(2023, 1, 1))
     model = default_scores.train_scorecard(book, str(tmp_path))
     scores = model.score(book).select("loan_id", "default_probability")
-    other_scores = Scorecard.fit(other.where("in_training")).score(other)
+    other_scores = Scorecard.fit(other.where("in_training").repartition(5)).score(other)
     assert_same_rows(other_scores.select(*scores.columns), scores)
 
     reasons = model.explain(book, reasons=len(model.bins)).toPandas()
