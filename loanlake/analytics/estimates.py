@@ -11,9 +11,8 @@ from loanlake.analytics.distributions import measure_values
 from loanlake.analytics.risk import Z_95
 from loanlake.functions.draws import uniform_draw
 from loanlake.functions.loans import has_outcome
-from loanlake.operators.cleaning import each_loan_once, outcomes
-from loanlake.scale.joins import join_on
-from loanlake.scale.ranks import first_rows_per_group
+from loanlake.operators.cleaning import outcomes
+from loanlake.scale.joins import lookup
 from loanlake.schema import SEGMENT_KEYS
 
 # A rank error of at most 1 / 1000.
@@ -97,18 +96,31 @@ def sampled_default_rates(
 
 
 def segment_audit_sample(loans: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
-    """A repeatable draw of loans from every segment, with weights that lead back to the book."""
+    """A repeatable draw of loans from every segment, with weights that lead back to the book.
+
+    The loans with the highest random priorities are picked. Counting a segment's loans per whole
+    priority also shows how high its picks must be, so only about twice their number is sorted.
+    """
+    priority = -F.log2(1 - uniform_draw("loan_id", seed=seed))
     members = loans.select("loan_id", *SEGMENT_KEYS)
-    order = [uniform_draw("loan_id", seed=seed), F.col("loan_id")]
-    picks = first_rows_per_group(members, SEGMENT_KEYS, order, size, rank="pick_no")
-    sizes = (
-        each_loan_once(members, *SEGMENT_KEYS)
+    segment = Window.partitionBy(*SEGMENT_KEYS)
+    higher = F.sum("count").over(segment.orderBy(F.desc("level"))) - F.col("count")
+    segments = (
+        members.distinct()
+        .groupBy(*SEGMENT_KEYS, F.floor(priority).alias("level"))
+        .count()
+        .withColumn("needed_level", F.when(higher < size, F.col("level")))
         .groupBy(*SEGMENT_KEYS)
-        .agg(F.count("*").alias("segment_loans"))
+        .agg(F.sum("count").alias("segment_loans"), F.min("needed_level").alias("lowest_level"))
     )
     weight = F.col("segment_loans") / F.least("segment_loans", F.lit(size))
-    return join_on(picks, sizes, SEGMENT_KEYS, "inner", match_nulls=True).select(
-        *SEGMENT_KEYS, "pick_no", "loan_id", "segment_loans", weight.alias("sample_weight")
+    return (
+        lookup(members, segments, SEGMENT_KEYS, match_nulls=True)
+        .where(priority >= F.col("lowest_level"))
+        .distinct()
+        .withColumn("pick_no", F.row_number().over(segment.orderBy(priority.desc(), "loan_id")))
+        .where(F.col("pick_no") <= size)
+        .select(*SEGMENT_KEYS, "pick_no", "loan_id", "segment_loans", weight.alias("sample_weight"))
     )
 
 

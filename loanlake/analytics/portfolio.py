@@ -20,7 +20,9 @@ INCOME_EDGES = (40_000, 60_000, 100_000)
 WATCHLIST_MIN_LOANS = 30
 
 
-def segment_defaults(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def segment_defaults(
+    loans: DataFrame, keys: Sequence[str] = SEGMENT_KEYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Gold's counts, principal, default rate and flag, without reading the columns of its means.
 
     It can stand in for ``gold`` in every function of this module.
@@ -31,7 +33,7 @@ def segment_defaults(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         measures.default_rate_pct(),
         measures.total_loan_amount(),
     ]
-    return high_default_flag(group_segments(loans, measures=wanted), rules.high_default_pct)
+    return high_default_flag(group_segments(loans, keys, wanted), rules.high_default_pct)
 
 
 def default_rate_by(gold: DataFrame, key: str) -> DataFrame:

@@ -21,12 +21,14 @@ from loanlake.sources.tables import read_loans, read_originators, read_updates
 
 def default_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan grades, ranked by default rate."""
-    return portfolio.default_rate_by(_segments(spark, data_dir), "loan_grade")
+    grades = portfolio.segment_defaults(_loans(spark, data_dir), ["loan_grade"])
+    return portfolio.default_rate_by(grades, "loan_grade")
 
 
 def default_rate_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan purposes, ranked by default rate."""
-    return portfolio.default_rate_by(_segments(spark, data_dir), "loan_intent")
+    purposes = portfolio.segment_defaults(_loans(spark, data_dir), ["loan_intent"])
+    return portfolio.default_rate_by(purposes, "loan_intent")
 
 
 def interest_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

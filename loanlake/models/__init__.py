@@ -1,6 +1,5 @@
 """Models that are learned from the loan book.
 
 Spark does all work that grows with the loans; only sums of a fixed size are solved locally.
-Fitted models score with plain column expressions. Their ``loans`` are those of
-:func:`loanlake.operators.cleaning.kept_rows`.
+Their ``loans`` are those of :func:`loanlake.operators.cleaning.kept_rows`.
 """

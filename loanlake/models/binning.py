@@ -1,6 +1,5 @@
 """Loan attributes as a few bins each, which makes models readable and robust to outliers."""
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,8 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.bands import band_names, place_in
-from loanlake.models.linear import constant_array
+from loanlake.functions.bands import band_names
 from loanlake.scale.ranks import first_rows_per_group
 
 NUMERIC_ATTRIBUTES = (
@@ -35,14 +33,13 @@ class Bins:
 
     def number(self) -> Column:
         """The bin of each row."""
-        value = F.col(self.column)
         if self.edges is None:
-            return F.zeroifnull(place_in(value, self.levels))
-        # Sorting the value in among the edges compiles to far less code than a branch per edge.
-        negated = -F.coalesce(F.nanvl(value.cast("double"), F.lit(math.inf)), F.lit(0.0))
-        downward = F.sort_array(F.concat(constant_array(-e for e in self.edges), F.array(negated)))
-        edges_above = F.array_position(downward, negated).cast("int") - 1
-        return F.when(value.isNull(), 0).otherwise(len(self.edges) + 1 - edges_above)
+            place = F.array_position(F.lit(list(self.levels)), F.col(self.column))
+            return F.zeroifnull(place).cast("int")
+        # Inside a lambda the search is interpreted. As generated code, the searches of all
+        # attributes would make one method that is too long for the JVM to compile.
+        search = _binary_search("x", self.edges, first_bin=1)
+        return F.expr(f"transform(array(double({self.column})), x -> nvl2(x, {search}, 0))[0]")
 
     @property
     def names(self) -> list[str]:
@@ -70,6 +67,15 @@ def with_bins(loans: DataFrame, bins: dict[str, Bins]) -> DataFrame:
     return loans.withColumns({f"{name}_bin": each.number() for name, each in bins.items()})
 
 
+def _binary_search(value: str, edges: Sequence[float], first_bin: int) -> str:
+    if not edges:
+        return str(first_bin)
+    middle = len(edges) // 2
+    below = _binary_search(value, edges[:middle], first_bin)
+    above = _binary_search(value, edges[middle + 1 :], first_bin + middle + 1)
+    return f"if({value} < {edges[middle]!r}D, {below}, {above})"
+
+
 def _coarse_histograms(loans: DataFrame) -> dict[str, Counter]:
     """How often each numeric attribute takes each value, rounded to two significant digits.
 

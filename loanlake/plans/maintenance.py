@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.functions.bands import place_in
 from loanlake.functions.exact import ExactSum
 from loanlake.functions.measures import total_loan_amount
 from loanlake.operators.cleaning import clean_loans
@@ -107,7 +108,8 @@ def _task_per_file(layer: DataFrame, file_counts: Mapping[str | None, int]) -> D
     few of them. Grades that fit into one file are small enough to shuffle.
     """
     small = [grade for grade, count in file_counts.items() if count == 1]
-    parts = [layer.where(has_grade(small)).repartition(GRADE)]
+    own_task = F.zeroifnull(place_in(F.col(GRADE), [grade for grade in small if grade]))
+    parts = [layer.where(has_grade(small)).repartitionById(len(small) + 1, own_task)]
     for grade, count in file_counts.items():
         if count > 1:
             rows = layer.where(has_grade([grade]))

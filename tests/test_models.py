@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake.models import default_odds, default_scores, pricing, profiles, queries
+from loanlake.models.binning import Bins
 from loanlake.models.pockets import discover_risk_segments
 from loanlake.models.scorecard import Scorecard
 from loanlake.models.segment_factors import fit_segment_risk_factors
@@ -16,7 +17,7 @@ from loanlake.operators.cleaning import kept_rows
 from loanlake.operators.sql import KEPT_LOANS
 from loanlake.schema import GRADES, PURPOSES, SEGMENT_KEYS
 from loanlake.sources.tables import read_loans
-from tests.books import loan, loans_frame
+from tests.books import frame, loan, loans_frame
 from tests.compare import assert_same_rows, run_sql
 
 GRADE_NUMBERS = {grade: number for number, grade in enumerate(GRADES)}
@@ -87,6 +88,13 @@ def test_later_statuses_reach_no_score_and_reasons_add_up(spark, odd_dir, tmp_pa
     assert (np.diff(strength) <= 0).all()
 
 
+def test_bins_include_their_lower_edge(spark):
+    values = [None, -5.0, 0.1, 0.2, 0.29, 0.3, 7.0, float("nan")]
+    number = Bins("value", edges=[0.1, 0.2, 0.3]).number()
+    found = frame(spark, zip(values), "value double").select(number).collect()
+    assert [row[0] for row in found] == [0, 1, 2, 3, 3, 4, 4, 4]
+
+
 def test_a_score_is_the_sum_of_its_bins_points(spark, odd_dir):
     book = kept_rows(read_loans(spark, odd_dir)).where("loan_status IN (0, 1)")
     model = Scorecard.fit(book)
