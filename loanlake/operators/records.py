@@ -131,11 +131,16 @@ def infer_schema(csv: CsvFiles) -> StructType:
 
 
 def _column_evidence(csv: CsvFiles) -> DataFrame:
-    value = F.col("value")
-    type_index = F.when(value.isNull(), None)
-    for index, data_type in enumerate(_INFERRED_TYPES):
-        type_index = type_index.when(parse_as("value", data_type).isNotNull(), index)
-
+    """Per file and header field: its gaps and the place of its type in ``_INFERRED_TYPES``."""
+    value, whole = F.col("value"), parse_as("value", LongType())
+    # The range is compared because a cast that overflows is slow, and whole id columns would.
+    accepted = (
+        whole.between(-(2**31), 2**31 - 1),
+        whole.isNotNull(),
+        parse_as("value", DoubleType()).isNotNull(),
+        value.isNotNull(),
+    )
+    type_index = F.coalesce(*(F.when(test, index) for index, test in enumerate(accepted)))
     observed = (
         split_records(csv)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("header_width") - 1)))
