@@ -54,10 +54,10 @@ def nearest_sources(edges: DataFrame, sources: Stored) -> DataFrame:
 
     Of equally near sources the smallest is taken. ``sources`` lists each ``node`` once.
 
-    This is a breadth-first search that also cuts out nodes with a single way in. That halves
-    every plain chain in each pass, so a long chain does not cost one pass per link. Its state is
-    a table of routes, each of so many ``steps`` to an unsettled node from a source or from another
-    unsettled node. Settled nodes leave it, so it shrinks.
+    This is a breadth-first search that also cuts out nodes with only one useful way in. That
+    halves every chain in each pass, one-way or mutual, so a long one does not cost a pass per link.
+    Its state is a table of routes, each of so many ``steps`` to an unsettled node from a source or
+    from another unsettled node. Settled nodes leave it, so it shrinks.
     """
     marked = sources.narrowed_to(
         sources.frame.select(F.col("node").alias("via"), F.lit(True).alias("is_source"))
@@ -165,15 +165,16 @@ def _best_routes(routes: DataFrame, nearest: int) -> DataFrame:
     """Per node: its ``best`` route from a source, and whether no other can turn out better.
 
     No unsettled node is nearer than ``nearest``, which bounds every route through one from below.
+    A node with at most two routes also lists them all, as ``few_routes``.
     """
-    route, is_source = F.struct("steps", "via"), F.col("is_source")
+    route, is_source = F.struct("steps", "via", "is_source"), F.col("is_source")
     best, other = F.col("best"), F.col("other")
     return (
         routes.groupBy("node")
         .agg(
             F.min(F.when(is_source, route)).alias("best"),
             F.min(F.when(~is_source, route)).alias("other"),
-            (F.count("*") == 1).alias("has_one_route"),
+            F.when(F.count("*") <= 2, F.array(F.min(route), F.max(route))).alias("few_routes"),
         )
         .withColumn(
             "is_settled", best.isNotNull() & (other.isNull() | (best.steps < nearest + other.steps))
@@ -187,25 +188,24 @@ def _advance_routes(routes: DataFrame, nodes: Stored) -> DataFrame:
     A route through a node without any way in leads to no source and is dropped.
     """
     settled = nodes.frame.where("is_settled")
-    only_route = F.when(F.col("has_one_route"), F.col("other"))
 
     def extend(rows: DataFrame, over: DataFrame, way_in: Column, how: str) -> DataFrame:
-        ways_in = over.select(F.col("node").alias("via"), way_in.alias("way_in"))
-        return lookup(rows, nodes.narrowed_to(ways_in), ["via"], how).select(
+        by_via = over.select(F.col("node").alias("via"), "best", "few_routes")
+        joined = lookup(rows, nodes.narrowed_to(by_via), ["via"], how).withColumn("way_in", way_in)
+        return joined.select(
             "node",
             F.coalesce("way_in.via", "via").alias("via"),
+            F.coalesce("way_in.is_source", "is_source").alias("is_source"),
             (F.col("steps") + F.zeroifnull("way_in.steps")).alias("steps"),
-            F.isnotnull("way_in").alias("was_extended"),
         )
 
+    # A way in that starts at the route's own end can never be part of a shortest path to it.
+    useful = F.array_distinct(F.filter("few_routes", lambda route: route.via != F.col("node")))
+    only_useful = F.when(F.size(useful) == 1, F.get(useful, 0))
     open_routes = lookup(
         routes.where(~F.col("is_source")), nodes.narrowed_to(settled), ["node"], "anti"
     )
-    shortened = extend(open_routes, nodes.frame, only_route, "inner")
-    extended = extend(shortened, settled, F.col("best"), "left").withColumnRenamed(
-        "was_extended", "is_source"
-    )
-    best_so_far = nodes.frame.where(F.isnotnull("best") & ~F.col("is_settled")).select(
-        "node", "best.via", F.lit(True).alias("is_source"), "best.steps"
-    )
+    shortened = extend(open_routes, nodes.frame, only_useful, "inner")
+    extended = extend(shortened, settled, F.col("best"), "left")
+    best_so_far = nodes.frame.where("best IS NOT NULL AND NOT is_settled").select("node", "best.*")
     return extended.where(F.col("via") != F.col("node")).unionByName(best_so_far)

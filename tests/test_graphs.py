@@ -12,14 +12,16 @@ CHAIN = 1000
 
 
 def hostile_edges() -> list[tuple[int, int]]:
-    """A long chain with shortcuts and dead ends, rings, a hub, loops, repeats and a sparse mess."""
+    """Long one-way and mutual chains, dead ends, rings, a hub, loops, repeats and a mess."""
     random = Random(0)
     chain = [(n, n + 1) for n in range(CHAIN)] + [(10, 400), (380, 900)]
     dead_ends = [(-n, n) for n in range(1, CHAIN, 3)]
     rings = [(2000 + n, 2000 + (n + 1) % 7) for n in range(7)] + [(2010, 2011), (2011, 2010)]
     hub = [(3000 + n, 2999) for n in range(200)]
     mess = [(4000 + random.randrange(300), 4000 + random.randrange(300)) for _ in range(400)]
-    return chain + dead_ends + rings + [(2003, 700), (5000, 5000)] + hub + mess + mess[:50]
+    mess += [(b, a) for a, b in mess[:150]] + mess[:50]
+    mutual = [edge for n in range(7000, 7000 + CHAIN) for edge in ((n, n + 1), (n + 1, n))]
+    return chain + dead_ends + rings + [(2003, 700), (5000, 5000)] + hub + mess + mutual
 
 
 @pytest.fixture
@@ -56,7 +58,7 @@ def test_components_match_a_search_in_few_passes(spark, stored_tables, as_if_lar
 
 
 def test_nearest_sources_match_a_search_in_few_passes(spark, stored_tables):
-    edges, sources = hostile_edges(), [0, 3005, 3002, *range(4000, 4300, 25), 6000]
+    edges, sources = hostile_edges(), [0, 3005, 3002, *range(4000, 4300, 25), 6000, 7100, 7600]
     found = graphs.nearest_sources(
         frame(spark, edges, "via long, node long"), store(frame(spark, zip(sources), "node long"))
     )
