@@ -4,32 +4,80 @@ import pytest
 
 from loanlake.cli import main
 from loanlake.plans.stored_book import StoredBook
+from loanlake.sources.layers import scan_layer
+from loanlake.streaming.raw_files import read_streamed_layer
 from loanlake.streaming.upserts import UpsertTable
 from tests.books import HEADER, csv_line, loan, update, write_files, write_table
 
+LOANS = [loan(n, loan_status=n % 2) for n in range(40)]
+UPDATES = [
+    update(7, 99, month=1),
+    update(8, 0, month=1, loan_status=1, reported_at=LOANS[0]["received_at"]),
+]
 
-def test_a_run_with_other_rules_prints_its_counts_and_feeds_the_report(spark, tmp_path, capsys):
-    lines = [HEADER, csv_line(1), csv_line(2, person_age=95)]
-    source, lake = write_files(tmp_path / "source", {"a.csv": lines}), str(tmp_path / "lake")
-    main(["run", source, lake, "--rules", '{"max_age": 90, "risk_edges": [0.05, 0.5]}'])
-    assert json.loads(capsys.readouterr().out) == {"raw": 2, "processed": 1, "gold": 1, "export": 1}
-    main(["report", f"{lake}/export"])
-    assert "Medium risk" in capsys.readouterr().out
 
+@pytest.fixture
+def command(spark, tmp_path, capsys):
+    """Runs a command line and returns what it prints. ``@name`` is a path in the test's folder."""
+    write_files(tmp_path / "source", {"a.csv": [HEADER, csv_line(1), csv_line(2, person_age=95)]})
+    write_table(tmp_path / "loans.parquet" / "0.parquet", "loans", LOANS)
+    write_table(tmp_path / "updates" / "0.parquet", "loan_updates", UPDATES)
 
-def test_a_query_takes_its_parameters_as_options(spark, small_dir, tmp_path):
-    main(["query", "top_segments", small_dir, "--n", "4", "--out", str(tmp_path / "top")])
+    def run(line: str) -> str:
+        main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+        return capsys.readouterr().out
+
+    return run
+
+
+def test_a_run_with_other_rules_prints_its_counts_and_feeds_the_report(command):
+    counts = command('run @source @lake --rules {"max_age":90,"risk_edges":[0.05,0.5]}')
+    assert json.loads(counts) == {"raw": 2, "processed": 1, "gold": 1, "export": 1}
+    assert "Medium risk" in command("report @lake/export")
+
+
+def test_the_stages_and_the_upkeep_run_one_by_one(command):
+    assert "a.csv" in command("land @source @lake")
+    assert json.loads(command("clean @lake/raw @lake/processed"))["processed"] == 2
+    assert json.loads(command("summarize @lake/processed @lake/gold"))["gold"] == 1
+    assert '"export": 1' in command("export @lake/gold @lake/export")
+    assert "gold_reread" in command("reconcile @lake")
+    assert json.loads(command("rebuild-grade @loans.parquet @lake/processed A")) == {"rows": 40}
+    assert "files_after" in command("compact @lake/processed --target-mb 1")
+
+
+def test_deliveries_and_changes_are_taken_in(spark, command, tmp_path):
+    assert json.loads(command("load-new @source @store")) == {"new files": 1}
+    assert json.loads(command("quarantine @source @good @bad")) == {"accepted": 2, "rejected": 0}
+    for job in ("merge @updates @book", "refresh-gold @updates @gold"):
+        assert json.loads(command(f"{job} --start-from @loans.parquet")) == {"changed loans": 2}
+    assert StoredBook(spark, str(tmp_path / "book")).read().count() == 41
+
+
+def test_every_stream_catches_up_and_stops(spark, command, tmp_path):
+    def stream(job: str, output: str) -> str:
+        command(f"stream-{job} @{output} --checkpoint @{output}-checkpoint")
+        return str(tmp_path / output)
+
+    assert read_streamed_layer(spark, stream("clean @source", "processed")).count() == 2
+    assert scan_layer(spark, stream("gold @loans.parquet", "gold")).first().total_loans == 40
+    assert UpsertTable(spark, stream("intake @loans.parquet", "days")).read().count() == 1
+    assert UpsertTable(spark, stream("flags @loans.parquet", "flags")).read().count() == 4
+    assert UpsertTable(spark, stream("states @updates", "states")).read().count() == 2
+    for job in ("alerts @updates @gold", "early-defaults @loans.parquet @updates"):
+        found = spark.read.parquet(stream(job, output=job.split()[0]))
+        assert [row.update_id for row in found.collect()] == [8]
+
+
+def test_a_query_takes_its_parameters_as_options(spark, command, small_dir, tmp_path):
+    command(f"query top_segments {small_dir} --n 4 --out @top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 4
 
 
-def test_the_change_feed_is_merged_in_batch_and_as_a_stream(spark, tmp_path):
-    loans, updates, book, states, checkpoint = (str(tmp_path / name) for name in "lubsc")
-    write_table(tmp_path / "l" / "0.parquet", "loans", [loan(1), loan(2)])
-    write_table(tmp_path / "u" / "0.parquet", "loan_updates", [update(7, 3, month=1)])
-    main(["merge", updates, book, "--start-from", loans])
-    assert StoredBook(spark, book).read().count() == 3
-    main(["stream-states", updates, states, "--checkpoint", checkpoint])
-    assert UpsertTable(spark, states).read().first().last_update_id == 7
+def test_a_saved_model_scores_and_explains_further_loans(command):
+    command("query score_default_probability @ --train-before 2024-01-01 --model-path @model")
+    assert "default_probability" in command("score @model @loans.parquet")
+    assert "reason_no" in command("score @model @loans.parquet --explain")
 
 
 @pytest.mark.parametrize("arguments", [[], ["query"], ["query", "gold_as_of"], ["compact"]])
