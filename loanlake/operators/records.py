@@ -4,6 +4,7 @@ Columns are bound by the names in each file's own header, ignoring case, so file
 and omit columns freely. Every line after the header that is not blank is a record.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +53,11 @@ def split_records(csv: CsvFiles, *per_file: Column) -> DataFrame:
 
 def lower_case_names(csv: CsvFiles) -> DataFrame:
     """The headers with ``names``, the array of their lower-cased column names."""
-    return csv.headers.frame.withColumn("names", split_fields(F.lower("header_line")))
+    line = F.col("header_line")
+    # The first lower() in a JVM spends seconds on Unicode tables, which ASCII has no need of.
+    in_ascii = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length(line) == F.length(line), in_ascii).otherwise(F.lower(line))
+    return csv.headers.frame.withColumn("names", split_fields(lowered))
 
 
 def text_records(

@@ -6,7 +6,9 @@ parts, so that no task has to carry all of it; in the order of their numbers the
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,15 +86,10 @@ def read_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> Csv
     A first scan counts the lines of every input split, which tells each split the number of its
     first line. A file outside a raw layer is named by its path below ``root``.
     """
-    _pin_input_splits(spark)
     scan = _scan_text(spark, paths)
     splits = store(_index_splits(scan, root), _FILE_LIST_LEEWAY)
-    offset = F.col("row_id") - F.col("first_row_id")
-    as_indexed = (F.col("length") == F.col("indexed_length")) & (offset >= 0)
-    line_no = F.when(as_indexed & (offset < F.col("line_count")), F.col("first_no") + offset)
-    lines = lookup(scan, splits, ["path", "split"]).withColumn(
-        "line_no", line_no.otherwise(F.raise_error("files were split differently when indexed"))
-    )
+    line_no = F.col("first_no") + F.col("row_id") - F.col("first_row_id")
+    lines = lookup(scan, splits, ["path", "split"]).withColumn("line_no", line_no)
     headers = splits.frame.where(F.col("first_no") == 1).select(
         "file_name",
         F.col("first_no").alias("header_no"),
@@ -163,13 +160,16 @@ def _find_headers(lines: DataFrame) -> DataFrame:
 def _scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line with its input split and an id that counts up within the split."""
     literal_paths = [files.without_globs(path) for path in paths]
-    return spark.read.text(literal_paths, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "_metadata.file_block_length AS length",
-        "monotonically_increasing_id() AS row_id",
-        "value AS line_text",
+    text = _text_session(spark).read.text(literal_paths, recursiveFileLookup=True)
+    lines = text.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id()",
+        "value",
     )
+    # A union belongs to the session of its left side, and the optimiser drops that empty side.
+    in_own_session = spark.sql("SELECT '' path, 0L split, 0L row_id, '' line_text LIMIT 0")
+    return in_own_session.union(lines)
 
 
 def _index_splits(scan: DataFrame, root: str) -> DataFrame:
@@ -183,7 +183,6 @@ def _index_splits(scan: DataFrame, root: str) -> DataFrame:
     return (
         scan.groupBy("path", "split")
         .agg(
-            F.max("length").alias("indexed_length"),
             F.count("*").alias("line_count"),
             F.sum(F.octet_length("line_text")).alias("byte_count"),
             F.min("row_id").alias("first_row_id"),
@@ -218,8 +217,22 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _pin_input_splits(spark: SparkSession) -> None:
-    """Make two scans of a file split it alike, even if executors come or go between them."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _text_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that fixes how text files are split.
+
+    Line numbers need every scan to split them alike, even if settings change or executors come
+    and go in between. Parsing costs far more than opening a file, so splits are also kept smaller
+    and more even than Spark's defaults would make them.
+    """
+    defaults = {
+        "spark.sql.files.minPartitionNum": 4 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (defaults | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            # Settings of the whole application cannot be set on a session, and need not be.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
+    return session

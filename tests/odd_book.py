@@ -96,7 +96,7 @@ def _lines(random: Random) -> list[tuple]:
         "b again.csv": usual,
         "c+swapped%20.csv": [usual[0], usual[2], usual[1], *usual[3:]],
         "d=[1]{2}*?.csv": _file(random, [name.upper() for name in reversed(names)], 40),
-        "e_größe.csv": _file(random, [*names[1:6], "Branch.Code", "loan_grade", ""], 40),
+        "e_größe.csv": _file(random, [*names[1:6], "Zweigstelle.GRÖSSE", "loan_grade", ""], 40),
         "_header only.csv": usual[:1],
         "g_blank header.csv": ["", *usual[:3]],
         "h_gaps.csv": usual,

@@ -4,7 +4,6 @@ import math
 from itertools import product
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
@@ -14,6 +13,7 @@ from loanlake.plans import stages
 from loanlake.plans.lake import Lake
 from loanlake.plans.quarantine import quarantine_records
 from loanlake.schema import RECORD_SCHEMA
+from loanlake.session import build_session
 from loanlake.sources.csv_files import list_csv_files, read_csv_files
 from tests.books import HEADER, csv_files, csv_line, frame, numbered_lines, write_files
 from tests.compare import assert_same_rows
@@ -84,8 +84,14 @@ def test_a_file_in_many_parts_and_splits_lands_byte_for_byte(spark, tmp_path):
 
 def test_lines_are_never_misnumbered_by_a_change_of_input_splits(spark, tmp_path):
     lines = read_csv_files(spark, write_files(tmp_path, UNEVEN_FILES)).lines
-    with configured(spark, MANY_PARTS), pytest.raises(SparkRuntimeException, match="split"):
-        lines.collect()
+    assert lines.sparkSession is spark
+    with configured(spark, MANY_PARTS):
+        assert_same_rows(lines, numbered_lines(UNEVEN_FILES))
+
+
+def test_files_are_read_in_a_session_joined_with_application_settings(spark, tmp_path):
+    joined = build_session(settings={"spark.executor.memory": "3g"})
+    assert read_csv_files(joined, write_files(tmp_path, {"a.csv": ["h"]})).lines.count() == 1
 
 
 def test_a_single_compressed_file_with_windows_line_ends_is_a_source(spark, tmp_path):

@@ -43,7 +43,7 @@ def test_csv_lines_are_split_once_and_never_shuffled(spark, small_dir):
     adults = QUERIES["standardize_loan_types"](spark, small_dir).where("person_age >= 18")
     plan = plan_of(adults)
     assert plan.count("split(line_text") == 1
-    assert plan.count("split(lower(header_line") == 1
+    assert plan.count("regexp_extract_all") == 2, "once for the records and once for the headers"
     assert "Exchange hashpartitioning" not in plan
     assert "Python" not in plan
 
