@@ -1,8 +1,15 @@
 """Loan-portfolio data lake and risk analytics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from loanlake.operators.cleaning import clean_loans
 from loanlake.operators.summary import gold_summary
 from loanlake.operators.totals import summarize_book
 from loanlake.rules import DEFAULT_RULES, Rules
 
 __all__ = ["DEFAULT_RULES", "Rules", "clean_loans", "gold_summary", "summarize_book"]
+
+# Tasks carry the helpers that they call, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

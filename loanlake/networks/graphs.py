@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlake.scale import settings
 from loanlake.scale.joins import lookup
-from loanlake.scale.stored import Stored, store
+from loanlake.scale.stored import Stored, store, stored_result
 
 # How far a node follows the chain of leaders in one contraction.
 _LEADER_HOPS = 3
@@ -39,16 +39,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining.row_count:
         merges.append(_choose_leaders(remaining.frame, seed=len(merges)))
         merged = _follow(_follow(remaining.frame, "a", merges[-1]), "b", merges[-1])
-        remaining = store(_simple_graph(merged))
+        remaining = store(_simple_graph(merged), replacing=[remaining])
     if not merges:
         return remaining.frame.toDF("node", "leader")
 
+    remaining.release()
     labels = merges.pop()
-    while merges:
-        labels = store(_follow(merges.pop().frame, "leader", labels))
+    for merge in reversed(merges):
+        labels = store(_follow(merge.frame, "leader", labels), replacing=[merge, labels])
     return labels.frame
 
 
+def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges given as two rows: the lowest node that each reaches."""
+    lowest = np.arange(nodes)
+    while not np.array_equal(*(roots := lowest[ends])):
+        # Hang the higher root of each edge below the lower one, then flatten the trees.
+        np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+    return lowest
+
+
 def nearest_sources(edges: DataFrame, sources: Stored) -> DataFrame:
     """For each ``node`` that edges ``(via, node)`` reach: its ``distance`` and nearest ``source``.
 
@@ -66,10 +78,11 @@ def nearest_sources(edges: DataFrame, sources: Stored) -> DataFrame:
     routes = lookup(inward, marked, ["via"], "left").select(
         "node", "via", F.isnotnull("is_source").alias("is_source"), F.lit(1).alias("steps")
     )
-    passes = []
+    passes, latest = [], []
     while True:
         shortest = routes.groupBy("node", "via", "is_source").agg(F.min("steps").alias("steps"))
-        routes = store(shortest).frame
+        latest = [store(shortest, replacing=latest)]
+        routes = latest[0].frame
         nearest = routes.where("is_source").agg(F.min("steps")).first()[0]
         if nearest is None:
             break
@@ -118,7 +131,8 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return between_two.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> Stored:
+@stored_result
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Point every node to a connected node whose hash is no higher than any neighbour's."""
     chunk_rows = _BLOCKS_PER_CHUNK * settings.block_rows(edges.sparkSession)
 
@@ -128,13 +142,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Stored:
         hashes, first_seen, ends = np.unique(
             np.append(a_hash, b_hash), return_index=True, return_inverse=True
         )
-        nodes, ends = np.append(a, b)[first_seen], ends.reshape(2, -1)
-        lowest = np.arange(len(nodes))
-        while not np.array_equal(*lowest[ends]):
-            # Hang the higher root of each edge below the lower one, then flatten the trees.
-            np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
-            while not np.array_equal(lowest, lowest[lowest]):
-                lowest = lowest[lowest]
+        nodes = np.append(a, b)[first_seen]
+        lowest = lowest_connected(ends.reshape(2, -1), len(nodes))
         return pa.record_batch({"node": nodes, "leader": nodes[lowest], "hash": hashes[lowest]})
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +160,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Stored:
     leaders = neighbours.frame
     for _ in range(_LEADER_HOPS - 1):
         leaders = _follow(leaders, "leader", neighbours)
-    return store(leaders)
+    return leaders
 
 
 def _follow(rows: DataFrame, column: str, leaders: Stored) -> DataFrame:

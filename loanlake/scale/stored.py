@@ -1,13 +1,14 @@
 """Intermediate results that are computed once, measured, and safe from executor loss."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import wraps
 
 from pyspark.sql import DataFrame, Row
 
 from loanlake.scale import settings
-from loanlake.storage import files
+from loanlake.storage import files, scratch
 from loanlake.storage.parquet import replace_table
-from loanlake.storage.scratch import scratch_path
 
 
 @dataclass(frozen=True)
@@ -34,15 +35,40 @@ class Stored:
             return False
         return files.usage(spark, self.path).bytes <= self.leeway * settings.broadcast_bytes(spark)
 
+    def release(self) -> None:
+        """Remove the table, once nothing will read it again."""
+        scratch.release(self.frame.sparkSession, self.path)
 
-def store(rows: DataFrame, leeway: int = 1) -> Stored:
-    """Write rows to shared scratch storage and read them back, which cuts their lineage."""
+
+def store(rows: DataFrame, leeway: int = 1, *, replacing: Sequence[Stored] = ()) -> Stored:
+    """Write rows to shared scratch storage and read them back, which cuts their lineage.
+
+    The tables in ``replacing`` are released once the new one is complete.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = scratch.scratch_path(spark, "step")
     row_count = replace_table(rows, path)
+    for table in replacing:
+        table.release()
     return Stored(spark.read.schema(rows.schema).parquet(path), row_count, path, leeway)
 
 
+def stored_result(step: Callable[..., DataFrame]) -> Callable[..., Stored]:
+    """Make a function store its result and release the scratch tables that it made on the way.
+
+    Its first argument must be a DataFrame.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> Stored:
+        with scratch.scope(rows.sparkSession) as kept:
+            result = store(step(rows, *arguments, **options))
+            kept.add(result.path)
+        return result
+
+    return run
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a result that should be small, and fail rather than truncate it if it is not."""
     fetched = rows.limit(limit + 1).collect()

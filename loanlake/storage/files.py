@@ -29,13 +29,13 @@ def without_globs(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -54,7 +54,7 @@ def require_apart(spark: SparkSession, first: str, second: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -67,7 +67,7 @@ def list_recursively(spark: SparkSession, path: str) -> DataFrame:
 
 def usage(spark: SparkSession, path: str) -> Usage:
     """The files and bytes below a path; zeros if it is absent."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return Usage(0, 0)
     summary = file_system.getContentSummary(location)
@@ -76,14 +76,14 @@ def usage(spark: SparkSession, path: str) -> Usage:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if they are absent."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
 
 
 def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder that is removed when the application ends."""
     folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
@@ -91,8 +91,8 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
-    file_system, old = _resolve(spark, source)
-    _, new = _resolve(spark, target)
+    file_system, old = resolve(spark, source)
+    _, new = resolve(spark, target)
     if file_system.exists(new):
         raise FileExistsError(target)
     file_system.mkdirs(new.getParent())
@@ -102,7 +102,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small control file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -113,7 +113,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small control file. It appears whole or not at all, and replaces nothing."""
     draft = join(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
-    file_system, location = _resolve(spark, draft)
+    file_system, location = resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
@@ -122,6 +122,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

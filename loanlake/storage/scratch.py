@@ -2,29 +2,66 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from loanlake.storage import files
 
 _application_folders: dict[tuple[str, str], str] = {}
+_handed_out: set[str] = set()
+_taken_in_scope: ContextVar[list[str]] = ContextVar("taken_in_scope")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path that every executor can reach. It lasts as long as the application."""
+    """A new path that every executor can reach. Unless released, it goes with the application."""
     parent = shared_folder(spark)
     key = spark.sparkContext.applicationId, parent
     if key not in _application_folders:
         _application_folders[key] = files.make_transient_folder(spark, parent, "loanlake")
-    return files.join(_application_folders[key], f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = files.join(_application_folders[key], f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _handed_out.add(path)
+    _taken_in_scope.get([]).append(path)
+    return path
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Remove what was written to a path from :func:`scratch_path`. Any other path is refused."""
+    if path not in _handed_out:
+        raise ValueError(f"not a scratch path of this application: {path}")
+    _handed_out.remove(path)
+    file_system, location = files.resolve(spark, path)
+    file_system.delete(location, True)
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[set[str]]:
+    """Release, on leaving, every scratch path that this thread takes within the block.
+
+    Paths added to the yielded set outlive the block, and pass to the enclosing one.
+    """
+    taken: list[str] = []
+    kept: set[str] = set()
+    token = _taken_in_scope.set(taken)
+    try:
+        yield kept
+    finally:
+        _taken_in_scope.reset(token)
+        for path in taken:
+            if path in kept:
+                _taken_in_scope.get([]).append(path)
+            elif path in _handed_out:
+                release(spark, path)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    """The session's checkpoint folder. Only a session in a single JVM may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()
