@@ -1,11 +1,14 @@
 """Many-to-one joins that are safe for hot keys."""
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loanlake.functions.csv_fields import identifier
 from loanlake.scale import settings
 from loanlake.scale.stored import Stored, store
 
@@ -25,6 +28,7 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    matches: str | None = None,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
@@ -34,7 +38,13 @@ def lookup(
     stored = table if isinstance(table, Stored) else store(table)
     if stored.fits_broadcast():
         return join_on(rows, F.broadcast(stored.frame), keys, how, match_nulls=match_nulls)
-    return salted_join(rows, stored.frame, keys, how, match_nulls=match_nulls)
+    return salted_join(rows, stored.frame, keys, how, match_nulls=match_nulls, matches=matches)
+
+
+def join_unique(rows: DataFrame, table: Stored, keys: Sequence[str], how: str) -> DataFrame:
+    """Like :func:`lookup`, for rows that are known to have no hot key and so need no salt."""
+    other = F.broadcast(table.frame) if table.fits_broadcast() else table.frame
+    return rows.join(other, list(keys), how)
 
 
 def salted_join(
@@ -44,21 +54,30 @@ def salted_join(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    matches: str | None = None,
 ) -> DataFrame:
     """Shuffle-join rows to a table that has at most one row per key.
 
     The rows of a hot key are spread over tasks in proportion to their share, and only that key's
     table row is repeated for them. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+
+    Args:
+        matches: A column of the table that counts each key's rows, which spares sampling them.
     """
-    hot_keys = _salts_of_hot_keys(rows, keys)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    if matches is None:
+        one_per_block = 1 / settings.block_rows(rows.sparkSession)
+        seen = rows.select(key_hash, F.lit(1)).sample(one_per_block, seed=0)
+    else:
+        seen = table.select(key_hash, matches)
+    hot_keys = _salts_of_hot_keys(seen.toDF("key_hash", "count"))
     if not hot_keys:
         return join_on(rows, table, keys, how, match_nulls=match_nulls)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     by_hash = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot_keys.items())})")
     salts = F.when(key_hash.isin(list(hot_keys)), by_hash[key_hash]).otherwise(1)
     # The partition id separates identical rows and, unlike rand(), is the same after a retry.
-    own_salt = F.pmod(F.hash("*", F.spark_partition_id()), salts)
+    own_salt = F.pmod(F.hash(*hashable_values(rows.schema), F.spark_partition_id()), salts)
     return join_on(
         rows.withColumn(_SALT, own_salt),
         table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
@@ -79,15 +98,22 @@ def join_on(
     return rows.join(table.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hashable_values(schema: StructType, within: Column | None = None) -> Iterator[Column]:
+    """The columns and nested fields that Spark can hash: all but maps and variants."""
+    for field in schema:
+        value = F.col(identifier(field.name)) if within is None else within[field.name]
+        if not re.search(r"\b(map<|variant\b)", field.dataType.simpleString()):
+            yield value
+        elif isinstance(field.dataType, StructType):
+            yield from hashable_values(field.dataType, value)
+
+
+def _salts_of_hot_keys(seen: DataFrame) -> dict[int, int]:
     """By hash, the number of salts of each key that holds over half a task's fair share."""
-    spark = rows.sparkSession
-    tasks = settings.shuffle_partitions(spark)
+    tasks = settings.shuffle_partitions(seen.sparkSession)
     commonest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(1 / settings.block_rows(spark), seed=0)
-        .rollup("key_hash")
-        .count()
+        seen.rollup("key_hash")
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= _FEWEST_SAMPLED)
         .orderBy(F.desc("count"))
         .limit(2 * tasks + 1)
