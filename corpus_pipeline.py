@@ -33,7 +33,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The largest sample without repeats that evens out sources, languages and topics."""
+    """Half of the tokens, drawn so that sources, languages and topics are more even."""
     described = mixing.describe_for_mixing(docs)
     mixture = mixing.fit_mixture(described, mixing.FLATTER_MIXTURE)
     return mixing.sample_mixture(described, mixture).select(*docs.columns)

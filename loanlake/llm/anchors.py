@@ -24,7 +24,7 @@ _BYTES_AT_A_TIME = 1 << 15
 
 
 class Stretches(NamedTuple):
-    """Runs of windows with one anchor: their passage, first and last offset, and its fingerprint."""
+    """Runs of windows with one anchor: passage, first and last offset, and its fingerprint."""
 
     passage: np.ndarray
     first: np.ndarray

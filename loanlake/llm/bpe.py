@@ -20,12 +20,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared_encoder = share(docs.sparkSession, Encoder(vocabulary))
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = shared_encoder()
-        packed = [b"".join(encoder.encode(text.decode(errors="replace"))) for text in texts.to_pylist()]
+        strings = (text.decode(errors="replace") for text in texts.to_pylist())
+        packed = list(map(b"".join, map(shared_encoder().encode, strings)))
         ids = np.frombuffer(b"".join(packed), dtype=TOKEN_TYPE)
         return as_lists(ids, [len(tokens) // ids.itemsize for tokens in packed])
 
-    return docs.withColumn("token_ids", in_slices(encode, "array<int>", whole_text().cast("binary")))
+    token_ids = in_slices(encode, "array<int>", whole_text().cast("binary"))
+    return docs.withColumn("token_ids", token_ids)
 
 
 def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -37,10 +38,10 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared_decoder = share(docs.sparkSession, Decoder(vocabulary))
 
     def decode(lists: pa.ListArray) -> pa.Array:
-        decoder = shared_decoder()
         ids = lists.flatten().fill_null(-1).to_numpy()
         ends = np.cumsum(lists.value_lengths().to_numpy())
-        return pa.array(["".join(decoder.decode(own)) for own in np.split(ids, ends[:-1])], pa.string())
+        texts = map("".join, map(shared_decoder().decode, np.split(ids, ends[:-1])))
+        return pa.array(texts, pa.string())
 
     token_ids = F.coalesce("token_ids", F.array()).cast("array<int>")
     return docs.withColumn("decoded_text", in_slices(decode, "string", token_ids))

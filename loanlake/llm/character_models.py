@@ -98,6 +98,11 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     """From a normalised ``text`` and labels that are not null: each label's ``gram`` ``count``s."""
     labels = texts.drop("text").schema
 
+    def counted(label: tuple, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        spelled = pa.array(grams.view(f"<U{order}").ravel())
+        columns = [*(pa.repeat(value, len(grams)) for value in label), spelled, counts]
+        return pa.record_batch(columns, [*labels.names, "gram", "count"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows_of = defaultdict(list)
@@ -108,9 +113,7 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
                 for part in slices(sizes[rows]):
                     some = batch["text"].take(rows[part]).to_pylist()
                     for grams, gram_of, _ in _gram_blocks(some, order):
-                        columns = [pa.repeat(value, len(grams)) for value in label]
-                        columns += [pa.array(grams.view(f"<U{order}").ravel()), np.bincount(gram_of)]
-                        yield pa.record_batch(columns, [*labels.names, "gram", "count"])
+                        yield counted(label, grams, np.bincount(gram_of))
 
     return (
         texts.mapInArrow(count, f"{labels.toDDL()}, gram string, count bigint")
@@ -122,8 +125,8 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 def estimate(counts: DataFrame, order: int, max_ngrams: int) -> CharacterModels:
     """Build the models from the ``count`` of each ``lang`` and ``gram`` of the highest order.
 
-    All counts enter the estimates. The languages share ``max_ngrams`` entries equally; where one has
-    more, the weight of its rarest n-grams goes to the backoff, so probabilities still sum to one.
+    All counts enter the estimates. The languages share ``max_ngrams`` entries equally. Where one
+    has more, the weight of its rarest n-grams goes to the backoff, so no probability is lost.
     """
     grams = store(_all_orders(counts, order))
     settings = _discounts_and_floors(grams.frame, max_ngrams)
@@ -132,7 +135,7 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> CharacterModels:
         grams.frame.join(F.broadcast(settings), ["lang", "length"])
         .where(F.col("magnitude") >= F.col("floor"))
         .join(totals, ["lang", "context"])
-        .select("lang", "gram", ((F.col("count") - F.col("discount")) / F.col("total")).alias("weight"))
+        .selectExpr("lang", "gram", "(count - discount) / total AS weight")
         .toArrow()
         .sort_by("gram")
     )
@@ -214,8 +217,8 @@ def _gram_blocks(texts: Sequence[str], order: int) -> Iterator[tuple[np.ndarray,
     ends = np.cumsum([len(padding) + len(text) for text in texts])
     block = 2 * SLICE_SIZE
     for first in range(len(padding), len(stream), block):
-        codes = np.frombuffer(stream[first - len(padding) : first + block].encode("utf-32-le"), "<u4")
-        windows = sliding_window_view(codes, order)
+        codes = stream[first - len(padding) : first + block].encode("utf-32-le")
+        windows = sliding_window_view(np.frombuffer(codes, "<u4"), order)
         at = np.flatnonzero(windows[:, -1] != ord(_START))
         coded = pa.array(_hashes(windows)[at]).dictionary_encode()
         gram_of = coded.indices.to_numpy()

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.scale.joins import join_unique
 from loanlake.scale.stored import Stored
 from loanlake.storage import files
 
@@ -28,7 +29,7 @@ def whole_text() -> Column:
 
 
 def document_key() -> Column:
-    """A ``key`` that tells documents apart even if ids repeat or are null. Copies of a row share it."""
+    """A ``key`` that rows share only if id and text are equal, even where those are null."""
     return F.struct(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version")
     ).alias("key")
@@ -41,20 +42,22 @@ def pack(docs: DataFrame, *working: Column | str) -> DataFrame:
 
 def unpack(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The caller's columns of packed rows, with results added or put in their place."""
-    own = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    added = {name.lower(): value.alias(name) for name, value in results.items()}
-    return rows.select(*(own | added).values())
+    # In one projection with them, a lambda would take the caller's columns for working ones.
+    finished = rows.select("row", *(value.alias(f"_{name}") for name, value in results.items()))
+    names = rows.schema["row"].dataType.names
+    own = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    added = {name.lower(): F.col(f"_{name}").alias(name) for name in results}
+    return finished.select(*(own | added).values())
 
 
 def attach(rows: DataFrame, results: Stored, how: str = "left") -> DataFrame:
     """Join rows to results that hold each document ``key`` at most once."""
-    table = F.broadcast(results.frame) if results.fits_broadcast() else results.frame
-    return rows.join(table, "key", how)
+    return join_unique(rows, results, ["key"], how)
 
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop each job's shuffle files when it ends, not when the driver next collects garbage."""
+    """Let Spark drop each job's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -89,7 +89,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     A text that is null or has no letter is rejected with ``und`` as its closest language, no
     cross-entropy and score 0. So is every text if no language was learned.
     """
-    rows = pack(docs, normalized(whole_text()).alias("text"), _has_letter(whole_text()).alias("lettered"))
+    text = whole_text()
+    rows = pack(docs, normalized(text).alias("text"), _has_letter(text).alias("lettered"))
     rows = _with_entropies(rows, identifier.models)
     lowest = F.when(F.col("lettered"), F.array_min("entropies"))
     best = (F.array_position("entropies", lowest) - 1).cast("int")
@@ -114,10 +115,10 @@ def _calibrate(
     """Each language's limit, and the sharpness under which the true labels are likeliest."""
     if not models.languages:
         return {}, 1.0
-    own = F.col("entropies")[(F.array_position(F.lit(models.languages), F.col("lang")) - 1).cast("int")]
+    place = F.array_position(F.lit(models.languages), F.col("lang")).cast("int")
     per_language = (
         _with_entropies(examples.where(F.col("lang").isin(models.languages)), models)
-        .withColumn("own", own)
+        .withColumn("own", F.element_at("entropies", place))
         .groupBy("lang")
         .agg(
             # Rounded, the values are few enough for exact quantiles at any size.

@@ -2,17 +2,18 @@
 
 Documents are added up into cells, one per combination of levels. Iterative proportional fitting
 (Deming and Stephan, 1940) then scales the cells one dimension after the other until all margins
-hold. A cell's final factor is the rate at which its documents are drawn.
+hold. A cell's final weight is the rate at which its documents are drawn. Rates are bounded, and
+the other cells of a level make up for those that reach the bound (Deville and Särndal, 1992).
 
 The cells stay in Spark, so there may be any number of them.
 """
 
+import math
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import cycle, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanlake.functions.draws import uniform_draw
@@ -20,6 +21,7 @@ from loanlake.llm.corpus import pack, unpack, whole_text
 from loanlake.llm.expressions import bind, words
 from loanlake.scale.joins import lookup
 from loanlake.scale.stored import Stored, store, stored_result
+from loanlake.storage import scratch
 
 # Either a weight per level, or an exponent that is applied to each level's own tokens: 1 keeps the
 # corpus's shares and 0 makes them equal. Only the ratios within a dimension matter.
@@ -31,6 +33,23 @@ FLATTER_MIXTURE = {"topic": 0.7, "lang": 0.7, "source": 0.5}
 _KEYWORD_BYTES = 7
 
 
+@dataclass(frozen=True)
+class Raking:
+    """How large the sample is, and how closely it must meet the targets.
+
+    Attributes:
+        token_share: Its expected tokens, relative to those of the documents that the targets admit.
+        max_copies: The most times that it may hold a document. With 1, rates are probabilities.
+        tolerance: Fitting ends when no margin misplaces a larger share of the tokens,
+        least_progress: or when a sweep lowers that share by less than this part of it.
+    """
+
+    token_share: float = 0.5
+    max_copies: int = 1
+    tolerance: float = 0.005
+    least_progress: float = 0.05
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates.
@@ -45,7 +64,7 @@ class Mixture:
 
 
 def describe_for_mixing(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Add ``n_tokens`` and ``topic`` to a corpus that has neither tokenizer counts nor topic labels.
+    """Add ``n_tokens`` and ``topic`` to a corpus without tokenizer counts or topic labels.
 
     Words stand for tokens. Documents with the same commonest long word share a topic, and the words
     are hashed to ``topics`` classes. A text without a long word has the null topic.
@@ -64,27 +83,17 @@ def describe_for_mixing(docs: DataFrame, topics: int = 8) -> DataFrame:
 
 
 def fit_mixture(
-    docs: DataFrame,
-    targets: Mapping[str, Target],
-    token_budget: float | None = None,
-    tolerance: float = 1e-3,
-    max_sweeps: int = 30,
+    docs: DataFrame, targets: Mapping[str, Target], raking: Raking = Raking()
 ) -> Mixture:
     """Rake the ``n_tokens`` of all documents to the targets of some of their columns.
 
-    Null is a level like any other. A level that a mapping leaves out gets nothing, and one without
-    tokens gives its share to the others. Targets that contradict each other cause a warning; the
-    last of them then holds exactly.
-
-    Args:
-        token_budget: The expected tokens of the sample, for which rates may exceed 1. By default
-            it is the most that needs no document twice.
-        tolerance: The relative error that a level's share may keep.
-        max_sweeps: How often the dimensions are gone through before fitting gives up.
+    Null is a level like any other, and a level that a mapping leaves out gets nothing. A level with
+    too few tokens for its share is taken whole, and the others make up for it. Targets that
+    contradict each other cause a warning, and the last of them prevails.
     """
-    if not targets:
-        raise ValueError("give at least one target")
-    return Mixture(list(targets), _rates(docs, targets, token_budget, tolerance, max_sweeps))
+    if not targets or not 0 < raking.token_share <= raking.max_copies:
+        raise ValueError("give a target, and a token share above 0 and up to max_copies")
+    return Mixture(list(targets), _rates(docs, targets, raking))
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -116,67 +125,87 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFram
 
 
 @stored_result
-def _rates(
-    docs: DataFrame,
-    targets: Mapping[str, Target],
-    token_budget: float | None,
-    tolerance: float,
-    max_sweeps: int,
-) -> DataFrame:
+def _rates(docs: DataFrame, targets: Mapping[str, Target], raking: Raking) -> DataFrame:
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
     wanted = docs.groupBy(_cell(list(targets))).agg(tokens).where(F.col("tokens") > 0)
     for dimension, target in targets.items():
-        wanted = wanted.where(_goal(target, F.col("cell")[dimension], F.col("tokens")) > 0)
-    cells = store(wanted.withColumn("rate", F.lit(1.0)))
-
-    # The margin that was scaled last holds; fitting ends when all others are found to hold too.
-    holding = 0
-    for dimension, target in islice(cycle(targets.items()), max_sweeps * len(targets)):
-        factors = store(_factors(cells.frame, dimension, target))
-        spread = factors.frame.agg(F.max("factor") / F.min("factor") - 1).first()[0] or 0
-        if spread > tolerance:
-            cells, holding = store(_scaled(cells.frame, dimension, factors), replacing=[cells]), 0
-        factors.release()
-        holding += 1
-        if holding == len(targets):
+        wanted = wanted.where(_share(target, F.col("cell")[dimension]) > 0)
+    cells = store(wanted.withColumn("weight", F.lit(float(raking.token_share))))
+    goals = {name: _goal(cells.frame, name, target, raking) for name, target in targets.items()}
+
+    misplaced = math.inf
+    while cells.row_count and misplaced > raking.tolerance:
+        before, previous = misplaced, cells
+        cells, misplaced = _sweep(cells.frame, goals, raking.max_copies)
+        previous.release()
+        if misplaced > max(raking.tolerance, (1 - raking.least_progress) * before):
+            warnings.warn(f"the targets conflict over {misplaced:.2%} of the tokens", stacklevel=4)
             break
-    else:
-        warnings.warn(f"the targets were not all met in {max_sweeps} sweeps", stacklevel=4)
-
-    highest, expected = cells.frame.agg(F.max("rate"), F.sum(F.expr("tokens * rate"))).first()
-    if not cells.row_count:
-        return cells.frame
-    unit = highest if token_budget is None else expected / token_budget
-    return cells.frame.withColumn("rate", F.col("rate") / unit)
+    rate = F.least("weight", F.lit(float(raking.max_copies)))
+    return cells.frame.select("cell", "tokens", rate.alias("rate"))
 
 
 def _cell(dimensions: list[str]) -> Column:
     return F.struct(*dimensions).alias("cell")
 
 
-def _goal(target: Target, level: Column, tokens: Column) -> Column:
-    """A level's share, up to a factor that is the same for the whole dimension."""
-    if not isinstance(target, Mapping):
-        return F.pow(tokens, target)
-    named = [F.lit(part) for pair in target.items() if pair[0] is not None for part in pair]
-    weight = F.try_element_at(F.create_map(*named), level) if named else F.lit(None)
-    return F.when(level.isNull(), float(target.get(None, 0))).otherwise(weight.cast("double"))
-
-
-def _factors(cells: DataFrame, dimension: str, target: Target) -> DataFrame:
-    """The ``factor`` that brings each ``level`` of a dimension to its share."""
-    margins = cells.groupBy(F.struct(F.col("cell")[dimension].alias("value")).alias("level")).agg(
-        F.sum("tokens").alias("tokens"), F.sum(F.expr("tokens * rate")).alias("expected")
-    )
-    goal = _goal(target, F.col("level.value"), F.col("tokens"))
-    return margins.select("level", (goal / F.col("expected")).alias("factor"))
+def _level(dimension: str) -> Column:
+    """A cell's level in a struct, in which null joins null."""
+    return F.struct(F.col("cell")[dimension].alias("value")).alias("level")
 
 
-def _scaled(cells: DataFrame, dimension: str, factors: Stored) -> DataFrame:
-    levelled = cells.withColumn("level", F.struct(F.col("cell")[dimension].alias("value")))
-    return lookup(levelled, factors, ["level"]).select(
-        "cell", "tokens", (F.col("rate") * F.col("factor")).alias("rate")
-    )
+def _share(target: Target, level: Column) -> Column:
+    """The share of a level with so many ``tokens``, up to a factor for the whole dimension."""
+    if not isinstance(target, Mapping):
+        return F.pow("tokens", target)
+    named = {name: float(weight) for name, weight in target.items() if name is not None}
+    by_name = F.create_map(*(F.lit(part) for pair in named.items() for part in pair))
+    weight = F.try_element_at(by_name, level) if named else F.lit(0.0)
+    return F.when(level.isNull(), float(target.get(None, 0))).otherwise(weight)
+
+
+def _goal(cells: DataFrame, dimension: str, target: Target, raking: Raking) -> Column:
+    """The tokens wanted of a ``level``. Shares rise until what is available fills the sample."""
+    levels = cells.groupBy(_level(dimension)).agg(F.sum("tokens").alias("tokens"))
+    share, available = _share(target, F.col("level.value")), F.col("tokens") * raking.max_copies
+    scale = 0.0
+    while True:
+        has_more = scale * share < available
+        taken_whole = F.when(has_more, 0).otherwise(available)
+        missing = F.sum(F.col("tokens") * raking.token_share - taken_whole)
+        needed, first_to_run_out = levels.agg(
+            F.try_divide(missing, F.sum(F.when(has_more, share))),
+            F.min(F.when(has_more, available / share)),
+        ).first()
+        if needed is None or needed <= max(first_to_run_out, scale):
+            return F.least((needed or scale) * share, available)
+        scale = needed
+
+
+def _sweep(cells: DataFrame, goals: Mapping[str, Column], max_copies: int) -> tuple[Stored, float]:
+    """Scale each dimension in turn. Also returns the largest share of tokens found misplaced."""
+    tokens, weight = F.col("tokens"), F.col("weight")
+    misplaced = 0.0
+    with scratch.scope(cells.sparkSession) as kept:
+        for dimension, goal in goals.items():
+            margins = cells.groupBy(_level(dimension)).agg(
+                F.sum(tokens).alias("tokens"),
+                F.sum(tokens * F.least(weight, F.lit(max_copies))).alias("expected"),
+                F.sum(F.when(weight < max_copies, tokens * weight)).alias("can_grow"),
+            )
+            # A shortfall must come from the cells that are not yet taken whole.
+            shortfall = goal - F.col("expected")
+            moving = F.when(shortfall > 0, F.col("can_grow")).otherwise(F.col("expected"))
+            factor = (1 + F.zeroifnull(F.try_divide(shortfall, moving))).alias("factor")
+            error = F.try_divide(F.sum(F.abs(shortfall)), F.sum(goal)).alias("error")
+            factors = margins.observe(seen := Observation(), error).select("level", factor)
+            cells = lookup(cells.select("*", _level(dimension)), store(factors), ["level"]).select(
+                "cell", tokens, (weight * F.col("factor")).alias("weight")
+            )
+            misplaced = max(misplaced, seen.get["error"])
+        swept = store(cells)
+        kept.add(swept.path)
+    return swept, misplaced
 
 
 def _commonest_keyword(all_words: Column) -> Column:

@@ -138,7 +138,7 @@ def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The largest sample without repeats that evens out sources, languages and topics."""
+    """Half of the tokens, drawn so that sources, languages and topics are more even."""
     docs = mixing.describe_for_mixing(read_documents(spark, data_dir))
     mixture = mixing.fit_mixture(docs, mixing.FLATTER_MIXTURE)
     return mixing.draw_mixture(docs, mixture, seed).select(

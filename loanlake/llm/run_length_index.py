@@ -100,7 +100,8 @@ class RunLengthIndex:
             wanted = ahead_in_pattern[at[jumps]]
             from_above = common_prefix(self.last_sample[above], wanted)
             from_below = common_prefix(self.first_sample[below], wanted)
-            end_of_above = self.target[above] + self.keys[above] % len(self.text) - self.first_row[above]
+            last_row_above = self.keys[above] % len(self.text)
+            end_of_above = self.target[above] + last_row_above - self.first_row[above]
             rows[jumps] = np.where(from_above > from_below, end_of_above, self.target[below])
             lengths[jumps] = np.maximum(from_above, from_below)
             if offset < lane:

@@ -45,14 +45,17 @@ class Detector:
 DETECTORS = (
     Detector(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
         is_base=True,
     ),
     Detector("access", "AKIA[A-Z0-9]{16,}", is_base=True),
     Detector("hex", "[0-9a-f]{24,}", is_base=True),
-    Detector("vendor", r"(?=[gxsrA])(?<!\w)(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}"),
+    Detector(
+        "vendor", r"(?=[gxsrA])(?<!\w)(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}"
+    ),
     Detector("web_token", r"eyJ(?<![\w-]eyJ)[\w-]++\.eyJ[\w-]++\.[\w-]{16,}"),
     Detector("bearer", r"Bearer\x20++([\w.~+/=-]{20,})", group=1),
     Detector("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=6),
@@ -91,9 +94,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Add each document's ``secrets`` and its ``redacted_text``, in which all of them are masked.
 
-    ``secrets`` is ordered by start. Each has its ``kind``; ``start`` and ``end`` in code points from
-    0; ``secret_hash``; the ``n_repositories`` and ``n_owners`` that hold it; ``is_base``; and a
-    ``verdict``: ``example`` if it is widely copied, else ``live`` if it looks random, else ``weak``.
+    ``secrets`` is ordered by start. Each has its ``kind``; ``start`` and ``end`` in code points
+    from 0; ``secret_hash``; the ``n_repositories`` and ``n_owners`` that hold it; ``is_base``; and
+    a ``verdict``: ``example`` if widely copied, else ``live`` if it looks random, else ``weak``.
 
     A null text has no secrets and stays null. Null counts as one owner or repository, and repeated
     rows add none.
@@ -133,23 +136,24 @@ def ownership(candidates: DataFrame) -> DataFrame:
 def _secrets_per_document(
     docs: DataFrame, repository: str, owner: str, rules: SecretRules
 ) -> DataFrame:
-    """The ``secrets`` of each document ``key`` that has any, and the ``runs`` of bytes they cover."""
+    """The ``secrets`` of each document ``key`` that has any, and their ``runs`` of bytes."""
     proposed = [_candidates(F.col("text"), order, rules) for order in range(len(rules.detectors))]
-    candidates = store(
-        docs.select(document_key(), "text", docs[repository].alias("repository"), docs[owner].alias("owner"))
-        .select("key", "repository", "owner", F.inline(F.concat(*proposed)))
-    ).frame
+    texts = docs.select(
+        document_key(), "text", docs[repository].alias("repository"), docs[owner].alias("owner")
+    )
+    candidates = store(texts.select("*", F.inline(F.concat(*proposed))).drop("text")).frame
     is_example = (F.col("n_owners") >= rules.example_owners) & (
         F.col("n_repositories") >= rules.example_repositories
     )
     verdict = F.when(is_example, EXAMPLE).when(F.col("looks_live"), LIVE).otherwise(WEAK)
     details = ("kind", "end", "secret_hash", "n_repositories", "n_owners", "is_base", "verdict")
+    finding = F.struct("start", "order", *details, "bytes")
     return (
         lookup(candidates, ownership(candidates), ["secret_hash"])
         .withColumn("verdict", verdict)
         .where(F.col("is_base") | (F.col("verdict") == LIVE))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "order", *details, "bytes"))).alias("found"))
+        .agg(F.sort_array(F.collect_set(finding)).alias("found"))
         .select(
             "key",
             F.transform("found", lambda each: each.dropFields("order", "bytes")).alias("secrets"),
@@ -164,8 +168,8 @@ def _candidates(text: Column, order: int, rules: SecretRules) -> Column:
     pattern = F.lit(detector.pattern)
 
     def ends(pieces: Column) -> Column:
-        in_chars, in_bytes = (F.transform(pieces, size) for size in (F.length, F.octet_length))
-        return F.zip_with(running_sums(in_chars), running_sums(in_bytes), lambda a, b: F.array(a, b))
+        sums = (running_sums(F.transform(pieces, size)) for size in (F.length, F.octet_length))
+        return F.zip_with(*sums, lambda in_chars, in_bytes: F.array(in_chars, in_bytes))
 
     def candidate(value: Column, end: Column) -> Column:
         return F.struct(
@@ -181,7 +185,8 @@ def _candidates(text: Column, order: int, rules: SecretRules) -> Column:
 
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, detector.pattern), 1, F.size(values))
-        pieces = F.zip_with(gaps, F.regexp_extract_all(text, pattern, 0), lambda a, b: F.concat(a, b))
+        matches = F.regexp_extract_all(text, pattern, 0)
+        pieces = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, match))
         all_ends = F.when(F.size(values) > 0, bind(pieces, ends)).otherwise(F.array())
         return F.zip_with(values, all_ends, candidate)
 

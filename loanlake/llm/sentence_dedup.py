@@ -108,7 +108,8 @@ def _hashed_spans(texts: pa.Array, length: SpanLength) -> pa.Array:
 def _spans(text: bytes, length: SpanLength) -> Iterator[tuple[bytes, int, int]]:
     """The digest, start and end of the span that starts at each sentence."""
     opening = len(text) - len(text.lstrip())
-    edges = sorted({opening, *(end.end() for end in _SENTENCE_END.finditer(text, opening)), len(text)})
+    ends = (match.end() for match in _SENTENCE_END.finditer(text, opening))
+    edges = sorted({opening, *ends, len(text)})
     sentences = [b" ".join(text[start:end].split()) for start, end in pairwise(edges)]
     words_before = [0, *accumulate(map(_word_count, sentences))]
     for first, words in enumerate(words_before):

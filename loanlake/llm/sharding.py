@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.draws import uniform_draw
 from loanlake.llm.corpus import pack, unpack
 from loanlake.scale import settings
+from loanlake.scale.joins import hashable_values
 from loanlake.scale.stored import store
 
 _SLICES_PER_TASK = 8
@@ -36,20 +37,22 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    slices = _SLICES_PER_TASK * settings.shuffle_partitions(docs.sparkSession)
+    tasks = settings.shuffle_partitions(docs.sparkSession)
+    slices = _SLICES_PER_TASK * tasks
 
     def sliced(rows: DataFrame, fraction: Column) -> DataFrame:
         return rows.withColumns({"fraction": fraction, "slice": F.floor(fraction * slices)})
 
-    rows = pack(docs, F.struct(*strata).alias("stratum"), uniform_draw("doc_id", seed=seed).alias("draw"))
-    shuffled = sliced(rows, F.col("draw"))
+    rows = pack(docs, F.struct(*strata).alias("stratum"))
+    shuffled = sliced(rows, uniform_draw("row.doc_id", seed=seed))
     in_stratum = _offsets(shuffled, ["stratum"])
-    ranked = _ranked(shuffled, in_stratum, ["stratum"], _row_hash(docs))
+    ranked = _ranked(shuffled, in_stratum, ["stratum"], F.xxhash64(*hashable_values(rows.schema)))
 
     # Each stratum has its own phase, so that small ones do not all meet in the middle.
     place = (F.col("rank") + uniform_draw("stratum", seed=seed)) / F.col("total")
     own_ranks = F.sequence("before", F.col("before") + F.col("count") - 1)
-    in_corpus = _offsets(sliced(in_stratum.repartition(slices // _SLICES_PER_TASK).withColumn("rank", F.explode(own_ranks)), place), [])
+    all_ranks = in_stratum.repartition(tasks).withColumn("rank", F.explode(own_ranks))
+    in_corpus = _offsets(sliced(all_ranks, place), [])
     placed = sliced(ranked, place).select("row", "stratum", "fraction", "slice")
     ordered = _ranked(placed, in_corpus, [], F.col("stratum"))
 
@@ -73,7 +76,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _offsets(rows: DataFrame, groups: list[str]) -> DataFrame:
-    """Per slice of a group: its ``count`` of rows, those ``before`` it, and the group's ``total``."""
+    """Per slice of a group: its ``count`` of rows, those ``before`` it, and their ``total``."""
     group = Window.partitionBy(*groups)
     before = F.sum("count").over(group.orderBy("slice")) - F.col("count")
     counts = rows.groupBy(*groups, "slice").count()
@@ -90,11 +93,5 @@ def _ranked(rows: DataFrame, offsets: DataFrame, groups: list[str], tie_break: C
     )
 
 
-def _row_hash(docs: DataFrame) -> Column:
-    """Orders packed rows that share an id. Spark cannot hash maps or variants."""
-    hashable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(*(F.col("row")[name] for name in hashable))
-
-
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, F.nullif(divisor, F.lit(0)))

@@ -69,7 +69,7 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
     """The bits that are set in the XXH64 of over half of a text's lower-cased word shingles."""
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(each, shingle_words) for each in texts.to_pylist()], pa.int64())
+        return pa.array(map(_fingerprint, texts.to_pylist(), repeat(shingle_words)), pa.int64())
 
     return in_slices(fingerprints, "bigint", text.cast("binary"))
 
@@ -121,7 +121,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _shingle_blocks(text: bytes, shingle_words: int) -> Iterator[Iterator[bytes]]:
-    """A text's shingles, a bounded stretch at a time. On bytes, case and white space are ASCII's."""
+    """A text's shingles, a bounded stretch at a time. Case and white space are ASCII's."""
     carried: list[bytes] = []
     start = n_words = 0
     while start < len(text):
@@ -155,7 +155,7 @@ def _cell_pairs(cells: DataFrame, bits: list[range], max_distance: int) -> DataF
         .where(least_distance <= max_distance)
         .select("zero.segment", "zero.value", "zero.tiles", "variant", "one.tiles")
     )
-    mixed = cells.where(F.col("in_all") != F.col("in_any")).select(*_CELL, "tiles", "value", "tiles")
+    mixed = cells.where("in_all != in_any").select(*_CELL, "tiles", "value", "tiles")
     names = [*_CELL, "tiles", "other_value", "other_tiles"]
     return neighbours.toDF(*names).union(mixed.toDF(*names))
 

@@ -190,14 +190,15 @@ class _Owners(NamedTuple):
         order = np.argsort(self.fingerprint)
         fingerprint, doc_id, start, is_shared = (column[order] for column in self)
         firsts = run_starts(fingerprint)
-        group = np.repeat(np.arange(len(firsts), dtype=np.int32), np.diff(firsts, append=len(order)))
+        group = np.arange(len(firsts), dtype=np.int32).repeat(np.diff(firsts, append=len(order)))
         first_id = np.minimum.reduceat(doc_id, firsts)
         is_later = doc_id != first_id[group]
         start[is_later] = np.iinfo(start.dtype).max
         slots = np.empty_like(group)
         slots[order] = group
         shared = np.logical_or.reduceat(is_shared | is_later, firsts)
-        return _Owners(fingerprint[firsts], first_id, np.minimum.reduceat(start, firsts), shared), slots
+        first_start = np.minimum.reduceat(start, firsts)
+        return _Owners(fingerprint[firsts], first_id, first_start, shared), slots
 
 
 def _anchored(block: pa.Table, anchoring: Anchoring) -> tuple[Stretches, _Owners, np.ndarray]:
@@ -209,7 +210,7 @@ def _anchored(block: pa.Table, anchoring: Anchoring) -> tuple[Stretches, _Owners
 
 
 def _sent_as(anchoring: Anchoring) -> type:
-    """Within a bucket, 32 bits tell sparse anchors apart well enough: a clash only goes round again."""
+    """Within a bucket, 32 bits will do for sparse anchors: a clash only goes round again."""
     return np.uint32 if anchoring.places > 1 else np.uint64
 
 
@@ -234,8 +235,8 @@ def _claim(block: pa.Table, anchoring: Anchoring, buckets: int) -> pa.Table:
 def _grant(claims: pa.Table, anchoring: Anchoring) -> pa.Table:
     """Tell each block the owners of those of its anchors that several documents hold."""
     fingerprints = np.frombuffer(b"".join(claims["fingerprint"].to_pylist()), _sent_as(anchoring))
-    claimed = _Owners(fingerprints, *(_flat(claims[name]) for name in ("doc_id", "start", "is_shared")))
-    owners, slots = claimed.reduced()
+    claimants = (_flat(claims[name]) for name in ("doc_id", "start", "is_shared"))
+    owners, slots = _Owners(fingerprints, *claimants).reduced()
     granted = np.flatnonzero(owners.is_shared[slots])
     sizes = pc.list_value_length(claims["doc_id"]).to_numpy()
     row = np.searchsorted(np.cumsum(sizes), granted, side="right")
@@ -267,9 +268,10 @@ def _dispatch(block: pa.Table, grants: pa.Table, anchoring: Anchoring) -> pa.Tab
     first, last = shared[firsts], shared[run_lasts(firsts, len(shared))]
     passage, owner_id, owner_start = stretches.passage[first], owner_id[firsts], owner_start[firsts]
     doc_id, start = (block[name].to_numpy()[passage] for name in ("doc_id", "start"))
+    ends = stretches.last[last] + anchoring.window
     return pa.table(
         {
-            **_excerpts(block, passage, stretches.first[first], stretches.last[last] + anchoring.window),
+            **_excerpts(block, passage, stretches.first[first], ends),
             "owner_id": owner_id,
             "owner_start": owner_start,
             "is_source": (doc_id == owner_id) & (start == owner_start),
@@ -297,7 +299,8 @@ def _stream(shard: pa.Table, window: int) -> pa.Table:
     origins = (np.cumsum(counts) - counts)[passage[firsts]]
     excerpts = _excerpts(probes, passage[firsts], firsts - origins, lasts - origins + window)
     excerpts["text"] = pc.if_else(is_found[firsts], None, excerpts["text"])
-    return pa.table({**excerpts, "end": (excerpts["start"] + lasts - firsts + window).astype(np.int32)})
+    excerpts["end"] = (excerpts["start"] + lasts - firsts + window).astype(np.int32)
+    return pa.table(excerpts)
 
 
 def _excerpts(passages: pa.Table, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict:

@@ -25,7 +25,7 @@ def slices(sizes: np.ndarray, size: int = SLICE_SIZE) -> Iterator[slice]:
 
 
 def in_slices(work: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
-    """Apply a function to a column of binaries or lists without nulls, a bounded slice at a time."""
+    """Apply a function to binaries or lists, none of them null, a bounded slice at a time."""
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

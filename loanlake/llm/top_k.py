@@ -65,16 +65,15 @@ def top_k_search(
         stored = store(_usable(candidates, "vec_id").distinct())
         tiling = _Tiling(stored, block_rows, skip_own)
         ranges = _first_ranges(_usable(queries, "query_id"), stored.frame, k)
-        while (n_open := ranges.frame.where("is_open").count()) > 0:
-            histograms = tiling.apply(
-                partial(_top_bins, bins=bins), ["bin", "count"], ranges.frame.where("is_open"), n_open
-            )
+        top_bins = partial(_top_bins, bins=bins)
+        while n_open := (still_open := ranges.frame.where("is_open")).count():
+            histograms = tiling.apply(top_bins, ["bin", "count"], still_open, n_open)
             ranges = store(_narrowed(ranges.frame, histograms, bins), replacing=[ranges])
 
     found = tiling.apply(_reaching, ["vec_id", "score"], ranges.frame, ranges.row_count)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 @dataclass(frozen=True)
@@ -134,9 +133,8 @@ class _Tiling:
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.select(F.col(id_column).cast("bigint"), F.col("vector").cast("array<bigint>")).where(
-        F.isnotnull(id_column) & F.forall("vector", F.isnotnull)
-    )
+    typed = rows.select(F.col(id_column).cast("bigint"), F.col("vector").cast("array<bigint>"))
+    return typed.where(F.isnotnull(id_column) & F.forall("vector", F.isnotnull))
 
 
 def _first_ranges(queries: DataFrame, candidates: DataFrame, k: int) -> Stored:
@@ -147,9 +145,8 @@ def _first_ranges(queries: DataFrame, candidates: DataFrame, k: int) -> Stored:
     return store(
         queries.groupBy("query_id")
         .agg(F.min("vector").alias("vector"))
-        .withColumns(
-            {"low": -bound, "high": bound, "wanted": F.lit(k).cast("bigint"), "is_open": F.lit(True)}
-        )
+        .withColumns({"low": -bound, "high": bound, "wanted": F.lit(k).cast("bigint")})
+        .withColumn("is_open", F.lit(True))
     )
 
 
@@ -223,7 +220,7 @@ def _score(queries: pa.Table, candidates: pa.Table, skip_own: bool) -> Iterator[
 
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> Callable[[slice], np.ndarray]:
-    """Exact products of some rows of an integer matrix with another, by BLAS where that is exact."""
+    """Exact products of some rows of an integer matrix with another; in doubles if they fit."""
     rough_left, rough_right = left.astype(float), right.astype(float)
     largest = np.abs(rough_left).sum(axis=1).max() * np.abs(rough_right).max(initial=0)
 

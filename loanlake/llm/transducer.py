@@ -152,7 +152,8 @@ class Decoder:
 
     def decode(self, ids: np.ndarray, chunk_tokens: int = 1 << 16) -> Iterator[str]:
         """Stream the ids of one text through the transducer."""
-        return self.transduce(ids[at : at + chunk_tokens] for at in range(0, len(ids), chunk_tokens))
+        starts = range(0, len(ids), chunk_tokens)
+        return self.transduce(ids[at : at + chunk_tokens] for at in starts)
 
     def transduce(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
         """Emit each character once it is complete. The state is its first three bytes at most.
@@ -162,8 +163,9 @@ class Decoder:
         machine = codecs.getincrementaldecoder("utf-8")(errors="replace")
         for ids in chunks:
             spelled = self._spellings.take(ids[(ids >= 0) & (ids < len(self._spellings))])
-            if len(spelled):
-                yield machine.decode(spelled.buffers()[2][: spelled.total_values_length].to_pybytes())
+            if n_bytes := spelled.total_values_length:
+                _, _, joined = spelled.buffers()
+                yield machine.decode(joined[:n_bytes].to_pybytes())
         yield machine.decode(b"", final=True)
 
 

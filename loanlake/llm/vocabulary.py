@@ -42,7 +42,7 @@ class Vocabulary:
     all_words: re.Pattern
 
     def split(self, text: str) -> list[str]:
-        """The words of a text, which no merge crosses. The pattern for the basic plane is faster."""
+        """The words of a text, which no merge crosses. The basic plane's pattern is faster."""
         pattern = self.all_words if _BEYOND_BASIC_PLANE.search(text) else self.basic_words
         return pattern.findall(text)
 
@@ -62,33 +62,39 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     as_latin_1 = {0x100 + at: byte for at, byte in enumerate(others)}
     ids = described["model"]["vocab"]
     special_ids = {token["content"]: token["id"] for token in described["added_tokens"]}
-    spelled = {at: name.translate(as_latin_1).encode("latin-1", "replace") for name, at in ids.items()}
+    spelled = {ids[name]: name.translate(as_latin_1).encode("latin-1", "ignore") for name in ids}
     single_bytes = {token[0]: at for at, token in spelled.items() if len(token) == 1}
     spelled |= {at: name.encode() for name, at in special_ids.items()}
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in described["model"]["merges"])
-    merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-    made_at = {merged: rank for rank, (_, _, merged) in enumerate(merges)}
-    if any(made_at.get(part, -1) >= rank for rank, merge in enumerate(merges) for part in merge[:2]):
-        raise ValueError(f"a merge uses a token that a later merge makes: {file}")
     return Vocabulary(
         tokens=[spelled.get(at, b"") for at in range(max(spelled) + 1)],
         byte_ids=[single_bytes[byte] for byte in range(256)],
-        merges=merges,
+        merges=_merges(described["model"]["merges"], ids),
         special_ids=special_ids,
         basic_words=_word_pattern(_BASIC_PLANE_END),
         all_words=_word_pattern(_LAST_LETTER_PLANE_END),
     )
 
 
+def _merges(listed: list, ids: dict[str, int]) -> list[tuple[int, int, int]]:
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
+    merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+    made_at = {merged: rank for rank, (_, _, merged) in enumerate(merges)}
+    for rank, (left, right, _) in enumerate(merges):
+        if max(made_at.get(left, -1), made_at.get(right, -1)) >= rank:
+            raise ValueError(f"merge {rank} uses a token that a later merge makes")
+    return merges
+
+
 def _is_plain_byte_level(described: dict) -> bool:
     model, splitter = described["model"], described["pre_tokenizer"] or {}
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    matching = ("single_word", "lstrip", "rstrip")
     return (
         (model["type"], splitter.get("type"), described["normalizer"]) == ("BPE", "ByteLevel", None)
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in variations)
-        and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in described["added_tokens"])
+        and not any(token[option] for token in described["added_tokens"] for option in matching)
     )
 
 

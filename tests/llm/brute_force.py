@@ -25,7 +25,8 @@ def simhash(text: str | None, shingle_words: int = 4) -> int:
     """The unsigned fingerprint."""
     words = WORD.findall(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
-    hashes = [xxh64_intdigest(" ".join(words[at : at + shingle_words]).encode(), 42) for at in starts]
+    shingles = (" ".join(words[at : at + shingle_words]) for at in starts)
+    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     columns = zip(*(f"{value:064b}" for value in hashes))
     return int("0" + "".join(str(int(2 * bits.count("1") > len(hashes))) for bits in columns), 2)
 
