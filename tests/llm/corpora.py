@@ -67,7 +67,8 @@ def odd_results(result: DataFrame) -> dict[int | None, list[Row]]:
     """A result's rows by id, after checking that it holds all odd rows and columns unchanged."""
     rows = result.collect()
     assert sorted(repr(row[:5]) for row in rows) == sorted(repr(document(*r)) for r in ODD_ROWS)
-    assert all(row[name] == name and row.tags == {"a": 1} for row in rows for name in CLASHING_NAMES)
+    assert all(row[name] == name for row in rows for name in CLASHING_NAMES)
+    assert all(row.tags == {"a": 1} for row in rows)
     return {row.doc_id: [other for other in rows if other.doc_id == row.doc_id] for row in rows}
 
 

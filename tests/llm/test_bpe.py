@@ -19,7 +19,8 @@ from tests.books import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import column_of, documents, odd_documents, odd_results
 
-TRICKY = ["'", "l", "s", "re", " ", "  ", "\n", "\x1c", "7", "!", "é", "😀", "<|endoftext|>", "<|", "ing"]
+TRICKY = ["'", "l", "s", "re", " ", "  ", "\n", "\x1c", "7", "!", "é", "😀"]
+TRICKY += ["<|endoftext|>", "<|", "ing"]
 
 
 @pytest.fixture(scope="module")

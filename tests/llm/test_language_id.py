@@ -75,8 +75,8 @@ def test_a_short_ambiguous_text_scores_lower_than_a_long_one(spark, identifier):
 def test_odd_rows_get_a_language_or_none(spark, identifier):
     rows = odd_results(identify_languages(odd_documents(spark), identifier))
     assert {row.lang_pred for key in (1, 2, 6, 7) for row in rows[key]} == {"en"}
-    without_letters = [row for key in (3, 4, 5) for row in rows[key]]
-    assert {(r.closest_lang, r.score, r.cross_entropy) for r in without_letters} == {("und", 0, None)}
+    for (row,) in (rows[without_letters] for without_letters in (3, 4, 5)):
+        assert (row.closest_lang, row.score, row.cross_entropy) == ("und", 0, None)
 
 
 def test_without_anything_to_learn_from_every_text_is_undetermined(spark):

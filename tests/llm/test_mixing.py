@@ -2,7 +2,6 @@ from collections import Counter
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanlake.llm import mixing, queries
 from loanlake.llm.mixing import Raking, describe_for_mixing, draw_mixture, fit_mixture
@@ -73,7 +72,7 @@ def test_contradicting_targets_warn_and_the_last_prevails(spark):
 
 def test_texts_with_the_same_commonest_long_word_share_a_topic(spark):
     texts = {1: "a a a galaxies or planets galaxies", 2: "galaxies", 3: "planets", 4: "so it is"}
-    described = describe_for_mixing(documents(spark, texts), topics=1000).orderBy("doc_id").collect()
+    described = sorted(describe_for_mixing(documents(spark, texts), topics=1000).collect())
     assert [row.n_tokens for row in described] == [7, 1, 1, 3]
     first, second, third, fourth = (row.topic for row in described)
     assert first == second != third and fourth is None
@@ -90,8 +89,10 @@ def test_the_query_draws_half_of_the_tokens(spark, medium_dir):
 
 def test_odd_rows(spark):
     described = describe_for_mixing(odd_documents(spark))
-    rows = odd_results(draw_mixture(described, fit_mixture(described, {"lang": 1.0, "source": 1.0})))
-    assert all(r.rate == pytest.approx(0.5 * (r.n_tokens > 0)) for own in rows.values() for r in own)
+    unchanged_shares = fit_mixture(described, {"lang": 1.0, "source": 1.0})
+    rows = odd_results(draw_mixture(described, unchanged_shares))
+    for row in (row for same_id in rows.values() for row in same_id):
+        assert row.rate == pytest.approx(0.5 if row.n_tokens else 0)
     assert len({row.copies for row in rows[1]}) == 1
     empty = describe_for_mixing(documents(spark, {}))
     assert draw_mixture(empty, fit_mixture(empty, mixing.FLATTER_MIXTURE)).collect() == []

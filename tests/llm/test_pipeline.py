@@ -44,14 +44,16 @@ def test_each_stage_takes_effect_and_a_run_gives_the_same(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for rows in stages for row in rows)
 
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
-    assert {row.doc_id: library.decode(row.token_ids) for row in encoded if row.round_trips} == mixed
+    assert {row.doc_id: library.decode(row.token_ids) for row in encoded} == mixed
+    assert all(row.round_trips for row in encoded)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), encoded)
 
 
 def test_odd_rows_pass_through_every_stage_by_itself(spark, tmp_path):
     docs = odd_documents(spark).where("doc_id IS DISTINCT FROM 6")
-    counts = [len(stage(spark, docs, str(tmp_path)).collect()) for _, stage in corpus_pipeline.STAGES]
+    results = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    counts = [len(result.collect()) for result in results]
     assert counts[:3] + counts[4:] == [6, 9, 13, 13] and counts[3] <= 9
 
 

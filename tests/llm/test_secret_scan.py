@@ -9,7 +9,8 @@ from tests.sessions import AS_IF_LARGE, configured, plan_of
 
 # Every credential in this file is made up for the test.
 RANDOM = "q7Lm2Xv9Kd4Rt8Wz1Np5"
-PIECES = ["token", "API_key", "paſſword", "=", ": ", " ", '"', "\n", "😀", "AKIA", "AB12CD34", "0a1b2c3d4e5f"]
+PIECES = ["token", "API_key", "paſſword", "=", ": ", " ", '"', "\n", "😀"]
+PIECES += ["AKIA", "AB12CD34", "0a1b2c3d4e5f"]
 
 
 def listed(findings) -> str:
@@ -29,7 +30,8 @@ def test_the_query_equals_pythons_regular_expressions(spark, small_dir, tmp_path
         assert row[1:4] == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == sha256(listed(expected).encode()).hexdigest()
         assert ",".join(s for s in row.spans.split(",") if "live" not in s) == listed(expected)
-    assert all(any(row[name] for row in rows) for name in ("n_assign", "n_access", "n_hex", "n_live"))
+    for count in ("n_assign", "n_access", "n_hex", "n_live"):
+        assert any(row[count] for row in rows)
 
 
 def test_ownership_tells_examples_from_live_credentials(spark):

@@ -56,7 +56,8 @@ def test_links_connect_what_all_close_pairs_would(spark, max_distance, tile_size
             values.add(value := flipped(random, value, max_distance + random.choice([-1, 0, 0, 1])))
     values |= {flipped(random, 2**64 - 1, random.randrange(6)) for _ in range(150)}
     nodes = set(map(signed, values))
-    links = simhash.near_links(frame(spark, zip(nodes), "fingerprint long"), max_distance, tile_size)
+    fingerprints = frame(spark, zip(nodes), "fingerprint long")
+    links = simhash.near_links(fingerprints, max_distance, tile_size)
     expected = brute_force.components({node: node for node in nodes}, max_distance)
     assert groups_of(links.collect(), nodes) == expected
 
@@ -79,7 +80,7 @@ def test_odd_rows_are_labelled(spark):
 
 def test_one_document_of_each_group_stays(spark):
     long = prose(1, 3000)
-    rows = [(5, long), (3, f"{long} Appendix."), (3, f"{long} Appendix."), (4, prose(2)), (None, long)]
+    rows = [(5, long), *[(3, f"{long} Appendix.")] * 2, (4, prose(2)), (None, long)]
     kept = simhash.drop_near_duplicates(documents(spark, rows))
     assert_same_rows(kept.select("doc_id"), [(3,), (4,), (None,)])
 

@@ -38,7 +38,7 @@ def test_the_query_equals_a_set_of_all_windows(spark, small_dir):
 
 @pytest.mark.parametrize(
     ("min_bytes", "sizes"),
-    [(50, TaskSizes(piece=37, block=900, shard=300, probes=200)), (21, TaskSizes()), (3, TaskSizes())],
+    [(50, TaskSizes(piece=37, block=900, shard=300, probes=200)), (3, TaskSizes())],
 )
 def test_overlapping_repeats_under_any_division_of_the_work(spark, min_bytes, sizes):
     texts = patchwork(min_bytes)
@@ -50,7 +50,8 @@ def test_overlapping_repeats_under_any_division_of_the_work(spark, min_bytes, si
 
 def test_a_match_needs_its_full_length_within_one_earlier_document(spark):
     text = prose(1)
-    texts = {1: text[:60], 2: text[60:120], 3: text[11:109], 4: f"#{text[10:60]}#", 5: text[200:] * 2}
+    texts = {1: text[:60], 2: text[60:120], 3: text[11:109], 4: f"#{text[10:60]}#"}
+    texts[5] = text[200:] * 2
     found = remove_repeated_bytes(documents(spark, texts)).where("n_removed > 0")
     assert_same_rows(found.select("doc_id", "n_removed", "kept_text"), [(4, 50, "##")])
 

@@ -59,6 +59,6 @@ def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     assert rows.where(~quantize(F.col("embedding")).eqNullSafe(F.col("expected"))).collect() == []
 
 
-@pytest.mark.parametrize(("asked", "offered"), [([], []), ([(1, [1])], []), ([(1, [1])], [(1, [1])])])
+@pytest.mark.parametrize(("asked", "offered"), [(0, 0), (1, 0), (1, 1)])
 def test_without_candidates_there_are_no_rows(spark, asked, offered):
-    assert search(spark, asked, offered).collect() == []
+    assert search(spark, [(1, [1])] * asked, [(1, [1])] * offered).collect() == []
