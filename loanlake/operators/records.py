@@ -1,7 +1,8 @@
 """From the lines of CSV files to typed records.
 
 Columns are bound by the names in each file's own header, ignoring case, so files may order, add
-and omit columns freely. Every line after the header that is not blank is a record.
+and omit columns freely. Every line after the header that is not blank is a record. A byte-order
+mark before the header is no part of its first name.
 """
 
 import string
@@ -20,17 +21,14 @@ from pyspark.sql.types import (
 
 from loanlake.functions.csv_fields import field_at, identifier, is_blank, parse_as, split_fields
 from loanlake.scale.joins import lookup
-from loanlake.scale.stored import collect_at_most
-from loanlake.schema import RECORD_SCHEMA
-from loanlake.sources.csv_files import CsvFiles
+from loanlake.schema import FURTHER_COLUMNS, RECORD_SCHEMA
+from loanlake.sources.csv_files import BYTE_ORDER_MARK, CsvFiles
 
 SOURCE_COLUMNS = ("file_name", "line_no")
 
 # From narrow to wide: each type accepts every value that the ones before it accept.
 _INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
 
-_MOST_COLUMNS = 1000
-
 
 def split_records(csv: CsvFiles, *per_file: Column) -> DataFrame:
     """One row per record: its line, its ``fields`` and whether it ``is_ragged``.
@@ -52,28 +50,33 @@ def split_records(csv: CsvFiles, *per_file: Column) -> DataFrame:
 
 
 def lower_case_names(csv: CsvFiles) -> DataFrame:
-    """The headers with ``names``, the array of their lower-cased column names."""
-    line = F.col("header_line")
+    """The headers with their column names as ``written`` and, lower-cased, as ``names``."""
+    line = F.regexp_replace("header_line", f"^{BYTE_ORDER_MARK}", "")
     # The first lower() in a JVM spends seconds on Unicode tables, which ASCII has no need of.
     in_ascii = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
     lowered = F.when(F.octet_length(line) == F.length(line), in_ascii).otherwise(F.lower(line))
-    return csv.headers.frame.withColumn("names", split_fields(lowered))
+    names = {"written": split_fields(line), "names": split_fields(lowered)}
+    return csv.headers.frame.withColumns(names)
 
 
 def text_records(
-    csv: CsvFiles, columns: Sequence[str], keep: Sequence[str] = SOURCE_COLUMNS
+    csv: CsvFiles,
+    columns: Sequence[str],
+    keep: Sequence[str | Column] = SOURCE_COLUMNS,
+    *per_file: Column,
 ) -> DataFrame:
     """Records with the named columns as text. Absent columns and empty fields are null.
 
     Args:
         keep: The columns of :func:`split_records` to put in front.
+        per_file: What those need of the headers.
     """
     places = (
         (F.array_position("names", name.lower()).cast("int") - 1).alias(f"place_{index}")
         for index, name in enumerate(columns)
     )
     fields = (field_at("fields", f"place_{i}").alias(name) for i, name in enumerate(columns))
-    return split_records(csv, *places).select(*keep, *fields)
+    return split_records(csv, *places, *per_file).select(*keep, *fields)
 
 
 def standardize_types(rows: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
@@ -99,44 +102,96 @@ def typed_records(
     return standardize_types(text_records(csv, schema.names, keep), schema)
 
 
-def with_further_columns(csv: CsvFiles, schema: StructType) -> StructType:
-    """The schema, extended by every other named column of any file, as text."""
-    names = lower_case_names(csv).select(F.explode("names").alias("name")).distinct()
-    found = {row.name for row in collect_at_most(names, _MOST_COLUMNS, "distinct column names")}
-    further = sorted(name for name in found - {n.lower() for n in schema.names} if name.strip())
-    return StructType([*schema, *(StructField(name, StringType()) for name in further)])
+def whole_records(
+    csv: CsvFiles, schema: StructType = RECORD_SCHEMA, keep: Sequence[str] = SOURCE_COLUMNS
+) -> DataFrame:
+    """Like :func:`typed_records`, with all undeclared fields in the map ``further_columns``.
+
+    Its keys are the names as the record's file spells them. Each value has the field's unchanged
+    ``text`` and the ``type`` that its column has in that file. Empty fields are left out.
+    """
+    lowered = [name.lower() for name in schema.names]
+    undeclared = F.array_except("names", F.lit(lowered).cast("array<string>"))
+    places = F.transform(undeclared, lambda name: F.array_position("names", name).cast("int") - 1)
+    with_further = lower_case_names(csv).where(F.size(undeclared) > 0)
+    if with_further.isEmpty():
+        nothing = F.create_map().cast(FURTHER_COLUMNS.dataType)
+        return typed_records(csv, schema, keep).withColumn(FURTHER_COLUMNS.name, nothing)
+
+    evidence = _column_evidence(CsvFiles(csv.lines, csv.headers.narrowed_to(with_further)), places)
+    listed = F.sort_array(F.collect_list(F.struct("place", "column_name", _type_name())))
+    layouts = evidence.groupBy("file_name").agg(listed.alias("further"))
+    laid_out = csv.with_headers(csv.headers.frame.join(layouts, "file_name", "left"))
+    carried = F.expr(
+        """map_from_entries(filter(
+               transform(coalesce(further, array()), c -> struct(
+                   c.column_name,
+                   struct(c.inferred_type AS type, get(fields, c.place) AS text) AS value)),
+               entry -> entry.value.text <> ''))"""
+    ).alias(FURTHER_COLUMNS.name)
+    text = text_records(laid_out, schema.names, [*keep, carried], F.col("further"))
+    in_order = map(identifier, (*keep, *schema.names, FURTHER_COLUMNS.name))
+    return standardize_types(text, schema).select(*in_order)
+
+
+def further_values(records: DataFrame, *keep: str) -> DataFrame:
+    """One row per record and further column, with the value in the column of its type."""
+    entries = F.explode(FURTHER_COLUMNS.name).alias("column_name", "value")
+    kind = F.col("type")
+    return (
+        records.select(*keep, entries)
+        .select(*keep, "column_name", "value.*")
+        .select(
+            *keep,
+            "column_name",
+            kind.alias("column_type"),
+            F.when(kind.isin("int", "bigint"), parse_as("text", LongType())).alias("integer_value"),
+            F.when(kind == "double", parse_as("text", DoubleType())).alias("double_value"),
+            F.when(kind == "string", F.col("text")).alias("text_value"),
+        )
+    )
 
 
 def infer_columns(csv: CsvFiles) -> DataFrame:
     """Per file and header field: its name, its gaps, and the narrowest type for all its values."""
-    type_names = F.lit([data_type.simpleString() for data_type in _INFERRED_TYPES])
     return _column_evidence(csv).select(
         "file_name",
         (F.col("place") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(F.get(type_names, F.col("type_index")), F.lit("string")).alias("inferred_type"),
+        _type_name(),
         F.zeroifnull("null_count").alias("null_count"),
     )
 
 
 def infer_schema(csv: CsvFiles) -> StructType:
-    """One schema that holds every named column and every value of all the files."""
+    """One schema that holds every value of every named column, spelled as it is first seen."""
     columns = (
         _column_evidence(csv)
         .where(~is_blank(F.col("column_name")))
-        .groupBy(F.lower("column_name").alias("name"))
+        .groupBy(F.lower("column_name"))
         .agg(
-            F.min(F.struct("file_name", "place")).alias("first_seen"),
+            F.min(F.struct("file_name", "place", "column_name")).alias("first_seen"),
             F.coalesce(F.max("type_index"), F.lit(len(_INFERRED_TYPES) - 1)).alias("type_index"),
         )
         .orderBy("first_seen")
+        .select("first_seen.column_name", "type_index")
     )
-    found = collect_at_most(columns, _MOST_COLUMNS, "distinct column names")
-    return StructType([StructField(row.name, _INFERRED_TYPES[row.type_index]) for row in found])
+    return StructType([StructField(name, _INFERRED_TYPES[at]) for name, at in columns.collect()])
+
+
+def _type_name() -> Column:
+    names = F.lit([data_type.simpleString() for data_type in _INFERRED_TYPES])
+    return F.coalesce(F.get(names, F.col("type_index")), F.lit("string")).alias("inferred_type")
 
 
-def _column_evidence(csv: CsvFiles) -> DataFrame:
-    """Per file and header field: its gaps and the place of its type in ``_INFERRED_TYPES``."""
+def _column_evidence(csv: CsvFiles, places: Column | None = None) -> DataFrame:
+    """Per file and header field: its gaps and the place of its type in ``_INFERRED_TYPES``.
+
+    Args:
+        places: The fields to look at, computed from a file's ``names``; by default all.
+    """
+    if places is None:
+        places = F.sequence(F.lit(0), F.size("names") - 1)
     value, whole = F.col("value"), parse_as("value", LongType())
     # The range is compared because a cast that overflows is slow, and whole id columns would.
     accepted = (
@@ -147,13 +202,15 @@ def _column_evidence(csv: CsvFiles) -> DataFrame:
     )
     type_index = F.coalesce(*(F.when(test, index) for index, test in enumerate(accepted)))
     observed = (
-        split_records(csv)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("header_width") - 1)))
+        split_records(csv, places.alias("places"))
+        .withColumn("place", F.explode("places"))
         .withColumn("value", field_at("fields", "place"))
         .groupBy("file_name", "place")
         .agg(F.max(type_index).alias("type_index"), F.count_if(value.isNull()).alias("null_count"))
     )
-    declared = csv.headers.frame.select(
-        "file_name", F.posexplode(split_fields(F.col("header_line"))).alias("place", "column_name")
+    declared = (
+        lower_case_names(csv)
+        .withColumn("place", F.explode(places))
+        .select("file_name", "place", F.get("written", "place").alias("column_name"))
     )
     return declared.join(observed, ["file_name", "place"], "left")

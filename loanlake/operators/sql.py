@@ -106,7 +106,9 @@ SPLIT_LINES = r"""
            [CASE WHEN raw LIKE '"%'
                  THEN replace(regexp_replace(raw, '^"((?:[^"]|"")*)"?', '\1'), '""', '"')
                  ELSE raw END
-            FOR raw IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1)
+            FOR raw IN regexp_extract_all(
+                ',' || if(is_header, regexp_replace(line_text, '^\x{FEFF}', ''), line_text),
+                ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1)
            ] AS fields
     FROM loan_csv_lines"""
 

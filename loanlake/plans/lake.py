@@ -6,17 +6,17 @@ from functools import reduce
 from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.operators.cleaning import clean_loans
+from loanlake.functions.loans import is_kept
+from loanlake.operators.records import typed_records
 from loanlake.operators.summary import gold_summary
 from loanlake.plans import stages
 from loanlake.plans.stages import RowCounts
 from loanlake.rules import DEFAULT_RULES, Rules
 from loanlake.scale.stored import store
-from loanlake.schema import RECORD_SCHEMA
-from loanlake.sources.csv_files import describe_text_files, list_csv_files
+from loanlake.sources.csv_files import describe_text_files, list_csv_files, read_csv_files
 from loanlake.sources.layers import scan_layer
 from loanlake.storage import files
 from loanlake.storage.journal import Journal
@@ -65,6 +65,10 @@ class Lake:
         """The folder of ``raw``, ``processed``, ``gold`` or ``export``."""
         return files.join(self.root, layer)
 
+    def read(self, layer: str) -> DataFrame:
+        """The ``processed`` or ``gold`` layer. Fails if it is missing or incomplete."""
+        return scan_layer(self.spark, self.path(layer))
+
     def land(self, source: str) -> DataFrame:
         """Add the source's files to the raw layer and describe each of them as it landed."""
         spark, raw = self.spark, self.path("raw")
@@ -117,14 +121,9 @@ class Lake:
 
     def reconcile(self) -> DataFrame:
         """Measure every layer afresh, and fail if those after cleaning disagree on a total."""
-        raw = stages.scan_raw_csv(self.spark, self.path("raw"), RECORD_SCHEMA)
-        processed = scan_layer(self.spark, self.path("processed"))
-        loan_layers = {"raw": raw, "cleaned": clean_loans(raw, self.rules), "processed": processed}
-        gold_layers = {
-            "gold": gold_summary(processed, self.rules),
-            "gold_reread": scan_layer(self.spark, self.path("gold")),
-        }
-        counts = store(layer_row_counts(loan_layers, gold_layers)).frame
+        raw = typed_records(read_csv_files(self.spark, self.path("raw")))
+        processed, gold = self.read("processed"), self.read("gold")
+        counts = store(layer_row_counts(raw, processed, gold, self.rules)).frame
         after_cleaning = counts.where(F.col("layer") != "raw").collect()
         if len({tuple(row[name] for name in _RECONCILED) for row in after_cleaning}) > 1:
             raise ReconciliationError(f"layers under {self.root} disagree: {after_cleaning}")
@@ -148,9 +147,8 @@ class Lake:
     def _identify(self, source: str) -> str:
         """Changes with the rules and with any source file. Lists the files but reads none."""
         files.require(self.spark, source, "source")
-        of_all_files = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         listing = files.list_recursively(self.spark, source)
-        file_count, digest = listing.agg(F.count("*"), of_all_files).first()
+        file_count, digest = listing.agg(F.count("*"), files.listing_digest()).first()
         return f"{file_count} files, digest {digest}, {self.rules}"
 
     def _size(self, layer: str) -> list[int]:
@@ -161,18 +159,31 @@ class Lake:
 
 
 def layer_row_counts(
-    loan_layers: Mapping[str, DataFrame], gold_layers: Mapping[str, DataFrame]
+    raw: DataFrame, processed: DataFrame, gold: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Rows, loans, principal and defaults of layers with a row per loan or a row per segment."""
+    """Rows, loans, principal and defaults of the stored layers and of what lies between them.
+
+    One scan measures the raw records and those of them that cleaning keeps.
+    """
+
+    def measured(rows: DataFrame, sources: tuple[str, ...], **layers: Column) -> DataFrame:
+        def totals(layer: str, belongs: Column) -> Column:
+            sums = (F.zeroifnull(F.sum(F.when(belongs, F.expr(part)))) for part in ("1", *sources))
+            named = (total.alias(name) for total, name in zip(sums, ("row_count", *_RECONCILED)))
+            return F.struct(F.lit(layer).alias("layer"), *named)
 
-    def measured(layer: str, rows: DataFrame, sources: tuple) -> DataFrame:
-        sums = (F.zeroifnull(F.sum(value)).alias(name) for name, value in zip(_RECONCILED, sources))
-        return rows.agg(F.lit(layer).alias("layer"), F.count("*").alias("row_count"), *sums)
+        listed = F.array(*(totals(*layer) for layer in layers.items()))
+        return rows.agg(listed.alias("layers")).select(F.inline("layers"))
 
-    per_loan = (F.lit(1), "loan_amnt", "loan_status")
+    everything = F.lit(True)
+    per_loan = ("1", "loan_amnt", "loan_status")
     per_segment = ("total_loans", "total_loan_amount", "defaulted_loans")
     return reduce(
         DataFrame.unionByName,
-        [measured(layer, rows, per_loan) for layer, rows in loan_layers.items()]
-        + [measured(layer, rows, per_segment) for layer, rows in gold_layers.items()],
+        [
+            measured(raw, per_loan, raw=everything, cleaned=is_kept(rules)),
+            measured(processed, per_loan, processed=everything),
+            measured(gold_summary(processed, rules), per_segment, gold=everything),
+            measured(gold, per_segment, gold_reread=everything),
+        ],
     )

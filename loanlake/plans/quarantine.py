@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.loans import drop_reason
 from loanlake.operators.records import SOURCE_COLUMNS, standardize_types, text_records
 from loanlake.rules import DEFAULT_RULES, Rules
+from loanlake.scale.stored import store
 from loanlake.schema import NUMERIC_CORE_COLUMNS, RECORD_SCHEMA
 from loanlake.sources.csv_files import CsvFiles
 from loanlake.storage import files
@@ -46,13 +47,16 @@ def quarantine_records(
 ) -> dict[str, int]:
     """Replace one table with the accepted records and another with the rejected lines."""
     files.require_apart(csv.lines.sparkSession, accepted_path, quarantine_path)
-    judged = judge_records(csv, rules)
     is_accepted = F.col("reason").isNull()
-    accepted = judged.where(is_accepted).select(*SOURCE_COLUMNS, *RECORD_SCHEMA.names)
-    rejected = judged.where(~is_accepted).drop(*RECORD_SCHEMA.names)
+    rejected_line = F.when(~is_accepted, F.col("line_text"))
+    # Parsing costs more than reading Parquet, so it is done once for both tables.
+    judged = store(judge_records(csv, rules).withColumn("line_text", rejected_line))
+    accepted = judged.frame.where(is_accepted).select(*SOURCE_COLUMNS, *RECORD_SCHEMA.names)
+    rejected = judged.frame.where(~is_accepted).drop(*RECORD_SCHEMA.names)
     counts = {
         "accepted": replace_table(accepted, accepted_path),
         "rejected": replace_table(rejected.hint("rebalance"), quarantine_path),
     }
+    judged.release()
     log.info("accepted %(accepted)d records, rejected %(rejected)d", counts)
     return counts

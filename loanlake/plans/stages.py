@@ -4,22 +4,23 @@
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlake.functions.exact import ExactSum
 from loanlake.functions.loans import is_kept
 from loanlake.operators.cleaning import clean_loans
-from loanlake.operators.records import infer_schema, typed_records, with_further_columns
+from loanlake.operators.records import infer_schema, typed_records, whole_records
 from loanlake.operators.reporting import report_table
-from loanlake.operators.summary import gold_summary, preview_gold
+from loanlake.operators.summary import complete_gold, group_segments, preview_gold
 from loanlake.rules import DEFAULT_RULES, Rules
-from loanlake.schema import RECORD_SCHEMA
+from loanlake.schema import CORE_SCHEMA, PROVENANCE_SCHEMA, RECORD_SCHEMA
 from loanlake.sources.csv_files import read_csv_files, write_raw
 from loanlake.sources.export import export_gold_csv, scan_gold_csv
-from loanlake.sources.layers import scan_layer, write_gold, write_processed
+from loanlake.sources.layers import balance_by_grade, scan_layer, write_layer, write_processed
 from loanlake.storage import files
 
 log = logging.getLogger(__name__)
@@ -34,26 +35,36 @@ def land_raw(
     csv = read_csv_files(spark, source)
     files.require_apart(spark, source, raw_path)
     files.make_folder(spark, raw_path)
-    write_raw(csv.lines, raw_path, keep_other_files=keep_other_files)
+    write_raw(csv, raw_path, keep_other_files=keep_other_files)
     log.info("landed %s in %s", source, raw_path)
 
 
 def scan_raw_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The records of CSV files, bound by header name.
 
-    Columns beyond a declared schema come along as text. Without a schema, one more scan infers it.
+    Columns beyond a declared schema come along in the map ``further_columns``. Without a schema,
+    one more scan infers one that has a column for every name.
     """
     csv = read_csv_files(spark, path)
-    schema = infer_schema(csv) if schema is None else with_further_columns(csv, schema)
-    return typed_records(csv, schema, keep=())
+    if schema is None:
+        return typed_records(csv, infer_schema(csv), keep=())
+    return whole_records(csv, schema, keep=())
 
 
 def build_processed(
-    spark: SparkSession, raw_path: str, processed_path: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    raw_path: str,
+    processed_path: str,
+    rules: Rules = DEFAULT_RULES,
+    declared: StructType = RECORD_SCHEMA,
 ) -> RowCounts:
-    """Clean all raw records and replace the processed layer with them."""
+    """Clean all raw records and replace the processed layer with them.
+
+    Each row keeps its ``file_name`` and ``line_no``. The nine loan columns and the declared ones
+    are columns of the layer. Any number of others go, typed per file, into ``further_columns``.
+    """
     files.require_apart(spark, raw_path, processed_path)
-    raw = scan_raw_csv(spark, raw_path, RECORD_SCHEMA)
+    raw = whole_records(read_csv_files(spark, raw_path), _with_loan_columns(declared))
     kept_rate = F.when(is_kept(rules), F.col("loan_int_rate")).alias("rate")
     mean = ExactSum.over("rate").mean().alias("mean_rate")
     raw_rows, mean_rate = raw.select(kept_rate).agg(F.count("*"), mean).first()
@@ -66,9 +77,11 @@ def build_gold(
 ) -> RowCounts:
     """Summarise the processed layer and replace the gold layer."""
     files.require_apart(spark, processed_path, gold_path)
-    processed = scan_layer(spark, processed_path)
-    gold_rows = write_gold(gold_summary(processed, rules), gold_path)
-    return _reported(processed=processed.count(), gold=gold_rows)
+    gold = complete_gold(group_segments(scan_layer(spark, processed_path)), rules)
+    summarised = Observation()
+    counted = balance_by_grade(gold).observe(summarised, F.sum("total_loans").alias("loans"))
+    gold_rows = write_layer(counted, gold_path)
+    return _reported(processed=summarised.get["loans"] or 0, gold=gold_rows)
 
 
 def export_gold(
@@ -79,14 +92,25 @@ def export_gold(
     gold = scan_layer(spark, gold_path)
     if preview_rows:
         preview_gold(gold, preview_rows).show(preview_rows, truncate=False)
-    export_gold_csv(gold, export_path)
-    gold_rows = gold.count()
+    gold_rows = export_gold_csv(gold, export_path)
     return _reported(gold=gold_rows, export=gold_rows)
 
 
-def load_report(spark: SparkSession, export_path: str) -> DataFrame:
-    """The dashboard's table, from an export. Fails if that is missing or lacks a column."""
-    return report_table(scan_gold_csv(spark, export_path))
+def load_report(spark: SparkSession, export_path: str, **edges: Sequence[float]) -> DataFrame:
+    """The dashboard's table, from an export. Fails if that is missing or lacks a column.
+
+    Args:
+        edges: Any of ``rate_edges``, ``count_edges`` and ``amount_edges``.
+    """
+    return report_table(scan_gold_csv(spark, export_path), **edges)
+
+
+def _with_loan_columns(declared: StructType) -> StructType:
+    """The declared columns and the nine loan columns, which keep their own names and types."""
+    by_name = {field.name.lower(): field for field in (*declared, *CORE_SCHEMA)}
+    if taken := by_name.keys() & {*PROVENANCE_SCHEMA.names, "loan_status_label", "risk_bucket"}:
+        raise ValueError(f"the cleaning job makes these columns itself: {', '.join(sorted(taken))}")
+    return StructType(list(by_name.values()))
 
 
 def _reported(**row_counts: int) -> RowCounts:

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -48,9 +49,20 @@ RECORD_SCHEMA = StructType(
     + CORE_SCHEMA.fields
     + _fields(housing=StringType(), loan_note=StringType())
 )
+
+# The fields of a record that no schema declares, by their names in its file's header.
+FURTHER_COLUMNS = StructField(
+    "further_columns",
+    MapType(StringType(), StructType(_fields(type=StringType(), text=StringType()))),
+)
+
+# A cleaned record, and what the processed layer keeps beside it.
 PROCESSED_RECORD_SCHEMA = StructType(
     RECORD_SCHEMA.fields + _fields(loan_status_label=StringType(), risk_bucket=StringType())
 )
+PROVENANCE_SCHEMA = StructType(
+    _fields(file_name=StringType(), line_no=LongType()) + [FURTHER_COLUMNS]
+)
 
 LINES_SCHEMA = StructType(
     _fields(file_name=StringType(), line_no=LongType(), line_text=StringType())

@@ -2,6 +2,7 @@
 
 The raw layer has one folder per file, ``file_name=<name>``. A large file is stored in several
 parts, so that no task has to carry all of it; in the order of their numbers they are the file.
+Lines end with LF or CRLF.
 """
 
 import re
@@ -23,6 +24,11 @@ _RAW_PART = r"^(.*/file_name=([^/]+))/[^/]+$"
 # A row about a file spares the shuffle of that whole file, which justifies a larger broadcast.
 _FILE_LIST_LEEWAY = 16
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# The endings of files that Hadoop unpacks while it reads them.
+_COMPRESSED = r"\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$"
+
 
 class CsvFiles:
     """A set of CSV files.
@@ -46,22 +52,62 @@ class CsvFiles:
             self._headers = store(_find_headers(self.lines), _FILE_LIST_LEEWAY)
         return self._headers
 
+    def with_headers(self, headers: DataFrame) -> "CsvFiles":
+        """The same lines with rows of :attr:`headers` that have further columns."""
+        return CsvFiles(self.lines, store(headers, _FILE_LIST_LEEWAY))
+
+    def in_stored_order(self) -> DataFrame:
+        """The lines as they are to be stored. No line is in an earlier task than the one before."""
+        return self.lines.repartitionByRange("file_name", "line_no")
+
     def only(self, names: DataFrame) -> "CsvFiles":
         """The files whose ``file_name`` is listed."""
         headers = store(self.headers.frame.join(names, "file_name", "semi"), _FILE_LIST_LEEWAY)
         return CsvFiles(lookup(self.lines, headers, ["file_name"], "semi"), headers)
 
 
+class _TextFiles(CsvFiles):
+    """Files that are read as text, and can be copied from split to part without a shuffle."""
+
+    def __init__(self, as_stored: DataFrame, splits: Stored) -> None:
+        headers = splits.frame.where(F.col("first_no") == 1).select(
+            "file_name",
+            F.col("first_no").alias("header_no"),
+            "header_line",
+            F.lit(False).alias("has_gaps"),
+        )
+        lines = as_stored.withColumn("line_text", _without_return(F.col("line_text")))
+        super().__init__(lines, splits.narrowed_to(headers))
+        self._as_stored, self._splits = as_stored, splits
+
+    def in_stored_order(self) -> DataFrame:
+        if self._splits.fits_broadcast() and self._splits.frame.where("is_read_early").isEmpty():
+            return self._as_stored
+        return CsvFiles(self._as_stored).in_stored_order()
+
+
 def list_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``file_name`` of each file in a source and the ``path`` that holds it. Reads no text."""
     files.require(spark, source, "source")
     if _is_table(source):
         names = read_csv_files(spark, source).lines.select("file_name").distinct()
         return names.withColumn("path", F.lit(str(source)))
-    file_name = _file_name(F.col("_metadata.file_path"), files.qualified(spark, source))
-    folder_or_file = F.regexp_replace("path", _RAW_PART, "$1")
-    listing = files.list_recursively(spark, source)
-    return listing.select(file_name.alias("file_name"), folder_or_file.alias("path")).distinct()
+    return list_text_files(spark, [source], source).drop("version")
+
+
+def list_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
+    """Each file's ``file_name`` and ``path``, and a ``version`` that changes with any part."""
+    file_name = _file_name(F.col("_metadata.file_path"), files.qualified(spark, root))
+    return (
+        files.list_recursively(spark, *paths)
+        .groupBy(file_name.alias("file_name"), whole_file(F.col("path")).alias("path"))
+        .agg(files.listing_digest().alias("version"))
+    )
+
+
+def whole_file(path: Column) -> Column:
+    """What to read for a listed path: the folder of a part, or else the path itself."""
+    return F.regexp_replace(path, _RAW_PART, "$1")
 
 
 def read_csv_files(spark: SparkSession, source: str, only: Sequence[Row] | None = None) -> CsvFiles:
@@ -88,15 +134,18 @@ def read_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> Csv
     """
     scan = _scan_text(spark, paths)
     splits = store(_index_splits(scan, root), _FILE_LIST_LEEWAY)
-    line_no = F.col("first_no") + F.col("row_id") - F.col("first_row_id")
-    lines = lookup(scan, splits, ["path", "split"]).withColumn("line_no", line_no)
-    headers = splits.frame.where(F.col("first_no") == 1).select(
-        "file_name",
-        F.col("first_no").alias("header_no"),
-        "header_line",
-        F.lit(False).alias("has_gaps"),
+    offset = F.col("row_id") - F.col("first_row_id")
+
+    def if_counted(value: Column) -> Column:
+        changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
+        return F.when(offset.between(0, F.col("line_count") - 1), value).otherwise(changed)
+
+    as_stored = lookup(scan, splits, ["path", "split"], "left").select(
+        if_counted(F.col("file_name")).alias("file_name"),
+        if_counted(F.col("first_no") + offset).alias("line_no"),
+        _with_mark(F.col("line_text"), F.col("lost_mark") & (offset == 0)).alias("line_text"),
     )
-    return CsvFiles(lines.select(*LINES_SCHEMA.names), splits.narrowed_to(headers))
+    return _TextFiles(as_stored, splits)
 
 
 def describe_text_files(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
@@ -112,10 +161,10 @@ def describe_text_files(spark: SparkSession, paths: Sequence[str], root: str) ->
     )
 
 
-def write_raw(lines: DataFrame, path: str, *, keep_other_files: bool = True) -> None:
-    """Store lines unchanged and in order, replacing earlier copies of the same files."""
+def write_raw(csv: CsvFiles, path: str, *, keep_other_files: bool = True) -> None:
+    """Store files unchanged, replacing earlier copies of them. Every line gets a line end."""
     (
-        lines.repartitionByRange("file_name", "line_no")
+        csv.in_stored_order()
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line_text")
         .write.mode("overwrite")
@@ -125,22 +174,6 @@ def write_raw(lines: DataFrame, path: str, *, keep_other_files: bool = True) ->
     )
 
 
-def files_begun_by(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """What to read for newly listed paths, so that every file is read whole and once.
-
-    A plain file stands for itself. A file in parts is read when its first part is listed.
-    """
-    listed = set(paths)
-    folders = {match[1] for path in paths if (match := re.match(_RAW_PART, path))}
-
-    def first_part(folder: str) -> str:
-        parts = (name for name in files.list_names(spark, folder) if name[0] not in "._")
-        return files.join(folder, next(parts, ""))
-
-    plain = [path for path in paths if not re.match(_RAW_PART, path)]
-    return plain + sorted(folder for folder in folders if first_part(folder) in listed)
-
-
 def _is_table(source: str) -> bool:
     return str(source).rstrip("/").endswith(".parquet")
 
@@ -158,42 +191,63 @@ def _find_headers(lines: DataFrame) -> DataFrame:
 
 
 def _scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line with its input split and an id that counts up within the split."""
+    """Every line, with any CR at its end, its input split and an id that counts up in the split."""
     literal_paths = [files.without_globs(path) for path in paths]
-    text = _text_session(spark).read.text(literal_paths, recursiveFileLookup=True)
+    text = _text_session(spark).read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
     lines = text.selectExpr(
         "_metadata.file_path",
+        "_metadata.file_size",
         "_metadata.file_block_start",
         "monotonically_increasing_id()",
         "value",
     )
     # A union belongs to the session of its left side, and the optimiser drops that empty side.
-    in_own_session = spark.sql("SELECT '' path, 0L split, 0L row_id, '' line_text LIMIT 0")
+    in_own_session = spark.sql("SELECT '' path, 0L size, 0L split, 0L row_id, '' line_text LIMIT 0")
     return in_own_session.union(lines)
 
 
 def _index_splits(scan: DataFrame, root: str) -> DataFrame:
-    """One row per input split; the first split of a file also has its ``header_line``."""
-    earlier_splits = (
-        Window.partitionBy("file_name")
-        .orderBy(_part_order(F.col("path")), "split")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    """One row per input split; the first split of a file also has its ``header_line``.
+
+    Hadoop drops a byte-order mark at the start of what it reads. ``lost_mark`` finds that out from
+    the bytes that the lines leave unexplained.
+    """
+    in_file = Window.partitionBy("file_name").orderBy(_part_order(F.col("path")), "split")
+    earlier_splits = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    explained = F.sum(F.col("bytes") + F.col("line_count"))
+    unexplained = F.col("size") - explained.over(Window.partitionBy("file_name", "path"))
+    lost_mark = (F.col("split") == 0) & (unexplained > 0) & ~F.col("path").rlike(_COMPRESSED)
+    first_line = _with_mark(_without_return(F.col("first_line")), F.col("lost_mark"))
     file_name = _file_name(F.col("path"), files.qualified(scan.sparkSession, root))
+    mark_bytes = F.col("lost_mark").cast("int") * len(BYTE_ORDER_MARK.encode())
     return (
-        scan.groupBy("path", "split")
+        scan.groupBy("path", "size", "split")
         .agg(
             F.count("*").alias("line_count"),
-            F.sum(F.octet_length("line_text")).alias("byte_count"),
+            F.sum(F.octet_length("line_text")).alias("bytes"),
+            F.count_if(F.col("line_text").endswith("\r")).alias("returns"),
             F.min("row_id").alias("first_row_id"),
-            F.min_by("line_text", "row_id").alias("header_line"),
+            F.min_by("line_text", "row_id").alias("first_line"),
         )
         .withColumn("file_name", file_name)
         .withColumn("first_no", F.zeroifnull(F.sum("line_count").over(earlier_splits)) + 1)
-        .withColumn("header_line", F.when(F.col("first_no") == 1, F.col("header_line")))
+        .withColumn("is_read_early", F.col("first_row_id") < F.lag("first_row_id").over(in_file))
+        .withColumn("lost_mark", lost_mark)
+        .withColumn("byte_count", F.col("bytes") - F.col("returns") + mark_bytes)
+        .withColumn("header_line", F.when(F.col("first_no") == 1, first_line))
+        .drop("size", "bytes", "returns", "first_line")
     )
 
 
+def _with_mark(line: Column, lost: Column) -> Column:
+    return F.when(lost, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
+def _without_return(line: Column) -> Column:
+    shortened = F.substring(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
+
+
 def _part_order(path: Column) -> Column:
     """Sorts the parts of a raw file by the task and file counters in their names."""
     task = F.regexp_extract(path, r"/part-([0-9]+)-[^/]*$", 1)

@@ -1,6 +1,6 @@
 """The gold summary as one CSV file for reporting tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.operators.summary import gold_order
@@ -16,13 +16,16 @@ _CSV_FORMAT = {
 }
 
 
-def export_gold_csv(gold: DataFrame, path: str) -> None:
-    """Replace a folder with a single ordered CSV file.
+def export_gold_csv(gold: DataFrame, path: str) -> int:
+    """Replace a folder with a single ordered CSV file, and return the number of its records.
 
     One task writes it. That suits gold, which has a row per segment however many loans there are.
     """
     ordered = gold.repartition(1).sortWithinPartitions(*gold_order()).select(*EXPORT_COLUMNS)
-    ordered.write.options(maxRecordsPerFile=0, **_CSV_FORMAT).csv(str(path), mode="overwrite")
+    written = Observation()
+    counted = ordered.observe(written, F.count("*").alias("rows"))
+    counted.write.options(maxRecordsPerFile=0, **_CSV_FORMAT).csv(str(path), mode="overwrite")
+    return written.get["rows"]
 
 
 def scan_gold_csv(spark: SparkSession, path: str) -> DataFrame:

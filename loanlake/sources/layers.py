@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlake.schema import GOLD_COLUMNS
+from loanlake.sources.streamed_layer import StreamedLayer
 from loanlake.storage import files
 from loanlake.storage.parquet import replace_table
 
@@ -39,6 +40,17 @@ def write_gold(gold: DataFrame, path: str) -> int:
     return write_layer(balance_by_grade(gold.select(*GOLD_COLUMNS)), path)
 
 
+def refresh_gold(gold: DataFrame, path: str) -> int:
+    """Like :func:`write_gold`, but a layer that is there stays readable, even after a stop."""
+    spark = gold.sparkSession
+    if not files.exists(spark, files.join(path, _SCHEMA_FILE)):
+        return write_gold(gold, path)
+    swap = GradeSwap.begin(spark, path)
+    row_count = write_gold(gold, swap.staged)
+    swap.commit(spark)
+    return row_count
+
+
 def balance_by_grade(rows: DataFrame) -> DataFrame:
     """Gather small grades into one task each and split large ones, so files are evenly sized."""
     return rows.hint("rebalance", GRADE)
@@ -52,8 +64,19 @@ def write_layer(rows: DataFrame, path: str) -> int:
 
 
 def scan_layer(spark: SparkSession, path: str, grades: Sequence[str] | None = None) -> DataFrame:
-    """Read a complete layer, or only the folders of some grades. The grade is the last column."""
+    """Read a complete layer, or only the folders of some grades. The grade is the last column.
+
+    Of a layer that a stream fills, this reads what its finished batches have stored.
+    """
     files.require(spark, path, "layer")
+    streamed = StreamedLayer(spark, path)
+    rows = streamed.read() if streamed.has_batches() else _scan_written(spark, path)
+    if rows.columns[-1] != GRADE:
+        rows = rows.to(StructType(sorted(rows.schema, key=lambda field: field.name == GRADE)))
+    return rows if grades is None else rows.where(has_grade(grades))
+
+
+def _scan_written(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read
     schema_file = files.join(path, _SCHEMA_FILE)
     if files.exists(spark, schema_file):
@@ -63,14 +86,10 @@ def scan_layer(spark: SparkSession, path: str, grades: Sequence[str] | None = No
 
     swap = GradeSwap.pending(spark, path)
     if swap is None:
-        rows = reader.parquet(str(path))
-    else:
-        staged = scan_layer(spark, swap.staged)
-        in_transit = staged.where(~has_grade(list(grade_folders(spark, path))))
-        rows = reader.schema(staged.schema).parquet(str(path)).unionByName(in_transit)
-    if rows.columns[-1] != GRADE:
-        rows = rows.to(StructType(sorted(rows.schema, key=lambda field: field.name == GRADE)))
-    return rows if grades is None else rows.where(has_grade(grades))
+        return reader.parquet(str(path))
+    staged = scan_layer(spark, swap.staged)
+    in_place = reader.schema(staged.schema).parquet(str(path))
+    return in_place.where(~has_grade(swap.outdated_grades(spark))).unionByName(staged)
 
 
 def has_grade(grades: Sequence[str | None]) -> Column:
@@ -89,12 +108,17 @@ def grade_folders(spark: SparkSession, path: str) -> dict[str | None, str]:
     return folders
 
 
+def retired_folders(layer: str) -> str:
+    """Where swaps stage a layer's new grade folders and leave the old ones."""
+    return f"{layer}_swaps"
+
+
 @dataclass(frozen=True)
 class GradeSwap:
     """Exchanges some grade folders of a layer for new ones, safely against a stop at any point.
 
-    The new folders are first written to ``staged``. From :meth:`commit` on, readers take a folder
-    that is missing in the layer from there, and the next swap finishes this one. Nothing is
+    The new folders are first written to ``staged``. From :meth:`commit` on, readers take every
+    folder that has not moved yet from there, and the next swap finishes this one. Nothing is
     deleted: the old folders end up in ``replaced``, for the store's retention rules to expire.
     """
 
@@ -105,11 +129,16 @@ class GradeSwap:
     @classmethod
     def begin(cls, spark: SparkSession, layer: str) -> "GradeSwap":
         """Start a swap in a new folder beside the layer."""
+        cls.finish_pending(spark, layer)
+        layer = files.qualified(spark, layer)
+        return cls(layer, files.join(retired_folders(layer), uuid.uuid4().hex))
+
+    @classmethod
+    def finish_pending(cls, spark: SparkSession, layer: str) -> None:
+        """Complete a swap that was stopped, if there is one."""
         stopped = cls.pending(spark, layer)
         if stopped is not None:
             stopped._exchange(spark)
-        layer = files.qualified(spark, layer)
-        return cls(layer, files.join(f"{layer}_swaps", uuid.uuid4().hex))
 
     @classmethod
     def pending(cls, spark: SparkSession, layer: str) -> "GradeSwap | None":
@@ -124,10 +153,17 @@ class GradeSwap:
         """Where to write the new folders, with :func:`write_layer`."""
         return files.join(self.work, "staged")
 
-    def commit(self, spark: SparkSession, grades: Sequence[str | None]) -> None:
-        """Replace these grades by their staged folders. One without a staged folder goes."""
+    def outdated_grades(self, spark: SparkSession) -> list[str | None]:
+        """The grades whose old folders are still in the layer."""
+        moved = files.list_names(spark, files.join(self.work, "replaced"))
+        old = set(self.folders).difference(moved)
+        return [grade for grade, name in grade_folders(spark, self.layer).items() if name in old]
+
+    def commit(self, spark: SparkSession, grades: Sequence[str | None] | None = None) -> None:
+        """Replace these grades, or all, by their staged folders. One without a staged one goes."""
         known = grade_folders(spark, self.layer) | grade_folders(spark, self.staged)
-        swap = GradeSwap(self.layer, self.work, [known[g] for g in grades if g in known])
+        chosen = known.keys() if grades is None else known.keys() & set(grades)
+        swap = GradeSwap(self.layer, self.work, sorted(known[grade] for grade in chosen))
         files.create_text(spark, files.join(self.layer, _SWAP_FILE), json.dumps(asdict(swap)))
         swap._exchange(spark)
 

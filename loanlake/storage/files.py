@@ -4,7 +4,8 @@ import re
 import uuid
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # What Spark's ``binaryFile`` source returns. Without ``content`` it only lists, in parallel.
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -60,9 +61,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def list_recursively(spark: SparkSession, path: str) -> DataFrame:
-    """Every data file below a path that is not empty, as rows of ``LISTING_SCHEMA``."""
-    return spark.read.load(without_globs(str(path)), format="binaryFile", recursiveFileLookup=True)
+def list_recursively(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every data file below the paths that is not empty, as rows of ``LISTING_SCHEMA``."""
+    literal_paths = [without_globs(str(path)) for path in paths]
+    return spark.read.load(literal_paths, "binaryFile", LISTING_SCHEMA, recursiveFileLookup=True)
+
+
+def listing_digest() -> Column:
+    """An aggregate of a listing that changes when any file in it does."""
+    return F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
 
 
 def usage(spark: SparkSession, path: str) -> Usage:

@@ -1,7 +1,5 @@
 """The streaming jobs as queries: each replays input tables and returns its final stored result."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,10 +9,9 @@ from loanlake.operators.summary import gold_columns
 from loanlake.plans.stages import land_raw
 from loanlake.sources.layers import scan_layer
 from loanlake.sources.tables import deliveries_path, read_loans, read_updates
-from loanlake.storage import files
 from loanlake.storage.scratch import scratch_path
 from loanlake.streaming import change_feed, raw_files, summaries
-from loanlake.streaming.runner import catch_up, replay
+from loanlake.streaming.runner import batch_size, catch_up, replay
 from loanlake.streaming.upserts import UpsertTable
 
 BATCHES = 3
@@ -28,7 +25,7 @@ def stream_raw_to_processed(
     """The processed records after all delivered files have streamed through cleaning."""
     raw, processed = scratch_path(spark, "raw"), scratch_path(spark, "processed")
     land_raw(spark, deliveries_path(data_dir), raw)
-    files_per_batch = max(1, math.ceil(files.usage(spark, raw).files / batches))
+    files_per_batch = batch_size(spark, raw, batches)
     _run(spark, raw_files.clean_arriving_files(spark, raw, processed, files_per_batch))
     return raw_files.read_streamed_layer(spark, processed)
 

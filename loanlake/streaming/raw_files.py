@@ -3,57 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
 
-from loanlake.operators.cleaning import clean_each_loan, impute_interest_rate
-from loanlake.operators.records import typed_records
+from loanlake.operators.cleaning import clean_each_loan
+from loanlake.operators.records import whole_records
 from loanlake.rules import DEFAULT_RULES, Rules
+from loanlake.scale.stored import store
 from loanlake.schema import PROCESSED_RECORD_SCHEMA
-from loanlake.sources.csv_files import files_begun_by, read_text_files
-from loanlake.sources.layers import GRADE, balance_by_grade
-from loanlake.storage import files
-from loanlake.storage.journal import Journal
-from loanlake.streaming.runner import read_arrivals
-
-_BATCH = "batch"
+from loanlake.sources.csv_files import list_text_files, read_text_files, whole_file
+from loanlake.sources.layers import balance_by_grade
+from loanlake.sources.streamed_layer import StreamedLayer
+from loanlake.storage import files, scratch
+from loanlake.streaming.runner import FILES_PER_BATCH, read_arrivals
 
 
 def clean_arriving_files(
     spark: SparkSession,
     raw_path: str,
     processed_path: str,
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
     rules: Rules = DEFAULT_RULES,
 ) -> DataStreamWriter:
     """A job that adds the kept records of new raw files to a layer with one folder per grade.
 
     The stream carries only paths, because a record cannot be parsed without its file's header.
-    Each batch reads its files in parallel and writes folders of its own, which a replay replaces.
-    Missing rates are left to :func:`read_streamed_layer`, since their mean keeps moving.
+    When any part of a file arrives, the whole file is read, unless the layer already holds it in
+    its present version. Missing rates are filled on reading, since their mean keeps moving.
     """
-
-    def add_batch(arrivals: DataFrame, batch_id: int) -> None:
-        paths = files_begun_by(spark, [row.path for row in arrivals.collect()])
-        records = typed_records(read_text_files(spark, paths, raw_path), keep=())
-        cleaned = clean_each_loan(records, rules).withColumn(_BATCH, F.lit(batch_id).cast("long"))
-        writer = balance_by_grade(cleaned).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(processed_path), mode="overwrite", partitionBy=[GRADE, _BATCH])
-        _journal(spark, processed_path).append({"batch": batch_id})
+    layer = StreamedLayer(spark, processed_path)
+
+    def add_batch(arrivals: DataFrame, _batch_id: int) -> None:
+        announced = {path for (path,) in arrivals.select(whole_file(F.col("path"))).collect()}
+        present = list_text_files(spark, sorted(announced), raw_path)
+        known = layer.files().where("is_current")
+        with scratch.scope(spark):
+            new = store(present.join(known, ["file_name", "version"], "anti")).frame
+            if paths := [each.path for each in new.collect()]:
+                records = whole_records(read_text_files(spark, paths, raw_path))
+                layer.add(new, balance_by_grade(clean_each_loan(records, rules)))
 
     listing = read_arrivals(spark, raw_path, files.LISTING_SCHEMA, files_per_batch, "binaryFile")
     return listing.select("path").writeStream.foreachBatch(add_batch)
 
 
 def read_streamed_layer(spark: SparkSession, processed_path: str) -> DataFrame:
-    """The records of all finished batches, with missing rates set to the mean of all of them."""
-    entry = _journal(spark, processed_path).latest()
-    if entry is None:
-        return spark.createDataFrame([], PROCESSED_RECORD_SCHEMA)
-    with_batch = StructType([*PROCESSED_RECORD_SCHEMA, StructField(_BATCH, LongType())])
-    stored = spark.read.schema(with_batch).parquet(str(processed_path))
-    finished = stored.where(F.col(_BATCH) <= entry["batch"])
-    return impute_interest_rate(finished.select(*PROCESSED_RECORD_SCHEMA.names))
-
-
-def _journal(spark: SparkSession, processed_path: str) -> Journal:
-    return Journal(spark, files.join(processed_path, "_batches"))
+    """The cleaned records of all finished batches; none before the first."""
+    return StreamedLayer(spark, processed_path).read().select(*PROCESSED_RECORD_SCHEMA.names)

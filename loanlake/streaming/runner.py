@@ -15,6 +15,8 @@ from loanlake.operators.changes import arrival_cuts
 from loanlake.storage import files
 from loanlake.storage.scratch import scratch_path
 
+FILES_PER_BATCH = 1000
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _SETTINGS_LOCK = threading.Lock()
 
@@ -53,7 +55,7 @@ def read_arrivals(
     spark: SparkSession,
     folder: str,
     schema: StructType | str,
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
     file_format: str = "parquet",
 ) -> DataFrame:
     """The files that arrive anywhere below a folder, as a stream. Each must appear whole."""
@@ -77,8 +79,13 @@ def replay(rows: DataFrame, batches: int) -> DataFrame:
         rows.withColumn("arrival", arrival).write.parquet(folder, partitionBy="arrival")
     else:
         rows.write.parquet(folder)
-    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, rows.schema, math.ceil(file_count / batches))
+    return read_arrivals(spark, folder, rows.schema, batch_size(spark, folder, batches))
+
+
+def batch_size(spark: SparkSession, folder: str, batches: int) -> int:
+    """The files per batch with which a folder's backlog takes at least so many batches."""
+    backlog = files.list_recursively(spark, folder).count()
+    return min(max(math.ceil(backlog / batches), 1), FILES_PER_BATCH)
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from loanlake.operators.cleaning import kept_rows
 from loanlake.operators.summary import high_default_flag
 from loanlake.operators.totals import gold_from_totals, segment_totals
 from loanlake.rules import DEFAULT_RULES, Rules
-from loanlake.sources.layers import write_gold
+from loanlake.sources.layers import refresh_gold
 from loanlake.streaming.repeats import once_each
 from loanlake.streaming.upserts import UpsertTable
 
@@ -22,10 +22,10 @@ _UNTIL_MONDAY = "4 days"
 def publish_gold(
     loans: DataFrame, gold_path: str, rules: Rules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """A job that replaces the gold layer after each batch. Its state is one row per segment."""
+    """A job that refreshes the gold layer after each batch. Its state is one row per segment."""
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
-        write_gold(gold_from_totals(totals, rules), gold_path)
+        refresh_gold(gold_from_totals(totals, rules), gold_path)
 
     return segment_totals(loans, rules).writeStream.outputMode("complete").foreachBatch(publish)
 

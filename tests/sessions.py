@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.scale import settings
+from loanlake.storage import files
+from loanlake.storage.scratch import scratch_path
 
 # Small inputs take the paths of large ones: groups are split, keys salted, nothing broadcast.
 AS_IF_LARGE = {
@@ -21,6 +23,12 @@ MANY_PARTS = {
     "spark.sql.files.openCostInBytes": "1",
 }
 
+# Joins are shuffled, and tasks are neither merged nor split afterwards.
+SHUFFLE_AS_PLANNED = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 class Stop(Exception):
     """Stands for a crash in the middle of a job."""
@@ -47,3 +55,8 @@ def plan_of(rows: DataFrame) -> str:
     """The physical plan, with nothing abbreviated."""
     with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the scratch tables that the application holds."""
+    return set(files.list_names(spark, scratch_path(spark, "probe").rpartition("/")[0]))

@@ -4,20 +4,22 @@ import math
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
 from loanlake.functions.csv_fields import parse_as, split_fields
-from loanlake.operators.records import standardize_types
+from loanlake.operators.records import further_values, standardize_types, typed_records
 from loanlake.plans import stages
 from loanlake.plans.lake import Lake
 from loanlake.plans.quarantine import quarantine_records
 from loanlake.schema import RECORD_SCHEMA
 from loanlake.session import build_session
 from loanlake.sources.csv_files import list_csv_files, read_csv_files
+from loanlake.sources.layers import scan_layer
 from tests.books import HEADER, csv_files, csv_line, frame, numbered_lines, write_files
 from tests.compare import assert_same_rows
-from tests.sessions import MANY_PARTS, configured
+from tests.sessions import MANY_PARTS, configured, plan_of
 
 # Made-up files; the stray quotes, spaces and blank lines are deliberate.
 UNEVEN_FILES = {
@@ -64,7 +66,7 @@ def test_standardizing_adds_absent_columns_and_keeps_unknown_ones(spark):
 def test_schema_is_inferred_across_files(spark, tmp_path):
     contents = {"a.csv": ["id,Rate,note", "1,2,"], "b.csv": ["rate,ID,tag", "2.5,9999999999,x"]}
     records = stages.scan_raw_csv(spark, write_files(tmp_path, contents))
-    assert records.schema.simpleString() == "struct<id:bigint,rate:double,note:string,tag:string>"
+    assert records.schema.simpleString() == "struct<id:bigint,Rate:double,note:string,tag:string>"
     assert_same_rows(records, [(1, 2.0, None, None), (9999999999, 2.5, None, "x")])
 
 
@@ -82,6 +84,71 @@ def test_a_file_in_many_parts_and_splits_lands_byte_for_byte(spark, tmp_path):
     assert b"".join(part.read_bytes() for part in parts) == original
 
 
+@pytest.mark.parametrize("splitting", [{}, MANY_PARTS])
+def test_marks_and_windows_line_ends_land_unchanged_without_a_shuffle(spark, tmp_path, splitting):
+    lines = [f"\ufeff{line}" for line in (HEADER, *map(csv_line, range(60)))]
+    source, lake = tmp_path / "a.csv", Lake(spark, str(tmp_path / "lake"))
+    source.write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    with configured(spark, splitting):
+        assert "partitioning" not in plan_of(read_csv_files(spark, str(source)).in_stored_order())
+        described = lake.land(str(source))
+        assert_same_rows(described, [("a.csv", lines[0], 61, len("".join(lines).encode()))])
+        landed = read_csv_files(spark, lake.path("raw")).lines
+        assert_same_rows(landed, numbered_lines({"a.csv": lines}))
+        stages.land_raw(spark, lake.path("raw"), str(tmp_path / "copy"))
+    for layer in ("lake/raw", "copy"):
+        parts = sorted(tmp_path.glob(f"{layer}/*/part-*"))
+        assert (len(parts) > 1) == bool(splitting)
+        assert b"".join(part.read_bytes() for part in parts) == source.read_bytes()
+
+
+def test_a_marked_header_binds_alike_in_a_table_and_in_a_file(spark, tmp_path):
+    contents = {"a.csv": [f"\ufeff{HEADER}", csv_line(1)]}
+    routes = csv_files(spark, contents), read_csv_files(spark, write_files(tmp_path, contents))
+    assert [typed_records(route).first().loan_id for route in routes] == [1, 1]
+
+
+def test_a_file_that_changes_between_counting_and_reading_fails_the_job(spark, tmp_path):
+    lines = read_csv_files(spark, write_files(tmp_path, {"a.csv": ["head", "abc"]})).lines
+    write_files(tmp_path, {"a.csv": ["head", "a", "c"]})
+    with pytest.raises(PySparkException, match="changed while"):
+        lines.collect()
+
+
+def test_thousands_of_header_names_load_with_every_value_kept(spark, tmp_path):
+    names = {n: [f"Col {n}.{k}" for k in range(100)] for n in range(20)}
+    contents = {
+        f"{n}.csv": [",".join([HEADER, *own]), ",".join([csv_line(n), *map(str, range(100))])]
+        for n, own in names.items()
+    }
+    stages.build_processed(spark, write_files(tmp_path / "raw", contents), str(tmp_path / "out"))
+    values = further_values(scan_layer(spark, str(tmp_path / "out")), "loan_id")
+    expected = [(n, name, "int", k) for n, own in names.items() for k, name in enumerate(own)]
+    assert_same_rows(values.drop("double_value", "text_value"), expected)
+
+
+def test_further_columns_keep_their_spelling_and_their_declared_or_inferred_type(spark, tmp_path):
+    contents = {
+        "a.csv": ["person_age,Score,Branch,BRANCH,Fee", "30, 7 , x ,y,1", "5,8,,,1.5", "31,,,,"],
+        "b.csv": ["person_age,score,fee", "40,high,9999999999"],
+    }
+    raw, out = write_files(tmp_path / "raw", contents), str(tmp_path / "out")
+    stages.build_processed(spark, raw, out, declared=StructType.fromDDL("SCORE smallint"))
+    layer = scan_layer(spark, out)
+    assert dict(layer.dtypes)["SCORE"] == "smallint"
+    assert_same_rows(layer.select("person_age", "SCORE"), [(30, 7), (31, None), (40, None)])
+    assert_same_rows(
+        further_values(layer, "file_name", "line_no"),
+        [
+            ("a.csv", 2, "Branch", "string", None, None, " x "),
+            ("a.csv", 2, "Fee", "double", None, 1.0, None),
+            ("b.csv", 2, "fee", "bigint", 9999999999, None, None),
+        ],
+    )
+    with pytest.raises(ValueError, match="risk_bucket"):
+        stages.build_processed(spark, raw, out, declared=StructType.fromDDL("Risk_Bucket string"))
+
+
 def test_lines_are_never_misnumbered_by_a_change_of_input_splits(spark, tmp_path):
     lines = read_csv_files(spark, write_files(tmp_path, UNEVEN_FILES)).lines
     assert lines.sparkSession is spark
