@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 _UNITS_PER_ONE = 10_000
 _INFINITY = "double('infinity')"
 
-# A larger value would swamp the sum of units, so all of it counts as rest.
+# A larger value could overflow the sum of wholes, so all of it counts as rest.
 _LARGEST_IN_UNITS = "1e9"
 
 
@@ -43,14 +43,15 @@ class ExactSum(NamedTuple):
 
     Attributes:
         values: How many non-null values there are.
-        units: Their whole ten-thousandths. Doubles add these exactly up to 2^53, and unlike
-            integers they do not overflow beyond.
-        rest: What the units leave over; exactly 0 for values with up to four decimals.
+        wholes: Their whole parts, as a long.
+        units: Their further ten-thousandths, as a long. It has room for 9e14 values.
+        rest: What these leave over; exactly 0 for values with up to four decimals.
         above: How many are NaN or positive infinity.
         below: How many are NaN or negative infinity.
     """
 
     values: str
+    wholes: str
     units: str
     rest: str
     above: str
@@ -59,10 +60,12 @@ class ExactSum(NamedTuple):
     @classmethod
     def of(cls, column: str) -> "ExactSum":
         """The parts of a single value; all are 0 for null."""
-        units = f"if(abs({column}) < {_LARGEST_IN_UNITS}, rint({column} * {_UNITS_PER_ONE}), 0)"
+        scaled = f"bigint(rint({column} * {_UNITS_PER_ONE}))"
+        units = f"if(abs({column}) < {_LARGEST_IN_UNITS}, {scaled}, 0)"
         return cls(
             values=f"int({column} IS NOT NULL)",
-            units=units,
+            wholes=f"({units} DIV {_UNITS_PER_ONE})",
+            units=f"({units} % {_UNITS_PER_ONE})",
             rest=f"if(abs({column}) < {_INFINITY}, {column} - {units} / {_UNITS_PER_ONE}, 0)",
             above=f"if({column} >= {_INFINITY}, 1, 0)",
             below=f"if(-{column} >= {_INFINITY}, 1, 0)",
@@ -92,12 +95,13 @@ class ExactSum(NamedTuple):
 
     def mean(self) -> Column:
         """The unrounded mean; null without values."""
-        in_units = f"try_divide({self.units}, {self.values} * {_UNITS_PER_ONE})"
+        all_units = f"{self.wholes} * {_UNITS_PER_ONE}D + {self.units}"
+        in_units = f"try_divide({all_units}, {self.values} * {_UNITS_PER_ONE}D)"
         return F.expr(f"{in_units} + try_divide({self._beyond_units()}, {self.values})")
 
     def rounded_mean(self, places: int) -> Column:
-        """The mean, rounded half away from zero. Doubles take over where decimals run out."""
-        in_units = f"try_cast({self.units} AS DECIMAL(17, 0)) / {_UNITS_PER_ONE}"
+        """The mean, rounded half away from zero. Only huge and infinite values go by doubles."""
+        in_units = f"{self.wholes} + {self.units} * {1 / _UNITS_PER_ONE:.4f}BD"
         total = f"{in_units} + try_cast({self._beyond_units()} AS DECIMAL(25, 12))"
         exact = rounded_quotient(total, self.values, places)
         return F.coalesce(exact, F.round(self.mean(), places))

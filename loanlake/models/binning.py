@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.bands import band_names
-from loanlake.scale.ranks import first_rows_per_group
 
 NUMERIC_ATTRIBUTES = (
     "person_age",
@@ -22,10 +21,12 @@ NUMERIC_ATTRIBUTES = (
 TEXT_ATTRIBUTES = ("loan_grade", "loan_intent", "housing")
 ATTRIBUTES = (*NUMERIC_ATTRIBUTES, *TEXT_ATTRIBUTES)
 
+LEAST_LEVEL_SHARE = 0.0005
+
 
 @dataclass(frozen=True)
 class Bins:
-    """Bands of a number or the common values of a text. Bin 0 takes null and all other text."""
+    """Bands of a number or the supported values of a text. Bin 0 takes null and all other text."""
 
     column: str
     edges: Sequence[float] | None = None
@@ -49,16 +50,23 @@ class Bins:
         return ["not stated or unusual", *self.levels]
 
 
-def learn_bins(loans: DataFrame, most_bins: int) -> dict[str, Bins]:
-    """Bands of about equal size for each number, and the commonest values of each text."""
+def learn_bins(
+    loans: DataFrame, most_bands: int, least_share: float = LEAST_LEVEL_SHARE
+) -> dict[str, Bins]:
+    """Bands of about equal size for each number, and a bin for each text value with support.
+
+    Args:
+        least_share: The share of the loans with any value that a text value needs.
+    """
     histograms = _coarse_histograms(loans)
-    bins = {name: Bins(name, _even_edges(found, most_bins)) for name, found in histograms.items()}
+    bins = {name: Bins(name, _even_edges(found, most_bands)) for name, found in histograms.items()}
 
-    counts = loans.unpivot([], TEXT_ATTRIBUTES, "name", "level").dropna().groupBy("name", "level")
-    order = [F.desc("count"), F.asc("level")]
-    common = first_rows_per_group(counts.count(), ["name"], order, most_bins, "rank").collect()
+    values = loans.unpivot([], TEXT_ATTRIBUTES, "name", "level").dropna()
+    counts = values.groupBy("name", "level").count()
+    needed = counts.groupBy("name").agg((F.sum("count") * least_share).alias("needed"))
+    supported = counts.join(F.broadcast(needed), "name").where("count >= needed").collect()
     for name in TEXT_ATTRIBUTES:
-        bins[name] = Bins(name, levels=sorted(row.level for row in common if row.name == name))
+        bins[name] = Bins(name, levels=sorted(row.level for row in supported if row.name == name))
     return bins
 
 
@@ -80,11 +88,13 @@ def _coarse_histograms(loans: DataFrame) -> dict[str, Counter]:
     """How often each numeric attribute takes each value, rounded to two significant digits.
 
     Only a few thousand such values exist. Unlike a quantile sketch, exact counts of them give the
-    same edges under any partitioning, and the edges are round numbers.
+    same edges under any partitioning, and the edges are round numbers. Values beyond 1e12, and
+    NaN, count as that, and so towards the end bins in which they fall.
     """
     cells = (
         loans.unpivot([], NUMERIC_ATTRIBUTES, "name", "value")
-        .where("abs(value) < 1e12")
+        .dropna()
+        .withColumn("value", F.expr("greatest(least(value, 1e12), -1e12)"))
         .selectExpr("*", "greatest(floor(log10(abs(value))) - 1, -6) AS exponent")
         .groupBy("name", F.expr("int(rint(value / power(10, exponent)))"), "exponent")
         .count()

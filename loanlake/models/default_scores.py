@@ -40,7 +40,7 @@ def holdout_quality(scored: DataFrame) -> dict[str, float | None]:
     """How well the scores rank and match the defaults outside training, and grade alone does."""
     held_out = grade_sort_key(scored.where(~F.col("in_training") & has_outcome()))
     probability = F.col("default_probability")
-    scores = {"model": F.rint(probability * 10_000), "grade": F.col("grade_sort")}
+    scores = {"model": probability, "grade": F.col("grade_sort")}
     quality = held_out.agg(
         F.count("*").alias("loans"),
         F.avg("loan_status").alias("default_share"),

@@ -1,8 +1,8 @@
 """Short rules that find loans which default more often than their segments suggest.
 
-A beam search grows rules one condition at a time on two thirds of the loans. Each step is one
-scan that builds a histogram per rule and attribute, from which all refinements are judged. The
-other third never influences the search and shows whether a rule holds up.
+The search grows the best rule of every set of attributes, one condition at a time, on two thirds
+of the loans. Each step is one scan that builds a histogram per rule and attribute, from which all
+refinements are judged. The other third never influences the search and shows if a rule holds up.
 """
 
 import math
@@ -23,12 +23,11 @@ from loanlake.scale.joins import lookup
 from loanlake.scale.stored import store
 from loanlake.schema import SEGMENT_KEYS
 
-_MOST_BINS = 20
-_BEAM_WIDTH = 12
+_MOST_BANDS = 20
 _HOLDOUT_SHARE = 1 / 3
 
-# Which candidates a loan meets is kept in the bits of one long.
-_MOST_CANDIDATES = 63
+# Which candidates a loan meets is kept in an array of longs, with this many bits used in each.
+_MASK_BITS = 63
 
 # In standard deviations: the excess of defaults that a rule needs, that each further condition
 # must add within its rule, and that confirms a rule on the held-out loans.
@@ -85,14 +84,14 @@ def discover_risk_segments(
         "is_held_out", uniform_draw("loan_id", seed=seed) < _HOLDOUT_SHARE
     )
     searched = ~F.col("is_held_out")
-    bins = learn_bins(book.where(searched), _MOST_BINS)
+    bins = learn_bins(book.where(searched), _MOST_BANDS)
     tallied = with_bins(_with_tallies(book, book.where(searched)), bins)
     binned = store(tallied.drop("loan_id", "risk_bucket", *ATTRIBUTES)).frame
 
-    candidates = _beam_search(
+    candidates = _candidate_rules(
         binned.where(searched), bins, most_conditions, fewest_loans, largest_share
     )
-    overlaps = store(_tally_overlaps(binned, candidates)).frame
+    overlaps = store(_tally_overlaps(binned, candidates, bins)).frame
     chosen = _distinct_rules(overlaps.where(searched), len(candidates), fewest_loans)
     return _describe(overlaps, {number: candidates[number] for number in chosen})
 
@@ -112,7 +111,7 @@ def _with_tallies(book: DataFrame, searched: DataFrame) -> DataFrame:
     return joined.withColumns(tally._asdict())
 
 
-def _beam_search(
+def _candidate_rules(
     loans: DataFrame,
     bins: dict[str, Bins],
     most_conditions: int,
@@ -125,14 +124,14 @@ def _beam_search(
     while beam and len(beam[0]) < most_conditions:
         refined = [
             (rule, tally)
-            for parent, histograms in zip(beam, _histograms(loans, beam))
+            for parent, histograms in zip(beam, _histograms(loans, beam, bins))
             for rule, tally in _refinements(parent, histograms, bins)
             if tally.loans >= fewest_loans
         ]
         found += refined
-        beam = _strongest(refined)[:_BEAM_WIDTH]
+        beam = _strongest(refined)
     most_loans = largest_share * loans.count()
-    return _strongest([each for each in found if each[1].loans <= most_loans])[:_MOST_CANDIDATES]
+    return _strongest([each for each in found if each[1].loans <= most_loans])
 
 
 def _strongest(rules: list[tuple[Rule, Tally]]) -> list[Rule]:
@@ -143,9 +142,10 @@ def _strongest(rules: list[tuple[Rule, Tally]]) -> list[Rule]:
     return list(best.values())
 
 
-def _histograms(loans: DataFrame, rules: Sequence[Rule]) -> np.ndarray:
+def _histograms(loans: DataFrame, rules: Sequence[Rule], bins: dict[str, Bins]) -> np.ndarray:
     """The tally of the loans that meet a rule, by rule, attribute and bin."""
-    shape = len(rules), len(ATTRIBUTES), _MOST_BINS + 1, len(Tally._fields)
+    most_bins = max(len(each.names) for each in bins.values())
+    shape = len(rules), len(ATTRIBUTES), most_bins, len(Tally._fields)
     ranges = [[(ATTRIBUTES.index(c.attribute), c.first_bin, c.last_bin) for c in r] for r in rules]
 
     def summarize(batch: np.ndarray) -> np.ndarray:
@@ -186,21 +186,30 @@ def _conditions(bins: Bins) -> Iterator[Condition]:
         yield Condition(name, number + 1, len(bins.edges) + 1, f"{name} >= {edge:.15g}")
 
 
-def _tally_overlaps(loans: DataFrame, candidates: Sequence[Rule]) -> DataFrame:
+def _tally_overlaps(
+    loans: DataFrame, candidates: Sequence[Rule], bins: dict[str, Bins]
+) -> DataFrame:
     """One tally for each set of candidates that some loan ``meets``, a bit per candidate."""
 
-    def allowing(attribute: str, number: int) -> int:
+    def allowing(rules: Sequence[Rule], attribute: str, number: int) -> int:
         return sum(
             2**bit
-            for bit, rule in enumerate(candidates)
+            for bit, rule in enumerate(rules)
             if all(c.first_bin <= number <= c.last_bin for c in rule if c.attribute == attribute)
         )
 
-    meets = F.lit(-1).cast("long")
-    for name in ATTRIBUTES:
-        by_bin = ", ".join(f"{allowing(name, number)}L" for number in range(_MOST_BINS + 1))
-        meets = meets.bitwiseAND(F.get(F.expr(f"array({by_bin})"), f"{name}_bin"))
-    return loans.groupBy("is_held_out", meets.alias("meets")).agg(*_summed())
+    def allowed_by(rules: Sequence[Rule], name: str) -> str:
+        by_bin = (f"{allowing(rules, name, number)}L" for number in range(len(bins[name].names)))
+        return f"get(array({', '.join(by_bin)}), {name}_bin)"
+
+    groups = (candidates[at : at + _MASK_BITS] for at in range(0, len(candidates) + 1, _MASK_BITS))
+    masks = (F.expr(" & ".join(allowed_by(rules, name) for name in bins)) for rules in groups)
+    return loans.groupBy("is_held_out", F.array(*masks).alias("meets")).agg(*_summed())
+
+
+def _meets(candidate: int | str) -> Column:
+    mask = f"meets[int({candidate} DIV {_MASK_BITS})]"
+    return F.expr(f"getbit({mask}, {candidate} % {_MASK_BITS}) = 1")
 
 
 def _distinct_rules(overlaps: DataFrame, candidates: int, fewest_loans: int) -> list[int]:
@@ -216,7 +225,7 @@ def _distinct_rules(overlaps: DataFrame, candidates: int, fewest_loans: int) ->
         remaining = [number for deficit, number in scored if -deficit >= _SIGNIFICANT]
         if remaining:
             chosen.append(remaining.pop(0))
-            overlaps = overlaps.where(F.getbit("meets", F.lit(chosen[-1])) == 0)
+            overlaps = overlaps.where(~_meets(chosen[-1]))
     return chosen
 
 
@@ -227,7 +236,7 @@ def _summed() -> list[Column]:
 def _per_candidate(overlaps: DataFrame, numbers: Sequence[int]) -> DataFrame:
     """Each tally once for every listed ``candidate`` that it meets, with that one's ``place``."""
     listed = F.posexplode(F.lit(list(numbers)).cast("array<int>")).alias("place", "candidate")
-    return overlaps.select("*", listed).where(F.getbit("meets", "candidate") == 1)
+    return overlaps.select("*", listed).where(_meets("candidate"))
 
 
 def _describe(overlaps: DataFrame, rules: dict[int, Rule]) -> DataFrame:

@@ -32,6 +32,7 @@ def impute_rates(loans: DataFrame) -> DataFrame:
 
     The loans are split into two halves, and each half is predicted by a regression on the other.
     No prediction has thus seen its own rate, and the errors are those to expect on missing rates.
+    A loan without a rate has none to see, and is predicted from both halves together.
     """
     rate, half = F.col("loan_int_rate"), F.col("half")
     features = _features() | _indicators("loan_grade", GRADES)
@@ -42,14 +43,20 @@ def impute_rates(loans: DataFrame) -> DataFrame:
     plausible = F.when(half == 0, _is_plausible(medians[0])).otherwise(_is_plausible(medians[1]))
     halves = moments_by_group(book.where(plausible), half, 2, [*features, "loan_int_rate"])
 
-    def learned_from(number: int) -> Column:
-        if number not in halves:
+    def learned_from(*numbers: int) -> Column:
+        found = [halves[number] for number in numbers if number in halves]
+        if not found:
             return F.lit(0.0 if rated else None).cast("double")
-        scatter, mean = halves[number].scatter, halves[number].mean
+        moments = reduce(add, found)
+        scatter, mean = moments.scatter, moments.mean
         slopes = _solve(scatter[:-1, :-1], scatter[:-1, -1])
         return weighted_sum(features, slopes, mean[-1] - slopes @ mean[:-1])
 
-    predicted = F.when(half == 0, learned_from(1)).otherwise(learned_from(0))
+    predicted = (
+        F.when(rate.isNull(), learned_from(0, 1))
+        .when(half == 0, learned_from(1))
+        .otherwise(learned_from(0))
+    )
     return book.select(
         "loan_id", rate.alias("reported_rate"), predicted.alias("predicted_rate")
     ).withColumn("filled_rate", F.coalesce("reported_rate", "predicted_rate"))

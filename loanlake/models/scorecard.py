@@ -23,7 +23,7 @@ from loanlake.scale.stored import store
 # The same debt burden weighs differently on tenants and owners, so this pair also scores jointly.
 _JOINT_ROWS, _JOINT_COLUMNS = "housing", "loan_percent_income"
 
-_MOST_BINS = 16
+_MOST_BANDS = 16
 
 # The weight of the prior that pulls the points of thinly populated bins towards 0.
 _SHRINKAGE = 8.0
@@ -65,7 +65,7 @@ class Scorecard:
     @classmethod
     def fit(cls, training: DataFrame) -> "Scorecard":
         """Learn from loans with a status of 0 or 1."""
-        bins = learn_bins(training, _MOST_BINS)
+        bins = learn_bins(training, _MOST_BANDS)
         sizes = {name: len(each.names) for name, each in bins.items()}
         needed = ("loan_status", *(f"{name}_bin" for name in (*bins, "joint")))
         binned = store(_with_bins(training, bins).select(*needed)).frame

@@ -1,48 +1,101 @@
-"""A multiplicative model of defaults: one factor each for grade, risk bucket and purpose."""
+"""A multiplicative model of defaults: one factor each for grade, risk bucket and purpose.
+
+Fitted and actual defaults have the same sum in every grade, bucket and purpose. That is a Poisson
+regression, whose sufficient statistics are the two counts per segment.
+"""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanlake.analytics.risk import default_counts
 from loanlake.models.newton import Evaluation, minimize
-from loanlake.scale.stored import collect_at_most, store
+from loanlake.scale.joins import lookup
+from loanlake.scale.stored import Stored, store
 from loanlake.schema import SEGMENT_KEYS
+from loanlake.storage import scratch
 
-_MOST_SEGMENTS = 100_000
+# Up to this many segments, solving the equations directly saves dozens of tiny Spark jobs.
+_MOST_SOLVED_DIRECTLY = 500
 
-Level = tuple[str, str | None]
+# Sweeps end when none moves any margin by more than this share.
+_TOLERANCE = 1e-7
 
 
 def fit_segment_risk_factors(loans: DataFrame) -> DataFrame:
-    """Each segment's defaults against those that its three factors explain.
+    """Each segment's defaults against those that its three factors explain."""
+    segments = store(default_counts(loans, *SEGMENT_KEYS))
+    is_tiny = segments.row_count <= _MOST_SOLVED_DIRECTLY and segments.fits_broadcast()
+    fitted = _solve_directly(segments.frame) if is_tiny else _fit_proportionally(segments.frame)
+    return fitted.withColumn("actual_to_fitted", F.try_divide("default_count", "fitted_defaults"))
+
+
+def _fit_proportionally(segments: DataFrame) -> DataFrame:
+    """Scale the segments to each margin in turn until all hold. Nothing is collected.
+
+    Where a fitted value tends to 0, plain sweeps would take millions of passes. So each sweep first
+    repeats the whole ``step`` of the one before, unless that step has overshot.
+    """
+    start = segments.withColumns({"log_fitted": F.log("loan_count"), "step": F.lit(0.0)})
+    state, moved, overshot = _sweep(start, momentum=0)
+    while moved > _TOLERANCE:
+        previous = state
+        state, moved, overshot = _sweep(state.frame, momentum=0 if overshot else 1)
+        previous.release()
+    fitted = F.zeroifnull(F.exp("log_fitted")).alias("fitted_defaults")
+    return state.frame.select(*segments.columns, fitted)
+
 
-    Fitted and actual defaults have the same sum in every grade, bucket and purpose. That is a
-    Poisson regression, whose sufficient statistics are the two counts per segment.
+def _sweep(state: DataFrame, momentum: int) -> tuple[Stored, float, bool]:
+    """The next state, the largest log of any factor on the way, and whether the step overshot.
+
+    ``log_fitted`` is null for a fitted value of 0, as in a level without defaults.
     """
-    segments = store(default_counts(loans, *SEGMENT_KEYS)).frame
-    factors = _fit_factors(collect_at_most(segments, _MOST_SEGMENTS, "segments"))
-    fitted = F.col("loan_count").cast("double")
-    for key in SEGMENT_KEYS:
-        fitted *= _factor_of(key, factors)
-    return segments.withColumn("fitted_defaults", fitted).withColumn(
-        "actual_to_fitted", F.try_divide("default_count", "fitted_defaults")
+    log_fitted, corrections = F.col("log_fitted"), []
+    rows = state.withColumns({"was": log_fitted, "log_fitted": log_fitted + momentum * state.step})
+    with scratch.scope(state.sparkSession) as kept:
+        for key in SEGMENT_KEYS:
+            ratio = F.try_divide(F.sum("default_count"), F.sum(F.exp(log_fitted)))
+            factors = rows.groupBy(key).agg(F.log(ratio).alias("log_factor"))
+            corrections.append(Observation())
+            factors = factors.observe(corrections[-1], F.max(F.abs("log_factor")).alias("most"))
+            rows = lookup(rows, factors, [key], match_nulls=True)
+            rows = rows.withColumn("log_fitted", log_fitted + rows.log_factor).drop("log_factor")
+        rows = rows.withColumn("step", log_fitted - F.col("was")).drop("was")
+        slope = F.sum((F.exp(log_fitted) - F.col("default_count")) * F.col("step")).alias("slope")
+        swept = store(rows.observe(at_end := Observation(), slope))
+        kept.add(swept.path)
+    if not swept.row_count:
+        return swept, 0.0, False
+    return swept, max(each.get["most"] or 0 for each in corrections), (at_end.get["slope"] or 0) > 0
+
+
+def _solve_directly(segments: DataFrame) -> DataFrame:
+    """The same fitted values, by Newton's method."""
+    table = segments.toArrow()
+    loans, defaults = (table[name].to_numpy() for name in ("loan_count", "default_count"))
+    names = [[f"{key}={value!r}" for value in table[key].to_pylist()] for key in SEGMENT_KEYS]
+    levels = np.array(names, dtype=object).T
+    at_risk = np.isin(levels, levels[defaults > 0]).all(axis=1)
+    fitted = np.zeros(len(table))
+    if at_risk.any():
+        numbered = np.unique(levels[at_risk], return_inverse=True)[1].reshape(-1, len(names))
+        fitted[at_risk] = _poisson_fit(numbered, loans[at_risk], defaults[at_risk])
+    return segments.sparkSession.createDataFrame(
+        table.append_column("fitted_defaults", pa.array(fitted))
     )
 
 
-def _fit_factors(segments: list[Row]) -> dict[Level, float]:
-    """The factor of every level that has defaults."""
-    at_risk = ((key, row[key]) for row in segments if row.default_count for key in SEGMENT_KEYS)
-    number = {level: index for index, level in enumerate(dict.fromkeys(at_risk))}
-    fitted_rows = [row for row in segments if all((k, row[k]) in number for k in SEGMENT_KEYS)]
-    if not fitted_rows:
-        return {}
-    levels = np.array([[number[key, row[key]] for key in SEGMENT_KEYS] for row in fitted_rows])
-    loans, defaults = np.array([(row.loan_count, row.default_count) for row in fitted_rows]).T
+def _poisson_fit(levels: np.ndarray, loans: np.ndarray, defaults: np.ndarray) -> np.ndarray:
+    size = levels.max() + 1
+
+    def fitted_by(log_factors: np.ndarray) -> np.ndarray:
+        return loans * np.exp(log_factors[levels].sum(axis=1))
 
     def evaluate(log_factors: np.ndarray) -> Evaluation:
-        fitted = loans * np.exp(log_factors[levels].sum(axis=1))
-        gradient, hessian = np.zeros(len(number)), np.zeros((len(number), len(number)))
+        fitted = fitted_by(log_factors)
+        gradient, hessian = np.zeros(size), np.zeros((size, size))
         np.add.at(gradient, levels, (fitted - defaults)[:, None])
         np.add.at(hessian, (levels[:, :, None], levels[:, None, :]), fitted[:, None, None])
         log_ratios = np.log(np.where(defaults > 0, fitted, 1) / np.maximum(defaults, 1))
@@ -50,11 +103,4 @@ def _fit_factors(segments: list[Row]) -> dict[Level, float]:
         return Evaluation(deviance, gradient, hessian)
 
     even_start = np.log(defaults.sum() / loans.sum()) / len(SEGMENT_KEYS)
-    return dict(zip(number, np.exp(minimize(evaluate, np.full(len(number), even_start))).tolist()))
-
-
-def _factor_of(key: str, factors: dict[Level, float]) -> Column:
-    named = {value: f for (of, value), f in factors.items() if of == key and value is not None}
-    by_value = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit([*named.values()]))
-    factor = F.when(F.isnull(key), factors.get((key, None))).otherwise(by_value[F.col(key)])
-    return F.coalesce(factor, F.lit(0.0))
+    return fitted_by(minimize(evaluate, np.full(size, even_start)))

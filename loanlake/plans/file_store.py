@@ -11,15 +11,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loanlake.operators.records import SOURCE_COLUMNS, typed_records
 from loanlake.scale.joins import lookup
 from loanlake.scale.ordered import OrderedGroups
-from loanlake.scale.stored import store
+from loanlake.scale.stored import in_pages, store
 from loanlake.schema import LINES_SCHEMA, RECORD_SCHEMA
 from loanlake.sources.csv_files import CsvFiles, list_csv_files, read_csv_files
-from loanlake.storage import files
+from loanlake.storage import files, scratch
 from loanlake.storage.journal import Journal
 from loanlake.storage.parquet import replace_table
 
 log = logging.getLogger(__name__)
 
+FILES_PER_RUN = 5000
+
 _FILES_SCHEMA = StructType(
     [StructField(name, StringType()) for name in ("file_name", "digest", "outcome", "copy_of")]
 )
@@ -33,7 +35,7 @@ class FileStore:
     spark: SparkSession
     root: str
 
-    def load(self, source: str, files_per_run: int = 5000) -> int:
+    def load(self, source: str, files_per_run: int = FILES_PER_RUN) -> int:
         """Take in the source's files that have not been seen before, and return how many.
 
         Only those files are read, in the order of their names. One whose lines equal those of an
@@ -41,13 +43,12 @@ class FileStore:
         so that a stop loses the work of only one.
         """
         pending = list_csv_files(self.spark, source).join(self.files(), "file_name", "anti")
-        in_order = store(pending).frame.orderBy("file_name")
-        taken = 0
-        while chosen := in_order.take(files_per_run):
-            self._run(read_csv_files(self.spark, source, only=chosen))
-            taken += len(chosen)
-            in_order = in_order.where(F.col("file_name") > chosen[-1].file_name)
-        return taken
+        backlog = store(pending)
+        for chosen in in_pages(backlog.frame, "file_name", files_per_run):
+            with scratch.scope(self.spark):
+                self._run(read_csv_files(self.spark, source, only=chosen))
+        backlog.release()
+        return backlog.row_count
 
     def files(self) -> DataFrame:
         """Every file seen so far, with its digest, its outcome and the file that it copies."""

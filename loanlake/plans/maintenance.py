@@ -1,7 +1,6 @@
 """Upkeep of a stored layer, one grade folder at a time: backfills and compaction."""
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -14,7 +13,7 @@ from loanlake.functions.measures import total_loan_amount
 from loanlake.operators.cleaning import clean_loans
 from loanlake.rules import DEFAULT_RULES, Rules
 from loanlake.scale.joins import join_on
-from loanlake.scale.stored import collect_at_most, store
+from loanlake.scale.stored import in_pages, store
 from loanlake.sources.layers import (
     GRADE,
     GradeSwap,
@@ -30,7 +29,7 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_MOST_GRADES = 10_000
+GRADES_PER_PASS = 500
 
 
 class CompactionError(RuntimeError):
@@ -41,11 +40,13 @@ def rebuild_grade(loans: DataFrame, path: str, grade: str, rules: Rules = DEFAUL
     """Replace one grade of the processed layer from the full book; returns its new row count.
 
     Missing rates take the mean of the whole book, not of the grade. No other folder is touched.
+    Columns of the layer that the book lacks become null.
     """
     spark = loans.sparkSession
-    columns = scan_layer(spark, path).columns
+    layout = scan_layer(spark, path).limit(0)
     swap = GradeSwap.begin(spark, path)
-    rebuilt = clean_loans(loans, rules).where(F.col(GRADE) == grade).select(*columns)
+    cleaned = clean_loans(loans, rules).where(F.col(GRADE) == grade)
+    rebuilt = layout.unionByName(cleaned, allowMissingColumns=True).to(layout.schema)
     row_count = write_processed(rebuilt, swap.staged)
     swap.commit(spark, [grade])
     log.info("rebuilt grade %s with %d rows", grade, row_count)
@@ -62,7 +63,10 @@ def grade_totals(layer: DataFrame) -> DataFrame:
 
 
 def compact_layer(
-    spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    grades_per_pass: int = GRADES_PER_PASS,
 ) -> DataFrame:
     """Rewrite the grades that have more files than their size calls for.
 
@@ -72,15 +76,17 @@ def compact_layer(
     Returns:
         Per grade, its rows and principal afterwards, and its files before and after.
     """
-    swap = GradeSwap.begin(spark, path)
-    layer = scan_layer(spark, path)
+    GradeSwap.finish_pending(spark, path)
     before = store(data_files(spark, path)).frame
-    wanted = {
-        row[GRADE]: file_count
-        for row in collect_at_most(before, _MOST_GRADES, "grade folders")
-        if (file_count := max(1, math.ceil(row.bytes / target_bytes))) < row.files
-    }
-    if wanted:
+    fragmented = before.withColumns(
+        {
+            "wanted": F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1)),
+            "name": F.coalesce(GRADE, F.lit("")),
+        }
+    ).where("wanted < files")
+    for page in in_pages(fragmented, "name", grades_per_pass):
+        wanted = {row[GRADE]: row.wanted for row in page}
+        swap, layer = GradeSwap.begin(spark, path), scan_layer(spark, path)
         write_layer(_task_per_file(layer, wanted), swap.staged)
         _check_row_counts(layer, scan_layer(spark, swap.staged), list(wanted))
         swap.commit(spark, list(wanted))

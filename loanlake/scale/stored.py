@@ -1,10 +1,11 @@
 """Intermediate results that are computed once, measured, and safe from executor loss."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import wraps
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from loanlake.scale import settings
 from loanlake.storage import files, scratch
@@ -69,9 +70,28 @@ def stored_result(step: Callable[..., DataFrame]) -> Callable[..., Stored]:
     return run
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a result that should be small, and fail rather than truncate it if it is not."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"more than {limit:,} {what}")
-    return fetched
+def store_apart(rows: DataFrame, column: str, names: Sequence[str]) -> dict[str, Stored]:
+    """Like :func:`store`, but with a table of its own size for each plain name in a column."""
+    spark = rows.sparkSession
+    path = scratch.scratch_path(spark, "step")
+    replace_table(rows, path, partition_by=[column])
+    whole = spark.read.schema(rows.schema).parquet(path)
+    counts = dict(whole.groupBy(column).count().collect())
+    return {
+        name: Stored(
+            whole.where(F.col(column) == name).drop(column),
+            counts.get(name, 0),
+            files.join(path, f"{column}={name}"),
+        )
+        for name in names
+    }
+
+
+def in_pages(rows: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
+    """Fetch any number of rows, so many at a time, in the order of a unique, non-null key."""
+    remaining = rows
+    while page := remaining.orderBy(key).take(size):
+        yield page
+        if len(page) < size:
+            return
+        remaining = rows.where(F.col(key) > page[-1][key])

@@ -10,6 +10,7 @@ from loanlake.sources.export import export_gold_csv
 from loanlake.sources.layers import (
     IncompleteLayerError,
     grade_folders,
+    refresh_gold,
     scan_layer,
     write_gold,
     write_layer,
@@ -126,6 +127,28 @@ def test_compaction_merges_small_grades_and_splits_large_ones(spark, tmp_path):
     assert file_states(tmp_path) == compacted
 
 
+def test_compaction_works_through_any_number_of_grades_in_passes(spark, tmp_path):
+    layer, grades = str(tmp_path / "processed"), [None, "A", "B", "C", "D"]
+    write_layer(cleaned(spark, grades * 16).repartition(2, "loan_id"), layer)
+    report = compact_layer(spark, layer, grades_per_pass=2)
+    assert_same_rows(report, [(grade, 16, 80_000, 2, 1) for grade in grades])
+
+
+def test_refreshed_gold_is_wholly_old_or_wholly_new_after_any_stop(spark, tmp_path, monkeypatch):
+    def totals() -> set:
+        return {(row.loan_grade, row.total_loans) for row in scan_layer(spark, layer).collect()}
+
+    def read_after_each_step(session, source, target):
+        rename(session, source, target)
+        seen.append(totals())
+
+    layer, rename, seen = str(tmp_path / "gold"), files.rename, []
+    refresh_gold(summarize_book(cleaned(spark, "AB")), layer)
+    monkeypatch.setattr(files, "rename", read_after_each_step)
+    refresh_gold(summarize_book(cleaned(spark, "BBC")), layer)
+    assert seen == [{("A", 1), ("B", 1)}] + [{("B", 2), ("C", 1)}] * 7
+
+
 def test_compaction_keeps_the_old_files_if_rows_went_missing(spark, tmp_path, monkeypatch):
     layer = tmp_path / "processed"
     fragmented_layer(spark, layer)

@@ -8,17 +8,27 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from loanlake.models import default_odds, default_scores, pricing, profiles, queries
-from loanlake.models.binning import Bins
+from loanlake.models import (
+    default_odds,
+    default_scores,
+    pockets,
+    pricing,
+    profiles,
+    queries,
+    segment_factors,
+)
+from loanlake.models.binning import Bins, learn_bins
 from loanlake.models.pockets import discover_risk_segments
 from loanlake.models.scorecard import Scorecard
 from loanlake.models.segment_factors import fit_segment_risk_factors
 from loanlake.operators.cleaning import kept_rows
 from loanlake.operators.sql import KEPT_LOANS
+from loanlake.scale import settings
 from loanlake.schema import GRADES, PURPOSES, SEGMENT_KEYS
 from loanlake.sources.tables import read_loans
 from tests.books import frame, loan, loans_frame
 from tests.compare import assert_same_rows, run_sql
+from tests.sessions import configured, stop
 
 GRADE_NUMBERS = {grade: number for number, grade in enumerate(GRADES)}
 
@@ -142,10 +152,10 @@ def test_odds_are_unknown_without_both_statuses(spark):
     assert_same_rows(fitted.drop("term"), [(None, 2)] * 15)
 
 
-def assert_margins_match(fitted: pd.DataFrame) -> None:
+def assert_margins_match(fitted: pd.DataFrame, within: float = 1e-8) -> None:
     for key in SEGMENT_KEYS:
         sums = fitted.groupby(key, dropna=False)[["default_count", "fitted_defaults"]].sum()
-        np.testing.assert_allclose(sums.fitted_defaults, sums.default_count, rtol=1e-8)
+        np.testing.assert_allclose(sums.fitted_defaults, sums.default_count, rtol=within)
 
 
 def test_segment_factors_equal_proportional_fitting(spark, any_dir):
@@ -165,6 +175,22 @@ def test_segment_factors_converge_when_a_fitted_value_tends_to_zero(spark):
         for n, (grade, intent, status) in enumerate(cells)
     ]
     assert_margins_match(fit_segment_risk_factors(kept(spark, book)).toPandas())
+    with configured(spark, {settings.BROADCAST_ROWS: "3"}):
+        assert_margins_match(fit_segment_risk_factors(kept(spark, book)).toPandas(), within=1e-6)
+
+
+def test_over_a_hundred_thousand_segments_are_fitted_without_being_collected(spark, monkeypatch):
+    loans = spark.range(400_000).selectExpr(
+        "id AS loan_id",
+        "string(pmod(hash(id, 1), 300)) AS loan_grade",
+        "if(id % 3 = 0, 'high', 'low') AS risk_bucket",
+        "string(pmod(hash(id, 2), 300)) AS loan_intent",
+        "int(pmod(hash(id, 3), 1000) < int(loan_grade) + 100 * int(id % 3 = 0)) AS loan_status",
+    )
+    monkeypatch.setattr(segment_factors, "_solve_directly", stop)
+    fitted = fit_segment_risk_factors(loans).toArrow().to_pandas()
+    assert len(fitted) > 100_000
+    assert_margins_match(fitted, within=1e-6)
 
 
 def test_predicted_rates_beat_the_global_mean(spark, typical_dir):
@@ -191,6 +217,11 @@ def test_rates_without_anything_to_learn_from(spark):
     assert np.isfinite(pricing.impute_rates(kept(spark, [loan(1)])).first().predicted_rate)
 
 
+def test_one_known_rate_is_enough_to_fill_every_gap(spark):
+    book = [loan(0, loan_int_rate=12.0), *(loan(n, loan_int_rate=None) for n in range(1, 30))]
+    assert_same_rows(pricing.impute_rates(kept(spark, book)).select("filled_rate"), [(12.0,)] * 30)
+
+
 def test_predicted_grades_hold_up_on_later_loans(spark, typical_dir):
     graded = per_loan(queries.predict_loan_grades(spark, typical_dir), kept_loans(typical_dir))
     is_valid = graded.loan_grade.isin(GRADES)
@@ -272,6 +303,41 @@ def test_rule_discovery_finds_a_planted_pocket_but_not_what_segments_explain(spa
     assert all(other.rule != "loan_grade = 'G'" for other in others)
 
 
+def test_a_pocket_in_the_rarest_of_25_purposes_is_found_and_explained(spark):
+    def planted(loan_id: int) -> dict:
+        purpose, housing = min(loan_id // 200, 24), ("OWNER", "TENANT")[loan_id % 2]
+        status = int(loan_id % 21 == 0 or (purpose, housing) == (24, "TENANT"))
+        return loan(loan_id, loan_intent=f"P{purpose}", housing=housing, loan_status=status)
+
+    loans = kept(spark, map(planted, range(4950)))
+    best = discover_risk_segments(loans).first()
+    assert best.rule == "housing = 'TENANT' AND loan_intent = 'P24'"
+    explained = Scorecard.fit(loans).explain(loans.where("loan_id = 4949"), reasons=1)
+    assert explained.first().reason == "Purpose: P24"
+
+
+def test_a_pocket_is_found_however_many_candidates_rank_above_it(spark, monkeypatch):
+    def behind_a_hundred_others(*arguments):
+        first, *others = search(*arguments)
+        return [first] * 100 + others
+
+    def planted(loan_id: int) -> dict:
+        age, housing = 20 + loan_id % 37, f"H{loan_id % 11}"
+        status = int(age < 24 or housing == "H0")
+        return loan(loan_id, person_age=age, housing=housing, loan_status=status)
+
+    search = pockets._candidate_rules
+    monkeypatch.setattr(pockets, "_candidate_rules", behind_a_hundred_others)
+    found = discover_risk_segments(kept(spark, map(planted, range(3000)))).collect()
+    assert {row.rule.split()[0] for row in found[:2]} == {"person_age", "housing"}
+
+
+def test_huge_values_count_towards_the_end_bins(spark):
+    rates = [*range(10, 20), *[1e300] * 10]
+    loans = kept(spark, [loan(n, loan_int_rate=float(rate)) for n, rate in enumerate(rates)])
+    assert learn_bins(loans, most_bands=4)["loan_int_rate"].edges == [15.0, 1e12]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from loanlake.scale import settings
 from loanlake.scale.joins import join_on, lookup, salted_join
 from loanlake.scale.ordered import OrderedGroups
-from loanlake.scale.stored import collect_at_most, store
+from loanlake.scale.stored import in_pages, store
+from loanlake.storage import files, scratch
 from loanlake.storage.scratch import shared_folder
 from tests.books import frame
 from tests.compare import assert_same_rows
-from tests.sessions import configured, plan_of
-
-SHUFFLE_AS_PLANNED = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.sessions import SHUFFLE_AS_PLANNED, configured, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -84,17 +80,36 @@ def test_only_a_table_within_both_limits_is_broadcast(spark, skewed):
             assert not table.fits_broadcast()
 
 
-def test_a_result_that_should_be_small_is_never_cut_short(spark):
-    assert len(collect_at_most(spark.range(3), 3, "ids")) == 3
-    with pytest.raises(ValueError, match="more than 2 ids"):
-        collect_at_most(spark.range(3), 2, "ids")
+def test_known_counts_spread_a_hot_key_without_sampling_the_rows(spark, skewed):
+    table = store(skewed.groupBy("key").count()).frame
+    unreadable = skewed.where(F.raise_error("sampled").isNull())
+    with configured(spark, SHUFFLE_AS_PLANNED):
+        salted_join(unreadable, table, ["key"], matches="count")
+        assert largest_task_share(salted_join(skewed, table, ["key"], matches="count")) < 0.3
+
+
+@pytest.mark.parametrize("rows", [0, 4, 5])
+def test_pages_hold_every_row_once(spark, rows):
+    pages = [[row.id for row in page] for page in in_pages(spark.range(rows), "id", 2)]
+    assert pages == [list(range(start, min(start + 2, rows))) for start in range(0, rows, 2)]
+
+
+def test_a_scope_releases_its_own_tables_and_nothing_else(spark, tmp_path):
+    earlier = store(spark.range(1))
+    with scratch.scope(spark) as kept:
+        passing, lasting = store(spark.range(1)), store(spark.range(1))
+        kept.add(lasting.path)
+    assert [files.exists(spark, t.path) for t in (earlier, passing, lasting)] == [True, False, True]
+    with pytest.raises(ValueError, match="not a scratch path"):
+        scratch.release(spark, str(tmp_path))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert store(spark.range(1)).path.startswith(shared_folder(spark))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
