@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlake.operators.cleaning import outcomes
 from loanlake.scale.joins import lookup
 from loanlake.scale.ranks import cumulative_counts
-from loanlake.scale.stored import store
+from loanlake.scale.stored import store, store_apart
 from loanlake.schema import NUMERIC_CORE_COLUMNS
 
 _VARIABLES = sorted(NUMERIC_CORE_COLUMNS)
@@ -18,21 +18,23 @@ def risk_factor_correlations(loans: DataFrame) -> DataFrame:
     """Both correlations of every pair, over the loans that have all values and a clear status.
 
     Ranks, means and spreads all follow from the counts per distinct value. No loan is sorted, and
-    one more scan averages the products of the standardised values and ranks.
+    one more scan averages the products of the standardised values and ranks. Only a variable with
+    too many values to broadcast costs a shuffle, and its counts already name its hot values.
     """
     others = [name for name in _VARIABLES if name != "loan_status"]
     has_all = " AND ".join(f"{name} IS NOT NULL" for name in others)
     complete = store(outcomes(loans.where(has_all), *others).drop("loan_id")).frame
-    scores = store(_standardised(store(_mean_ranks(complete)).frame))
+    scores = _standardised(store(_mean_ranks(complete)).frame)
 
     scored = complete
-    for name in _VARIABLES:
-        own = scores.frame.where(F.col("variable") == name).select(
+    for name, table in store_apart(scores, "variable", _VARIABLES).items():
+        own = table.frame.select(
             F.col("original").try_cast(complete.schema[name].dataType).alias(name),
             F.col("value").alias(f"{name}_value"),
             F.col("rank").alias(f"{name}_rank"),
+            "count",
         )
-        scored = lookup(scored, scores.narrowed_to(own), [name])
+        scored = lookup(scored, table.narrowed_to(own), [name], matches="count").drop("count")
     pairs = (_correlations(a, b) for a, b in combinations(_VARIABLES, 2))
     return scored.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
@@ -61,7 +63,7 @@ def _standardised(ranks: DataFrame) -> DataFrame:
         {name: F.col(name) - F.col(f"mean.{name}") for name in ("value", "rank")}
     )
     scaled = (F.try_divide(name, F.sqrt(f"mean.{name}")).alias(name) for name in ("value", "rank"))
-    return with_means(centred, power=2).select("variable", "original", *scaled)
+    return with_means(centred, power=2).select("variable", "original", "count", *scaled)
 
 
 def _correlations(a: str, b: str) -> Column:

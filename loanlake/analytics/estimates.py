@@ -12,7 +12,9 @@ from loanlake.analytics.risk import Z_95
 from loanlake.functions.draws import uniform_draw
 from loanlake.functions.loans import has_outcome
 from loanlake.operators.cleaning import outcomes
+from loanlake.scale import settings
 from loanlake.scale.joins import lookup
+from loanlake.scale.stored import store
 from loanlake.schema import SEGMENT_KEYS
 
 # A rank error of at most 1 / 1000.
@@ -21,8 +23,10 @@ _QUANTILE_ACCURACY = 1000
 # 2^14 registers: a standard error of 0.8 percent, from 16 KB per sketch.
 _SKETCH_BITS = 14
 
-# Each grade's resampling is spread over this many groups.
-_BOOTSTRAP_SHARDS = 16
+# Each grade's resampling is spread over this many groups at least.
+_FEWEST_BOOTSTRAP_SHARDS = 16
+
+_COPIES_PER_ROW = 4096
 
 # Resample 0 is the book itself.
 _RESAMPLED_SCHEMA = "loans double, amount double, defaulted double, loan_grade string, resample int"
@@ -71,20 +75,25 @@ def approx_distinct_borrowers(loans: DataFrame) -> DataFrame:
     )
 
 
-def sampled_default_rates(
-    loans: DataFrame,
-    fraction: float = 0.1,
-    seed: int = 0,
-    row_identity: Sequence[str] = ("loan_id",),
-) -> DataFrame:
+def sampled_default_rates(loans: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Each risk bucket's size and default share from a sample, with a 95 percent margin.
 
-    Args:
-        row_identity: Rows that are equal in these columns are sampled together.
+    Each copy of a loan is drawn by the loan's id and its own number, so the order and layout of
+    the rows do not matter. The copies of a loan with very many are drawn by many tasks.
     """
+    first, copies = F.col("first_copy"), F.col("count")
+    counted = loans.where(has_outcome()).groupBy("loan_id", "risk_bucket", "loan_status").count()
+    step = F.lit(_COPIES_PER_ROW)
+    further = counted.where(copies > step).withColumn(
+        "first_copy", F.explode(F.sequence(step, copies - 1, step))
+    )
+    numbers = F.sequence(first, F.least(first + step, copies) - 1)
     rows, share = F.count("*"), F.avg("loan_status")
     return (
-        loans.where(has_outcome() & (uniform_draw(*row_identity, seed=seed) < fraction))
+        counted.withColumn("first_copy", F.lit(0))
+        .union(further.repartition(settings.shuffle_partitions(loans.sparkSession)))
+        .withColumn("copy", F.explode(numbers))
+        .where(uniform_draw("loan_id", "copy", seed=seed) < fraction)
         .groupBy("risk_bucket")
         .agg(
             rows.alias("sample_rows"),
@@ -145,12 +154,15 @@ def bootstrap_defaulted_share(loans: DataFrame, resamples: int = 200, seed: int
 
     is_book = F.col("resample") == 0
     resampled_share = F.when(~is_book, F.col("share"))
-    shard_no = F.pmod(F.hash("loan_amnt"), F.lit(_BOOTSTRAP_SHARDS))
-    return (
+    cells = store(
         outcomes(loans.where(F.col("loan_amnt") > 0), "loan_grade", "loan_amnt")
         .groupBy("loan_grade", "loan_amnt", "loan_status")
         .count()
-        .withColumn("seed", F.xxhash64(F.lit(seed), "loan_grade", shard_no))
+    )
+    blocks = cells.row_count // settings.block_rows(loans.sparkSession)
+    shard_no = F.pmod(F.hash("loan_amnt"), F.lit(max(blocks, _FEWEST_BOOTSTRAP_SHARDS)))
+    return (
+        cells.frame.withColumn("seed", F.xxhash64(F.lit(seed), "loan_grade", shard_no))
         .groupBy("loan_grade", "seed")
         .applyInPandas(resample, _RESAMPLED_SCHEMA)
         .groupBy("loan_grade", "resample")

@@ -184,10 +184,7 @@ def sampled_default_rates(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Each risk bucket's size and default rate from a sample, with a margin of error."""
-    # Its place in its file gives each repeat of a loan a chance of its own, on any cluster size.
-    placed = read_loans(spark, data_dir).select("*", "_metadata.file_name", "_metadata.row_index")
-    identity = ("loan_id", "file_name", "row_index")
-    return estimates.sampled_default_rates(kept_rows(placed), fraction, seed, identity)
+    return estimates.sampled_default_rates(_loans(spark, data_dir), fraction, seed)
 
 
 def segment_audit_sample(

@@ -14,6 +14,8 @@ from loanlake.schema import SEGMENT_KEYS
 from loanlake.streaming.repeats import once_each
 from loanlake.streaming.upserts import UpsertTable
 
+SALTS = 8
+
 _STATE_VALUES = ("loan_grade", "loan_status", "loan_amnt", "loan_int_rate")
 
 
@@ -36,45 +38,47 @@ def keep_latest_states(updates: DataFrame, table: UpsertTable) -> DataStreamWrit
 
 
 def watchlist_alerts(
-    updates: DataFrame, watchlist: DataFrame, rules: Rules = DEFAULT_RULES
+    updates: DataFrame, watchlist: DataFrame, rules: Rules = DEFAULT_RULES, salts: int = SALTS
 ) -> DataFrame:
-    """The stream of updates that report a default in a watched segment, each once."""
+    """The stream of updates that report a default in a watched segment, each once.
+
+    Args:
+        salts: Over how many tasks a segment's updates spread if the watchlist is not broadcast.
+    """
     rate = F.col("default_rate_pct").alias("segment_default_rate_pct")
     watched = store(watchlist.select(*SEGMENT_KEYS, rate))
-    segments = F.broadcast(watched.frame) if watched.fits_broadcast() else watched.frame
     defaults = kept_rows(updates.where(_reports_default()), rules)
     reported = defaults.select("update_id", "loan_id", "reported_at", *SEGMENT_KEYS, "loan_amnt")
-    alerts = join_on(reported, segments, SEGMENT_KEYS, "inner", match_nulls=True)
-    return once_each(alerts, "update_id")
+    if watched.fits_broadcast():
+        segments, keys = F.broadcast(watched.frame), SEGMENT_KEYS
+    else:
+        segments, keys = _with_every_salt(watched.frame, salts), (*SEGMENT_KEYS, "salt")
+    alerts = join_on(_with_own_salt(reported, salts), segments, keys, "inner", match_nulls=True)
+    return once_each(alerts.drop("salt"), "update_id")
 
 
-def early_defaults(loans: DataFrame, updates: DataFrame, within_days: int = 90) -> DataFrame:
+def early_defaults(
+    loans: DataFrame, updates: DataFrame, within_days: int = 90, salts: int = SALTS
+) -> DataFrame:
     """The stream of updates that report a default soon after their loan was reported as sound.
 
-    Either side may arrive first. The join key holds a period of time besides the loan, which
-    spreads the updates of a very busy loan over several tasks; an update looks for its loan in its
-    own period and in the one before.
-    """
-
-    def period(moment: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(moment)) / max(within_days, 1))
+    Either side may arrive first.
 
+    Args:
+        salts: Over how many tasks the updates of one loan spread. The state holds a sound loan's
+            four values that many times, and the number must not change under a checkpoint.
+    """
     sound = loans.where((F.col("loan_status") == 0) & F.isnotnull("reported_at")).select(
         "loan_id", "originator_id", "loan_grade", F.col("reported_at").alias("sound_at")
     )
     defaults = updates.where(_reports_default()).select(
         "update_id", "loan_id", F.col("reported_at").alias("defaulted_at")
     )
-    searched_periods = F.explode(F.array(period("defaulted_at"), period("defaulted_at") - 1))
     elapsed = micros_between(F.col("sound_at"), F.col("defaulted_at"))
     whole_days = F.call_function("div", elapsed, F.lit(MICROS_PER_DAY)).cast("int")
     return (
-        once_each(sound, "loan_id")
-        .withColumn("period", period("sound_at"))
-        .join(
-            once_each(defaults, "update_id").withColumn("period", searched_periods),
-            ["loan_id", "period"],
-        )
+        _with_every_salt(once_each(sound, "loan_id"), salts)
+        .join(_with_own_salt(once_each(defaults, "update_id"), salts), ["loan_id", "salt"])
         .where(elapsed.between(0, within_days * MICROS_PER_DAY))
         .select(
             "update_id",
@@ -94,3 +98,11 @@ def append_to_table(stream: DataFrame, path: str) -> DataStreamWriter:
 
 def _reports_default() -> Column:
     return is_default() & ~is_delete()
+
+
+def _with_own_salt(updates: DataFrame, salts: int) -> DataFrame:
+    return updates.withColumn("salt", F.pmod(F.hash("update_id"), F.lit(salts)))
+
+
+def _with_every_salt(rows: DataFrame, salts: int) -> DataFrame:
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

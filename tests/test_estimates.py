@@ -112,6 +112,13 @@ def test_layout_and_repeats_change_nothing(spark, medium_dir, estimate):
     assert_same_rows(estimate(shuffled).drop("row_count"), estimate(loans).drop("row_count"))
 
 
+def test_the_sample_does_not_depend_on_the_order_of_the_rows(spark, medium_dir, tmp_path):
+    reordered = read_loans(spark, medium_dir).repartition(3).sortWithinPartitions("loan_amnt")
+    reordered.write.parquet(str(tmp_path / "loans.parquet"))
+    samples = (queries.sampled_default_rates(spark, str(each)) for each in (tmp_path, medium_dir))
+    assert_same_rows(*samples)
+
+
 def test_another_seed_draws_other_loans(spark, medium_dir):
     first, second = (queries.segment_audit_sample(spark, medium_dir, seed=n) for n in (1, 2))
     assert set(first.collect()) != set(second.collect())

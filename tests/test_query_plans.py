@@ -6,9 +6,10 @@ import pytest
 
 from loanlake import clean_loans, gold_summary
 from loanlake.catalog import all_queries
+from loanlake.scale import settings
 from loanlake.schema import CORE_COLUMNS
 from loanlake.sources.tables import read_loans
-from tests.sessions import plan_of
+from tests.sessions import configured, plan_of
 
 QUERIES = all_queries()
 
@@ -61,3 +62,10 @@ def test_loans_are_combined_before_they_are_shuffled_and_never_joined(spark, sma
     assert "partial_" in plan[plan.rindex("Exchange") :]
     assert "Join" not in plan
     assert all("loan_note" not in scan for scan in columns_read(plan))
+
+
+def test_correlations_shuffle_loans_only_for_a_variable_with_too_many_values(spark, medium_dir):
+    with configured(spark, {settings.BROADCAST_ROWS: "300"}):
+        plan = plan_of(QUERIES["risk_factor_correlations"](spark, medium_dir))
+    for few_valued in ("loan_status", "person_age", "person_emp_length"):
+        assert re.search(rf"BroadcastHashJoin \[[^,\]]*{few_valued}[^,\]]*\]", plan)

@@ -1,15 +1,20 @@
 """Each job is stopped and restarted between deliveries, and must end with the batch result."""
 
 import os
+from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from loanlake import summarize_book
 from loanlake.analytics.queries import watchlist
 from loanlake.operators import sql as operators_sql
 from loanlake.plans import sql as plans_sql
-from loanlake.plans.stages import land_raw
+from loanlake.plans.lake import Lake
+from loanlake.plans.stages import build_gold, land_raw
 from loanlake.schema import GOLD_COLUMNS, LOANS_SCHEMA, UPDATES_SCHEMA
 from loanlake.sources.layers import scan_layer
 from loanlake.sources.tables import deliveries_path
@@ -17,10 +22,27 @@ from loanlake.storage.journal import Journal
 from loanlake.streaming import change_feed, raw_files, sql, summaries
 from loanlake.streaming.runner import catch_up, read_arrivals
 from loanlake.streaming.upserts import UpsertTable
-from tests.books import HEADER, csv_line, frame, write_files, write_table
+from tests.books import (
+    HEADER,
+    csv_line,
+    frame,
+    loan,
+    loans_frame,
+    update,
+    updates_frame,
+    write_files,
+    write_table,
+)
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_book import odd_tables
-from tests.sessions import MANY_PARTS, configured, stop
+from tests.sessions import (
+    AS_IF_LARGE,
+    MANY_PARTS,
+    SHUFFLE_AS_PLANNED,
+    configured,
+    scratch_tables,
+    stop,
+)
 
 TABLES = odd_tables(seed=1)
 
@@ -78,8 +100,10 @@ def test_latest_states(spark, feed, odd_dir):
     assert_matches_sql(table.read(), sql.LATEST_LOAN_STATES, odd_dir)
 
 
-def test_watchlist_alerts(spark, feed, odd_dir):
-    alerts = change_feed.watchlist_alerts(feed.updates, watchlist(spark, odd_dir))
+@pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE])
+def test_watchlist_alerts(spark, feed, odd_dir, sizes):
+    with configured(spark, sizes):
+        alerts = change_feed.watchlist_alerts(feed.updates, watchlist(spark, odd_dir))
     feed.run(change_feed.append_to_table(alerts, feed.output))
     stored = spark.read.parquet(feed.output)
     assert not stored.isEmpty()
@@ -104,6 +128,43 @@ def test_raw_files_whose_parts_fall_into_different_batches(spark, odd_dir, tmp_p
     assert_matches_sql(layer, plans_sql.RAW_TO_PROCESSED, odd_dir)
 
 
+def test_late_parts_and_repeated_landings_leave_what_the_batch_job_would(spark, tmp_path):
+    def arrive():
+        catch_up(spark, job, str(tmp_path / "checkpoint"))
+        return scan_layer(spark, processed)
+
+    lines = [csv_line(n, loan_int_rate=n % 7 or None) + ",north" for n in range(60)]
+    source = write_files(tmp_path / "source", {"a.csv": [f"{HEADER},Branch", *lines]})
+    lake, processed = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "streamed")
+    with configured(spark, MANY_PARTS):
+        lake.run(source)
+    job = raw_files.clean_arriving_files(spark, lake.path("raw"), processed)
+    held, late = scratch_tables(spark), max(tmp_path.glob("lake/raw/*/part-*"))
+    withheld = late.rename(tmp_path / "withheld")
+    assert arrive().count() < 60
+    withheld.rename(late)
+    assert arrive().count() == 60 and scratch_tables(spark) == held
+
+    land_raw(spark, source, lake.path("raw"))
+    assert_same_rows(arrive().select(*lake.read("processed").columns), lake.read("processed"))
+    build_gold(spark, processed, str(tmp_path / "gold"))
+    assert_same_rows(scan_layer(spark, str(tmp_path / "gold")), lake.read("gold"))
+
+
+@pytest.mark.parametrize("job", ["early_defaults", "watchlist_alerts"])
+def test_the_matches_of_one_hot_key_spread_over_tasks(spark, as_if_large, monkeypatch, job):
+    monkeypatch.setattr(change_feed, "once_each", lambda rows, _id_column: rows)
+    loans = loans_frame(spark, [loan(1, reported_at=datetime(2022, 12, 1)), loan(2, loan_status=1)])
+    updates = updates_frame(spark, [update(n, 1, month=1, loan_status=1) for n in range(800)])
+    with configured(spark, SHUFFLE_AS_PLANNED):
+        if job == "early_defaults":
+            matches = change_feed.early_defaults(loans, updates)
+        else:
+            matches = change_feed.watchlist_alerts(updates, summarize_book(loans))
+        per_task = Counter(matches.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 800 and max(per_task.values()) < 400
+
+
 def test_plain_files_are_cleaned_once_despite_a_crash_or_an_old_date(spark, tmp_path, monkeypatch):
     raw = write_files(tmp_path / "raw", {"a [1].csv": [HEADER, csv_line(1, loan_int_rate=None)]})
     processed, checkpoint = str(tmp_path / "processed"), str(tmp_path / "checkpoint")
