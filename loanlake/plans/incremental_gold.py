@@ -2,36 +2,52 @@
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.operators.changes import extract_records, outranking, update_records, winning_records
-from loanlake.operators.cleaning import each_loan_once
 from loanlake.operators.totals import add_totals, gold_from_totals, segment_totals
 from loanlake.rules import DEFAULT_RULES, Rules
-from loanlake.scale.stored import store
+from loanlake.scale.joins import join_unique
+from loanlake.scale.pieces import PIECE, in_pieces, piece_count, piece_of, pieces_with
+from loanlake.scale.stored import Stored, store
 from loanlake.schema import CORE_COLUMNS
-from loanlake.sources.layers import scan_layer, write_gold
-from loanlake.storage import files
+from loanlake.sources.layers import refresh_gold, scan_layer
+from loanlake.storage import files, scratch
 from loanlake.storage.journal import Journal
 from loanlake.storage.parquet import replace_table
 
 log = logging.getLogger(__name__)
 
 
+class _Ledger(NamedTuple):
+    """The number of pieces, and the batches whose folders count. The last is the latest."""
+
+    pieces: int
+    batches: list[int]
+
+
 @dataclass(frozen=True)
 class IncrementalGold:
     """Keeps gold, the segment totals behind it, and a ledger of what was counted.
 
-    A refresh appends each changed loan to the ledger twice: its former record with weight -1 and
-    its new one with weight 1. Only those entries are summarised and added to the totals. Nothing
+    A refresh finds each changed loan's former record in the ledger and appends its new one. Only
+    these two are summarised: one is taken out of the totals and the other is added. Nothing
     counts before the journal names the batch, so a stopped refresh can be run again.
+
+    The ledger is divided into pieces by ``loan_id``, and a refresh reads only those of its loans.
+
+    Attributes:
+        max_folders: When the ledger has this many batches, the next is written together with all
+            but the first. Folders that the journal no longer names may be expired.
     """
 
     spark: SparkSession
     root: str
     rules: Rules = DEFAULT_RULES
+    max_folders: int = 20
 
     @property
     def gold_path(self) -> str:
@@ -42,24 +58,29 @@ class IncrementalGold:
         """Build the first gold layer from the extract, with each loan once."""
         if self._journal().latest() is not None:
             raise FileExistsError(f"gold under {self.root} has already been started")
-        records = extract_records(each_loan_once(loans, *CORE_COLUMNS), CORE_COLUMNS)
-        self._publish(0, self._enter(0, records.withColumn("weight", F.lit(1))))
+        ledger = _Ledger(pieces=piece_count(loans), batches=[0])
+        records = extract_records(loans, CORE_COLUMNS).dropDuplicates(["loan_id"])
+        self._enter(ledger, records)
+        self._publish(ledger, segment_totals(self._scan(ledger.batches, records), self.rules))
 
     def refresh(self, updates: DataFrame) -> int:
         """Apply a batch of updates and return how many loans changed. A replay changes none."""
-        last = self._last_batch()
-        winners = store(winning_records(update_records(updates, CORE_COLUMNS))).frame
-        ledger = self.spark.read.parquet(*(self._folder("ledger", n) for n in range(last + 1)))
-        counted = ledger.where(F.col("weight") == 1).drop("weight").join(winners, "loan_id", "semi")
-        changes = store(outranking(winners, winning_records(counted)))
-        if not changes.row_count:
-            return 0
-
-        added = changes.frame.drop("replaced").withColumn("weight", F.lit(1))
-        removed = changes.frame.where(F.isnotnull("replaced")).select("replaced.*")
-        change = self._enter(last + 1, added.unionByName(removed.withColumn("weight", F.lit(-1))))
-        totals = self.spark.read.schema(change.schema).parquet(self._folder("totals", last))
-        self._publish(last + 1, add_totals(totals, change))
+        ledger = self._ledger()
+        with scratch.scope(self.spark):
+            winners = store(winning_records(update_records(updates, CORE_COLUMNS)))
+            standing = self._standing(ledger, winners)
+            changes = store(outranking(winners.frame, standing))
+            if not changes.row_count:
+                return 0
+
+            added = changes.frame.drop("replaced")
+            removed = changes.frame.where(F.isnotnull("replaced")).select("replaced.*")
+            weighted = added.withColumn("weight", F.lit(1)).unionByName(
+                removed.withColumn("weight", F.lit(-1))
+            )
+            change = segment_totals(weighted.where("NOT is_deleted"), self.rules, "weight")
+            totals = self._totals(ledger, like=change)
+            self._publish(self._extended(ledger, added), add_totals(totals, change))
         log.info("refreshed %s for %d changed loans", self.gold_path, changes.row_count)
         return changes.row_count
 
@@ -67,30 +88,50 @@ class IncrementalGold:
         """The gold layer as stored."""
         return scan_layer(self.spark, self.gold_path)
 
-    def _enter(self, batch: int, entries: DataFrame) -> DataFrame:
-        """Write a batch's entries to the ledger and return their segment totals."""
-        entered = self._write("ledger", batch, entries)
-        return segment_totals(entered.where(~F.col("is_deleted")), self.rules, "weight")
-
-    def _write(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
-        replace_table(rows, self._folder(table, batch))
-        return self.spark.read.schema(rows.schema).parquet(self._folder(table, batch))
-
-    def _publish(self, batch: int, totals: DataFrame) -> None:
-        gold = gold_from_totals(self._write("totals", batch, totals), self.rules)
-        write_gold(gold, self.gold_path)
-        self._journal().append({"batch": batch, "rules": repr(self.rules)})
-
-    def _last_batch(self) -> int:
+    def _standing(self, ledger: _Ledger, winners: Stored) -> DataFrame:
+        """The record with which each of these loans is counted at present, if any."""
+        theirs = in_pieces(pieces_with(winners.frame, ledger.pieces))
+        entries = self._scan(ledger.batches, winners.frame, theirs)
+        return winning_records(join_unique(entries, winners, ["loan_id"], "semi"))
+
+    def _extended(self, ledger: _Ledger, added: DataFrame) -> _Ledger:
+        """Write the next batch, and with it the earlier changes if there are too many folders."""
+        first, *later = ledger.batches
+        if len(ledger.batches) >= self.max_folders:
+            added, later = winning_records(self._scan(later, added).union(added)), []
+        extended = ledger._replace(batches=[first, *later, ledger.batches[-1] + 1])
+        self._enter(extended, added)
+        return extended
+
+    def _enter(self, ledger: _Ledger, records: DataFrame) -> None:
+        folder = self._folder("ledger", ledger.batches[-1])
+        replace_table(records.select("*", piece_of(ledger.pieces)), folder, [PIECE])
+
+    def _scan(self, batches: list[int], like: DataFrame, only: Column | str = "true") -> DataFrame:
+        reader = self.spark.read.schema(f"{like.schema.toNullable().toDDL()}, {PIECE} int")
+        reader = reader.option("basePath", files.join(self.root, "ledger"))
+        entries = reader.parquet(*(self._folder("ledger", batch) for batch in batches))
+        return entries.where(only).select(*like.columns)
+
+    def _totals(self, ledger: _Ledger, like: DataFrame) -> DataFrame:
+        folder = self._folder("totals", ledger.batches[-1])
+        return self.spark.read.schema(like.schema).parquet(folder)
+
+    def _publish(self, ledger: _Ledger, totals: DataFrame) -> None:
+        replace_table(totals, self._folder("totals", ledger.batches[-1]))
+        refresh_gold(gold_from_totals(self._totals(ledger, totals), self.rules), self.gold_path)
+        self._journal().append({"ledger": ledger._asdict(), "rules": repr(self.rules)})
+
+    def _ledger(self) -> _Ledger:
         entry = self._journal().latest()
         if entry is None:
             raise FileNotFoundError(f"no gold has been started under {self.root}")
         if entry["rules"] != repr(self.rules):
             raise ValueError(f"gold under {self.root} was built with {entry['rules']}")
-        return entry["batch"]
+        return _Ledger(**entry["ledger"])
 
     def _folder(self, table: str, batch: int) -> str:
-        return files.join(self.root, table, f"batch-{batch:06d}")
+        return files.join(self.root, table, f"batch={batch}")
 
     def _journal(self) -> Journal:
         return Journal(self.spark, files.join(self.root, "_refreshes"))

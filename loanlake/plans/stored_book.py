@@ -1,7 +1,9 @@
 """The current loan book as a stored table, kept up to date from the change feed."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +15,28 @@ from loanlake.operators.changes import (
     update_records,
     winning_records,
 )
+from loanlake.scale.joins import join_unique
+from loanlake.scale.pieces import PIECE, in_pieces, piece_count, piece_of, pieces_with
 from loanlake.scale.stored import store
-from loanlake.sources.layers import balance_by_grade, scan_layer, write_layer
-from loanlake.storage import files
+from loanlake.schema import LOANS_SCHEMA
+from loanlake.sources.layers import GRADE
+from loanlake.storage import files, scratch
 from loanlake.storage.journal import Journal
 from loanlake.storage.parquet import replace_table
 
 log = logging.getLogger(__name__)
 
-_RANK_COLUMNS = ("loan_id", "update_id", "updated_at")
-_RANK_SCHEMA = "loan_id bigint, update_id bigint, updated_at timestamp_ntz"
+_COPY = "copy"
+_BOOKKEEPING = f"update_id long, updated_at timestamp_ntz, is_deleted boolean, {_COPY} int"
 
 
 @dataclass(frozen=True)
 class StoredBook:
-    """Two copies of the book take turns, and the journal says which one is current.
+    """One folder per grade, divided into pieces by ``loan_id``; a merge rewrites only its pieces.
 
-    A merge writes the other copy and then switches over, so a stop leaves the previous book
-    readable. Each copy has ``loans``, with one folder per grade, and ``deleted``, which remembers
-    cancellations so that a late, older update cannot revive a loan.
+    It writes them to a copy of the folders that holds nothing current, and then the journal records
+    which copy has each piece. A stop therefore leaves the previous book readable. A cancelled loan
+    stays as a record that ``is_deleted``, so that a late, older update cannot revive it.
     """
 
     spark: SparkSession
@@ -39,50 +44,60 @@ class StoredBook:
 
     def start_from(self, loans: DataFrame) -> None:
         """Make the extract, with each loan once, the current book."""
-        records = extract_records(loans.distinct())
-        self._publish(balance_by_grade(records), records.where("is_deleted"))
+        pieces, entry = piece_count(loans), self._journal().latest()
+        records = extract_records(loans.dropDuplicates(["loan_id"]))
+        copy = self._write(records, pieces, in_use=entry["copies"] if entry else [])
+        self._journal().append({"copies": [copy] * pieces})
 
     def merge(self, updates: DataFrame) -> int:
         """Apply a batch of updates and return how many loans changed. A replay changes none."""
-        loans, deleted = self._current()
-        updated_before = loans.where(F.col("update_id").isNotNull()).select(*_RANK_COLUMNS)
-        winners = winning_records(update_records(updates))
-        changes = store(outranking(winners, updated_before.unionByName(deleted)).drop("replaced"))
-        if not changes.row_count:
-            return 0
-
-        changed_ids = store(changes.frame.select("loan_id"))
-        if changed_ids.fits_broadcast():
-            untouched = loans.join(F.broadcast(changed_ids.frame), "loan_id", "anti")
-        else:
-            untouched = balance_by_grade(loans.join(changed_ids.frame, "loan_id", "anti"))
-        upserts = balance_by_grade(changes.frame.where(~F.col("is_deleted")))
-        deletions = changes.frame.where("is_deleted").select(*_RANK_COLUMNS)
-        still_deleted = deleted.join(changed_ids.frame, "loan_id", "anti")
-        self._publish(untouched.unionByName(upserts), still_deleted.unionByName(deletions))
+        copies = self._copies()
+        with scratch.scope(self.spark):
+            winners = store(winning_records(update_records(updates))).frame
+            book = self._scan(copies, pieces_with(winners, len(copies)))
+            ranks = book.select("loan_id", "update_id", "updated_at").where("update_id IS NOT NULL")
+            changes = store(outranking(winners, ranks).drop("replaced"))
+            if not changes.row_count:
+                return 0
+
+            touched = pieces_with(changes.frame, len(copies))
+            changed_ids = store(changes.frame.select("loan_id"))
+            others = join_unique(book.where(in_pieces(touched)), changed_ids, ["loan_id"], "anti")
+            records = others.select(*changes.frame.columns).union(changes.frame)
+            new = self._write(records, len(copies), in_use=copies)
+        switched = [new if piece in touched else old for piece, old in enumerate(copies)]
+        self._journal().append({"copies": switched})
         log.info("merged changes to %d loans into %s", changes.row_count, self.root)
         return changes.row_count
 
     def read(self) -> DataFrame:
         """The loans on the book, each with its ``last_update_id``."""
-        loans, _ = self._current()
-        return surviving_loans(loans)
+        copies = self._copies()
+        return surviving_loans(self._scan(copies, range(len(copies))))
 
-    def _current(self) -> tuple[DataFrame, DataFrame]:
+    def _copies(self) -> list[int]:
+        """For each piece, the copy in which it is current."""
         entry = self._journal().latest()
         if entry is None:
             raise FileNotFoundError(f"stored book not found: {self.root}")
-        copy = files.join(self.root, entry["copy"])
-        deleted = self.spark.read.schema(_RANK_SCHEMA).parquet(files.join(copy, "deleted"))
-        return scan_layer(self.spark, files.join(copy, "loans")), deleted
-
-    def _publish(self, loans: DataFrame, deleted: DataFrame) -> None:
-        journal = self._journal()
-        entry = journal.latest()
-        copy = "copy-b" if entry and entry["copy"] == "copy-a" else "copy-a"
-        loan_count = write_layer(loans, files.join(self.root, copy, "loans"))
-        replace_table(deleted.select(*_RANK_COLUMNS), files.join(self.root, copy, "deleted"))
-        journal.append({"copy": copy, "loans": loan_count})
+        return entry["copies"]
+
+    def _scan(self, copies: list[int], pieces: Collection[int]) -> DataFrame:
+        folders = [self._folder(copy) for copy in {copies[piece] for piece in pieces}]
+        reader = self.spark.read.schema(f"{LOANS_SCHEMA.toDDL()}, {_BOOKKEEPING}, {PIECE} int")
+        reader = reader.option("basePath", str(self.root))
+        is_current = F.expr(f"{_COPY} = get(array({', '.join(map(str, copies))}), {PIECE})")
+        return reader.parquet(*folders).where(is_current & in_pieces(pieces))
+
+    def _write(self, records: DataFrame, pieces: int, in_use: Collection[int]) -> int:
+        """Replace the first copy that is not in use, and return its number."""
+        taken = set(in_use)
+        copy = next(number for number in count() if number not in taken)
+        replace_table(records.select("*", piece_of(pieces)), self._folder(copy), [GRADE, PIECE])
+        return copy
+
+    def _folder(self, copy: int) -> str:
+        return files.join(self.root, f"{_COPY}={copy}")
 
     def _journal(self) -> Journal:
         return Journal(self.spark, files.join(self.root, "_merges"))

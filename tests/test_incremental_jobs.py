@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from loanlake import Rules, summarize_book
@@ -5,6 +6,7 @@ from loanlake.plans.file_store import FileStore
 from loanlake.plans.incremental_gold import IncrementalGold
 from loanlake.plans.stored_book import StoredBook
 from loanlake.schema import GOLD_COLUMNS
+from loanlake.sources.tables import read_loans
 from loanlake.storage.journal import Journal
 from tests.books import (
     HEADER,
@@ -18,7 +20,7 @@ from tests.books import (
     write_files,
 )
 from tests.compare import assert_same_rows
-from tests.sessions import Stop, stop
+from tests.sessions import Stop, scratch_tables, stop
 
 EXTRACT = [
     loan(1, loan_grade="C"),
@@ -107,3 +109,36 @@ def test_refreshed_gold_equals_a_rebuild_despite_stops_and_replays(spark, tmp_pa
 
     with pytest.raises(ValueError, match="built with"):
         IncrementalGold(spark, str(tmp_path), Rules(min_age=21)).refresh(updates_frame(spark, []))
+
+
+def test_a_batch_of_one_update_rewrites_only_one_piece_of_the_book(spark, medium_dir, tmp_path):
+    book = StoredBook(spark, str(tmp_path))
+    book.start_from(read_loans(spark, medium_dir))
+    before, loans, held = file_states(tmp_path), book.read().count(), scratch_tables(spark)
+    assert book.merge(updates_frame(spark, [update(1, book.read().first().loan_id, 1)])) == 1
+    after = file_states(tmp_path)
+    assert before.items() <= after.items() and scratch_tables(spark) == held
+    written = (path for path in after.keys() - before.keys() if path.endswith(".parquet"))
+    assert sum(pq.read_metadata(path).num_rows for path in written) < loans / 10
+    assert (book.read().count(), book.read().where("last_update_id = 1").count()) == (loans, 1)
+
+
+def test_a_batch_of_one_update_reads_only_one_piece_of_the_ledger(spark, medium_dir, tmp_path):
+    gold = IncrementalGold(spark, str(tmp_path))
+    gold.start_from(read_loans(spark, medium_dir))
+    own, *others = tmp_path.glob("ledger/*/piece=*")
+    assert len(others) >= 10
+    for part in (part for piece in others for part in piece.glob("*.parquet")):
+        part.write_bytes(b"unreadable on purpose")
+    loan_id = pq.read_table(own)["loan_id"][0].as_py()
+    assert gold.refresh(updates_frame(spark, [deletion(1, loan_id, 1)])) == 1
+
+
+def test_folding_the_ledger_changes_no_later_refresh(spark, tmp_path):
+    gold = IncrementalGold(spark, str(tmp_path), max_folders=2)
+    gold.start_from(loans_frame(spark, EXTRACT))
+    for batch in (FIRST_BATCH[:1], FIRST_BATCH[1:], LATE_BATCH):
+        gold.refresh(updates_frame(spark, batch))
+    rebuilt = summarize_book(loans_frame(spark, FINAL_BOOK))
+    assert_same_rows(gold.read().select(*GOLD_COLUMNS), rebuilt)
+    assert Journal(spark, str(tmp_path / "_refreshes")).latest()["ledger"]["batches"] == [0, 3]
