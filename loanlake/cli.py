@@ -6,15 +6,16 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanlake.catalog import all_queries
-from loanlake.commands import Commands, all_commands
+from loanlake.commands import Commands, Tables, all_commands
 from loanlake.rules import DEFAULT_RULES, Rules
 from loanlake.session import build_session
+from loanlake.storage import files
 from loanlake.streaming import runner
 
 
@@ -52,10 +53,10 @@ def _add_command(group: Any, name: str, function: Callable) -> argparse.Argument
             command.add_argument(parameter.name)
         else:
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, **_option(parameter.default))
+            command.add_argument(flag, **_option(parameter.default, parameter.annotation))
 
     result = inspect.signature(function).return_annotation
-    if result is DataFrame:
+    if result in (DataFrame, Tables):
         command.add_argument("--out", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
     elif result is DataStreamWriter:
@@ -68,8 +69,8 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
 
 
-def _option(default: Any) -> dict[str, Any]:
-    """How to read an option, judging by its default value."""
+def _option(default: Any, annotation: Any = None) -> dict[str, Any]:
+    """How to read an option, judging by its default value and, for a list, its declared items."""
     option = {"default": default, "help": "default: %(default)s"}
     if isinstance(default, bool):
         return {"action": "store_true"}
@@ -78,7 +79,7 @@ def _option(default: Any) -> dict[str, Any]:
     if isinstance(default, date):
         return option | {"type": type(default).fromisoformat}
     if isinstance(default, tuple):
-        return option | {"type": type(default[0]), "nargs": "+"}
+        return option | {"type": get_args(annotation)[0], "nargs": "+"}
     return option | {"type": str if default is None else type(default)}
 
 
@@ -90,9 +91,18 @@ def _rules_from_json(text: str) -> Rules:
 def _deliver(spark: SparkSession, result: Any, given: argparse.Namespace) -> None:
     if isinstance(result, DataStreamWriter):
         runner.start(spark, result, given.checkpoint, given.every).awaitTermination()
-    elif not isinstance(result, DataFrame):
+    elif isinstance(result, DataFrame):
+        _deliver_table(result, given.out, given.show)
+    elif isinstance(result, Tables):
+        for name, table in result.items():
+            print(name)
+            _deliver_table(table, given.out and files.join(given.out, name), given.show)
+    else:
         print(json.dumps(result))
-    elif given.out:
-        result.write.parquet(given.out)
+
+
+def _deliver_table(table: DataFrame, folder: str | None, shown_rows: int) -> None:
+    if folder:
+        table.write.parquet(folder)
     else:
-        result.show(given.show, truncate=False)
+        table.show(shown_rows, truncate=False)

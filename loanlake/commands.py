@@ -3,30 +3,40 @@
 A command's positional parameters are its arguments, and its keyword-only ones are its options.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from loanlake.analytics.portfolio import watchlist
 from loanlake.models.binning import ATTRIBUTES
 from loanlake.models.scorecard import Scorecard
+from loanlake.operators import reporting
 from loanlake.operators.cleaning import each_loan_once, kept_rows
 from loanlake.plans import maintenance, stages
+from loanlake.plans.erasure import BookLake
 from loanlake.plans.file_store import FileStore
 from loanlake.plans.incremental_gold import IncrementalGold
 from loanlake.plans.lake import Lake
 from loanlake.plans.quarantine import quarantine_records
+from loanlake.plans.questions import QUESTIONS, answer_questions
 from loanlake.plans.stages import RowCounts
+from loanlake.plans.star import ReportingStar
 from loanlake.plans.stored_book import StoredBook
 from loanlake.rules import Rules
-from loanlake.schema import LOANS_SCHEMA, UPDATES_SCHEMA
+from loanlake.schema import LOANS_SCHEMA, ORIGINATORS_SCHEMA, RECORD_SCHEMA, UPDATES_SCHEMA
+from loanlake.sources import tables
 from loanlake.sources.csv_files import read_csv_files
 from loanlake.sources.layers import scan_layer
 from loanlake.streaming import change_feed, raw_files, runner, summaries
 from loanlake.streaming.upserts import UpsertTable
 
 
+class Tables(dict[str, DataFrame]):
+    """A result of several named tables."""
+
+
 class Commands:
     """Every job, bound to a session and to the business rules."""
 
@@ -43,9 +53,10 @@ class Commands:
         """Add CSV files to the lake's raw layer, unchanged."""
         return Lake(self.spark, lake).land(source)
 
-    def clean(self, raw: str, processed: str) -> RowCounts:
-        """Clean raw CSV files and replace the processed layer."""
-        return stages.build_processed(self.spark, raw, processed, self.rules)
+    def clean(self, raw: str, processed: str, *, declare: str = "") -> RowCounts:
+        """Clean raw files into the processed layer; --declare adds columns, as in "Score int"."""
+        declared = StructType([*RECORD_SCHEMA, *(StructType.fromDDL(declare) if declare else ())])
+        return stages.build_processed(self.spark, raw, processed, self.rules, declared)
 
     def summarize(self, processed: str, gold: str) -> RowCounts:
         """Summarise the processed layer and replace the gold layer."""
@@ -55,9 +66,34 @@ class Commands:
         """Publish the gold layer as one CSV file."""
         return stages.export_gold(self.spark, gold, export)
 
-    def report(self, export: str) -> DataFrame:
+    def report(
+        self,
+        export: str,
+        *,
+        rate_edges: Sequence[float] = reporting.RATE_EDGES,
+        count_edges: Sequence[float] = reporting.COUNT_EDGES,
+        amount_edges: Sequence[float] = reporting.AMOUNT_EDGES,
+    ) -> DataFrame:
         """Load an export and add the dashboard's sort keys, bands and labels."""
-        return stages.load_report(self.spark, export)
+        edges = {"rate_edges": rate_edges, "count_edges": count_edges, "amount_edges": amount_edges}
+        return stages.load_report(self.spark, export, **edges)
+
+    def ask(self, lake: str, *, questions: Sequence[str] = tuple(QUESTIONS)) -> Tables:
+        """Answer any or all of the business's questions from a stored lake."""
+        return Tables(answer_questions(Lake(self.spark, lake), questions))
+
+    def star(self, loans: str, originators: str, root: str) -> RowCounts:
+        """Publish the cleaned book as loan facts with segment, originator and date dimensions."""
+        listed = self.spark.read.schema(ORIGINATORS_SCHEMA).parquet(originators)
+        return ReportingStar(self.spark, root, self.rules).load(self._loans(loans), listed)
+
+    def erase(self, lake: str, borrowers: str, *, fill_from: str = "") -> DataFrame:
+        """Erase a table's borrower_ids from a lake; --fill-from first stores a data folder."""
+        book = BookLake(self.spark, lake, self.rules)
+        if fill_from:
+            readers = tables.read_loans, tables.read_updates, tables.read_guarantors
+            book.fill(*(read(self.spark, fill_from) for read in readers))
+        return book.erase(self.spark.read.parquet(borrowers))
 
     def reconcile(self, lake: str) -> DataFrame:
         """Check that the lake's layers agree on loans, principal and defaults."""

@@ -6,18 +6,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.operators import reporting
 from loanlake.operators.changes import arrival_batches, version_history
 from loanlake.operators.cleaning import clean_loans
+from loanlake.operators.records import SOURCE_COLUMNS, further_values
 from loanlake.operators.summary import gold_columns
 from loanlake.operators.totals import summarize_book
 from loanlake.plans import stages
-from loanlake.plans.file_store import FileStore
+from loanlake.plans.file_store import FILES_PER_RUN, FileStore
 from loanlake.plans.incremental_gold import IncrementalGold
 from loanlake.plans.lake import Lake
 from loanlake.plans.maintenance import grade_totals
 from loanlake.plans.quarantine import quarantine_records
+from loanlake.plans.questions import QUESTIONS, answer_questions, in_one_table
 from loanlake.plans.stored_book import StoredBook
-from loanlake.schema import RECORD_SCHEMA
+from loanlake.schema import CORE_SCHEMA, RECORD_SCHEMA
 from loanlake.sources import export, layers
 from loanlake.sources.csv_files import list_csv_files, read_csv_files
 from loanlake.sources.tables import deliveries_path, read_deliveries, read_loans, read_updates
@@ -49,6 +52,15 @@ def raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.select(*RECORD_SCHEMA.names, "loan_status_label", "risk_bucket")
 
 
+def carry_further_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the deliveries and return every value beyond the nine loan columns, with its type."""
+    processed = scratch_path(spark, "processed")
+    stages.build_processed(spark, deliveries_path(data_dir), processed, declared=CORE_SCHEMA)
+    values = further_values(layers.scan_layer(spark, processed), *SOURCE_COLUMNS, "loan_grade")
+    typed = ("column_type", "integer_value", "double_value", "text_value")
+    return values.select(*SOURCE_COLUMNS, "column_name", "loan_grade", *typed)
+
+
 def write_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned book and return what each grade's folder holds."""
     return grade_totals(scan_processed(spark, data_dir))
@@ -105,9 +117,16 @@ def scan_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.scan_gold_csv(spark, _exported(spark, data_dir))
 
 
-def refresh_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_report_table(
+    spark: SparkSession,
+    data_dir: str,
+    rate_edges: Sequence[float] = reporting.RATE_EDGES,
+    count_edges: Sequence[float] = reporting.COUNT_EDGES,
+    amount_edges: Sequence[float] = reporting.AMOUNT_EDGES,
+) -> DataFrame:
     """The dashboard's table, loaded from the CSV export."""
-    return stages.load_report(spark, _exported(spark, data_dir))
+    edges = {"rate_edges": rate_edges, "count_edges": count_edges, "amount_edges": amount_edges}
+    return stages.load_report(spark, _exported(spark, data_dir), **edges)
 
 
 def run_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +143,21 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.reconcile()
 
 
+def answer_lake_questions(
+    spark: SparkSession, data_dir: str, questions: Sequence[str] = tuple(QUESTIONS)
+) -> DataFrame:
+    """Run the lake, and answer the business's questions from its stored layers."""
+    lake = _new_lake(spark)
+    lake.run(deliveries_path(data_dir))
+    return in_one_table(answer_questions(lake, questions))
+
+
 def load_new_files(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Work off all delivered files in a few runs and report what became of each."""
     source = deliveries_path(data_dir)
     files_per_run = math.ceil(list_csv_files(spark, source).count() / runs)
     file_store = FileStore(spark, scratch_path(spark, "file-store"))
-    file_store.load(source, files_per_run)
+    file_store.load(source, min(files_per_run, FILES_PER_RUN))
     return file_store.report()
 
 

@@ -1,19 +1,25 @@
 """What this package's queries return, stated independently in DuckDB SQL."""
 
+from loanlake.analytics import sql as analytics
 from loanlake.operators.sql import (
     CLEAN_LOANS,
     GOLD_ORDER,
     GOLD_SUMMARY,
+    INFER_RAW_SCHEMA,
+    IS_KEPT,
     REPORT_COLUMNS,
     SPLIT_RECORDS,
     STANDARDIZE_LOAN_TYPES,
+    TOP_SEGMENTS,
     TYPED_FIELDS,
+    as_double,
+    as_integer,
     cleaned,
     field,
     gold,
     merged_book,
 )
-from loanlake.schema import NUMERIC_CORE_COLUMNS
+from loanlake.schema import CORE_COLUMNS, NUMERIC_CORE_COLUMNS
 
 _GRADE_LAST = "* EXCLUDE (loan_grade), loan_grade"
 
@@ -30,6 +36,24 @@ LAND_RAW_FILES = """
 SCAN_RAW_CSV = f"SELECT {TYPED_FIELDS} FROM ({SPLIT_RECORDS})"
 RAW_TO_PROCESSED = cleaned(SCAN_RAW_CSV)
 
+CARRY_FURTHER_COLUMNS = f"""
+    WITH kept AS (
+        SELECT * FROM (SELECT file_name, line_no, fields, {TYPED_FIELDS} FROM ({SPLIT_RECORDS}))
+        WHERE {IS_KEPT}),
+    further AS (
+        SELECT * FROM ({INFER_RAW_SCHEMA}) WHERE lower(column_name) NOT IN {CORE_COLUMNS}
+        QUALIFY column_no = min(column_no) OVER (PARTITION BY file_name, lower(column_name))),
+    carried AS (
+        SELECT file_name, line_no, column_name, loan_grade, inferred_type AS column_type,
+               fields[column_no] AS text
+        FROM kept JOIN further USING (file_name))
+    SELECT * EXCLUDE (text),
+           if(column_type IN ('int', 'bigint'), {as_integer("text", "BIGINT")}, NULL)
+               AS integer_value,
+           if(column_type = 'double', {as_double("text")}, NULL) AS double_value,
+           if(column_type = 'string', text, NULL) AS text_value
+    FROM carried WHERE text <> ''"""
+
 WRITE_PROCESSED = f"""
     SELECT loan_grade, count(*) AS row_count, sum(loan_amnt)::BIGINT AS total_loan_amount,
            avg(loan_int_rate) AS avg_interest_rate
@@ -52,6 +76,28 @@ EXPORT_GOLD_CSV = f"""
 REFRESH_REPORT_TABLE = f"SELECT *, {REPORT_COLUMNS} FROM ({GOLD_SUMMARY})"
 RUN_LAKE_END_TO_END = f"SELECT {_GRADE_LAST} FROM ({gold(SCAN_RAW_CSV)})"
 
+_ANSWERS = " UNION ALL BY NAME ".join(
+    f"SELECT '{question}' AS question, * FROM ({statement})"
+    for question, statement in {
+        "default_rate_by_grade": analytics.DEFAULT_RATE_BY_GRADE,
+        "default_rate_by_purpose": analytics.DEFAULT_RATE_BY_PURPOSE,
+        "interest_by_segment": analytics.INTEREST_BY_SEGMENT,
+        "exposure_concentration": analytics.EXPOSURE_CONCENTRATION,
+        "income_vs_risk": analytics.INCOME_VS_RISK,
+        "watchlist": analytics.WATCHLIST,
+        "top_segments": TOP_SEGMENTS,
+    }.items()
+)
+
+ANSWER_LAKE_QUESTIONS = f"""
+    WITH loans AS MATERIALIZED ({SCAN_RAW_CSV})
+    SELECT question, coalesce(risk_rank, exposure_rank, segment_rank) AS answer_rank, loan_grade,
+           risk_bucket, loan_intent, income_band, total_loans, paid_loans, defaulted_loans,
+           default_rate_pct, avg_loan_amount, total_loan_amount, avg_interest_rate,
+           min_interest_rate, max_interest_rate, avg_person_income, avg_loan_percent_income,
+           high_default_flag, share_pct, running_share_pct
+    FROM ({_ANSWERS})"""
+
 LAYER_ROW_COUNTS = f"""
     WITH totals (layers, row_count, loans, amount, defaults) AS (
         SELECT ['raw'], count(*), count(*), sum(loan_amnt), sum(loan_status)

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from loanlake.cli import main
+from loanlake.plans.questions import QUESTIONS
 from loanlake.plans.stored_book import StoredBook
 from loanlake.sources.layers import scan_layer
 from loanlake.streaming.raw_files import read_streamed_layer
@@ -34,6 +35,24 @@ def test_a_run_with_other_rules_prints_its_counts_and_feeds_the_report(command):
     counts = command('run @source @lake --rules {"max_age":90,"risk_edges":[0.05,0.5]}')
     assert json.loads(counts) == {"raw": 2, "processed": 1, "gold": 1, "export": 1}
     assert "Medium risk" in command("report @lake/export")
+    assert "12.5" in command("report @lake/export --rate-edges 7.5 12.5")
+
+
+def test_the_questions_are_answered_straight_after_a_run(spark, command, tmp_path):
+    command("run @source @lake")
+    printed = command("ask @lake")
+    assert set(QUESTIONS) <= set(printed.splitlines()) and "avg_loan_percent_income" in printed
+    command("ask @lake --questions income_vs_risk --out @answers")
+    assert spark.read.parquet(str(tmp_path / "answers" / "income_vs_risk")).first().total_loans == 2
+
+
+def test_a_star_is_published_and_borrowers_are_erased(spark, command, small_dir, tmp_path):
+    rows = json.loads(command(f"star @loans.parquet {small_dir}/originators.parquet @star"))
+    assert (rows["loan_facts"], rows["segments"], rows["dates"]) == (40, 1, 2)
+    command(f"erase @book {small_dir}/loans.parquet --fill-from {small_dir} --out @account")
+    account = spark.read.parquet(str(tmp_path / "account"))
+    before, after = account.groupBy().sum("rows_before", "rows_after").first()
+    assert after < before / 10
 
 
 def test_the_stages_and_the_upkeep_run_one_by_one(command):

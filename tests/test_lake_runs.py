@@ -5,8 +5,9 @@ import pytest
 from loanlake import Rules
 from loanlake.plans import stages
 from loanlake.plans.lake import Lake, ReconciliationError
+from loanlake.plans.questions import answer_questions, in_one_table
 from loanlake.sources.export import scan_gold_csv
-from loanlake.sources.layers import scan_layer, write_gold
+from loanlake.sources.layers import IncompleteLayerError, scan_layer, write_gold
 from loanlake.storage.journal import Journal
 from tests.books import HEADER, csv_line, file_states, frame, write_files
 from tests.compare import assert_same_rows
@@ -37,7 +38,7 @@ def test_a_run_replaces_every_layer_of_an_earlier_one(spark, lake, source, tmp_p
     lake.run(write_files(tmp_path / "earlier", {"z.csv": [HEADER, csv_line(9, loan_grade="G")]}))
     assert lake.run(source).row_counts == {"raw": 4, "processed": 3, "gold": 2, "export": 2}
     assert_same_rows(exported(lake), SEGMENTS)
-    further = scan_layer(spark, lake.path("processed")).select("loan_id", "`branch.code`")
+    further = lake.read("processed").selectExpr("loan_id", "further_columns['Branch.Code'].text")
     assert_same_rows(further, [(1, None), (2, None), (4, "north")])
 
     gold = scan_layer(spark, lake.path("gold"))
@@ -85,6 +86,26 @@ def test_a_restart_redoes_what_is_no_longer_valid(spark, lake, source):
     assert_same_rows(exported(lake), [("A", 3), ("B", 1), ("C", 1)])
 
 
+def test_questions_need_only_the_complete_layers_and_change_nothing(lake, source):
+    with pytest.raises(FileNotFoundError):
+        answer_questions(lake)
+    lake.run(source)
+    for unneeded in (*Path(source).iterdir(), *Path(lake.path("raw")).glob("*/part-*")):
+        unneeded.write_text("damaged on purpose")
+    before = file_states(lake.root)
+    answers = in_one_table(answer_questions(lake))
+    assert answers.where("question = 'top_segments'").count() == 2
+    by_grade = answers.where("question = 'default_rate_by_grade'")
+    assert_same_rows(by_grade.select("loan_grade", "total_loans"), SEGMENTS)
+    assert file_states(lake.root) == before
+
+    for marker in Path(lake.path("processed")).glob("_*"):
+        marker.unlink()
+    assert list(answer_questions(lake, ["watchlist"])) == ["watchlist"]
+    with pytest.raises(IncompleteLayerError):
+        answer_questions(lake, ["income_vs_risk"])
+
+
 def test_the_journal_returns_its_latest_entry(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.latest() is None
