@@ -2,24 +2,29 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were
 given, and each one's result is written as Parquet before the next one reads it.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm import bpe, mixing
-from loanlake.llm.corpus import read_documents, whole_text
+from loanlake.llm.corpus import pack, read_documents, unpack, whole_text
 from loanlake.llm.quality import apply_quality_rules
 from loanlake.llm.secret_scan import scan_secrets
 from loanlake.llm.simhash import drop_near_duplicates
 from loanlake.llm.vocabulary import load_vocabulary
 from loanlake.scale.stored import store
+from loanlake.session import build_session
 from loanlake.storage import scratch
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules, without their failing lines."""
-    return _with_text(apply_quality_rules(docs).where("kept"), "clean_text", docs)
+    return _rewritten(apply_quality_rules(_set_aside(docs)).where("kept"), "clean_text")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +34,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets masked."""
-    return _with_text(scan_secrets(docs), "redacted_text", docs)
+    return _rewritten(scan_secrets(_set_aside(docs)), "redacted_text")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Half of the tokens, drawn so that sources, languages and topics are more even."""
-    described = mixing.describe_for_mixing(docs)
+    described = mixing.describe_for_mixing(_set_aside(docs))
     mixture = mixing.fit_mixture(described, mixing.FLATTER_MIXTURE)
-    return mixing.sample_mixture(described, mixture).select(*docs.columns)
+    return unpack(mixing.sample_mixture(described, mixture), {"text": F.col("text")})
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,6 +77,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _with_text(rows: DataFrame, column: str, like: DataFrame) -> DataFrame:
-    """The columns of the input, with a new text and its length."""
-    return rows.withColumns({"text": F.col(column), "n_chars": F.length(column)}).to(like.schema)
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """What operators read, with all other values packed where no result can replace them."""
+    rows = pack(docs, "doc_id", "text", "lang", "source")
+    return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
+def _rewritten(rows: DataFrame, column: str) -> DataFrame:
+    """The columns that were set aside, with a new text and its length."""
+    n_chars = F.length(column).cast(rows.schema["row"].dataType["n_chars"].dataType)
+    return unpack(rows, {"text": F.col(column), "n_chars": n_chars})
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    given = parser.parse_args()
+    run(build_session("corpus-pipeline"), given.data_dir).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,12 +1,13 @@
 import os
 from pathlib import Path
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loanlake.llm.vocabulary import DEFAULT_FILE
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, odd_documents, prose
+from tests.llm.corpora import CLASHING_NAMES, documents, odd_documents, prose
 
 # Made up for the test.
 CREDENTIAL = "9f2c4e6a8b0d1f3e5a7c9b2d4f6e8a0c"
@@ -50,11 +51,16 @@ def test_each_stage_takes_effect_and_a_run_gives_the_same(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), encoded)
 
 
+@pytest.mark.filterwarnings("ignore:the targets conflict")
 def test_odd_rows_pass_through_every_stage_by_itself(spark, tmp_path):
+    named_like_results = ("kept", "clean_text", "secrets", "topic", "rate", "fingerprint")
     docs = odd_documents(spark).where("doc_id IS DISTINCT FROM 6")
-    results = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
-    counts = [len(result.collect()) for result in results]
-    assert counts[:3] + counts[4:] == [6, 9, 13, 13] and counts[3] <= 9
+    docs = docs.withColumns({name: F.lit(name) for name in named_like_results})
+    results = [stage(spark, docs, str(tmp_path)).collect() for _, stage in corpus_pipeline.STAGES]
+    cleaned, distinct, redacted, mixed, encoded = map(len, results)
+    assert (cleaned, distinct, redacted, encoded) == (6, 9, 13, 13) and 0 < mixed <= 9
+    for row in (row for rows in results[:-1] for row in rows):
+        assert all(row[name] == name for name in (*named_like_results, *CLASHING_NAMES))
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
