@@ -5,6 +5,8 @@ import pytest
 
 from loanlake.networks import graphs
 from loanlake.scale.stored import store
+from loanlake.storage import files
+from loanlake.storage.parquet import replace_table
 from tests.books import frame
 from tests.compare import assert_same_rows
 
@@ -28,7 +30,12 @@ def hostile_edges() -> list[tuple[int, int]]:
 def stored_tables(monkeypatch) -> list:
     """Collects every table that an algorithm writes."""
     tables = []
-    monkeypatch.setattr(graphs, "store", lambda rows: tables.append(store(rows)) or tables[-1])
+
+    def write(rows, path):
+        tables.append(path)
+        return replace_table(rows, path)
+
+    monkeypatch.setattr("loanlake.scale.stored.replace_table", write)
     return tables
 
 
@@ -55,6 +62,7 @@ def test_components_match_a_search_in_few_passes(spark, stored_tables, as_if_lar
     both_ways = edges + [(b, a) for a, b in edges]
     assert members == {leader: set(breadth_first(both_ways, [leader])) for leader in members}
     assert len(stored_tables) < 50
+    assert sum(files.exists(spark, path) for path in stored_tables) == 1
 
 
 def test_nearest_sources_match_a_search_in_few_passes(spark, stored_tables):
