@@ -90,7 +90,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = 4, tile_size: int =
         )
     )
     tile_pairs = _tile_pairs(_cell_pairs(cells.frame, bits, max_distance), _tiles(members, cells))
-    return tile_pairs.mapInArrow(lambda batches: _verify(batches, max_distance), "a long, b long")
+    links = tile_pairs.mapInArrow(lambda batches: _verify(batches, max_distance), "a long, b long")
+    # A task that runs again may choose another forest, so each is stored whole before any shuffle.
+    return store(links).frame
 
 
 @stored_result
