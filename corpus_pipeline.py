@@ -46,8 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's tokens, and whether they decode to its text."""
-    vocabulary = load_vocabulary()
-    return bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(docs, load_vocabulary()).select(
         "doc_id",
         "lang",
         "source",

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.corpus import whole_text
+from loanlake.llm.corpus import pack, unpack, whole_text
 from loanlake.llm.tasks import as_lists, in_slices, share
 from loanlake.llm.transducer import TOKEN_TYPE, Decoder, Encoder
 from loanlake.llm.vocabulary import Vocabulary
@@ -17,15 +17,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each row is encoded alone. A null or empty text has no tokens, the string of a special token
     becomes that token, and bytes that are not UTF-8 are read as U+FFFD.
     """
-    shared_encoder = share(docs.sparkSession, Encoder(vocabulary))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        strings = (text.decode(errors="replace") for text in texts.to_pylist())
-        packed = list(map(b"".join, map(shared_encoder().encode, strings)))
-        ids = np.frombuffer(b"".join(packed), dtype=TOKEN_TYPE)
-        return as_lists(ids, [len(tokens) // ids.itemsize for tokens in packed])
-
-    token_ids = in_slices(encode, "array<int>", whole_text().cast("binary"))
+    encoder = share(docs.sparkSession, Encoder(vocabulary))
+    token_ids = in_slices(
+        lambda texts: _encode(texts, encoder()), "array<int>", whole_text().cast("binary")
+    )
     return docs.withColumn("token_ids", token_ids)
 
 
@@ -35,13 +30,36 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives the empty text. Null and unknown ids are skipped, and bytes that do not form
     a character become U+FFFD.
     """
-    shared_decoder = share(docs.sparkSession, Decoder(vocabulary))
+    decoder = share(docs.sparkSession, Decoder(vocabulary))
+    token_ids = F.coalesce("token_ids", F.array()).cast("array<int>")
+    decoded_text = in_slices(lambda lists: _decode(lists, decoder()), "string", token_ids)
+    return docs.withColumn("decoded_text", decoded_text)
 
-    def decode(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ends = np.cumsum(lists.value_lengths().to_numpy())
-        texts = map("".join, map(shared_decoder().decode, np.split(ids, ends[:-1])))
-        return pa.array(texts, pa.string())
 
-    token_ids = F.coalesce("token_ids", F.array()).cast("array<int>")
-    return docs.withColumn("decoded_text", in_slices(decode, "string", token_ids))
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode_documents` and then :func:`decode_documents`, in one Python worker per task."""
+    transducers = share(docs.sparkSession, (Encoder(vocabulary), Decoder(vocabulary)))
+    names = ["token_ids", "decoded_text"]
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoder, decoder = transducers()
+        token_ids = _encode(texts, encoder)
+        return pa.StructArray.from_arrays([token_ids, _decode(token_ids, decoder)], names)
+
+    both = in_slices(
+        round_trip, "token_ids array<int>, decoded_text string", whole_text().cast("binary")
+    )
+    return unpack(pack(docs, both.alias("both")), {name: F.col("both")[name] for name in names})
+
+
+def _encode(texts: pa.Array, encoder: Encoder) -> pa.ListArray:
+    strings = (text.decode(errors="replace") for text in texts.to_pylist())
+    packed = list(map(b"".join, map(encoder.encode, strings)))
+    ids = np.frombuffer(b"".join(packed), dtype=TOKEN_TYPE)
+    return as_lists(ids, [len(tokens) // ids.itemsize for tokens in packed])
+
+
+def _decode(lists: pa.ListArray, decoder: Decoder) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    ends = np.cumsum(lists.value_lengths().to_numpy())
+    return pa.array(map("".join, map(decoder.decode, np.split(ids, ends[:-1]))), pa.string())

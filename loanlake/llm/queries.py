@@ -62,9 +62,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of their decoded text."""
-    vocabulary = load_vocabulary(tokenizer)
-    encoded = bpe.encode_documents(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    docs = read_documents(spark, data_dir)
+    return bpe.encode_and_decode(docs, load_vocabulary(tokenizer)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
