@@ -103,14 +103,18 @@ def _labels(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: i
             document_key(), simhash(whole_text(), shingle_words).alias("fingerprint")
         )
     ).frame
-    distinct = store(hashed.groupBy("fingerprint").agg(F.min("key.doc_id").alias("first_id"))).frame
+    first_id, copies = F.min("key.doc_id").alias("first_id"), F.count("*").alias("copies")
+    distinct = store(hashed.groupBy("fingerprint").agg(first_id, copies)).frame
     leaders = connected_components(near_links(distinct, max_distance, tile_size))
     led = distinct.join(
         leaders.select(F.col("node").alias("fingerprint"), "leader"), "fingerprint", "left"
     ).withColumn("leader", F.coalesce("leader", "fingerprint"))
-    smallest = led.groupBy("leader").agg(F.min("first_id").alias("component_id"))
-    components = lookup(led, smallest, ["leader"]).select("fingerprint", "component_id")
-    return lookup(hashed, components, ["fingerprint"]).distinct()
+    groups = led.groupBy("leader").agg(
+        F.min("first_id").alias("component_id"), F.count("*").alias("members")
+    )
+    components = lookup(led, groups, ["leader"], matches="members")
+    components = components.select("fingerprint", "copies", "component_id")
+    return lookup(hashed, components, ["fingerprint"], matches="copies").drop("copies").distinct()
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
