@@ -12,6 +12,10 @@ from loanlake.storage import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Nullable fields, as a key has once it is stored. Between unequal types a join would cast the key,
+# and shuffle texts again that are already partitioned by it.
+_KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -30,9 +34,7 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A ``key`` that rows share only if id and text are equal, even where those are null."""
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version")
-    ).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast(_KEY_TYPE).alias("key")
 
 
 def pack(docs: DataFrame, *working: Column | str) -> DataFrame:

@@ -8,7 +8,7 @@ from tests.books import frame
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import column_of, documents, odd_documents, odd_results, prose
-from tests.sessions import AS_IF_LARGE, configured
+from tests.sessions import AS_IF_LARGE, SHUFFLE_AS_PLANNED, configured, plan_of
 
 
 def signed(value: int) -> int:
@@ -85,5 +85,14 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id"), [(3,), (4,), (None,)])
 
 
+def test_dropping_copies_shuffles_the_texts_only_once(spark):
+    docs = documents(spark, {1: prose(1), 2: prose(1), 3: prose(3)})
+    with configured(spark, SHUFFLE_AS_PLANNED):
+        kept = simhash.drop_near_duplicates(docs)
+        # The other shuffle holds the keys of the copies.
+        assert plan_of(kept).count("Exchange hashpartitioning") == 2
+        assert_same_rows(kept.select("doc_id"), [(1,), (3,)])
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert simhash.label_near_duplicates(documents(spark, {})).collect() == []
