@@ -6,7 +6,7 @@ shuffled to find them, and a span that many documents hold is combined within ta
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -34,7 +34,7 @@ _SPAN_KEY = ["hash", "check"]
 
 @dataclass(frozen=True)
 class SpanLength:
-    """How far the span that starts at a sentence runs.
+    """How far a span runs, forwards or backwards, from the sentence where it starts or ends.
 
     Attributes:
         sentences: Its usual number of sentences.
@@ -106,21 +106,35 @@ def _hashed_spans(texts: pa.Array, length: SpanLength) -> pa.Array:
 
 
 def _spans(text: bytes, length: SpanLength) -> Iterator[tuple[bytes, int, int]]:
-    """The digest, start and end of the span that starts at each sentence."""
+    """The digest, start and end of the spans that start or end at each sentence."""
     opening = len(text) - len(text.lstrip())
     ends = (match.end() for match in _SENTENCE_END.finditer(text, opening))
     edges = sorted({opening, *ends, len(text)})
     sentences = [b" ".join(text[start:end].split()) for start, end in pairwise(edges)]
     words_before = [0, *accumulate(map(_word_count, sentences))]
-    for first, words in enumerate(words_before):
-        long_enough = bisect_left(words_before, words + length.min_words, first + 1)
-        ample = bisect_left(words_before, words + length.enough_words, first + 1)
-        stop = max(long_enough, min(first + length.sentences, ample))
-        if stop > len(sentences):
-            return
+    for first, stop in sorted(set(_span_bounds(words_before, length))):
         yield xxh3_128_digest(b" ".join(sentences[first:stop])), edges[first], edges[stop]
 
 
+def _span_bounds(words_before: list[int], length: SpanLength) -> Iterator[tuple[int, int]]:
+    """The first sentence of each span and the one after its last. A span may come repeatedly.
+
+    Spans grow both ways, since those that start near the end of a passage reach beyond it.
+    """
+    for edge, words in enumerate(words_before):
+        long_enough = bisect_left(words_before, words + length.min_words, edge + 1)
+        ample = bisect_left(words_before, words + length.enough_words, edge + 1)
+        stop = max(long_enough, min(edge + length.sentences, ample))
+        if stop < len(words_before):
+            yield edge, stop
+
+        long_enough = bisect_right(words_before, words - length.min_words, 0, edge) - 1
+        ample = bisect_right(words_before, words - length.enough_words, 0, edge) - 1
+        first = min(long_enough, max(edge - length.sentences, ample))
+        if first >= 0:
+            yield first, edge
+
+
 def _word_count(sentence: bytes) -> int:
     """Scripts without spaces close with a full-width mark, and have a word per two characters."""
     if sentence.endswith(_FULL_WIDTH_ENDS):

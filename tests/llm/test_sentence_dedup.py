@@ -1,4 +1,5 @@
 import re
+from itertools import chain
 from random import Random
 
 from loanlake.llm import queries
@@ -10,20 +11,32 @@ from tests.sessions import AS_IF_LARGE, configured
 SENTENCE = re.compile(r"""(?s)\S.*?(?:(?<=[.!?])["')\]]{0,3}\s+|\n\s*|\Z)""", re.ASCII)
 
 
+def grown_spans(words: list[list[str]], length: SpanLength) -> list[tuple[int, int]]:
+    """From each sentence's words: the spans that grow from it, a sentence at a time, either way."""
+    found = set()
+    for origin in range(len(words)):
+        onwards = [(origin, last + 1) for last in range(origin, len(words))]
+        backwards = [(first, origin + 1) for first in range(origin, -1, -1)]
+        for growing in (onwards, backwards):
+            for first, stop in growing:
+                count = sum(map(len, words[first:stop]))
+                is_long = stop - first >= length.sentences or count >= length.enough_words
+                if is_long and count >= length.min_words:
+                    found.add((first, stop))
+                    break
+    return sorted(found)
+
+
 def in_one_pass(texts: dict[int, str], length: SpanLength) -> list[tuple[int, str]]:
     """What is left of each text when spans are looked up in a set of all earlier ones."""
     seen, kept = set(), []
     for doc_id, text in sorted(texts.items()):
         sentences, removed = SENTENCE.findall(text), set()
-        for first in range(len(sentences)):
-            words = ()
-            for count, sentence in enumerate(sentences[first:], start=1):
-                words += tuple(sentence.split())
-                is_long = count >= length.sentences or len(words) >= length.enough_words
-                if is_long and len(words) >= length.min_words:
-                    removed.update(range(first, first + count) if words in seen else ())
-                    seen.add(words)
-                    break
+        words = [each.split() for each in sentences]
+        for first, stop in grown_spans(words, length):
+            span = tuple(chain(*words[first:stop]))
+            removed.update(range(first, stop) if span in seen else ())
+            seen.add(span)
         kept.append((doc_id, "".join(s for at, s in enumerate(sentences) if at not in removed)))
     return kept
 
@@ -32,6 +45,11 @@ def kept_texts(spark, texts, length=SpanLength()):
     return remove_repeated_sentences(documents(spark, texts), length).select("doc_id", "kept_text")
 
 
+def sentence(seed: object, words: int) -> str:
+    """One sentence of words that are made up for the test."""
+    return prose(seed, words).replace(". ", " ")
+
+
 def test_the_query_equals_a_single_pass(spark, small_dir):
     rows = queries.repeated_sentences(spark, small_dir).collect()
     expected = in_one_pass(column_of(small_dir), SpanLength())
@@ -65,6 +83,13 @@ def test_long_passages_go_and_stock_phrases_stay(spark):
     assert_same_rows(kept_texts(spark, texts), expected.items())
 
 
+def test_an_exact_copy_loses_its_last_sentences_too(spark):
+    shapes = [(10, 10, 35, 3, 4), (35, 29), (35, 2, 2, 2, 2)]
+    texts = [" ".join(sentence((shape, at), n) for at, n in enumerate(shape)) for shape in shapes]
+    expected = texts + [""] * len(texts)
+    assert_same_rows(kept_texts(spark, dict(enumerate(texts * 2))), list(enumerate(expected)))
+
+
 def test_odd_rows(spark):
     rows = odd_results(remove_repeated_sentences(odd_documents(spark)))
     assert rows.pop(2)[0].kept_text == ""
