@@ -3,42 +3,54 @@
 Every run of consecutive sentences is hashed, and all but the first occurrence of a run are cut
 (Raffel et al., "Exploring the limits of transfer learning", 2020). Only hashes and offsets are
 shuffled to find them, and a span that many documents hold is combined within tasks first.
+
+A run of few words is a repeat only if the equal words around it make the match long enough. Where
+such a run stands more than once, a second pass hashes it with each division of the missing words
+between its two sides. That tests it against all earlier occurrences without comparing pairs.
 """
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from loanlake.llm import spans
-from loanlake.llm.corpus import document_key, short_lived_shuffles, unpack, whole_text
-from loanlake.llm.tasks import as_lists, in_slices
+from loanlake.llm.corpus import attach, document_key, short_lived_shuffles, unpack, whole_text
+from loanlake.llm.tasks import as_lists, in_slices, slices
 from loanlake.scale.joins import lookup
 from loanlake.scale.stored import store, stored_result
 
 # A sentence takes its closing marks and the white space after them.
 _SENTENCE_END = re.compile(r"""[.!?]["')\]]{0,3}\s+|\n\s*|(?:。|！|？)\s*""".encode())
 _FULL_WIDTH_ENDS = tuple(mark.encode() for mark in "。！？")
+_UNSPACED_WORD_BYTES = 6
 
 # A span is known by 96 bits of its hash: no false match is to be expected among 10**14 of them.
 _DIGEST = np.dtype([("hash", "<i8"), ("check", "<i4"), ("unused", "<i4")])
 _SPAN_KEY = ["hash", "check"]
 
+# A span's digest, its start and end, and whether it has too few words to be a repeat by itself.
+_Span = tuple[bytes, int, int, bool]
+_SPAN = np.dtype([("digest", "S16"), ("start", "<i4"), ("end", "<i4"), ("is_short", "?")])
+_HASHED_SPANS = "array<struct<hash: bigint, check: int, start: int, end: int, is_short: boolean>>"
+
 
 @dataclass(frozen=True)
 class SpanLength:
     """How far a span runs, forwards or backwards, from the sentence where it starts or ends.
 
     Attributes:
-        sentences: Its usual number of sentences.
-        min_words: It runs on until it has this many words, so stock phrases are no repeats.
+        sentences: Its usual number of sentences. Every run of so many is a span as well.
+        min_words: It runs on until it has this many words. A run with fewer must reach them with
+            the words that also match before and after it, so stock phrases are no repeats.
         enough_words: It ends early with this many, so long passages of few sentences are caught.
     """
 
@@ -72,13 +84,24 @@ def remove_repeated_sentences(docs: DataFrame, length: SpanLength = SpanLength()
 @stored_result
 def _repeated_runs(docs: DataFrame, length: SpanLength) -> DataFrame:
     """The ``runs`` to remove from each document ``key`` that has any."""
-    hashed = in_slices(
-        lambda texts: _hashed_spans(texts, length),
-        "array<struct<hash: bigint, check: int, start: int, end: int>>",
-        whole_text().cast("binary"),
+    texts = docs.where(F.isnotnull("doc_id")).select(
+        document_key(), whole_text().cast("binary").alias("text")
     )
-    listed = store(docs.where(F.isnotnull("doc_id")).select(document_key(), hashed.alias("spans")))
-    occurrences = listed.frame.select("key", F.inline("spans"))
+    whole = _matches(texts.select("key", _hashed_spans(length).alias("spans"))).frame
+    undecided = store(whole.where(F.size("short_starts") > 0).select("key", "short_starts"))
+    extended = _matches(
+        attach(texts, undecided, "inner").select("key", _hashed_extensions(length).alias("spans"))
+    ).frame
+    return spans.runs_per_document(whole.union(extended).select("key", F.inline("runs")))
+
+
+@stored_result
+def _matches(listed: DataFrame) -> DataFrame:
+    """From the ``spans`` of each ``key``: the ``runs`` that repeat earlier, long enough spans.
+
+    ``short_starts`` holds a start of each short span that also stands elsewhere, earlier or later.
+    """
+    occurrences = store(listed).frame.select("key", F.inline("spans"))
     repeated = (
         occurrences.groupBy(*_SPAN_KEY)
         .agg(F.min("key.doc_id").alias("first_id"), F.count("*").alias("count"))
@@ -86,34 +109,110 @@ def _repeated_runs(docs: DataFrame, length: SpanLength) -> DataFrame:
         .drop("count")
     )
     first_start = F.min("start").over(Window.partitionBy("key", *_SPAN_KEY))
-    later = (
+    is_later, is_short = F.expr("key.doc_id > first_id OR start > first_start"), F.col("is_short")
+    return (
         lookup(occurrences, repeated, _SPAN_KEY)
         .repartition("key")
         .withColumn("first_start", first_start)
-        .where("key.doc_id > first_id OR start > first_start")
+        .groupBy("key")
+        .agg(
+            F.collect_set(F.when(is_later & ~is_short, F.struct("start", "end"))).alias("later"),
+            F.collect_set(F.when(is_short, F.col("start"))).alias("short_starts"),
+        )
+        .select("key", spans.merged(F.col("later")).alias("runs"), "short_starts")
     )
-    return spans.runs_per_document(later)
 
 
-def _hashed_spans(texts: pa.Array, length: SpanLength) -> pa.Array:
-    found = [list(_spans(text, length)) for text in texts.to_pylist()]
-    flat = [span for own in found for span in own]
-    digests = np.frombuffer(b"".join(span[0] for span in flat), dtype=_DIGEST)
-    offsets = (pa.array([span[at] for span in flat], pa.int32()) for at in (1, 2))
-    fields = [pa.array(digests["hash"]), pa.array(digests["check"]), *offsets]
-    structs = pa.StructArray.from_arrays(fields, [*_SPAN_KEY, "start", "end"])
+def _hashed_spans(length: SpanLength) -> Column:
+    """All spans of a binary ``text``."""
+    return in_slices(
+        lambda texts: _as_structs(_spans(text, length) for text in texts.to_pylist()),
+        _HASHED_SPANS,
+        F.col("text"),
+    )
+
+
+def _hashed_extensions(length: SpanLength) -> Column:
+    """All extensions of the spans at the ``short_starts`` of a binary ``text``."""
+
+    @F.arrow_udf(_HASHED_SPANS)
+    def extend(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, starts in batches:
+            most_extensions = pc.list_value_length(starts).to_numpy() * np.int64(length.min_words)
+            for part in slices(pc.binary_length(texts).to_numpy() + most_extensions):
+                rows = zip(texts[part].to_pylist(), starts[part].to_pylist())
+                yield _as_structs(_extensions(text, own, length) for text, own in rows)
+
+    return extend("text", "short_starts")
+
+
+def _as_structs(spans_per_text: Iterable[Iterator[_Span]]) -> pa.Array:
+    found = [np.fromiter(_condensed(own), _SPAN) for own in spans_per_text]
+    flat = np.concatenate(found, dtype=_SPAN)
+    digests = np.frombuffer(flat["digest"].tobytes(), dtype=_DIGEST)
+    fields = {name: digests[name] for name in _SPAN_KEY}
+    fields |= {name: flat[name] for name in _SPAN.names[1:]}
+    structs = pa.StructArray.from_arrays([field.copy() for field in fields.values()], list(fields))
     return as_lists(structs, [len(own) for own in found])
 
 
-def _spans(text: bytes, length: SpanLength) -> Iterator[tuple[bytes, int, int]]:
-    """The digest, start and end of the spans that start or end at each sentence."""
+def _condensed(found: Iterator[_Span]) -> Iterator[_Span]:
+    """Fewer spans that lead to the same cuts as those of one text, given in order of their starts.
+
+    Repeats within the text are joined where they touch, under the digest of the first, which
+    marks the whole as a repeat. A short span need only come twice to be extended everywhere.
+    """
+    seen, short_repeats, repeats = set(), {}, []
+    for span in found:
+        digest, start, end, is_short = span
+        if digest not in seen:
+            seen.add(digest)
+            yield span
+        elif is_short:
+            short_repeats[digest] = span
+        elif repeats and start <= repeats[-1][2]:
+            repeats[-1][2] = max(repeats[-1][2], end)
+        else:
+            repeats.append(list(span))
+    yield from short_repeats.values()
+    yield from map(tuple, repeats)
+
+
+def _spans(text: bytes, length: SpanLength) -> Iterator[_Span]:
+    """The spans that start or end at each sentence."""
+    edges, sentences, words_before = _sentences(text)
+    for first, stop in sorted(set(_span_bounds(words_before, length))):
+        is_short = words_before[stop] - words_before[first] < length.min_words
+        yield xxh3_128_digest(b" ".join(sentences[first:stop])), edges[first], edges[stop], is_short
+
+
+def _extensions(text: bytes, starts: list[int], length: SpanLength) -> Iterator[_Span]:
+    """Each short span equal to one at these starts, in every stretch of ``min_words``."""
+    edges, sentences, words_before = _sentences(text)
+    leading = tuple(chain.from_iterable(_words(each, from_end=True) for each in sentences))
+    trailing = tuple(chain.from_iterable(_words(each, from_end=False) for each in sentences))
+    firsts = (bisect_left(edges, start) for start in starts)
+    wanted, seen = {b" ".join(sentences[at : at + length.sentences]) for at in firsts}, set()
+    for first, (left, right) in enumerate(zip(words_before, words_before[length.sentences :])):
+        stop, missing = first + length.sentences, length.min_words - (right - left)
+        if missing <= 0 or (run := b" ".join(sentences[first:stop])) not in wanted:
+            continue
+        before, after = leading[max(left - missing, 0) : left], trailing[right : right + missing]
+        divisions = range(missing - len(after), len(before) + 1)
+        # In surroundings that the text has had before, any one stretch shows the repeat.
+        for n in divisions[:1] if (before, run, after) in seen else divisions:
+            parts = b" ".join(before[len(before) - n :]), run, b" ".join(after[: missing - n])
+            yield xxh3_128_digest(b"\n".join(parts)), edges[first], edges[stop], False
+        seen.add((before, run, after))
+
+
+def _sentences(text: bytes) -> tuple[list[int], list[bytes], list[int]]:
+    """The edges of a text's sentences, those with single spaces, and the words before each edge."""
     opening = len(text) - len(text.lstrip())
     ends = (match.end() for match in _SENTENCE_END.finditer(text, opening))
     edges = sorted({opening, *ends, len(text)})
     sentences = [b" ".join(text[start:end].split()) for start, end in pairwise(edges)]
-    words_before = [0, *accumulate(map(_word_count, sentences))]
-    for first, stop in sorted(set(_span_bounds(words_before, length))):
-        yield xxh3_128_digest(b" ".join(sentences[first:stop])), edges[first], edges[stop]
+    return edges, sentences, [0, *accumulate(map(_word_count, sentences))]
 
 
 def _span_bounds(words_before: list[int], length: SpanLength) -> Iterator[tuple[int, int]]:
@@ -122,6 +221,9 @@ def _span_bounds(words_before: list[int], length: SpanLength) -> Iterator[tuple[
     Spans grow both ways, since those that start near the end of a passage reach beyond it.
     """
     for edge, words in enumerate(words_before):
+        if edge >= length.sentences:
+            yield edge - length.sentences, edge
+
         long_enough = bisect_left(words_before, words + length.min_words, edge + 1)
         ample = bisect_left(words_before, words + length.enough_words, edge + 1)
         stop = max(long_enough, min(edge + length.sentences, ample))
@@ -138,5 +240,15 @@ def _span_bounds(words_before: list[int], length: SpanLength) -> Iterator[tuple[
 def _word_count(sentence: bytes) -> int:
     """Scripts without spaces close with a full-width mark, and have a word per two characters."""
     if sentence.endswith(_FULL_WIDTH_ENDS):
-        return len(sentence) // 6 + 1
+        return len(sentence) // _UNSPACED_WORD_BYTES + 1
     return sentence.count(b" ") + 1
+
+
+def _words(sentence: bytes, from_end: bool) -> list[bytes]:
+    """The words as counted. Without spaces, they are cut from the side where a match enters."""
+    if not sentence.endswith(_FULL_WIDTH_ENDS):
+        return sentence.split(b" ")
+    size = _UNSPACED_WORD_BYTES
+    first = len(sentence) % size - size if from_end else 0
+    starts = range(first, first + size * _word_count(sentence), size)
+    return [sentence[max(start, 0) : start + size] for start in starts]

@@ -1,5 +1,6 @@
 import re
-from itertools import chain
+from collections import defaultdict
+from itertools import chain, takewhile
 from random import Random
 
 from loanlake.llm import queries
@@ -27,16 +28,28 @@ def grown_spans(words: list[list[str]], length: SpanLength) -> list[tuple[int, i
     return sorted(found)
 
 
+def words_in_common(some: list[str], others: list[str]) -> int:
+    """How many words two lists share before they first differ."""
+    return sum(takewhile(bool, map(str.__eq__, some, others)))
+
+
 def in_one_pass(texts: dict[int, str], length: SpanLength) -> list[tuple[int, str]]:
-    """What is left of each text when spans are looked up in a set of all earlier ones."""
-    seen, kept = set(), []
+    """What is left of each text when every span is compared with all equal, earlier ones."""
+    seen, kept = defaultdict(list), []
     for doc_id, text in sorted(texts.items()):
         sentences, removed = SENTENCE.findall(text), set()
         words = [each.split() for each in sentences]
-        for first, stop in grown_spans(words, length):
+        runs = [(stop - length.sentences, stop) for stop in range(length.sentences, len(words) + 1)]
+        for first, stop in sorted({*runs, *grown_spans(words, length)}):
             span = tuple(chain(*words[first:stop]))
-            removed.update(range(first, stop) if span in seen else ())
-            seen.add(span)
+            before, after = list(chain(*words[:first]))[::-1], list(chain(*words[stop:]))
+            matches = (
+                words_in_common(before, left) + len(span) + words_in_common(after, right)
+                for left, right in seen[span]
+            )
+            if any(match >= length.min_words for match in matches):
+                removed.update(range(first, stop))
+            seen[span].append((before, after))
         kept.append((doc_id, "".join(s for at, s in enumerate(sentences) if at not in removed)))
     return kept
 
@@ -90,6 +103,36 @@ def test_an_exact_copy_loses_its_last_sentences_too(spark):
     assert_same_rows(kept_texts(spark, dict(enumerate(texts * 2))), list(enumerate(expected)))
 
 
+def test_short_sentences_go_if_the_equal_words_around_them_make_a_long_match(spark):
+    short, left, right = "Thanks. See you. Bye. ", sentence("left", 30), sentence("right", 30)
+
+    def around(seed: int, before: int, after: int) -> str:
+        opening = [f"Opening{seed}", *left.split()[30 - before :]] if before else [f"Alone{seed}."]
+        closing = [*right.split()[:after], f"closing{seed}."]
+        return f"{' '.join(opening)} {short}{' '.join(closing)}"
+
+    # The first text to hold the four words shares nothing around them with the others.
+    shared = [(0, 0), (28, 28), (25, 25), (8, 8), (16, 0), (0, 16), (8, 7), (15, 0), (0, 15)]
+    texts = {n: around(n, *words) for n, words in enumerate(shared)}
+    expected = texts | {n: texts[n].replace(short, "") for n in (2, 3, 4, 5)}
+    assert_same_rows(kept_texts(spark, texts), expected.items())
+
+
+def test_matches_extend_within_one_text_and_in_scripts_without_spaces(spark):
+    short, left, right = "はい。ええ。そう。", "名前はまだ無い" * 3 + "。", "見当がつかぬ" * 3
+    first, second = f"猫{left}{short}{right}が。", f"吾輩{left}{short}{right}とも。"
+    expected = first + second.replace(short, "")
+    assert_same_rows(kept_texts(spark, {1: first + second}), [(1, expected)])
+
+
+def test_extended_matches_equal_a_single_pass_when_nothing_is_broadcast(spark):
+    random, words = Random(1), ["a ", "b ", "a. ", "b.\n"]
+    texts = {n: "".join(random.choices(words, [2, 1, 3, 1], k=25)) * (1 + n % 3) for n in range(60)}
+    length = SpanLength(sentences=3, min_words=8, enough_words=11)
+    with configured(spark, AS_IF_LARGE):
+        assert_same_rows(kept_texts(spark, texts, length), in_one_pass(texts, length))
+
+
 def test_odd_rows(spark):
     rows = odd_results(remove_repeated_sentences(odd_documents(spark)))
     assert rows.pop(2)[0].kept_text == ""
