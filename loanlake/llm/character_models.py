@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.tasks import SLICE_SIZE, slices
+from loanlake.scale.ordered import OrderedGroups
 from loanlake.scale.stored import store
 
 # Pads the context of a text's first characters. Normalised texts never hold it.
@@ -125,15 +126,20 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 def estimate(counts: DataFrame, order: int, max_ngrams: int) -> CharacterModels:
     """Build the models from the ``count`` of each ``lang`` and ``gram`` of the highest order.
 
-    All counts enter the estimates. The languages share ``max_ngrams`` entries equally. Where one
-    has more, the weight of its rarest n-grams goes to the backoff, so no probability is lost.
+    All counts enter the estimates. Only if the languages together have over ``max_ngrams`` n-grams
+    do the largest give up their rarest. That weight goes to the backoff, so no probability is lost.
     """
     grams = store(_all_orders(counts, order))
-    settings = _discounts_and_floors(grams.frame, max_ngrams)
+    settings = _discounts_and_rooms(grams.frame, max_ngrams)
     totals = grams.frame.groupBy("lang", "context").agg(F.sum("count").alias("total"))
+    candidates, fits = grams.frame, F.lit(True)
+    if grams.row_count > max_ngrams:
+        commonest_first = OrderedGroups.of(grams, ["lang"], ["rarity", "length", "gram"])
+        candidates = commonest_first.scan(running={"place": F.lit(1)}).frame
+        fits = F.col("place") <= F.col("room")
     kept = (
-        grams.frame.join(F.broadcast(settings), ["lang", "length"])
-        .where(F.col("magnitude") >= F.col("floor"))
+        candidates.join(F.broadcast(settings), ["lang", "length"])
+        .where(fits)
         .join(totals, ["lang", "context"])
         .selectExpr("lang", "gram", "(count - discount) / total AS weight")
         .toArrow()
@@ -153,7 +159,7 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> CharacterModels:
 
 
 def _all_orders(counts: DataFrame, order: int) -> DataFrame:
-    """Every suffix of the n-grams, with its Kneser-Ney ``count`` and its frequency's ``magnitude``.
+    """Every suffix of the n-grams, with its Kneser-Ney ``count`` and its ``rarity``.
 
     Below the highest order the count is the number of different characters seen before it.
     """
@@ -172,30 +178,27 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
             "gram",
             F.left("gram", length - 1).alias("context"),
             F.when(length == order, F.col("seen")).otherwise(F.col("extensions")).alias("count"),
-            F.floor(F.log2("seen")).alias("magnitude"),
+            (-F.col("seen")).alias("rarity"),
         )
     )
 
 
-def _discounts_and_floors(grams: DataFrame, max_ngrams: int) -> DataFrame:
-    """Per language and length: the ``discount``, and the lowest magnitude that fits the model."""
-    sizes, once, twice = defaultdict(Counter), Counter(), Counter()
-    # At most 63 magnitudes for each length of each language.
-    histogram = grams.groupBy("lang", "length", "magnitude").agg(
+def _discounts_and_rooms(grams: DataFrame, max_ngrams: int) -> DataFrame:
+    """Per language and length: the ``discount``, and the ``room`` of the whole language."""
+    sizes, once, twice = Counter(), Counter(), Counter()
+    histogram = grams.groupBy("lang", "length").agg(
         F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     )
-    for language, length, magnitude, n, n_once, n_twice in histogram.collect():
-        sizes[language][magnitude] += n
+    for language, length, n, n_once, n_twice in histogram.collect():
+        sizes[language] += n
         once[language, length] += n_once
         twice[language, length] += n_twice
 
-    def floor(language: str) -> int:
-        room = max_ngrams // len(sizes)
-        for magnitude, n in sorted(sizes[language].items(), reverse=True):
-            room -= n
-            if room < 0:
-                return magnitude + 1
-        return 0
+    # The smallest languages take their share first, and the others divide what they leave.
+    rooms, free = {}, max_ngrams
+    for language in sorted(sizes, key=lambda name: (sizes[name], name)):
+        rooms[language] = min(sizes[language], free // (len(sizes) - len(rooms)))
+        free -= rooms[language]
 
     def discount(key: tuple[str, int]) -> float:
         ney = (once[key] + 1) / (once[key] + 2 * twice[key] + 2)
@@ -205,7 +208,7 @@ def _discounts_and_floors(grams: DataFrame, max_ngrams: int) -> DataFrame:
         "lang": pa.array([language for language, _ in once], pa.string()),
         "length": pa.array([length for _, length in once], pa.int32()),
         "discount": pa.array(map(discount, once), pa.float64()),
-        "floor": pa.array([floor(language) for language, _ in once], pa.int64()),
+        "room": pa.array([rooms[language] for language, _ in once], pa.int64()),
     }
     return grams.sparkSession.createDataFrame(pa.table(columns))
 

@@ -58,6 +58,16 @@ def test_a_pruned_model_stays_within_its_bound_and_sums_to_one(spark):
     np.testing.assert_allclose(models.probabilities(after_ba).sum(axis=1), 1)
 
 
+def test_room_that_one_language_leaves_goes_to_the_other(spark):
+    def sizes(max_ngrams: int) -> list[int]:
+        return [len(each.keys) for each in models_of(spark, 3, max_ngrams).weights]
+
+    larger, smaller = sizes(10**6)
+    assert larger > smaller + 3
+    assert sizes(larger + smaller) == [larger, smaller]
+    assert sizes(larger + smaller - 3) == [larger - 3, smaller]
+
+
 def test_unknown_languages_are_rejected_and_known_ones_are_not(spark, identifier):
     known = [(n, prose(-n, n, LANGUAGES[lang]), lang) for n in range(5, 60) for lang in LANGUAGES]
     foreign = [(0, prose(0, 60, parts), "und") for parts in (("да", "нет"), ("yj", "zz", "hof"))]
