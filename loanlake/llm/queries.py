@@ -99,7 +99,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return F.array_join(F.array_distinct(F.sort_array(labels)["label"]), ",")
 
-    marks = F.transform(live, lambda secret: secret.withField("kind", F.lit(secret_scan.LIVE)))
+    def live_value(secret: Column) -> Column:
+        value = secret.withField("start", secret["value_start"])
+        return value.withField("kind", F.lit(secret_scan.LIVE))
+
+    marks = F.transform(live, live_value)
     return secret_scan.scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(count("kind", kind) for kind in ("assign", "access", "hex")),

@@ -92,7 +92,7 @@ def repeated_bytes(texts: dict[int, str | None], window: int) -> dict[int, tuple
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """The kind, start and end of each base finding, in order."""
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(_BASE_SECRETS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -34,6 +34,20 @@ def test_the_query_equals_pythons_regular_expressions(spark, small_dir, tmp_path
         assert any(row[count] for row in rows)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_judged_and_masked(spark, tmp_path):
+    value = "0a1b2c3d4e5f" * 2
+    docs = documents(spark, {1: f'😀 Api_Key = "{value}" password=short'})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.secret_spans(spark, str(tmp_path)).first()
+    assert row[1:5] == (1, 0, 1, sha256(b"assign:2:37,hex:13:37").hexdigest())
+    assert row.spans == "assign:2:37,hex:13:37,live:13:37"
+
+    scanned = scan_secrets(docs).first()
+    digest = sha256(value.encode()).hexdigest()
+    assert [(s.value_start, s.secret_hash) for s in scanned.secrets] == [(13, digest)] * 2
+    assert scanned.redacted_text == '😀 Api_Key = "[SECRET]" password=short'
+
+
 def test_ownership_tells_examples_from_live_credentials(spark):
     rows = [(n, f"token = copied{RANDOM}", "en", f"owner{n % 3}") for n in range(5)]
     rows += [(n, f"token = private{RANDOM}", "en", None) for n in range(10, 40)]
