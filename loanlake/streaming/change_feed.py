@@ -11,7 +11,7 @@ from loanlake.rules import DEFAULT_RULES, Rules
 from loanlake.scale.joins import join_on
 from loanlake.scale.stored import store
 from loanlake.schema import SEGMENT_KEYS
-from loanlake.streaming.repeats import once_each
+from loanlake.streaming.repeats import once_each, thinned
 from loanlake.streaming.upserts import UpsertTable
 
 SALTS = 8
@@ -62,11 +62,12 @@ def early_defaults(
 ) -> DataFrame:
     """The stream of updates that report a default soon after their loan was reported as sound.
 
-    Either side may arrive first.
+    Either side may arrive first. A sound loan waits in the first join, and is copied to a salt of
+    the second only once a default has that salt. Most loans never default and are never copied.
 
     Args:
-        salts: Over how many tasks the updates of one loan spread. The state holds a sound loan's
-            four values that many times, and the number must not change under a checkpoint.
+        salts: Over how many tasks the updates of one loan spread. The number must not change under
+            a checkpoint.
     """
     sound = loans.where((F.col("loan_status") == 0) & F.isnotnull("reported_at")).select(
         "loan_id", "originator_id", "loan_grade", F.col("reported_at").alias("sound_at")
@@ -76,8 +77,10 @@ def early_defaults(
     )
     elapsed = micros_between(F.col("sound_at"), F.col("defaulted_at"))
     whole_days = F.call_function("div", elapsed, F.lit(MICROS_PER_DAY)).cast("int")
+    salts_in_use = _with_own_salt(thinned(defaults, "update_id"), salts).select("loan_id", "salt")
     return (
-        _with_every_salt(once_each(sound, "loan_id"), salts)
+        once_each(sound, "loan_id")
+        .join(salts_in_use.distinct(), "loan_id")
         .join(_with_own_salt(once_each(defaults, "update_id"), salts), ["loan_id", "salt"])
         .where(elapsed.between(0, within_days * MICROS_PER_DAY))
         .select(

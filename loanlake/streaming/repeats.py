@@ -13,10 +13,15 @@ def once_each(stream: DataFrame, id_column: str) -> DataFrame:
     A streaming ``dropDuplicates`` does not combine rows before its shuffle, so a storm of
     redeliveries would land on one task. Repeats that arrive together are thinned out first.
     """
+    return thinned(stream, id_column).dropDuplicates([id_column])
+
+
+def thinned(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the repeats of an id that lie close together, without a shuffle or any state."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, first_places = np.unique(batch[id_column].to_numpy(), return_index=True)
             yield batch.take(first_places)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+    return stream.mapInArrow(thin_out, stream.schema)

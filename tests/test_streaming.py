@@ -20,7 +20,7 @@ from loanlake.sources.layers import scan_layer
 from loanlake.sources.tables import deliveries_path
 from loanlake.storage.journal import Journal
 from loanlake.streaming import change_feed, raw_files, sql, summaries
-from loanlake.streaming.runner import catch_up, read_arrivals
+from loanlake.streaming.runner import catch_up, read_arrivals, start
 from loanlake.streaming.upserts import UpsertTable
 from tests.books import (
     HEADER,
@@ -118,6 +118,23 @@ def test_early_defaults(spark, feed, odd_dir):
     assert_matches_sql(stored, sql.EARLY_DEFAULTS, odd_dir)
 
 
+def test_loans_without_a_default_are_not_copied_for_every_salt(spark, tmp_path):
+    sound = [loan(n, reported_at=datetime(2022, 12, 1)) for n in range(500)]
+    defaults = [update(n, 1, month=1, loan_status=1) for n in range(20)]
+    write_table(tmp_path / "loans" / "0.parquet", "loans", sound * 2)
+    write_table(tmp_path / "updates" / "0.parquet", "loan_updates", defaults * 2)
+    matches = change_feed.early_defaults(
+        read_arrivals(spark, str(tmp_path / "loans"), LOANS_SCHEMA),
+        read_arrivals(spark, str(tmp_path / "updates"), UPDATES_SCHEMA),
+    )
+    output = str(tmp_path / "output")
+    query = start(spark, change_feed.append_to_table(matches, output), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    assert len(sound) <= sum(state.numRowsUpdated for state in states) < 3 * len(sound)
+    assert_same_rows(spark.read.parquet(output).select("update_id"), list(zip(range(20))))
+
+
 def test_raw_files_whose_parts_fall_into_different_batches(spark, odd_dir, tmp_path):
     raw, processed = str(tmp_path / "raw"), str(tmp_path / "processed")
     with configured(spark, MANY_PARTS):
