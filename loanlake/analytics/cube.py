@@ -1,63 +1,79 @@
 """Every subtotal of grade, risk bucket and purpose."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.exact import percentage
 from loanlake.schema import SEGMENT_KEYS
 
 _TOTALLED_OVER = ("all_grades", "all_buckets", "all_intents")
-_SUMS = ("loans", "statuses", "defaults", "amount")
-_FIRSTS = tuple(f"first_{grouping}" for grouping in range(2 ** len(SEGMENT_KEYS)))
+_LASTS = tuple(f"last_{grouping}" for grouping in range(2 ** len(SEGMENT_KEYS)))
+
+# Every subset of the three keys starts one of their rotations, so three orders cover all.
+_ORDERS = {
+    f"by_{key}": SEGMENT_KEYS[turn:] + SEGMENT_KEYS[:turn] for turn, key in enumerate(SEGMENT_KEYS)
+}
 
 
 def segment_cube(loans: DataFrame) -> DataFrame:
     """Loans, distinct borrowers, defaults and principal for all eight groupings.
 
     The ``all_*`` flags tell a totalled dimension from a real null. A distinct count inside a cube
-    would shuffle every borrower eight times. Marking each borrower's first row in each group makes
-    the count a plain sum instead, so only one row per segment enters the cube.
+    would shuffle every borrower eight times. Marking each borrower's last segment in each group
+    makes the count a plain sum instead, so at most two rows per segment enter the cube.
     """
-    per_borrower = loans.groupBy(*SEGMENT_KEYS, "borrower_id").agg(
+    sums = loans.groupBy(*SEGMENT_KEYS).agg(
         F.count("*").alias("loans"),
         F.count("loan_status").alias("statuses"),
         F.sum("loan_status").alias("defaults"),
         F.sum("loan_amnt").alias("amount"),
     )
-    segments = (
-        per_borrower.withColumns(_first_row_marks())
-        .groupBy(*SEGMENT_KEYS)
-        .agg(
-            *(F.sum(name).alias(name) for name in _SUMS),
-            *(F.count_if(F.col(name) & F.isnotnull("borrower_id")).alias(name) for name in _FIRSTS),
-        )
-    )
+    segments = sums.unionByName(_count_marks(loans), allowMissingColumns=True)
     flags = ((F.grouping(key) == 1).alias(flag) for key, flag in zip(SEGMENT_KEYS, _TOTALLED_OVER))
-    borrowers = F.get(F.array(*map(F.sum, _FIRSTS)), F.grouping_id().cast("int"))
+    borrowers = F.get(F.array(*map(F.sum, _LASTS)), F.grouping_id().cast("int"))
     return segments.cube(*SEGMENT_KEYS).agg(
         *flags,
         F.sum("loans").alias("total_loans"),
-        borrowers.alias("borrower_count"),
+        F.zeroifnull(borrowers).alias("borrower_count"),
         F.sum("defaults").alias("defaulted_loans"),
         percentage(F.sum("defaults"), F.sum("statuses")).alias("default_rate_pct"),
         F.sum("amount").alias("total_loan_amount"),
     )
 
 
-def _first_row_marks() -> dict[str, Column]:
-    """Per grouping id: is this the borrower's first row in its group?
+def _count_marks(loans: DataFrame) -> DataFrame:
+    """Per segment and grouping id, the borrowers for whom it is the last segment of its group.
 
-    Every subset of the three keys starts one of their rotations, so three sorts cover all. A
-    borrower has at most one row per segment here, which bounds the windows.
+    A borrower's segments are gathered in one row, which the number of segments bounds, and ordered
+    there. Windows would hold all of a task's rows once per order.
     """
-    marks = {}
-    for turn in range(len(SEGMENT_KEYS)):
-        order = SEGMENT_KEYS[turn:] + SEGMENT_KEYS[:turn]
-        rows = Window.partitionBy("borrower_id").orderBy(*order)
-        is_first, grouping = F.row_number().over(rows) == 1, len(_FIRSTS) - 1
-        marks[_FIRSTS[grouping]] = is_first
-        for key in order[:-1]:
-            is_first |= ~F.lag(key).over(rows).eqNullSafe(F.col(key))
-            grouping -= 2 ** SEGMENT_KEYS[::-1].index(key)
-            marks[_FIRSTS[grouping]] = is_first
-    return marks | {_FIRSTS[0]: F.lit(True)}
+    borrowers = loans.where(F.isnotnull("borrower_id")).groupBy("borrower_id")
+    held = borrowers.agg(F.collect_set(F.struct(*SEGMENT_KEYS)).alias("held"))
+    ordered = held.select(
+        *(
+            F.sort_array(F.arrays_zip(*(held["held"][key].alias(key) for key in order))).alias(name)
+            for name, order in _ORDERS.items()
+        )
+    )
+    following = (F.slice(name, 2, F.size(name)).alias(f"next_{name}") for name in _ORDERS)
+    return (
+        ordered.select(F.inline(F.arrays_zip(*_ORDERS, *following)))
+        .select(F.inline(F.array(*map(_marked_segment, _ORDERS))))
+        .groupBy(*SEGMENT_KEYS)
+        .agg(*(F.count_if(name).alias(name) for name in _LASTS))
+    )
+
+
+def _marked_segment(order: str) -> Column:
+    """A segment's keys and, for the grouping ids that this order covers, if it ends its group."""
+    segment, following = F.col(order), F.col(f"next_{order}")
+    marks = [F.lit(False)] * len(_LASTS)
+    is_last, grouping = following.isNull(), len(_LASTS) - 1
+    if _ORDERS[order] == SEGMENT_KEYS:
+        marks[0], marks[grouping] = F.lit(True), is_last
+    for key in _ORDERS[order][:-1]:
+        is_last |= ~following[key].eqNullSafe(segment[key])
+        grouping -= 2 ** SEGMENT_KEYS[::-1].index(key)
+        marks[grouping] = is_last
+    keys = (segment[key].alias(key) for key in SEGMENT_KEYS)
+    return F.struct(*keys, *(mark.alias(name) for mark, name in zip(marks, _LASTS)))

@@ -1,14 +1,18 @@
 """The shape of the plans: what is read, what is pushed down, and how often rows are shuffled."""
 
 import re
+from itertools import product
 
 import pytest
 
 from loanlake import clean_loans, gold_summary
+from loanlake.analytics.sql import SEGMENT_CUBE
 from loanlake.catalog import all_queries
 from loanlake.scale import settings
 from loanlake.schema import CORE_COLUMNS
 from loanlake.sources.tables import read_loans
+from tests.books import loan, write_tables
+from tests.compare import assert_matches_sql
 from tests.sessions import configured, plan_of
 
 QUERIES = all_queries()
@@ -64,6 +68,20 @@ def test_loans_are_combined_before_they_are_shuffled_and_never_joined(spark, sma
     assert all("loan_note" not in scan for scan in columns_read(plan))
 
 
+def test_the_cube_shuffles_borrowers_once_and_counts_them_without_windows(spark, tmp_path):
+    texts, ratios = ("A", "B", None), (0.1, 0.3, None)
+    loans = [
+        loan(n, borrower_id=n % 5, loan_grade=grade, loan_intent=intent, loan_percent_income=ratio)
+        for n, (grade, intent, ratio) in enumerate(product(texts, texts, ratios))
+    ]
+    data_dir = write_tables(tmp_path, loans=[*loans, loan(99, borrower_id=None)] * 2)
+    cube = QUERIES["segment_cube"](spark, data_dir)
+    plan = plan_of(cube)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*borrower_id", plan)) == 1
+    assert "Window" not in plan
+    assert_matches_sql(cube, SEGMENT_CUBE, data_dir)
+
+
 def test_correlations_shuffle_loans_only_for_a_variable_with_too_many_values(spark, medium_dir):
     with configured(spark, {settings.BROADCAST_ROWS: "300"}):
         plan = plan_of(QUERIES["risk_factor_correlations"](spark, medium_dir))
