@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from loanlake.operators.cleaning import clean_loans
 from loanlake.plans.stages import build_gold
 from loanlake.rules import DEFAULT_RULES, Rules
-from loanlake.scale.joins import lookup
-from loanlake.scale.stored import Stored, store
-from loanlake.sources.layers import retired_folders, scan_layer, write_processed
+from loanlake.scale.id_sets import IdSet
+from loanlake.scale.settings import unless_set
+from loanlake.scale.stored import store
+from loanlake.sources.layers import retired_folders, scan_layer, write_layer, write_processed
 from loanlake.storage import files, scratch
 from loanlake.storage.journal import Journal
 from loanlake.storage.parquet import replace_table
@@ -22,6 +23,15 @@ log = logging.getLogger(__name__)
 
 TABLES = ("loans", "loan_updates", "loan_guarantors", "processed")
 
+# Every erasure writes each table twice, so the denser codec pays.
+_DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
+# A task that copies a layer meets few grades. With a file open for each, it need not sort its rows.
+_UNSORTED_COPY = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# Counts per loan compress so well that a task sized by their bytes could not hold them in memory.
+_COUNTS_PER_TASK = 500_000
+
 
 class RetainedCopyError(RuntimeError):
     """The lake keeps old copies that an erasure cannot reach."""
@@ -43,8 +53,10 @@ class BookLake:
     def fill(self, loans: DataFrame, updates: DataFrame, guarantors: DataFrame) -> None:
         """Store the three tables as they are, with the cleaned loans and their gold."""
         given = loans, updates, guarantors, clean_loans(loans, self.rules)
-        for name, rows in zip(TABLES, given):
-            self._write(rows, self.root, name)
+        with unless_set(self.spark, _DENSE_FILES):
+            for name, rows in zip(TABLES, given):
+                write = write_processed if name == "processed" else replace_table
+                write(rows, files.join(self.root, name))
         self._finish([])
 
     def read(self, table: str) -> DataFrame:
@@ -69,20 +81,21 @@ class BookLake:
         if due := (self._journal().latest() or {}).get("due"):
             self._finish(due)
 
-        before = store(self._rows_per_loan("rows_before")).frame
+        before = store(self._rows_per_loan("rows_before"))
         with scratch.scope(self.spark):
             erased = _Erased.of(borrowers, self.read("loans"), self.read("loan_updates"))
             due = [name for name in TABLES if self._holds_any(name, erased)]
             for name in due:
-                self._write(erased.without(self.read(name)), self._spare, name)
+                self._copy(erased.without(self.read(name)), self._spare, name)
         if due:
             self._journal().append({"due": due})
             self._finish(due)
-        log.info("erased %d loans from %s", erased.loans.row_count, self.root)
+        log.info("erased %d loans from %s", erased.loans.ids.row_count, self.root)
 
-        both = before.unionByName(self._rows_per_loan("rows_after"), allowMissingColumns=True)
+        both = before.frame.unionByName(self._rows_per_loan("rows_after"), allowMissingColumns=True)
         counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after"))
-        return both.groupBy("table_name", "loan_id").agg(*counts)
+        tasks = before.row_count // _COUNTS_PER_TASK + 1
+        return both.repartition(tasks, "loan_id").groupBy("table_name", "loan_id").agg(*counts)
 
     @property
     def _spare(self) -> str:
@@ -95,7 +108,7 @@ class BookLake:
 
     def _finish(self, due: Sequence[str]) -> None:
         for name in due:
-            self._write(self._read(self._spare, name), self.root, name)
+            self._copy(self._read(self._spare, name), self.root, name)
         processed, gold = (files.join(self.root, name) for name in ("processed", "gold"))
         build_gold(self.spark, processed, gold, self.rules)
         self._journal().append({"due": []})
@@ -110,9 +123,11 @@ class BookLake:
         is_layer = name in ("processed", "gold")
         return scan_layer(self.spark, path) if is_layer else self.spark.read.parquet(path)
 
-    def _write(self, rows: DataFrame, folder: str, name: str) -> None:
-        write = write_processed if name == "processed" else replace_table
-        write(rows, files.join(folder, name))
+    def _copy(self, rows: DataFrame, folder: str, name: str) -> None:
+        """Write rows of a stored table. A layer's are gathered by grade, and need no shuffle."""
+        write = write_layer if name == "processed" else replace_table
+        with unless_set(self.spark, _DENSE_FILES | _UNSORTED_COPY):
+            write(rows, files.join(folder, name))
 
     def _journal(self) -> Journal:
         return Journal(self.spark, files.join(self.root, "_erasures"))
@@ -122,27 +137,25 @@ class BookLake:
 class _Erased:
     """The ids of the borrowers to erase and of their loans. Either list may be of any size."""
 
-    borrowers: Stored
-    loans: Stored
+    borrowers: IdSet
+    loans: IdSet
 
     @classmethod
     def of(cls, listed: DataFrame, loans: DataFrame, updates: DataFrame) -> "_Erased":
-        borrowers = store(listed.select(F.col("borrower_id").cast("bigint")).dropna().distinct())
+        borrowers = IdSet.of(listed, "borrower_id")
         ids = ("loan_id", "borrower_id")
         named = loans.select(*ids).union(updates.select(*ids)).dropna()
-        theirs = lookup(named, borrowers, ["borrower_id"], "semi")
-        return cls(borrowers, store(theirs.select("loan_id").distinct()))
+        return cls(borrowers, IdSet.of(borrowers.matching(named, "borrower_id"), "loan_id"))
 
     def occurs_in(self, rows: DataFrame) -> bool:
-        return any(not lookup(rows, ids, [key], "semi").isEmpty() for key, ids in self._ids(rows))
+        return any(not ids.matching(rows, key).isEmpty() for key, ids in self._ids(rows))
 
     def without(self, rows: DataFrame) -> DataFrame:
         remaining = rows
         for key, ids in self._ids(rows):
-            remaining = lookup(remaining, ids, [key], "anti")
+            remaining = ids.others(remaining, key)
         return remaining.to(rows.schema)
 
-    def _ids(self, rows: DataFrame) -> list[tuple[str, Stored]]:
-        guarantors = self.borrowers.narrowed_to(self.borrowers.frame.toDF("guarantor_id"))
-        by_column = {"loan_id": self.loans, "guarantor_id": guarantors}
+    def _ids(self, rows: DataFrame) -> list[tuple[str, IdSet]]:
+        by_column = {"loan_id": self.loans, "guarantor_id": self.borrowers}
         return [(key, ids) for key, ids in by_column.items() if key in rows.columns]

@@ -1,5 +1,8 @@
 """Session settings that decide when work is broadcast, salted or split."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.loanlake.blockRows"
@@ -24,3 +27,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session some settings, where it has none of its own."""
+    lent = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)

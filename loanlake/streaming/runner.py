@@ -2,8 +2,6 @@
 
 import math
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from loanlake.functions.times import received_before
 from loanlake.operators.changes import arrival_cuts
+from loanlake.scale.settings import unless_set
 from loanlake.storage import files
 from loanlake.storage.scratch import scratch_path
 
@@ -38,7 +37,8 @@ def start(
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _unless_set(spark, defaults):
+    # A query takes its own copy of the settings as it starts.
+    with _SETTINGS_LOCK, unless_set(spark, defaults):
         return job.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
 
 
@@ -86,17 +86,3 @@ def batch_size(spark: SparkSession, folder: str, batches: int) -> int:
     """The files per batch with which a folder's backlog takes at least so many batches."""
     backlog = files.list_recursively(spark, folder).count()
     return min(max(math.ceil(backlog / batches), 1), FILES_PER_BATCH)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Lend the session some settings. A query takes its own copy of them as it starts."""
-    with _SETTINGS_LOCK:
-        lent = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in lent:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in lent:
-                spark.conf.unset(key)

@@ -57,6 +57,14 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the application has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(n).totalShuffleWrite() for n in range(executors.size()))
+
+
 def scratch_tables(spark: SparkSession) -> set[str]:
     """The names of the scratch tables that the application holds."""
     return set(files.list_names(spark, scratch_path(spark, "probe").rpartition("/")[0]))

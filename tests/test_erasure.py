@@ -1,8 +1,11 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loanlake.plans import erasure
 from loanlake.plans.erasure import TABLES, BookLake, RetainedCopyError
+from loanlake.scale import settings
+from loanlake.scale.id_sets import IdSet
 from loanlake.schema import GUARANTORS_SCHEMA
 from tests.books import (
     deletion,
@@ -15,7 +18,7 @@ from tests.books import (
     write_files,
 )
 from tests.compare import assert_same_rows
-from tests.sessions import Stop
+from tests.sessions import Stop, configured, shuffled_bytes
 
 LOANS = [loan(1, loan_int_rate=16.0)] * 2 + [loan(2), loan(3, loan_int_rate=None), loan(4)]
 UPDATES = [deletion(10, 1, 1), update(11, 2, 1, borrower_id=1), update(12, 4, 1)]
@@ -78,3 +81,30 @@ def test_an_erasure_that_stops_halfway_through_a_table_is_finished(lake, tmp_pat
     erase(lake, 1)
     assert [lake.read(table).count() for table in TABLES] == [2, 1, 2, 2]
     assert loans_in_any_file(tmp_path) == {3, 4} and lake.read("gold").first().total_loans == 2
+
+
+@pytest.mark.parametrize("sizes", [{}, {settings.BROADCAST_ROWS: "20"}])
+def test_the_rows_that_stay_are_not_shuffled(spark, tmp_path, sizes):
+    note = F.concat(*(F.sha2(F.format_string(f"{n}-%d", "loan_id"), 512) for n in range(16)))
+    loans = loans_frame(spark, map(loan, range(1000))).withColumn("loan_note", note)
+    lake = BookLake(spark, str(tmp_path))
+    lake.fill(loans, updates_frame(spark, []), frame(spark, [], GUARANTORS_SCHEMA))
+    before = shuffled_bytes(spark)
+    with configured(spark, sizes):
+        erase(lake, *range(50))
+    assert shuffled_bytes(spark) - before < loans.agg(F.sum(F.length("loan_note"))).first()[0] / 4
+    assert loans_in_any_file(tmp_path) == set(range(50, 1000))
+    assert_same_rows(lake.read("loans"), loans.where("loan_id >= 50"))
+    assert_same_rows(lake.read("processed").select(*loans.columns), lake.read("loans"))
+
+
+@pytest.mark.parametrize("broadcast_rows", ["-1", "2", "1000"])
+def test_a_crowded_filter_of_ids_loses_no_other_row(spark, broadcast_rows):
+    listed = range(-99, 99, 3)
+    rows = [(n, key) for key in [None, *range(-100, 100)] for n in (1, 1, 2)]
+    table = frame(spark, rows, "n int, key int")
+    with configured(spark, {settings.BROADCAST_ROWS: broadcast_rows}):
+        ids = IdSet.of(frame(spark, zip([None, *listed] * 2), "id long"), "id")
+        matching, others = ids.matching(table, "key"), ids.others(table, "key")
+    assert_same_rows(matching.select("n", "key"), [row for row in rows if row[1] in listed])
+    assert_same_rows(others.select("n", "key"), [row for row in rows if row[1] not in listed])
